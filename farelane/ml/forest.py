@@ -1,0 +1,99 @@
+"""Getting more out of the random forest: choosing its size, and finding what it relies on."""
+
+from collections import Counter
+from collections.abc import Sequence
+from itertools import product
+
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, LABEL, NUMERIC_FEATURES, add_features
+from farelane.ml.models import FOREST, SEED, TotalModel, estimator, model_input
+from farelane.ml.training import Split
+from farelane.operators.predictions import error_measures
+from farelane.sources.literals import literal_table
+from farelane.sources.scratch import materialize
+
+TUNING_SCHEMA = (
+    "max_depth int, num_trees int, cv_rmse double, cv_rmse_std double, chosen boolean, test_rmse double, test_r2 double"
+)
+
+_ROWS_PER_SHUFFLE_GROUP = 10_000
+
+
+def tune_forest(
+    split: Split,
+    model_folder: str,
+    depths: Sequence[int] = (5, 8),
+    tree_counts: Sequence[int] = (10, 20),
+    folds: int = 3,
+) -> DataFrame:
+    """Cross-validate forests on the training side, refit and save the best, and test it as loaded again.
+
+    One row per candidate. Only the chosen one has test errors, since the test side plays no part in
+    the choice. Folds go by trip id, so that no trip is validated against a copy of itself.
+    """
+    spark = split.train.sparkSession
+    if not split.space.row_count:
+        return literal_table(spark, [], TUNING_SCHEMA)
+
+    forest, sizes = estimator(FOREST), list(product(depths, tree_counts))
+    fold = F.pmod(F.hash("trip_id"), F.lit(folds)).alias("fold")
+    search = CrossValidator(
+        estimator=forest,
+        estimatorParamMaps=[{forest.maxDepth: depth, forest.numTrees: trees} for depth, trees in sizes],
+        evaluator=RegressionEvaluator(labelCol=LABEL),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=len(sizes),
+    ).fit(add_features(split.train).select(model_input(FOREST, split.space), LABEL, fold))
+
+    TotalModel(FOREST, split.space, search.bestModel).save(spark, model_folder)
+    tested = TotalModel.load(spark, model_folder).predict(split.test).agg(*error_measures()).first()
+    best = min(range(len(sizes)), key=search.avgMetrics.__getitem__)
+    rows = [
+        (*size, search.avgMetrics[i], search.stdMetrics[i], i == best, *(tested if i == best else (None, None)))
+        for i, size in enumerate(sizes)
+    ]
+    return literal_table(spark, rows, TUNING_SCHEMA)
+
+
+def feature_importance(model: TotalModel, held_out: DataFrame) -> DataFrame:
+    """Rank a forest's features by ``rmse_increase``: what it loses on held-out trips when one is shuffled.
+
+    ``split_share`` is the feature's share of the gain over all splits in training. A category counts
+    as one feature. Features that restate each other share their importance.
+    """
+    features = (*NUMERIC_FEATURES, *CATEGORIES, *CALENDAR_FEATURES)
+    shares = Counter(dict.fromkeys(features, 0.0))
+    if model.regressor is not None:
+        for name, share in zip(model.space.sources(), model.regressor.featureImportances.toArray(), strict=True):
+            shares[name] += float(share)
+
+    variants = _shuffle_each(add_features(held_out), features, model.space.row_count // _ROWS_PER_SHUFFLE_GROUP + 1)
+    errors = model.predict_from_features(variants).groupBy("feature").agg(*error_measures())
+    # These windows see one row per feature.
+    intact = F.max(F.when(F.col("feature").isNull(), F.col("rmse"))).over(Window.partitionBy())
+    place = F.row_number().over(Window.orderBy(F.desc("rmse_increase"), F.desc("split_share"), "feature"))
+    return (
+        literal_table(held_out.sparkSession, shares.items(), "feature string, split_share double")
+        .join(errors.withColumn("rmse_increase", F.col("rmse") - intact), "feature", "left")
+        .select(place.alias("place"), "feature", "rmse_increase", "split_share")
+    )
+
+
+def _shuffle_each(rows: DataFrame, features: Sequence[str], groups: int) -> DataFrame:
+    """Each row once intact (``feature`` null), and once per feature with that value from a random other row.
+
+    Rows trade values within random groups of bounded size. The draws are stored first, so that a
+    retried task deals its rows into the same groups.
+    """
+    drawn = materialize(rows.select(*features, LABEL, F.rand(SEED).alias("draw")), "shuffled-features")
+    group = Window.partitionBy(F.floor(F.col("draw") * groups)).orderBy("draw")
+    own = F.struct(*features)
+    paired = drawn.withColumn("other", F.coalesce(F.lead(own).over(group), F.first(own).over(group)))
+    return paired.withColumn("feature", F.explode(F.lit([*features, None]))).withColumns(
+        {name: F.when(F.col("feature") == name, F.col("other")[name]).otherwise(F.col(name)) for name in features}
+    )
