@@ -12,7 +12,7 @@ from farelane.sources.month_table import MonthTable, rows_per_month
 from farelane.sources.scratch import new_folder
 from farelane.sources.trip_csv import is_data_line, write_csv_lines
 
-# Cleans whatever trips are put in place of {source}. The distance comes from the chord between the points.
+# Cleans whatever trips are put in place of {source}.
 CLEANING_SQL = r"""
 SELECT trip_id, taxi_id, start AS trip_start_timestamp, trip_end_timestamp,
        coalesce(trip_seconds, 0) AS trip_seconds,
@@ -31,10 +31,8 @@ SELECT trip_id, taxi_id, start AS trip_start_timestamp, trip_end_timestamp,
            AS dropoff_centroid_location_longitude,
        TRY_CAST(regexp_extract(dropoff_centroid_location, 'POINT \([-.\d]+ ([\d.]+)\)', 1) AS DOUBLE)
            AS dropoff_centroid_location_latitude,
-       CASE WHEN isfinite(n1 + e1 + n2 + e2) THEN 2 * 6371 * asin(least(1, sqrt(
-                (cos(n1) * cos(e1) - cos(n2) * cos(e2)) ** 2
-              + (cos(n1) * sin(e1) - cos(n2) * sin(e2)) ** 2
-              + (sin(n1) - sin(n2)) ** 2) / 2))
+       CASE WHEN isfinite(n1 + e1 + n2 + e2) THEN 2 * 6371 * asin(least(1, sqrt(abs(
+                sin((n2 - n1) / 2) ** 2 + cos(n1) * cos(n2) * sin((e2 - e1) / 2) ** 2))))
             ELSE 0 END AS direct_distance,
        strftime(start, '%Y-%m') AS month
 FROM (SELECT *, coalesce(trip_start_timestamp, TIMESTAMP '1990-01-01') AS start,

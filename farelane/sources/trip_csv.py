@@ -47,5 +47,5 @@ def write_csv_lines(lines: DataFrame, folder: str, mode: str = "errorifexists")
     """
     # The id's upper 31 bits are the partition and its lower 33 bits count the partition's rows.
     opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    text = F.concat(F.when(opens_file, HEADER + "\n").otherwise(""), "line")
+    text = F.explode(F.when(opens_file, F.array(F.lit(HEADER), "line")).otherwise(F.array("line")))
     lines.select(text).write.option("maxRecordsPerFile", 0).mode(mode).text(folder)

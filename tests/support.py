@@ -72,6 +72,17 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def data_files(folder: str | Path) -> dict[str, int]:
+    """Each data file below a folder with the time of its last change."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with, without its subqueries."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
 def values(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
