@@ -55,6 +55,11 @@ def start_of_hour(time: Column | str) -> Column:
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
+def interval_of(seconds: Column | int) -> Column:
+    """A whole number of seconds as an interval, to compare with a difference of two timestamps."""
+    return F.expr("INTERVAL 1 SECOND") * seconds
+
+
 def in_seconds(interval: Column) -> Column:
     """The length of a difference of two timestamps, in seconds with their fraction."""
     return interval.cast("decimal(20,6)").cast("double")

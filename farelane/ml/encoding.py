@@ -1,8 +1,8 @@
 """From trips to feature vectors: category codes, scales, and the table that the models learn from.
 
-The vectors are those of Spark ML's StringIndexer, OneHotEncoder, StandardScaler and VectorAssembler
-in a row. They are built as plain column expressions instead, which stay in generated code and also
-cope with a column that has a single label, an empty label or no rows.
+Spark ML's OneHotEncoder and VectorAssembler build the vectors, which are sparse, so their cost doesn't
+grow with the number of companies. Labels and scales come from plain aggregations. They equal those of
+StringIndexer and StandardScaler, which however fail on an empty label, a single label or no rows.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,11 +49,11 @@ def encode_labels(rows: DataFrame, kind: str = "one-hot", columns: Sequence[str]
     indexed = count_labels(rows, columns).withColumn("label_index", index)
     if kind == "index":
         return indexed
-    return indexed.withColumn("one_hot", one_hot(F.col("label_index"), F.max("label_index").over(column)))
+    return indexed.withColumn("one_hot", _one_hot(F.col("label_index"), F.max("label_index").over(column)))
 
 
-def one_hot(index: Column, width: Column) -> Column:
-    """``width`` zeros with a 1 at ``index``; all zeros for the last label (``width``) or none (-1)."""
+def _one_hot(index: Column, width: Column) -> Column:
+    """``width`` zeros with a 1 at ``index``; all zeros for the last label, whose index is ``width``."""
     zeros = F.array_repeat(F.lit(0.0), width)
     return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), width + 1 - index, width)
 
@@ -87,19 +89,31 @@ class FeatureSpace:
         payment_type, company = (F.col(name).isin(self.labels[name]) for name in CATEGORIES)
         return (payment_type & company).eqNullSafe(True)
 
-    def vector(self, numeric: Sequence[str] = NUMERIC_FEATURES) -> Column:
-        """The array of a row of ``add_features``: scaled numbers, category codes, hour and weekend.
+    def add_vectors(self, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+        """Add ``features`` to rows of ``add_features``: scaled numbers, category codes, hour and weekend.
 
         Numbers are divided by their standard deviation but not centred. An unknown category is coded
-        like the last label, as all zeros.
+        like the last label, as all zeros. No job is run, so the rows may be a stream.
         """
-        scaled = [F.col(name) / self.scales[name] if self.scales[name] else F.lit(0.0) for name in numeric]
-        codes = [self._code(name) for name in CATEGORIES if len(self.labels[name]) > 1]
-        return F.concat(F.array(*scaled), *codes, F.array(*CALENDAR_FEATURES).cast("array<double>"))
-
-    def _code(self, name: str) -> Column:
-        index = F.array_position(F.lit(self.labels[name]), F.col(name)).cast("int") - 1
-        return one_hot(index, F.lit(len(self.labels[name]) - 1))
+        coded = [name for name in CATEGORIES if len(self.labels[name]) > 1]
+        codes = [f"{name}_code" for name in coded]
+        parts = rows.select("*", *map(self._scaled, numeric), *map(self._index, coded))
+        if coded:
+            encoder = OneHotEncoder(inputCols=[f"{name}_index" for name in coded], outputCols=codes)
+            parts = encoder.fit(parts).transform(parts)
+        inputs = [*(f"{name}_scaled" for name in numeric), *codes, *CALENDAR_FEATURES]
+        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(parts)
+        return assembled.select(*rows.columns, "features")
+
+    def _scaled(self, name: str) -> Column:
+        return (F.col(name) / self.scales[name] if self.scales[name] else F.lit(0.0)).alias(f"{name}_scaled")
+
+    def _index(self, name: str) -> Column:
+        """The label's index, with the number of labels attached so that the encoder needn't look for it."""
+        labels = self.labels[name]
+        place = F.coalesce(F.nullifzero(F.array_position(F.lit(labels), F.col(name))), F.lit(len(labels)))
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
+        return (place - 1).cast("double").alias(f"{name}_index", metadata=nominal)
 
 
 def build_feature_table(spark: SparkSession, table_path: str, rejects_path: str) -> DataFrame:
@@ -111,4 +125,5 @@ def build_feature_table(spark: SparkSession, table_path: str, rejects_path: str)
     trips.where(~has_categories()).hint("rebalance").write.parquet(rejects_path)
     space = FeatureSpace.fit(trips)
     logger.info("the feature table has %d rows of %d features", space.row_count, len(space.sources()))
-    return add_features(usable_trips(trips)).select("trip_id", "month", space.vector().alias("features"), LABEL)
+    rows = space.add_vectors(add_features(usable_trips(trips)))
+    return rows.select("trip_id", "month", vector_to_array("features").alias("features"), LABEL)

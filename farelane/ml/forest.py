@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, LABEL, NUMERIC_FEATURES, add_features
-from farelane.ml.models import FOREST, SEED, TotalModel, estimator, model_input
+from farelane.ml.models import FOREST, SEED, TotalModel, estimator
 from farelane.ml.training import Split
 from farelane.operators.predictions import error_measures
 from farelane.sources.literals import literal_table
@@ -48,7 +48,7 @@ def tune_forest(
         numFolds=folds,
         foldCol="fold",
         parallelism=len(sizes),
-    ).fit(add_features(split.train).select(model_input(FOREST, split.space), LABEL, fold))
+    ).fit(split.space.add_vectors(add_features(split.train)).select("features", LABEL, fold))
 
     TotalModel(FOREST, split.space, search.bestModel).save(spark, model_folder)
     tested = TotalModel.load(spark, model_folder).predict(split.test).agg(*error_measures()).first()

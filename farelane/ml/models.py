@@ -6,14 +6,13 @@ import json
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     LinearRegression,
     LinearRegressionModel,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.ml.encoding import FeatureSpace
@@ -40,11 +39,6 @@ def estimator(name: str) -> LinearRegression | RandomForestRegressor:
     raise ValueError(f"the model must be {LINEAR!r} or {FOREST!r}, not {name!r}")
 
 
-def model_input(name: str, space: FeatureSpace) -> Column:
-    """The ``features`` vector that a model takes, from a row of ``add_features``."""
-    return array_to_vector(space.vector(_NUMERIC_INPUTS[name])).alias("features")
-
-
 @dataclass(frozen=True)
 class TotalModel:
     """A fitted regressor with the labels and scales of its training. Without training rows it predicts null."""
@@ -61,7 +55,7 @@ class TotalModel:
         if not space.row_count:
             logger.warning("there are no trips to fit the %s on", name)
             return cls(name, space, None)
-        return cls(name, space, learner.fit(add_features(training).select(model_input(name, space), LABEL)))
+        return cls(name, space, learner.fit(space.add_vectors(add_features(training), _NUMERIC_INPUTS[name])))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``prediction`` to cleaned trips that have both categories and positive measures."""
@@ -71,7 +65,7 @@ class TotalModel:
         """Like ``predict``, for rows that already have the columns of ``add_features``."""
         if self.regressor is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
-        return self.regressor.transform(rows.select("*", model_input(self.name, self.space))).drop("features")
+        return self.regressor.transform(self.space.add_vectors(rows, _NUMERIC_INPUTS[self.name])).drop("features")
 
     def score(self, trips: DataFrame, *columns: str) -> DataFrame:
         """The given columns of any cleaned trips, also a stream of them, with ``status`` and ``prediction``.
@@ -85,7 +79,7 @@ class TotalModel:
         )
         # Spark ML rejects nulls, so rows that can't be scored get stand-ins and their result is dropped.
         rows = add_features(trips.withColumns({"status": status, "given": F.struct(*columns)}))
-        rows = rows.fillna({"distance_per_second": 0.0, "payment_type": "", "company": ""})
+        rows = rows.fillna(0.0, "distance_per_second")
         prediction = F.when(F.col("status") == "scored", F.col("prediction"))
         return self.predict_from_features(rows).select("given.*", "status", prediction.alias("prediction"))
 

@@ -1,7 +1,8 @@
 """The data behind the monthly dashboard: its saved result files, its panels and its stored summary."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from farelane.operators.predictions import revenue_by_model_and_month
 from farelane.operators.reports import EXCLUDED_MONTHS, has_known_payment, reportable_trips
 from farelane.schema import PICKUP_POINT
 from farelane.sources.literals import literal_table
-from farelane.sources.month_table import MonthTable
+from farelane.sources.month_table import MonthTable, gather_months
 from farelane.sources.result_csv import export_result_csv, read_result_csv
 
 SIMULTANEOUS_SCHEMA = "month string, simultaneous_trips bigint"
@@ -58,26 +59,37 @@ class Dashboard:
     predicted_revenue_csv: str
     excluded_months: Sequence[str] = EXCLUDED_MONTHS
 
+    def months(self) -> Iterator[str]:
+        """The months that can be chosen, in ascending order. At most one row of each is read."""
+        trips = self.trips.read()
+        for month in self.trips.months():
+            if month not in self.excluded_months and not trips.where(F.col("month") == month).isEmpty():
+                yield month
+
     def panels(self, month: str | None = None) -> DataFrame:
         """Every figure shown for a month, by default the earliest valid one, as rows of ``PANELS_SCHEMA``."""
-        spark = self.trips.spark
-        base = reportable_trips(self.trips.read(), self.excluded_months)
-        month = month or base.agg(F.min("month")).first()[0]
-        no_rows = literal_table(spark, [], PANELS_SCHEMA)
-        if month is None:
-            return no_rows
+        return self._panels_of([month] if month else list(islice(self.months(), 1)))
 
+    def publish(self, table_path: str) -> MonthTable:
+        """Store the panels of all months from a single scan, so that choosing a month needs no trips at all."""
+        published = MonthTable(self.trips.spark, table_path, PANELS_SCHEMA)
+        published.replace(gather_months(self._panels_of(list(self.months()))), published.months())
+        return published
+
+    def _panels_of(self, months: list[str]) -> DataFrame:
+        spark = self.trips.spark
+        base = reportable_trips(self.trips.read(months), self.excluded_months)
         simultaneous = look_up_simultaneous_trips(
-            read_result_csv(spark, self.simultaneous_csv, SIMULTANEOUS_SCHEMA), [month]
+            read_result_csv(spark, self.simultaneous_csv, SIMULTANEOUS_SCHEMA), months
         ).select("month", F.lit("simultaneous").alias("panel"), F.col("simultaneous_trips").alias("value"))
         revenue = (
             read_result_csv(spark, self.predicted_revenue_csv, PREDICTED_REVENUE_SCHEMA)
-            .where(F.col("month") == month)
+            .where(F.col("month").isin(months))
             .toDF("label", "month", "actual", "predicted")
             .unpivot(["month", "label"], ["actual", "predicted"], "panel", "value")
         )
-        panels = no_rows
-        for part in (_trip_panels(base.where(F.col("month") == month)), simultaneous, revenue):
+        panels = literal_table(spark, [], PANELS_SCHEMA)
+        for part in (_trip_panels(base), simultaneous, revenue):
             panels = panels.unionByName(part, allowMissingColumns=True)
         return panels
 
@@ -116,7 +128,7 @@ class TripSummary:
     """
 
     def __init__(self, spark: SparkSession, path: str, excluded_months: Sequence[str] = EXCLUDED_MONTHS):
-        self.table = MonthTable(spark, path, SUMMARY_SCHEMA)
+        self.table = MonthTable(spark, path, SUMMARY_SCHEMA).prepare()
         self._excluded_months = excluded_months
 
     def build(self, trips: DataFrame) -> None:
@@ -138,4 +150,4 @@ class TripSummary:
 
     def _store(self, parts: DataFrame, batch_no: int | None) -> None:
         sums = parts.groupBy(*_SUMMARY_KEY).agg(*(F.sum(name).alias(name) for name in ("trip_count", "total_fare")))
-        self.table.replace(sums.withColumn("batch_no", F.lit(batch_no).cast("int")))
+        self.table.replace(gather_months(sums.withColumn("batch_no", F.lit(batch_no).cast("int"))))

@@ -33,7 +33,7 @@ def assemble_downloads(responses: DataFrame, csv_folder: str, incomplete_folder:
     Returns the lines, numbered within their extract. Pages are chosen from a narrow index, so the
     bodies are never sorted, and they are split into lines only after the join by unique request.
     """
-    pages = materialize(_index_pages(responses), "page-index")
+    pages = materialize(_index_pages(responses), "page-totals")
     progress = _progress(pages)
     write_result_csv(progress.where(~F.col("complete")), incomplete_folder)
     logger.info("extracts that stop before a short page are listed in %s", incomplete_folder)
@@ -53,7 +53,10 @@ def assemble_downloads(responses: DataFrame, csv_folder: str, incomplete_folder:
 
 
 def _index_pages(responses: DataFrame) -> DataFrame:
-    """One row per extract and offset asked for: its page, if any, and the totals of the pages before."""
+    """One row per extract and offset asked for: its page, if any, and the totals of the pages before.
+
+    The bodies are read once, to count their lines; all else works on the stored counts.
+    """
     worked = F.col("status_code").eqNullSafe(HTTP_OK) & F.col("body").isNotNull()
     successful_id = F.when(worked, F.col("request_id"))
     offsets = responses.groupBy("extract_id", "page_offset").agg(
@@ -63,7 +66,7 @@ def _index_pages(responses: DataFrame) -> DataFrame:
         F.count_if(~worked).alias("failures"),
     )
     return add_totals_before(
-        offsets,
+        materialize(offsets, "page-index"),
         totals={
             "pages_before": F.col("request_id").isNotNull().cast("int"),
             "rows_before": F.col("line_count"),

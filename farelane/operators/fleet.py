@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import zero_if_missing
-from farelane.functions.times import DAY, HOUR, in_seconds, time_slice
+from farelane.functions.times import DAY, HOUR, in_seconds, interval_of, time_slice
 from farelane.schema import END, START
 
 SHIFT_BREAK_SECONDS = 4 * HOUR
@@ -34,7 +34,7 @@ def shifts(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS) -> DataFr
     in_order = Window.partitionBy("taxi_id").orderBy("start")
     pause = F.col("start") - F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slices.withColumn("after_break", pause > F.make_dt_interval(secs=F.lit(break_seconds)))
+        slices.withColumn("after_break", pause > interval_of(break_seconds))
         .withColumn("shift_no", F.count_if("after_break").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("taxi_id", "shift_no")
         .agg(
@@ -60,7 +60,9 @@ def overlapping_trips(trips: DataFrame, slice_seconds: int = DAY) -> DataFrame:
         .withColumn("slice", time_slice("start", slice_seconds))
     )
     across = Window.partitionBy("taxi_id").orderBy("slice")
+    # With the trips counted on this side too, both sides of the join share one scan and one shuffle of the departures.
     neighbours = departures.groupBy("taxi_id", "slice").agg(
+        F.sum(F.sum("trips")).over(across).alias("trips_so_far"),
         F.max(F.max("end")).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("end_before_slice"),
         F.lead(F.min("start")).over(across).alias("start_after_slice"),
     )
@@ -75,7 +77,7 @@ def overlapping_trips(trips: DataFrame, slice_seconds: int = DAY) -> DataFrame:
         .withColumns({"busy_until": busy_until, "next_start": next_start})
         .groupBy("taxi_id")
         .agg(
-            F.sum("trips").alias("trip_count"),
+            F.max("trips_so_far").alias("trip_count"),
             F.sum(F.when(overlaps, F.col("trips")).otherwise(0)).alias("overlapping_trips"),
             in_seconds(F.sum(newly_busy)).alias("busy_seconds"),
         )

@@ -1,8 +1,10 @@
-"""Jobs that bring trips into the stored table: first loads, reloads, batch loads and corrections."""
+"""Jobs that bring trips into the stored table: first loads, reloads and restartable batch loads."""
 
 import logging
+from collections.abc import Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,74 +12,40 @@ from farelane.operators.cleaning import clean_trips
 from farelane.operators.sql_views import register_raw_trips
 from farelane.schema import CLEAN_SCHEMA, FEED_SCHEMA, TRIP_COLUMNS
 from farelane.sources import files
-from farelane.sources.month_table import MonthTable
-from farelane.sources.scratch import materialize
+from farelane.sources.month_table import MonthTable, gather_months
 from farelane.sources.trip_csv import read_trip_csv
 
 logger = logging.getLogger(__name__)
 
-# Of two rows with one trip id, the one that is greater in these columns is the later version.
-VERSION_ORDER = ("received_at", "feed_id")
 
+def load_trips(raw: DataFrame, table_path: str, scattered: bool = False) -> MonthTable:
+    """Clean trips and append them to the table, which is created if need be. A rerun adds them again.
 
-def load_trips(raw: DataFrame, table_path: str, rebalance: bool = True) -> MonthTable:
-    """Clean trips and append them to the table, which is created if need be. A rerun adds them again."""
-    table = MonthTable(raw.sparkSession, table_path)
-    table.append(clean_trips(raw.select(*TRIP_COLUMNS)), rebalance)
+    The load shuffles nothing. Say ``scattered`` for input that is in no time order at all, of which
+    every task would otherwise leave a small file in every month.
+    """
+    table, trips = MonthTable(raw.sparkSession, table_path), clean_trips(raw.select(*TRIP_COLUMNS))
+    table.append(gather_months(trips) if scattered else trips)
     return table
 
 
-def load_csv(spark: SparkSession, csv_path: str, table_path: str, rebalance: bool = True) -> MonthTable:
+def load_csv(spark: SparkSession, csv_path: str, table_path: str, scattered: bool = False) -> MonthTable:
     """The whole load job, from CSV files to the cleaned table. The raw rows stay behind as a SQL view.
 
     A load that fails raises Spark's error and adds no rows.
     """
     raw = read_trip_csv(spark, csv_path)
     register_raw_trips(raw)
-    return load_trips(raw, table_path, rebalance)
-
-
-def reload_months(table: MonthTable, extract: DataFrame) -> None:
-    """Replace every month that occurs in a fresh extract of raw trips. A rerun changes nothing."""
-    table.replace(clean_trips(extract.select(*TRIP_COLUMNS)))
-
+    return load_trips(raw, table_path, scattered)
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """The latest row of each trip id in a feed; rows without an id are left out."""
-    # Spark applies this top-1 within each task before it shuffles, so a much-resent trip is no hot spot.
-    newest_first = Window.partitionBy("trip_id").orderBy(*map(F.desc, VERSION_ORDER))
-    numbered = feed.where(F.col("trip_id").isNotNull()).withColumn("_age", F.row_number().over(newest_first))
-    return numbered.where(F.col("_age") == 1).drop("_age")
 
-
-def merge_corrections(table: MonthTable, feed: DataFrame, rejects_path: str) -> None:
-    """Make each trip id's latest delivered row its only stored row, in whatever month the old ones lay.
-
-    Only months that gain or lose rows are rewritten. Feed rows without an id are appended to
-    ``rejects_path``. Merging the same feed again leaves the table's rows as they are.
-    """
-    feed.where(F.col("trip_id").isNull()).hint("rebalance").write.mode("append").parquet(rejects_path)
-    incoming = materialize(clean_trips(latest_versions(feed).select(*TRIP_COLUMNS)), "corrections")
-    incoming_ids = incoming.select("trip_id")
-
-    fates = table.read().join(incoming_ids.withColumn("changes", F.lit(True)), "trip_id", "left")
-    touched = (
-        fates.select("month", "changes", F.col("changes").isNull().alias("remains"))
-        .unionByName(incoming.select("month", F.lit(True).alias("changes"), F.lit(True).alias("remains")))
-        .groupBy("month")
-        .agg(F.bool_or("changes").alias("changes"), F.bool_or("remains").alias("remains"))
-        .where("changes")
-        .collect()
-    )
-    kept = table.read(row.month for row in touched).join(incoming_ids, "trip_id", "left_anti")
-    table.replace(kept.unionByName(incoming))
-    for row in touched:
-        if not row.remains:
-            table.replace_with_nothing(row.month)
+def reload_months(table: MonthTable, extract: DataFrame) -> list[str]:
+    """Replace every month that occurs in a fresh extract of raw trips, and return those. A rerun changes nothing."""
+    return table.replace(clean_trips(extract.select(*TRIP_COLUMNS)))
 
 
 class BatchLoader:
-    """Loads a feed one ``batch_no`` at a time, so that a stopped or repeated run loses and doubles nothing.
+    """Loads a feed by ascending ``batch_no``, so that a stopped or repeated run loses and doubles nothing.
 
     A batch has its own folder within each month, so writing it again replaces it. A marker file in
     the table's ``_finished`` folder, which Parquet readers ignore, then records it as done.
@@ -85,7 +53,7 @@ class BatchLoader:
 
     def __init__(self, feed: DataFrame, table_path: str):
         schema = StructType([FEED_SCHEMA["feed_id"], FEED_SCHEMA["batch_no"], *CLEAN_SCHEMA])
-        self.table = MonthTable(feed.sparkSession, table_path, schema, partition_by=("month", "batch_no")).create()
+        self.table = MonthTable(feed.sparkSession, table_path, schema, partition_by=("month", "batch_no")).prepare()
         self._cleaned = clean_trips(feed).select(*schema.names)
         self._markers = f"{table_path}/_finished"
 
@@ -94,21 +62,25 @@ class BatchLoader:
         finished = {int(name) for name in files.list_names(self.table.spark, self._markers)}
         return [batch_no for batch_no in batch_numbers(self._cleaned) if batch_no not in finished]
 
-    def write(self, batch_no: int) -> None:
-        """Store a batch's rows, in place of any that an interrupted run left."""
-        self.table.replace(self._cleaned.where(F.col("batch_no") == batch_no))
+    def write(self, batches: Sequence[int]) -> None:
+        """Store the rows of some batches, in place of any that an interrupted run left of them."""
+        self.table.replace(self._cleaned.where(F.col("batch_no").isin(list(batches))))
+
+    def record(self, batches: Sequence[int]) -> None:
+        """Record written batches as finished, one after the other."""
+        for batch_no in batches:
+            files.touch(self.table.spark, f"{self._markers}/{batch_no}")
+            logger.info("loaded batch %d into %s", batch_no, self.table.path)
 
-    def load(self, batch_no: int) -> None:
-        """Write a batch, then record it as finished."""
-        self.write(batch_no)
-        files.touch(self.table.spark, f"{self._markers}/{batch_no}")
-        logger.info("loaded batch %d into %s", batch_no, self.table.path)
+    def run(self, batches_per_scan: int = 12) -> list[int]:
+        """Load all pending batches and return their numbers.
 
-    def run(self) -> list[int]:
-        """Load all pending batches and return their numbers."""
+        A backlog shares scans of the feed; a stop costs at most the work on ``batches_per_scan`` batches.
+        """
         pending = self.pending()
-        for batch_no in pending:
-            self.load(batch_no)
+        for batches in batched(pending, batches_per_scan):
+            self.write(batches)
+            self.record(batches)
         return pending
 
 

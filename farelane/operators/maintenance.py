@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.sources.literals import literal_table
-from farelane.sources.month_table import MonthTable
+from farelane.sources.month_table import MonthTable, gather_months
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -43,7 +43,7 @@ def remove_repeats(table: MonthTable, months: Iterable[str] | None = None) -> No
 
     Copies collapse within each task before the shuffle, so a huge set of them is no hot spot.
     """
-    table.replace(table.read(months).distinct())
+    table.replace(gather_months(table.prepare().read(months).distinct()))
 
 
 def file_layout(table: MonthTable) -> dict[str, MonthFiles]:
@@ -56,18 +56,23 @@ def file_layout(table: MonthTable) -> dict[str, MonthFiles]:
 def compact_months(table: MonthTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the months that have more files than their size calls for; the others aren't touched.
 
-    Returns ``files_before`` and ``files_after`` per month. Raises if a month's row count changed.
+    Returns ``files_before`` and ``files_after`` per month. The new files are counted before they go
+    live; if a month's rows don't add up, the job raises and the table stays as it was.
     """
-    before = file_layout(table)
+    before = file_layout(table.prepare())
+    after = dict(before)
     wanted = {month: math.ceil(stored.size / target_bytes) for month, stored in before.items()}
     wanted = {month: count for month, count in wanted.items() if count < before[month].files}
-    if wanted:
-        table.replace(_deal_into_files(table, wanted), rebalance=False)
 
-    after = file_layout(table)
-    changed = [month for month, stored in before.items() if month not in after or after[month].rows != stored.rows]
-    if changed:
-        raise RuntimeError(f"the row counts of {sorted(changed)} in {table.path} changed during compaction")
+    def check_row_counts(compacted: MonthTable) -> None:
+        written = file_layout(compacted)
+        wrong = [month for month in wanted if month not in written or written[month].rows != before[month].rows]
+        if wrong:
+            raise RuntimeError(f"compaction would change the row counts of {sorted(wrong)} in {table.path}")
+        after.update(written)
+
+    if wanted:
+        table.replace(_deal_into_files(table, wanted), check=check_row_counts)
     counts = [(month, stored.files, after[month].files) for month, stored in before.items()]
     return literal_table(table.spark, counts, "month string, files_before bigint, files_after bigint")
 

@@ -6,14 +6,16 @@ from pyspark.sql.types import NumericType
 
 from farelane.functions.geo import parse_signed_point
 from farelane.functions.numbers import is_finite, null_unless_finite, zero_if_missing
-from farelane.functions.times import HOUR, in_seconds, month_of
+from farelane.functions.times import HOUR, interval_of, month_of
 from farelane.schema import CHARGES, END, START, TRIP_COLUMNS, UNKNOWN_MONTH
 from farelane.sources.literals import literal_table
+from farelane.sources.scratch import materialize
 
 MAX_CLOCK_DIFFERENCE_SECONDS = 900
 MAX_SPEED_MPH = 100
 MAX_TOTAL_DIFFERENCE = 0.015
 SAME_COORDINATE_DEGREES = 0.0001
+MAX_BROADCAST_HASHES = 4_000_000
 
 RULES = ("ends_before_start", "duration_mismatch", "too_fast", "negative_amount", "total_mismatch")
 
@@ -104,7 +106,7 @@ def repeated_trips(trips: DataFrame) -> DataFrame:
     so one id may hold any share of the rows.
     """
     fare = zero_if_missing("fare")
-    versions = trips.where(F.col("trip_id").isNotNull()).groupBy(*TRIP_COLUMNS).count()
+    versions = _without_single_ids(trips.where(F.col("trip_id").isNotNull())).groupBy(*TRIP_COLUMNS).count()
     endless = fare == float("inf")
     months = versions.groupBy("trip_id", _month_or_unknown()).agg(
         F.sum("count").alias("rows"),
@@ -131,6 +133,18 @@ def repeated_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def _without_single_ids(trips: DataFrame) -> DataFrame:
+    """Spare the shuffle the rows whose id surely occurs once, found from 8 bytes per row rather than all columns.
+
+    If too many ids repeat to broadcast their hashes, all rows go on; the result is the same either way.
+    """
+    id_hash = F.xxhash64("trip_id")
+    repeated = materialize(trips.groupBy(id_hash.alias("id_hash")).count().where("count > 1"), "repeated-ids")
+    if repeated.count() > MAX_BROADCAST_HASHES:
+        return trips
+    return trips.join(F.broadcast(repeated), id_hash == F.col("id_hash"), "left_semi")
+
+
 def implausible_trips(trips: DataFrame) -> DataFrame:
     """The trips that break one of ``RULES``, with their ``month`` and a flag per rule.
 
@@ -141,7 +155,7 @@ def implausible_trips(trips: DataFrame) -> DataFrame:
     total = null_unless_finite("trip_total")
     broken = (
         F.col(END) < F.col(START),
-        F.abs(in_seconds(F.col(END) - F.col(START)) - seconds) > MAX_CLOCK_DIFFERENCE_SECONDS,
+        F.abs(F.col(END) - F.col(START) - interval_of(seconds)) > interval_of(MAX_CLOCK_DIFFERENCE_SECONDS),
         (seconds > 0) & (seconds < null_unless_finite("trip_miles") * (HOUR / MAX_SPEED_MPH)),
         F.least(*charges, total) < 0,
         F.abs(total - sum(charges)) > MAX_TOTAL_DIFFERENCE,

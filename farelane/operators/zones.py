@@ -1,21 +1,15 @@
-"""The geography of demand: pickups clustered into zones, and busy points merged into districts."""
-
-import math
+"""Pickups clustered into zones of demand, each with a centre where taxis could wait."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.geo import EARTH_RADIUS_KM
 from farelane.functions.numbers import is_finite
 from farelane.schema import PICKUP_POINT
-from farelane.sources.literals import literal_table
 from farelane.sources.scratch import materialize
 
 LATITUDE, LONGITUDE = PICKUP_POINT
 
-MAX_BUSY_POINTS = 20_000
-
 _MAX_PASSES = 200
 _CELL_DEGREES = 0.002
 _CELLS_EACH_WAY = 48
@@ -83,13 +77,10 @@ def _summarise(zoned: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     reach = F.lit(_CELLS_EACH_WAY)
     cell = [F.greatest(-reach, F.least(reach, F.rint(offset / _CELL_DEGREES))) for offset in _offsets()]
     trips = F.col("trip_count").cast("double")
-    cells = (
-        zoned.groupBy("zone", *cell)
-        .agg(*((F.sum(trips * F.col(name)) / F.sum(trips)).alias(name) for name in PICKUP_POINT), F.sum(trips).alias("n"))
-        .select("zone", *PICKUP_POINT, "n")
-        .toArrow()
-    )
-    zones, latitudes, longitudes, weights = (column.to_numpy() for column in cells.columns)
+    mean_place = [(F.sum(trips * F.col(name)) / F.sum(trips)).alias(name) for name in PICKUP_POINT]
+    cells = zoned.groupBy("zone", *cell).agg(*mean_place, F.sum(trips).alias("trips"))
+    columns = cells.select("zone", *PICKUP_POINT, "trips").toArrow().columns
+    zones, latitudes, longitudes, weights = (column.to_numpy() for column in columns)
     return zones - 1, np.column_stack([latitudes, longitudes]), weights
 
 
@@ -113,50 +104,3 @@ def _settle(centres: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.
 
 def _farthest_point(zoned: DataFrame) -> tuple[float, float]:
     return zoned.orderBy(F.hypot(*_offsets()).desc(), *PICKUP_POINT).select(*PICKUP_POINT).first()
-
-
-def busy_districts(trips: DataFrame, one_in: int = 2000, reach_km: float = 1.0) -> DataFrame:
-    """Give each busy pickup point its district: all busy points linked to it by steps of at most ``reach_km``.
-
-    A point is busy if it has at least one in ``one_in`` of the trips, so there can't be more than
-    ``one_in`` of them however large the table is. Spark finds them; linking so few needs no cluster.
-    A district is named after its busiest point.
-    """
-    if one_in > MAX_BUSY_POINTS:
-        raise ValueError(f"one_in may be at most {MAX_BUSY_POINTS}")
-    points = pickup_points(trips)
-    busy = points.where(F.col("trip_count") * one_in >= points.agg(F.sum("trip_count")).scalar()).collect()
-    labels = _link(np.array([point[:2] for point in busy]).reshape(-1, 2), reach_km)
-    labelled = literal_table(
-        trips.sparkSession,
-        [(*point, label) for point, label in zip(busy, labels.tolist(), strict=True)],
-        f"{LATITUDE} float, {LONGITUDE} float, trip_count bigint, district int",
-    )
-    district = (
-        Window.partitionBy("district")
-        .orderBy(F.desc("trip_count"), *PICKUP_POINT)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    return labelled.select(
-        *points.columns,
-        F.first(LATITUDE).over(district).alias("district_latitude"),
-        F.first(LONGITUDE).over(district).alias("district_longitude"),
-        F.count("*").over(district).alias("district_points"),
-        F.sum("trip_count").over(district).alias("district_trips"),
-    )
-
-
-def _link(degrees: np.ndarray, reach_km: float) -> np.ndarray:
-    """Label the connected sets of points by flooding outwards from each point not yet reached."""
-    north, east = np.radians(degrees).T
-    on_globe = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
-    chord = 2 * math.sin(reach_km / EARTH_RADIUS_KM / 2)
-    labels = np.full(len(degrees), -1)
-    for origin in range(len(degrees)):
-        frontier = [origin] if labels[origin] < 0 else []
-        while frontier:
-            near = np.linalg.norm(on_globe - on_globe[frontier.pop()], axis=1) <= chord
-            reached = np.flatnonzero(near & (labels < 0))
-            labels[reached] = origin
-            frontier.extend(reached)
-    return labels

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.operators import concurrency, fleet, zones
+from farelane.operators import concurrency, districts, fleet, zones
 from farelane.sources import tables
 
 # Sweeps whatever trips are put in place of {source}.
@@ -107,4 +107,4 @@ def pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busy pickup points, merged into districts wherever they lie within a kilometre of each other."""
-    return zones.busy_districts(tables.trips_raw(spark, data_dir))
+    return districts.busy_districts(tables.trips_raw(spark, data_dir))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.operators import loading, maintenance
-from farelane.operators.cleaning import HALF_YEAR, clean_trips, fill_gaps, started_between
+from farelane.operators import loading, maintenance, merging
+from farelane.operators.cleaning import HALF_YEAR, clean_trips, started_between
 from farelane.plans.csv_files import TYPED_CSV_TRIPS_SQL
 from farelane.schema import CLEAN_SCHEMA, TRIP_COLUMNS
 from farelane.sources import tables
@@ -83,8 +83,8 @@ def etl_reload_months(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = tables.trip_feed(spark, data_dir).select(*TRIP_COLUMNS)
     extract = started_between(tables.trips_raw(spark, data_dir).unionByName(delivered), *HALF_YEAR)
     loading.reload_months(table, extract)
-    loading.reload_months(table, extract)
-    replaced = F.col("month").isin(list(rows_per_month(fill_gaps(extract)))).alias("replaced")
+    months = loading.reload_months(table, extract)
+    replaced = F.col("month").isin(months).alias("replaced")
     return maintenance.month_totals(table.read()).select("month", replaced, "trip_count", "total_fare")
 
 
@@ -105,10 +105,8 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, stop_at_batch: in
     feed, path = tables.trip_feed(spark, data_dir), new_folder(spark, "batch-load")
     stopped = loading.BatchLoader(feed, path)
     reached = [batch_no for batch_no in stopped.pending() if batch_no <= stop_at_batch]
-    for batch_no in reached[:-1]:
-        stopped.load(batch_no)
-    if reached:
-        stopped.write(reached[-1])
+    stopped.write(reached)
+    stopped.record(reached[:-1])
 
     restarted = loading.BatchLoader(feed, path)
     restarted.run()
@@ -125,7 +123,7 @@ LOADED_FEED_SQL = (
 def etl_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new and corrected trips into the stored history and return the table."""
     table = store_history(spark, data_dir)
-    loading.merge_corrections(table, tables.trip_feed(spark, data_dir), new_folder(spark, "rows-without-id"))
+    merging.merge_corrections(table, tables.trip_feed(spark, data_dir), new_folder(spark, "rows-without-id"))
     return table.read()
 
 
@@ -140,10 +138,10 @@ MERGED_TRIPS_SQL = CLEANING_SQL.format(
 
 def table_compact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed delivery by delivery, then compact it; give each month's figures and files."""
-    table = MonthTable(spark, new_folder(spark, "trips")).create()
+    table = MonthTable(spark, new_folder(spark, "trips")).prepare()
     feed = clean_trips(tables.trip_feed(spark, data_dir))
     for batch_no in loading.batch_numbers(feed):
-        table.append(feed.where(F.col("batch_no") == batch_no).select(*CLEAN_SCHEMA.names), rebalance=False)
+        table.append(feed.where(F.col("batch_no") == batch_no).select(*CLEAN_SCHEMA.names))
     file_counts = maintenance.compact_months(table)
     return (
         table.read()

@@ -27,7 +27,7 @@ def stream_etl_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files into the cleaned table as they land, each exactly once."""
     folder = new_folder(spark, "csv-stream")
     for lines in instalments(tables.trip_csv_lines(spark, data_dir), "file_id"):
-        write_csv_lines(lines.where(is_data_line()), f"{folder}/landed", mode="append")
+        write_csv_lines(lines.where(is_data_line()), f"{folder}/landed", append=True)
         table = ingest.load_landed_csv(spark, f"{folder}/landed", f"{folder}/job")
     return table
 

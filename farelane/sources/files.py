@@ -1,4 +1,6 @@
-"""Listing and marking on whatever file system Spark is configured for (HDFS, object stores, local)."""
+"""Listing, marking and moving on whatever file system Spark is configured for. Nothing here deletes."""
+
+import posixpath
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    file_system, destination = _locate(spark, target)
+    make_folder(spark, posixpath.dirname(target))
+    if file_system.exists(destination) or not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,43 +29,90 @@ class MonthTable:
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, of some months or of all. Other months' files aren't opened."""
+        if self._unfinished_swaps():
+            raise RuntimeError(f"{self.path} is half-way through a replacement; rerun the job if it has stopped")
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
         return rows if months is None else rows.where(F.col("month").isin(list(months)))
 
-    def create(self) -> MonthTable:
-        """Make the folder if it is missing, so that the table reads as empty until rows come."""
+    def months(self) -> list[str]:
+        """The months that have a folder, in ascending order. No data is read."""
+        names = files.list_names(self.spark, self.path)
+        return [name.removeprefix("month=") for name in names if name.startswith("month=")]
+
+    def prepare(self) -> MonthTable:
+        """What a writer does first: make the folder if it is missing, and finish a replacement that was cut off."""
         files.make_folder(self.spark, self.path)
+        for swap in self._unfinished_swaps():
+            self._swap_in(swap)
         return self
 
-    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Add rows as new files; stored files are untouched.
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as new files, one per task and month; stored files are untouched and nothing is shuffled."""
+        self.prepare()
+        rows.write.partitionBy(*self.partition_by).mode("append").parquet(self.path)
 
-        ``rebalance`` lets Spark split heavy months and merge small pieces into well-sized files.
-        Turn it off to save the shuffle when the rows already come roughly in time order.
-        """
-        self._writer(rows, rebalance).mode("append").parquet(self.path)
+    def replace(
+        self, rows: DataFrame, months: Iterable[str] = (), check: Callable[[MonthTable], None] | None = None
+    ) -> list[str]:
+        """Make the rows the whole content of the partitions in which they fall, and return their months.
 
-    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Make the rows the whole content of the partitions in which they fall; other partitions stay.
+        ``months`` are replaced even if no row falls in them. ``check`` sees the new files before they
+        go live, and may raise to leave the table as it is.
 
-        Spark swaps the folders only after every task has succeeded, so the rows may be computed from
-        this very table, and a write that fails on the way changes nothing.
+        Spark's overwrite deletes a partition before it moves the new one in, so a stop in between
+        would lose rows that exist nowhere else. Here the rows are written under ``_swaps`` first, and
+        the folders then change places. The former ones are kept there, in ``old``.
         """
-        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-    def replace_with_nothing(self, month: str) -> None:
-        """Store a month as having no rows, which ``replace`` can't do since it goes by the rows it gets."""
-        if not re.fullmatch(r"\d{4}-\d\d", month):
-            raise ValueError(f"not a month: {month!r}")
-        nothing = self.read([month]).drop(*self.partition_by).limit(0)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/month={month}")
-
-    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
-        if rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+        self.prepare()
+        swap = f"{self.path}/_swaps/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        staged = self._staged(swap)
+        staged.append(rows)
+        for month in set(months) & set(self.months()):
+            files.make_folder(self.spark, f"{staged.path}/month={month}")
+        if check:
+            check(staged)
+        replaced = staged.months()
+        files.touch(self.spark, f"{swap}.ready")
+        self._swap_in(swap)
+        return replaced
+
+    def _staged(self, swap: str) -> MonthTable:
+        return MonthTable(self.spark, f"{swap}/new", self.schema, self.partition_by)
+
+    def _swap_in(self, swap: str) -> None:
+        """Can be repeated after a stop at any point, since a folder leaves ``new`` only by going live."""
+        staged, live = self._staged(swap), set(self._partitions())
+        for partition in staged._partitions():
+            if partition in live:
+                files.move(self.spark, self.path + partition, f"{swap}/old{partition}")
+            files.move(self.spark, staged.path + partition, self.path + partition)
+        files.touch(self.spark, f"{swap}.done")
+
+    def _unfinished_swaps(self) -> list[str]:
+        names = set(files.list_names(self.spark, f"{self.path}/_swaps"))
+        unfinished = [name for name in names if f"{name}.ready" in names and f"{name}.done" not in names]
+        return [f"{self.path}/_swaps/{name}" for name in sorted(unfinished)]
+
+    def _partitions(self) -> list[str]:
+        """The innermost folders, as ``/month=2024-01``."""
+        folders = [""]
+        for column in self.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.list_names(self.spark, self.path + folder)
+                if name.startswith(f"{column}=")
+            ]
+        return folders
+
+
+def gather_months(rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that they are written as few, well-sized files; Spark splits a heavy month among tasks.
+
+    It pays for rows that are scattered over the months, as after a join, and not for rows roughly in time order.
+    """
+    return rows.hint("rebalance", "month")
 
 
 def rows_per_month(rows: DataFrame) -> dict[str, int]:

@@ -8,9 +8,9 @@ from farelane.functions.csv_text import DIALECT
 _OPTIONS = {**DIALECT, "header": "true", "lineSep": "\n"}
 
 
-def write_result_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write rows in their order, without an index column. Null is an empty field, empty text is ``""``."""
-    rows.write.options(**_OPTIONS).mode(mode).csv(folder)
+def write_result_csv(rows: DataFrame, folder: str) -> None:
+    """Write rows in their order to a new folder. Null is an empty field, empty text is ``""``."""
+    rows.write.options(**_OPTIONS).csv(folder)
 
 
 def read_result_csv(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = True) -> DataFrame:
@@ -24,7 +24,7 @@ def read_result_csv(spark: SparkSession, path: str, schema: StructType | str, mu
     return reader.schema(schema).csv(path)
 
 
-def export_result_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+def export_result_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write a small result and return it as read from the file, so that it is computed only once."""
-    write_result_csv(rows, folder, mode)
+    write_result_csv(rows, folder)
     return read_result_csv(rows.sparkSession, folder, rows.schema)

@@ -28,10 +28,10 @@ def stream_trip_csv(spark: SparkSession, folder: str, **options: str) -> DataFra
     return reader.csv(folder).withColumns(typed_trip())
 
 
-def write_trip_csv(trips: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_trip_csv(trips: DataFrame, folder: str) -> None:
     """Write raw trips so that ``read_trip_csv`` gives them back. Empty text and NaN come back as null."""
     writer = trips.select(*TRIP_COLUMNS).write.options(**_FILE_OPTIONS, timestampNTZFormat=_TIME_FORMAT)
-    writer.mode(mode).csv(folder)
+    writer.csv(folder)
 
 
 def is_data_line() -> Column:
@@ -39,7 +39,7 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & (F.trim("line") != "")
 
 
-def write_csv_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_csv_lines(lines: DataFrame, folder: str, append: bool = False) -> None:
     """Write the ready-made CSV lines in column ``line`` unchanged, with a header atop every file.
 
     Each task writes the lines that it holds, so nothing is shuffled and a huge source file or
@@ -48,4 +48,4 @@ def write_csv_lines(lines: DataFrame, folder: str, mode: str = "errorifexists")
     # The id's upper 31 bits are the partition and its lower 33 bits count the partition's rows.
     opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
     text = F.explode(F.when(opens_file, F.array(F.lit(HEADER), "line")).otherwise(F.array("line")))
-    lines.select(text).write.option("maxRecordsPerFile", 0).mode(mode).text(folder)
+    lines.select(text).write.option("maxRecordsPerFile", 0).mode("append" if append else "errorifexists").text(folder)

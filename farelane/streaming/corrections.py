@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.cleaning import fill_gaps
 from farelane.operators.concurrency import count_instants, monthly_peaks, timed_trips
-from farelane.operators.loading import VERSION_ORDER
+from farelane.operators.merging import VERSION_ORDER
 from farelane.operators.reports import EXCLUDED_MONTHS, has_known_payment
 from farelane.schema import END, START
 from farelane.streaming.epochs import EpochTable

@@ -1,5 +1,6 @@
 """Tables written from ``foreachBatch``, which may be called twice for one micro-batch (epoch)."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,15 @@ class EpochTable:
     schema: StructType | str
 
     def write(self, epoch: int, rows: DataFrame) -> DataFrame:
-        """Store an epoch's rows, unless an earlier attempt finished doing so, and return them as stored."""
+        """Store an epoch's rows, unless an earlier attempt finished doing so, and return them as stored.
+
+        What an unfinished attempt left is set aside under ``_abandoned``, which Parquet readers ignore.
+        """
         folder, marker = self._folder(epoch), f"{self.path}/_finished/{epoch}"
         if not files.exists(self.spark, marker):
-            rows.write.mode("overwrite").parquet(folder)
+            if files.exists(self.spark, folder):
+                files.move(self.spark, folder, f"{self.path}/_abandoned/{epoch}-{uuid.uuid4().hex}")
+            rows.write.parquet(folder)
             files.touch(self.spark, marker)
         return self._read([epoch])
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from farelane.functions.times import month_of, start_of_hour
 from farelane.operators.cleaning import fill_gaps
 from farelane.schema import START, UNKNOWN_MONTH
-from farelane.sources.month_table import MonthTable, rows_per_month
-from farelane.streaming.epochs import EpochTable
+from farelane.sources.month_table import MonthTable, gather_months, rows_per_month
 from farelane.streaming.runner import catch_up
 
 HOURLY_SCHEMA = "hour_start timestamp_ntz, pickup_community_area int, trip_count bigint, avg_fare double, month string"
@@ -17,22 +16,24 @@ def track_hourly_pickups(feed: DataFrame, job_folder: str) -> DataFrame:
     """Keep a month-partitioned table of the figures current, and return it.
 
     Every row counts however late it comes, so there is no watermark; the state has one entry per
-    hour and area, not per trip. Changed figures are logged first and the months that they touch are
-    then rebuilt from the log, so even a stop in the middle of that leaves nothing wrong.
+    hour and area, not per trip. A micro-batch rewrites only the months whose figures it changes.
     """
     spark = feed.sparkSession
-    updates = EpochTable(spark, f"{job_folder}/updates", HOURLY_SCHEMA)
-    table = MonthTable(spark, f"{job_folder}/table", HOURLY_SCHEMA).create()
-
-    def publish(changed: DataFrame, epoch: int) -> None:
-        months = rows_per_month(updates.write(epoch, changed))
-        # Counts only grow, so an hour's latest update is the one with the most trips.
-        table.replace(
-            updates.read()
-            .where(F.col("month").isin(list(months)))
-            .groupBy("month", "hour_start", "pickup_community_area")
-            .agg(F.max("trip_count").alias("trip_count"), F.max_by("avg_fare", "trip_count").alias("avg_fare"))
-        )
+    table = MonthTable(spark, f"{job_folder}/table", HOURLY_SCHEMA).prepare()
+
+    def publish(changed: DataFrame, _epoch: int) -> None:
+        changed.persist()
+        try:
+            # Counts only grow, so the figure with the most trips is the latest, also when a micro-batch is repeated.
+            latest = (
+                table.read(rows_per_month(changed))
+                .unionByName(changed)
+                .groupBy("month", "hour_start", "pickup_community_area")
+                .agg(F.max("trip_count").alias("trip_count"), F.max_by("avg_fare", "trip_count").alias("avg_fare"))
+            )
+            table.replace(gather_months(latest))
+        finally:
+            changed.unpersist()
 
     figures = (
         fill_gaps(feed)
