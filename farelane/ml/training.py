@@ -17,6 +17,7 @@ from farelane.schema import START
 from farelane.sources.literals import literal_table
 from farelane.sources.result_csv import read_result_csv, write_result_csv
 from farelane.sources.scratch import materialize
+from farelane.sources.sizing import over_all_cores
 
 MODEL_NAMES = (LINEAR, FOREST)
 PREDICTION_FILE_SCHEMA = "month string, trip_total float, prediction double"
@@ -35,7 +36,7 @@ class Split:
     @classmethod
     def of(cls, trips: DataFrame) -> Split:
         """Split cleaned trips. Fitting reads them many times, so the few columns it needs are stored once."""
-        rows = materialize(add_side(_over_all_cores(usable_trips(trips).select(*_MODEL_COLUMNS))), "model-rows")
+        rows = materialize(add_side(over_all_cores(usable_trips(trips).select(*_MODEL_COLUMNS))), "model-rows")
         train, test = (rows.where(F.col("side") == side) for side in ("train", "test"))
         return cls(train, test, FeatureSpace.fit(train))
 
@@ -44,12 +45,6 @@ class Split:
         return TotalModel.fit(name, self.train, self.space)
 
 
-def _over_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input of few files, which would leave cores idle in every pass. A large one isn't shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
-
-
 def predict_held_out(split: Split, name: str, csv_folder: str) -> DataFrame:
     """Fit a model, write its predictions for the test side as CSV, and return them with their trip ids."""
     predictions = split.fit(name).predict(split.test).select("trip_id", "month", LABEL, "prediction")

@@ -61,9 +61,8 @@ class Dashboard:
 
     def months(self) -> Iterator[str]:
         """The months that can be chosen, in ascending order. At most one row of each is read."""
-        trips = self.trips.read()
         for month in self.trips.months():
-            if month not in self.excluded_months and not trips.where(F.col("month") == month).isEmpty():
+            if month not in self.excluded_months and not self.trips.read([month]).isEmpty():
                 yield month
 
     def panels(self, month: str | None = None) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelane.functions.times import month_of
 from farelane.operators.cleaning import clean_trips
 from farelane.operators.sql_views import register_raw_trips
-from farelane.schema import CLEAN_SCHEMA, FEED_SCHEMA, TRIP_COLUMNS
+from farelane.schema import CLEAN_SCHEMA, FEED_SCHEMA, START, TRIP_COLUMNS
 from farelane.sources import files
 from farelane.sources.month_table import MonthTable, gather_months
+from farelane.sources.sizing import is_small
 from farelane.sources.trip_csv import read_trip_csv
 
 logger = logging.getLogger(__name__)
@@ -21,11 +23,12 @@ logger = logging.getLogger(__name__)
 def load_trips(raw: DataFrame, table_path: str, scattered: bool = False) -> MonthTable:
     """Clean trips and append them to the table, which is created if need be. A rerun adds them again.
 
-    The load shuffles nothing. Say ``scattered`` for input that is in no time order at all, of which
-    every task would otherwise leave a small file in every month.
+    A large load shuffles nothing, and each task leaves a file in each month that it sees. Say
+    ``scattered`` for input that spans years in no order, to gather the months first and avoid small
+    files. A small load is always gathered.
     """
-    table, trips = MonthTable(raw.sparkSession, table_path), clean_trips(raw.select(*TRIP_COLUMNS))
-    table.append(gather_months(trips) if scattered else trips)
+    table = MonthTable(raw.sparkSession, table_path)
+    table.append(_ready_to_store(raw, scattered))
     return table
 
 
@@ -41,7 +44,15 @@ def load_csv(spark: SparkSession, csv_path: str, table_path: str, scattered: boo
 
 def reload_months(table: MonthTable, extract: DataFrame) -> list[str]:
     """Replace every month that occurs in a fresh extract of raw trips, and return those. A rerun changes nothing."""
-    return table.replace(clean_trips(extract.select(*TRIP_COLUMNS)))
+    return table.replace(_ready_to_store(extract))
+
+
+def _ready_to_store(raw: DataFrame, scattered: bool = False) -> DataFrame:
+    trips = raw.select(*TRIP_COLUMNS)
+    if scattered or is_small(trips):
+        # Cleaning comes after the shuffle, where all cores share it however few tasks the scan has.
+        trips = gather_months(trips.withColumn("month", month_of(START))).drop("month")
+    return clean_trips(trips)
 
 
 class BatchLoader:

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.operators.running import add_totals_before
+from farelane.operators.running import number_rows
 from farelane.schema import START
-from farelane.sources.scratch import materialize
 
 PAGE_SIZE = 1000
 PAGE_ORDER = (START, "trip_id", "trip_total")
@@ -15,61 +14,36 @@ PAGE_ORDER = (START, "trip_id", "trip_total")
 # Up to this depth a page is cut from a top-k, which needs no sort of the table.
 MAX_TOP_K = 10_000
 
-_PAGES_PER_CHUNK = 10_000
-
 
 def fetch_page(rows: DataFrame, offset: int, limit: int = PAGE_SIZE, order: Sequence[str] = PAGE_ORDER) -> DataFrame:
     """The ``order`` columns of the rows numbered ``offset + 1`` to ``offset + limit``; nulls sort last."""
     if offset < 0 or limit < 1:
         raise ValueError("a page needs an offset of at least 0 and a limit of at least 1")
-    last = offset + limit
+    keys, ascending, last = rows.select(*order), [F.asc_nulls_last(name) for name in order], offset + limit
     if last <= MAX_TOP_K:
-        head = rows.select(*order).orderBy(*_nulls_last(order)).limit(last)
-        row_no = F.row_number().over(Window.orderBy(*_nulls_last(order))).cast("long")
-        return head.select(row_no.alias("row_no"), *order).where(F.col("row_no") > offset)
-
-    on_page = number_runs(rows, order).where((F.col("last_row") > offset) & (F.col("first_row") <= last))
-    numbers = F.sequence(F.greatest("first_row", F.lit(offset + 1)), F.least("last_row", F.lit(last)))
-    return on_page.select(F.explode(numbers).alias("row_no"), *order).orderBy("row_no")
+        row_no = F.row_number().over(Window.orderBy(*ascending)).cast("long")
+        numbered = keys.orderBy(*ascending).limit(last).withColumn("row_no", row_no)
+    else:
+        numbered = number_rows(keys, ascending)
+    return numbered.where(F.col("row_no").between(offset + 1, last)).select("row_no", *order).orderBy("row_no")
 
 
 def page_bounds(trips: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Cut trips, ordered by start and id, into pages; give each page's size and its first and last key."""
-    runs = number_runs(trips, (START, "trip_id"))
-    first_page = F.floor((F.col("first_row") - 1) / page_size)
-    last_page = F.floor((F.col("last_row") - 1) / page_size)
-    # A run of copies can span any number of pages; going through chunks keeps every array short.
-    chunks = F.sequence(first_page, last_page, F.lit(_PAGES_PER_CHUNK))
-    pages = F.sequence("chunk", F.least(F.col("chunk") + _PAGES_PER_CHUNK - 1, last_page))
-    key = F.struct("first_row", START, "trip_id")
+    numbered = number_rows(trips.select(START, "trip_id"), [F.asc_nulls_last(START), F.asc_nulls_last("trip_id")])
+    row_no = F.col("row_no")
+    place = (row_no - 1) % page_size + 1
+    key = F.struct(place.alias("place"), START, "trip_id")
     return (
-        runs.withColumn("chunk", F.explode(chunks))
-        .withColumn("page", F.explode(pages))
-        .groupBy((F.col("page") * page_size).alias("page_offset"))
-        .agg(F.min(key).alias("first"), F.max(key).alias("last"), F.max("last_row").alias("last_row"))
+        numbered.where(place.isin(1, page_size) | (row_no == F.col("all_rows")))
+        .groupBy((row_no - place).alias("page_offset"))
+        .agg(F.min(key).alias("first"), F.max(key).alias("last"))
         .select(
             "page_offset",
-            F.least(F.col("last_row") - F.col("page_offset"), F.lit(page_size)).alias("row_count"),
+            F.col("last.place").alias("row_count"),
             F.col("first")[START].alias("first_start"),
             F.col("first.trip_id").alias("first_trip_id"),
             F.col("last")[START].alias("last_start"),
             F.col("last.trip_id").alias("last_trip_id"),
         )
     )
-
-
-def number_runs(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each distinct value of ``order`` with the numbers, from 1, of its ``first_row`` and ``last_row``.
-
-    Copies are counted first, so ranges of the sort order are even whatever repeats. The ranges come
-    from a random sample; storing them keeps them the same for every reader and every retry.
-    """
-    ranged = rows.groupBy(*order).count().repartitionByRange(*_nulls_last(order))
-    ranged = materialize(ranged.withColumn("range_no", F.spark_partition_id()), "sorted-ranges")
-    runs = add_totals_before(ranged, {"before": F.col("count")}, _nulls_last(order), block=F.col("range_no"))
-    before = F.col("before")
-    return runs.select(*order, (before + 1).alias("first_row"), (before + F.col("count")).alias("last_row"))
-
-
-def _nulls_last(order: Sequence[str]) -> list[Column]:
-    return [F.asc_nulls_last(name) for name in order]

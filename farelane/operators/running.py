@@ -1,10 +1,33 @@
-"""Running totals over sequences too long for one task."""
+"""Row numbers and running totals over sequences too long for one task."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.sources.scratch import materialize
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``row_no``, from 1 in the given order, and the count of ``all_rows``, with a single shuffle.
+
+    Ranges of the order are sorted and numbered in parallel, and each is then shifted by the rows of
+    the ranges before it. Ties are told apart by the task that read them, so a huge run of equal rows
+    spreads over many ranges. The ranges come from a random sample; storing them keeps them the same
+    for every reader and every retry.
+    """
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    stored = materialize(ranged.sortWithinPartitions(*order).withColumns(places), "sorted-ranges")
+
+    # One row per range, so the number of shuffle partitions bounds both these windows and the broadcast.
+    ranges = stored.groupBy("_range").agg(
+        (F.sum(F.count("*")).over(Window.orderBy("_range")) - F.max("_place")).alias("_shift"),
+        F.sum(F.count("*")).over(Window.partitionBy()).alias("all_rows"),
+    )
+    row_no = (F.col("_place") + F.col("_shift")).alias("row_no")
+    return stored.join(F.broadcast(ranges), "_range").select(*rows.columns, row_no, "all_rows")
+
 
 def add_totals_before(
     rows: DataFrame,

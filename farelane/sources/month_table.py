@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from farelane.schema import CLEAN_SCHEMA
 from farelane.sources import files
+from farelane.sources.literals import literal_table
 
 
 @dataclass(frozen=True)
@@ -28,12 +29,16 @@ class MonthTable:
     partition_by: tuple[str, ...] = ("month",)
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The stored rows, of some months or of all. Other months' files aren't opened."""
+        """The stored rows, of some months or of all. Other months' files aren't even listed."""
         if self._unfinished_swaps():
             raise RuntimeError(f"{self.path} is half-way through a replacement; rerun the job if it has stopped")
+        folders = [self.path]
+        if months is not None:
+            folders = [f"{self.path}/month={month}" for month in sorted(set(months) & set(self.months()))]
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        rows = self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-        return rows if months is None else rows.where(F.col("month").isin(list(months)))
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def months(self) -> list[str]:
         """The months that have a folder, in ascending order. No data is read."""

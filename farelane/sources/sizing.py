@@ -1,0 +1,19 @@
+"""Telling small inputs from large ones, where the best plan differs."""
+
+from pyspark.sql import DataFrame
+
+SMALL_BYTES_PER_CORE = 8 * 2**20
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from so few bytes that a shuffle costs less than the cores their scan leaves idle.
+
+    It goes by Spark's estimate from the sizes of the files, so no data is read.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input before work that is heavy per row. A large one isn't shuffled."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows

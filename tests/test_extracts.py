@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.operators import csv_repair, downloads, paging
-from farelane.operators.running import add_totals_before
+from farelane.operators.running import add_totals_before, number_rows
 from farelane.plans import extracts
 from farelane.sources import tables
 from farelane.sources.literals import literal_table
@@ -23,6 +23,14 @@ def test_running_totals_carry_over_blocks_but_not_keys(spark):
     assert_same_rows(values(totals.select("key", "place", "before")), expected)
 
 
+def test_a_run_of_equal_rows_is_numbered_by_many_tasks(spark, as_if_large):
+    rows = spark.range(0, 9000, numPartitions=12).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("key"))
+    numbered = number_rows(rows, [F.asc_nulls_last("key")])
+    keys = [*range(0, 9000, 3), *[None] * 6000]
+    assert values(numbered.orderBy("row_no")) == [(key, row_no, 9000) for row_no, key in enumerate(keys, start=1)]
+    assert max(spark.read.parquet(path).count() for path in numbered.inputFiles()) <= 2000
+
+
 def test_a_download_may_span_many_blocks(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(downloads, "OFFSETS_PER_BLOCK", 5)
     assert_matches_sql(extracts.extract_resume_offsets(spark, odd_dir), extracts.DOWNLOAD_PROGRESS_SQL, odd_dir)
@@ -69,8 +77,7 @@ def test_consecutive_pages_cover_every_row_once(tied_trips, monkeypatch, max_top
     assert pages == [(row_no, *key) for row_no, key in enumerate(keys, start=1)]
 
 
-def test_copies_may_fill_whole_pages(tied_trips, monkeypatch):
-    monkeypatch.setattr(paging, "_PAGES_PER_CHUNK", 2)
+def test_copies_may_fill_whole_pages(tied_trips):
     trips, keys = tied_trips
     expected = [(2 * i, len(page), *page[0], *page[-1]) for i, page in enumerate(itertools.batched(keys, 2))]
     assert_same_rows(values(paging.page_bounds(trips, page_size=2)), expected)

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from farelane.ml import tariffs
-from farelane.operators import snapshot, speeds, zones
+from farelane.operators import components, districts, snapshot, speeds, zones
 from farelane.plans import activity, models, quality
+from farelane.sources.literals import literal_table
 from tests.support import assert_same_rows, duck, raw_trips, trip, values
 
 POINTS_SQL = """
@@ -69,8 +70,19 @@ def test_districts_equal_the_closure_of_all_neighbourhoods(spark, data_dir):
 
 def test_a_district_may_be_a_long_chain_across_the_date_line(spark):
     chain = [(1.0, side * (180 - step / 128), 1) for side in (1, -1) for step in range(100)]
-    districts = zones.busy_districts(pickups(spark, [*chain, (5.0, 5.0, 1)]))
-    assert sorted(values(districts.select("district_points").distinct())) == [(1,), (200,)]
+    found = districts.busy_districts(pickups(spark, [*chain, (5.0, 5.0, 1)]))
+    assert sorted(values(found.select("district_points").distinct())) == [(1,), (200,)]
+
+
+@pytest.mark.parametrize("max_local_links", [5, 1000], ids=["contracted", "merged at once"])
+def test_components_are_the_chains_of_links(spark, monkeypatch, max_local_links):
+    monkeypatch.setattr(components, "MAX_LOCAL_LINKS", max_local_links)
+    chain, star = [(node + 1, node) for node in range(39)], [(40, node) for node in range(40, 60)]
+    links = literal_table(spark, chain + star * 2, "a bigint, b bigint")
+    members = {}
+    for node, component in sorted(values(components.label_components(spark.range(61), "id", links))):
+        members.setdefault(component, []).append(node)
+    assert sorted(members.values()) == [list(range(40)), list(range(40, 60)), [60]]
 
 
 def clipped(area_speeds, max_passes=20):

@@ -3,10 +3,11 @@ import math
 import pytest
 from pyspark.errors import AnalysisException
 
-from farelane.operators import loading, maintenance
+from farelane.operators import loading, maintenance, merging
 from farelane.operators.cleaning import clean_trips
 from farelane.plans import loads
 from farelane.schema import CLEAN_SCHEMA
+from farelane.sources import sizing
 from farelane.sources.month_table import rows_per_month
 from farelane.sources.trip_csv import write_trip_csv
 from tests.support import assert_same_rows, at, data_files, duck, feed_rows, raw_trips, trip, values
@@ -35,6 +36,15 @@ def test_a_csv_load_appends_and_leaves_a_view(spark, tmp_path):
     assert values(spark.sql("SELECT count(*), count(trip_start_timestamp) FROM raw_trips")) == [(2, 1)]
 
 
+@pytest.mark.parametrize(("scattered", "file_count"), [(False, 8), (True, 2)])
+def test_a_large_load_gathers_its_months_only_on_request(spark, tmp_path, monkeypatch, scattered, file_count):
+    monkeypatch.setattr(sizing, "SMALL_BYTES_PER_CORE", 0)
+    raw = raw_trips(spark, [trip(), trip(start=None)] * 40).repartition(4)
+    table = loading.load_trips(raw, str(tmp_path), scattered)
+    assert rows_per_month(table.read()) == {"2024-01": 40, "1990-01": 40}
+    assert len(data_files(tmp_path)) == file_count
+
+
 def test_a_failed_load_is_raised(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         loading.load_csv(spark, str(tmp_path / "missing"), str(tmp_path / "trips"))
@@ -65,7 +75,9 @@ def test_a_reload_touches_only_its_months_and_can_be_repeated(spark, table):
     assert files_of(table, "2024-09") == untouched
 
 
-def test_a_correction_can_empty_a_month(spark, table, tmp_path):
+@pytest.mark.parametrize("max_id_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_a_correction_can_empty_a_month(spark, table, tmp_path, monkeypatch, max_id_bytes):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_ID_BYTES", max_id_bytes)
     untouched = files_of(table, "2024-09")
     feed = feed_rows(
         spark,
@@ -78,7 +90,7 @@ def test_a_correction_can_empty_a_month(spark, table, tmp_path):
         ],
     )
     for attempt in ("first", "second"):
-        loading.merge_corrections(table, feed, str(tmp_path / attempt))
+        merging.merge_corrections(table, feed, str(tmp_path / attempt))
         assert_same_rows(
             values(table.read().select("trip_id", "month", "fare")),
             [("moves", "2024-01", 0.0), ("stays", "2024-01", 10.0), (None, "2024-01", 10.0)]
@@ -93,9 +105,10 @@ def test_a_stopped_batch_load_goes_on_without_redoing_finished_batches(spark, tm
     feed = feed_rows(spark, [trip(batch_no=number, start=f"2024-0{month}-01") for number in (4, 1) for month in (1, 2)])
     stopped = loading.BatchLoader(feed, str(tmp_path))
     if stopped_at == 4:
-        stopped.load(1)
+        stopped.write([1])
+        stopped.record([1])
     finished = data_files(tmp_path)
-    stopped.write(stopped_at)
+    stopped.write([stopped_at])
 
     restarted = loading.BatchLoader(feed, str(tmp_path))
     assert restarted.run() == [number for number in (1, 4) if number >= stopped_at]
@@ -117,7 +130,7 @@ def test_only_exact_repeats_are_removed(spark, tmp_path):
 
 def test_compaction_spreads_a_large_month_of_copies_and_spares_tidy_months(spark, table):
     untouched = files_of(table, "2024-09")
-    table.append(clean_trips(raw_trips(spark, [trip()] * 600)).repartition(12), rebalance=False)
+    table.append(clean_trips(raw_trips(spark, [trip()] * 600)).repartition(12))
     rows, size = values(table.read()), maintenance.file_layout(table)["2024-01"].size
 
     report = maintenance.compact_months(table, target_bytes=size // 3 + 1)
@@ -126,6 +139,15 @@ def test_compaction_spreads_a_large_month_of_copies_and_spares_tidy_months(spark
     assert_same_rows(values(table.read()), rows)
 
 
+def test_a_compaction_that_loses_rows_never_goes_live(spark, table, monkeypatch):
+    loading.load_trips(raw_trips(spark, [trip()]), table.path)
+    before = data_files(table.path + "/month=2024-01")
+    monkeypatch.setattr(maintenance, "_deal_into_files", lambda stored, months: stored.read(months).limit(1))
+    with pytest.raises(RuntimeError, match="row counts"):
+        maintenance.compact_months(table)
+    assert files_of(table, "2024-01") == before
+
+
 def test_compacted_deliveries_keep_their_figures(spark, data_dir):
     months = values(loads.table_compact_months(spark, data_dir))
     expected = f"SELECT month, count(*), count(DISTINCT trip_id), sum(fare) FROM ({loads.CLEAN_FEED_SQL}) GROUP BY 1"

@@ -69,13 +69,15 @@ def test_vectors_equal_those_of_the_spark_ml_stages(history):
         VectorAssembler(inputCols=["scaled", *codes, *CALENDAR_FEATURES], outputCol="staged"),
     ]
     staged = Pipeline(stages=stages).fit(add_features(trips)).transform(add_features(trips))
-    pairs = np.array(values(staged.select(vector_to_array("staged"), encoding.FeatureSpace.fit(trips).vector())))
+    both = encoding.FeatureSpace.fit(trips).add_vectors(staged.drop(*indexes, *codes))
+    pairs = np.array(values(both.select(vector_to_array("staged"), vector_to_array("features"))))
     np.testing.assert_allclose(pairs[:, 0], pairs[:, 1])
 
 
 def test_a_single_trip_has_no_codes_and_no_spread(spark):
     trips = clean_trips(raw_trips(spark, [trip(start="2024-01-05 22:00")]))
-    assert values(add_features(trips).select(encoding.FeatureSpace.fit(trips).vector())) == [([0] * 7 + [22, 1],)]
+    vectors = encoding.FeatureSpace.fit(trips).add_vectors(add_features(trips))
+    assert values(vectors.select(vector_to_array("features"))) == [([0] * 7 + [22, 1],)]
 
 
 def test_unknown_kinds_and_runaway_labels_are_refused(history, monkeypatch):

@@ -1,3 +1,5 @@
+import itertools
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -5,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farelane.operators.cleaning import clean_trips
-from farelane.sources import scratch
+from farelane.sources import files, scratch
 from farelane.sources.literals import literal_table
 from farelane.sources.month_table import MonthTable, rows_per_month
 from farelane.sources.result_csv import export_result_csv, write_result_csv
@@ -73,9 +75,36 @@ def test_a_failed_replacement_changes_nothing(table):
     assert data_files(table.path) == before
 
 
-def test_only_a_month_can_be_emptied(table):
-    with pytest.raises(ValueError, match="not a month"):
-        table.replace_with_nothing("2024-01/../..")
+def test_only_a_stored_month_can_be_emptied(table):
+    before = data_files(table.path)
+    assert table.replace(table.read([]), ["2024-01/../..", "2031-01"]) == []
+    assert data_files(table.path) == before
+    assert table.replace(table.read([]), ["2024-01"]) == ["2024-01"]
+    assert rows_per_month(table.read()) == {"2024-02": 1}
+
+
+def test_reading_some_months_lists_no_others(table):
+    assert all("month=2024-02" in path for path in table.read(["2024-02", "2031-01"]).inputFiles())
+    assert rows_per_month(table.read(["2024-02"])) == {"2024-02": 1}
+
+
+@pytest.mark.parametrize("moves_done", range(4))
+def test_a_replacement_that_is_cut_off_is_finished_by_the_next_writer(spark, table, monkeypatch, moves_done):
+    attempts = itertools.count()
+
+    def move(*arguments, really=files.move):
+        if next(attempts) == moves_done:
+            raise OSError("made-up crash")
+        really(*arguments)
+
+    monkeypatch.setattr(files, "move", move)
+    with pytest.raises(OSError, match="made-up crash"):
+        table.replace(table.read().withColumn("company", F.lit("New Cab")))
+    with pytest.raises(RuntimeError, match="half-way"):
+        table.read()
+    assert values(table.prepare().read().select("company")) == [("New Cab",)] * 3
+    (former,) = Path(table.path).glob("_swaps/*/old")
+    assert values(spark.read.parquet(str(former)).select("company")) == [("Blue Cab",)] * 3
 
 
 def test_scratch_folders_are_new_and_on_shared_storage(spark):

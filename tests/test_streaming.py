@@ -79,7 +79,7 @@ def test_a_correction_lowers_a_peak_even_if_the_job_crashes_on_it(deliver, crash
 def test_hourly_figures_count_a_row_once_after_a_crash(deliver, crash):
     job = pickups.track_hourly_pickups
     deliver(job, trip(), trip(start="2024-02-01 00:59"))
-    crash("updates", job, trip(fare=None))
+    crash("table", job, trip(fare=None))
     assert sorted(values(deliver(job))) == [(at("2024-01-10 08:00"), 1, 2, 5.0), (at("2024-02-01"), 1, 1, 10.0)]
 
 
