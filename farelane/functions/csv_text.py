@@ -1,6 +1,5 @@
 """CSV text inside a column: lines, fields, and the spellings accepted for each type."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -28,7 +27,9 @@ def data_lines(body: Column | str) -> Column:
 
 def field_count(line: Column | str) -> Column:
     """How many fields a line has, empty ones included. Commas inside quotes separate nothing."""
-    return F.size(F.split(F.regexp_replace(line, '"[^"]*"', ""), ","))
+    text = F.col(line) if isinstance(line, str) else line
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, '"[^"]*"', "")).otherwise(text)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -47,7 +48,10 @@ def read_as(text: Column, data_type: DataType) -> Column:
     if data_type == StringType():
         return text
     value = F.when(text.rlike(_SPELLINGS[data_type]), text).try_cast(data_type)
-    return F.when(F.abs(value) < math.inf, value) if data_type == FloatType() else value
+    if data_type != FloatType():
+        return value
+    # Infinity times zero is NaN. Unlike a test with ``when``, this lets Spark parse the text only once.
+    return F.nanvl(value + value * F.lit(0).cast(data_type), F.lit(None).cast(data_type))
 
 
 def typed_trip() -> dict[str, Column]:

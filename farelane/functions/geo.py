@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farelane.functions.numbers import is_finite
+
 EARTH_RADIUS_KM = 6371
 KM_PER_MILE = 1.609344
 
@@ -30,6 +32,11 @@ def _number(text: Column | str, pattern: str, group: int) -> Column:
     return F.regexp_extract(text, pattern, group).try_cast("double")
 
 
+def is_located(latitude: str, longitude: str) -> Column:
+    """True when both coordinates are finite and not the (0, 0) that faulty devices report. Never null."""
+    return is_finite(latitude, longitude) & ((F.col(latitude) != 0) | (F.col(longitude) != 0))
+
+
 def great_circle_km(lat_a: Column | str, lon_a: Column | str, lat_b: Column | str, lon_b: Column | str) -> Column:
     """The distance between two points given in degrees; null or NaN if a coordinate is unusable.
 

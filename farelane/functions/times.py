@@ -65,9 +65,13 @@ def in_seconds(interval: Column) -> Column:
     return interval.cast("decimal(20,6)").cast("double")
 
 
+def whole_seconds(time: str) -> Column:
+    """The whole seconds from the calendar's first midnight to the time."""
+    return (F.col(time) - clock_time("0001-01-01 00:00:00")).cast("long")
+
+
 def time_slice(time: str, seconds: int) -> Column:
     """Number the consecutive slices of time of a given length; slices are aligned with midnight."""
     if seconds <= 0 or DAY % seconds:
         raise ValueError(f"a slice must divide a day evenly, but it is {seconds} seconds long")
-    elapsed = (F.col(time) - clock_time("0001-01-01 00:00:00")).cast("long")
-    return F.floor(elapsed / seconds)
+    return F.floor(whole_seconds(time) / seconds)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.times import day_period
 from farelane.ml.encoding import FeatureSpace
 from farelane.ml.features import CATEGORIES, LABEL, add_side, usable_trips
 from farelane.ml.models import FOREST, LINEAR, TotalModel
-from farelane.operators.predictions import error_measures
+from farelane.operators.predictions import error_measures, prediction_error
 from farelane.schema import START
+from farelane.session import run_together
 from farelane.sources.literals import literal_table
 from farelane.sources.result_csv import read_result_csv, write_result_csv
 from farelane.sources.scratch import materialize
@@ -53,14 +55,24 @@ def predict_held_out(split: Split, name: str, csv_folder: str) -> DataFrame:
 
 
 def train_models(split: Split, folder: str, names: Sequence[str] = MODEL_NAMES) -> DataFrame:
-    """Write one CSV of test predictions per model, and return what the files hold, with ``model_name``."""
-    saved = []
-    for name in names:
-        path = f"{folder}/{name.lower().replace(' ', '_')}"
-        predict_held_out(split, name, path)
-        rows = read_result_csv(split.test.sparkSession, path, PREDICTION_FILE_SCHEMA, multi_line=False)
-        saved.append(rows.withColumn("model_name", F.lit(name)))
-    return reduce(DataFrame.unionByName, saved)
+    """Fit the models side by side, write one CSV of test predictions for each, and return what the files hold."""
+    spark = split.test.sparkSession
+    run_together(spark, *(partial(predict_held_out, split, name, _model_file(folder, name)) for name in names))
+    return read_predictions(spark, folder, names)
+
+
+def read_predictions(spark: SparkSession, folder: str, names: Sequence[str] = MODEL_NAMES) -> DataFrame:
+    """The predictions that ``train_models`` wrote, each with its ``model_name``."""
+
+    def saved(name: str) -> DataFrame:
+        rows = read_result_csv(spark, _model_file(folder, name), PREDICTION_FILE_SCHEMA, multi_line=False)
+        return rows.withColumn("model_name", F.lit(name))
+
+    return reduce(DataFrame.unionByName, map(saved, names))
+
+
+def _model_file(folder: str, name: str) -> str:
+    return f"{folder}/{name.lower().replace(' ', '_')}"
 
 
 def compare_models(split: Split, folder: str, names: Sequence[str] = MODEL_NAMES) -> DataFrame:
@@ -71,3 +83,19 @@ def compare_models(split: Split, folder: str, names: Sequence[str] = MODEL_NAMES
     models = [(name, split.space.row_count) for name in names]
     listed = literal_table(split.test.sparkSession, models, "model_name string, train_rows bigint")
     return listed.join(errors, "model_name", "left").fillna(0, "test_rows")
+
+
+def error_by_segment(model: TotalModel, held_out: DataFrame) -> DataFrame:
+    """The model's error per payment type, company, month and time of day, which one overall figure hides.
+
+    ``bias`` is the mean amount by which it predicts too much.
+    """
+    segments = [*CATEGORIES, "month", "day_period"]
+    error = F.col("error")
+    return (
+        model.predict(held_out)
+        .withColumns({"day_period": day_period(F.hour(START)), "error": prediction_error()})
+        .unpivot("error", segments, "segment", "label")
+        .groupBy("segment", "label")
+        .agg(F.count("*").alias("test_rows"), F.avg(error).alias("bias"), F.sqrt(F.avg(error**2)).alias("rmse"))
+    )

@@ -82,20 +82,12 @@ def recover_glued_rows(lines: DataFrame) -> DataFrame:
     before, seam, after = names[: TRIP_FIELDS - 1], names[TRIP_FIELDS - 1], names[TRIP_FIELDS:]
     # A quoted location keeps its quotes when an id follows it, because they no longer enclose the field.
     location = F.regexp_replace(F.regexp_extract(seam, _SEAM, 1), r'(?s)\A"(.*)"\z', "$1")
-    pieces = F.array(
-        F.array(*before, F.nullif(location, F.lit(""))),
-        F.array(F.regexp_extract(seam, _SEAM, 2), *after),
-    )
+    first = (F.lit(1), *before, F.nullif(location, F.lit("")))
+    second = (F.lit(2), F.regexp_extract(seam, _SEAM, 2), *after)
     return (
         lines.where(is_data_line() & (field_count("line") == _GLUED_FIELDS))
         .select("file_id", "line_no", split_fields("line", names))
         .where(F.col(seam).rlike(_SEAM))
-        .select("file_id", "line_no", F.posexplode(pieces).alias("place", "fields"))
-        .select(
-            "file_id",
-            "line_no",
-            (F.col("place") + 1).alias("piece"),
-            *(F.col("fields")[place].alias(name) for place, name in enumerate(TRIP_COLUMNS)),
-        )
+        .select("file_id", "line_no", F.stack(F.lit(2), *first, *second).alias("piece", *TRIP_COLUMNS))
         .withColumns(typed_trip())
     )

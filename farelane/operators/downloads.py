@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.csv_text import data_lines
 from farelane.operators.running import add_totals_before
+from farelane.session import run_together
 from farelane.sources.result_csv import write_result_csv
 from farelane.sources.scratch import materialize
 from farelane.sources.trip_csv import write_csv_lines
@@ -34,22 +35,52 @@ def assemble_downloads(responses: DataFrame, csv_folder: str, incomplete_folder:
     bodies are never sorted, and they are split into lines only after the join by unique request.
     """
     pages = materialize(_index_pages(responses), "page-totals")
-    progress = _progress(pages)
-    write_result_csv(progress.where(~F.col("complete")), incomplete_folder)
-    logger.info("extracts that stop before a short page are listed in %s", incomplete_folder)
 
+    def write_lines() -> DataFrame:
+        lines = _taken_lines(responses, pages)
+        write_csv_lines(lines, csv_folder)
+        return lines
+
+    def list_incomplete() -> None:
+        write_result_csv(_progress(pages).where(~F.col("complete")), incomplete_folder)
+        logger.info("extracts that stop before a short page are listed in %s", incomplete_folder)
+
+    return run_together(responses.sparkSession, write_lines, list_incomplete)[0]
+
+
+def page_overlaps(responses: DataFrame) -> DataFrame:
+    """The extracts in which trips stand on more than one page, and the rows that those trips have to spare.
+
+    A service that pages without a fixed order repeats some trips and skips as many others, so such
+    an extract should be fetched again even if it is complete.
+    """
+    lines = _taken_lines(responses, materialize(_index_pages(responses), "page-totals"))
+    return (
+        lines.withColumn("trip_id", F.substring_index("line", ",", 1))
+        .where(F.col("trip_id") != "")
+        .groupBy("extract_id", "trip_id")
+        .agg(F.count("*").alias("rows"), F.min("page_offset").alias("first"), F.max("page_offset").alias("last"))
+        .where(F.col("first") < F.col("last"))
+        .groupBy("extract_id")
+        .agg(
+            F.count("*").alias("repeated_trips"),
+            F.sum(F.col("rows") - 1).alias("surplus_rows"),
+            F.min("first").alias("first_offset"),
+        )
+    )
+
+
+def _taken_lines(responses: DataFrame, pages: DataFrame) -> DataFrame:
     taken = (
-        pages.join(progress, "extract_id")
+        pages.join(_progress(pages), "extract_id")
         .where(F.col("request_id").isNotNull() & (F.col("pages_before") < F.col("pages_taken")))
         .select("request_id", "rows_before")
     )
-    lines = (
+    return (
         responses.join(materialize(taken, "pages-taken"), "request_id")
         .select("extract_id", "page_offset", "rows_before", F.posexplode(data_lines("body")).alias("place", "line"))
         .select("extract_id", (F.col("rows_before") + F.col("place") + 1).alias("row_no"), "page_offset", "line")
     )
-    write_csv_lines(lines, csv_folder)
-    return lines
 
 
 def _index_pages(responses: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
-"""What single taxis do: their shifts, and trips that they report at the same time.
+"""What single taxis do: their shifts, the trips that they report at the same time, and their empty runs.
 
 Unregistered meters share one id with a large part of all trips, so nothing here gathers a taxi's
-trips in one place. The only windows over a whole taxi see one row per slice of time.
+trips in one place. The only windows over a whole taxi see one row per stretch of time, however
+many trips fall in it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.functions.geo import great_circle_km, is_located
 from farelane.functions.numbers import zero_if_missing
-from farelane.functions.times import DAY, HOUR, in_seconds, interval_of, time_slice
-from farelane.schema import END, START
+from farelane.functions.times import DAY, HOUR, in_seconds, interval_of, time_slice, whole_seconds
+from farelane.operators.running import add_next
+from farelane.schema import DROPOFF_POINT, END, PICKUP_POINT, START, UNKNOWN_AREA
 
 SHIFT_BREAK_SECONDS = 4 * HOUR
 
@@ -47,38 +50,71 @@ def shifts(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS) -> DataFr
     )
 
 
-def overlapping_trips(trips: DataFrame, slice_seconds: int = DAY) -> DataFrame:
+def overlapping_trips(trips: DataFrame) -> DataFrame:
     """Per taxi: its trips, those that share time with another of them, and the seconds it was busy.
 
-    No pairs are formed. In order of start, a trip overlaps another if it has a twin, begins before
-    the latest earlier end, or ends after the next start. Trips that merely touch don't overlap.
+    No pairs are formed. Trips with the same ``_anchor`` certainly overlap, so a plain aggregation
+    merges them into one stretch; the busier a taxi, the more of its trips merge. In order of start, a
+    lone trip then overlaps another if it begins before the latest earlier end or ends after the next start.
     """
-    departures = (
+    stretches = (
         trips.where(F.col("taxi_id").isNotNull() & (F.col(END) > F.col(START)))
-        .groupBy("taxi_id", F.col(START).alias("start"))
-        .agg(F.count("*").alias("trips"), F.max(END).alias("end"))
-        .withColumn("slice", time_slice("start", slice_seconds))
+        .withColumn("anchor", _anchor())
+        .groupBy("taxi_id", "anchor", F.when(F.col("anchor").isNull(), F.col(START)))
+        .agg(F.count("*").alias("trips"), F.min(START).alias("start"), F.max(END).alias("end"))
     )
-    across = Window.partitionBy("taxi_id").orderBy("slice")
-    # With the trips counted on this side too, both sides of the join share one scan and one shuffle of the departures.
-    neighbours = departures.groupBy("taxi_id", "slice").agg(
-        F.sum(F.sum("trips")).over(across).alias("trips_so_far"),
-        F.max(F.max("end")).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("end_before_slice"),
-        F.lead(F.min("start")).over(across).alias("start_after_slice"),
-    )
-
-    within = Window.partitionBy("taxi_id", "slice").orderBy("start")
-    busy_until = F.greatest(F.max("end").over(within.rowsBetween(Window.unboundedPreceding, -1)), "end_before_slice")
-    next_start = F.coalesce(F.lead("start").over(within), "start_after_slice")
+    in_order = Window.partitionBy("taxi_id").orderBy("start")
+    busy_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     overlaps = (F.col("trips") > 1) | (F.col("busy_until") > F.col("start")) | (F.col("next_start") < F.col("end"))
     newly_busy = F.greatest("end", "busy_until") - F.greatest("start", "busy_until")
     return (
-        departures.join(neighbours, ["taxi_id", "slice"], "left")
-        .withColumns({"busy_until": busy_until, "next_start": next_start})
+        stretches.withColumns({"busy_until": busy_until, "next_start": F.lead("start").over(in_order)})
         .groupBy("taxi_id")
         .agg(
-            F.max("trips_so_far").alias("trip_count"),
+            F.sum("trips").alias("trip_count"),
             F.sum(F.when(overlaps, F.col("trips")).otherwise(0)).alias("overlapping_trips"),
             in_seconds(F.sum(newly_busy)).alias("busy_seconds"),
         )
     )
+
+
+def _anchor() -> Column:
+    """A round second strictly inside the trip, or null if there is none.
+
+    It lies on a grid whose step is the largest power of two that fits into the trip, so trips of a
+    similar length and time pick the same one. A year has 62,000 anchors for trips of a quarter hour.
+    """
+    last_inside = whole_seconds(END) - 1
+    step = F.pow(2, F.floor(F.log2(last_inside - whole_seconds(START)))).cast("long")
+    return last_inside - last_inside % step
+
+
+def empty_runs(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS, slice_seconds: int = DAY) -> DataFrame:
+    """Per dropoff area: how long taxis then take to find their next fare, and how far away they find it.
+
+    Trips go by start, then end, area and points; copies count once. An empty run lies between a trip
+    and the taxi's next one, unless the two overlap or a break parts them. Distances are as the crow flies.
+    """
+    area = "dropoff_community_area"
+    coordinates = [
+        F.when(is_located(*point), F.col(name)).alias(name) for point in (PICKUP_POINT, DROPOFF_POINT) for name in point
+    ]
+    legs = (
+        trips.where(F.col("taxi_id").isNotNull() & (F.col(END) >= F.col(START)))
+        .select("taxi_id", START, END, area, *coordinates)
+        .fillna(UNKNOWN_AREA, area)
+        .distinct()
+    )
+    order = (START, END, area, *PICKUP_POINT, *DROPOFF_POINT)
+    followed = add_next(legs, (START, *PICKUP_POINT), order, time_slice(START, slice_seconds), ["taxi_id"])
+    wait = F.col("next")[START] - F.col(END)
+    distance = great_circle_km(*DROPOFF_POINT, *(F.col("next")[name] for name in PICKUP_POINT))
+    return (
+        followed.where(wait.between(interval_of(0), interval_of(break_seconds)))
+        .groupBy(area)
+        .agg(
+            F.count("*").alias("run_count"),
+            F.avg(in_seconds(wait)).alias("avg_wait_seconds"),
+            F.avg(distance).alias("avg_empty_km"),
+        )
+    )

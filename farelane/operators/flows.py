@@ -1,11 +1,11 @@
-"""Where trips go: traffic between areas, and the most travelled routes."""
+"""Where trips go: traffic between areas, the taxis that it leaves there, and the most travelled routes."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.geo import KM_PER_MILE
 from farelane.functions.numbers import is_finite, is_positive
-from farelane.schema import AREAS, DROPOFF_POINT, PICKUP_POINT
+from farelane.schema import AREAS, DROPOFF_POINT, END, PICKUP_POINT, START
 
 
 def flows_between_areas(trips: DataFrame) -> DataFrame:
@@ -37,6 +37,26 @@ def flows_between_areas(trips: DataFrame) -> DataFrame:
     )
 
 
+def hourly_balance(trips: DataFrame) -> DataFrame:
+    """Per area and hour of the day of cleaned trips: pickups, dropoffs and the ``surplus`` of taxis left there.
+
+    A negative surplus is made up by taxis that drive in empty. Trips without an end, or with one
+    before their start, are left out, so that the surpluses add up to zero.
+    """
+    sides = [
+        F.struct(F.col(area).alias("community_area"), F.hour(time).alias("hour"), F.lit(change).alias("change"))
+        for area, time, change in zip(AREAS, (START, END), (-1, 1), strict=True)
+    ]
+    change = F.col("change")
+    return (
+        trips.where(F.col(END) >= F.col(START))
+        .select(F.inline(F.array(*sides)))
+        .groupBy("community_area", "hour")
+        .agg(F.count_if(change < 0).alias("pickups"), F.count_if(change > 0).alias("dropoffs"))
+        .withColumn("surplus", F.col("dropoffs") - F.col("pickups"))
+    )
+
+
 def frequent_routes(trips: DataFrame, places: int = 50) -> DataFrame:
     """The most travelled routes from point to point, beside the number of all located trips.
 

@@ -1,4 +1,4 @@
-"""Row numbers and running totals over sequences too long for one task."""
+"""Row numbers, running totals and successors in sequences too long for one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -56,3 +56,21 @@ def add_totals_before(
     return rows.join(carried, block_key, "left").withColumns(
         {name: F.col(name) + F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0)) for name, amount in totals.items()}
     )
+
+
+def add_next(
+    rows: DataFrame, columns: Sequence[str], order: Sequence[Column | str], block: Column, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``next``, a struct of the following row's ``columns``, which is null for the last row of a sequence.
+
+    Blocks and keys are as in ``add_totals_before``. Only the last row of each block is shuffled a
+    second time, to meet the first row of the block after it.
+    """
+    within = Window.partitionBy(*keys, "_block").orderBy(*order)
+    wanted = F.struct(*columns)
+    first = F.first(wanted).over(within.rowsBetween(Window.unboundedPreceding, 0))
+    linked = rows.withColumn("_block", block).withColumns({"next": F.lead(wanted).over(within), "_first": first})
+    ends_block = F.col("next").isNull()
+    from_next_block = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_block"))
+    bridged = linked.where(ends_block).withColumn("next", from_next_block)
+    return linked.where(~ends_block).unionByName(bridged).drop("_block", "_first")

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.numbers import is_finite
+from farelane.functions.geo import is_located
 from farelane.schema import PICKUP_POINT
 from farelane.sources.scratch import materialize
 
@@ -16,9 +16,8 @@ _CELLS_EACH_WAY = 48
 
 
 def pickup_points(trips: DataFrame) -> DataFrame:
-    """Trips per usable pickup point: finite, and not the (0, 0) that faulty devices report."""
-    usable = is_finite(*PICKUP_POINT) & ((F.col(LATITUDE) != 0) | (F.col(LONGITUDE) != 0))
-    return trips.where(usable).groupBy(*PICKUP_POINT).agg(F.count("*").alias("trip_count"))
+    """Trips per known pickup point."""
+    return trips.where(is_located(*PICKUP_POINT)).groupBy(*PICKUP_POINT).agg(F.count("*").alias("trip_count"))
 
 
 def demand_zones(trips: DataFrame, zone_count: int = 12, tolerance: float = 0.0001) -> DataFrame:

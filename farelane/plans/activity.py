@@ -1,4 +1,4 @@
-"""Queries on when and where taxis are busy: trips under way, shifts, zones and districts."""
+"""Queries on when and where taxis are busy: trips under way, shifts, empty runs, zones and districts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -100,6 +100,34 @@ GROUP BY taxi_id, shift_no
 """
 
 
+def taxi_empty_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how far taxis go without a fare after dropping one off in each area."""
+    return fleet.empty_runs(tables.trips_raw(spark, data_dir))
+
+
+EMPTY_RUNS_SQL = """
+WITH legs AS (
+    SELECT DISTINCT taxi_id, trip_start_timestamp AS start, trip_end_timestamp AS finish,
+           coalesce(dropoff_community_area, -1) AS area,
+           if(isfinite(list_sum(pickup)) AND pickup <> [0, 0], pickup, NULL) AS origin,
+           if(isfinite(list_sum(dropoff)) AND dropoff <> [0, 0], dropoff, NULL) AS a
+    FROM (SELECT *, list_transform([pickup_centroid_latitude, pickup_centroid_longitude],
+                                   lambda x: radians(coalesce(x, 'nan'))) AS pickup,
+                    list_transform([dropoff_centroid_latitude, dropoff_centroid_longitude],
+                                   lambda x: radians(coalesce(x, 'nan'))) AS dropoff
+          FROM trips_raw)
+    WHERE taxi_id IS NOT NULL AND finish >= start
+)
+SELECT area AS dropoff_community_area, count(*) AS run_count, avg(wait) AS avg_wait_seconds,
+       avg(2 * 6371 * asin(sqrt(sin((b[1] - a[1]) / 2) ** 2 + cos(a[1]) * cos(b[1]) * sin((b[2] - a[2]) / 2) ** 2)))
+           AS avg_empty_km
+FROM (SELECT area, a, lead(origin) OVER in_order AS b, epoch(lead(start) OVER in_order - finish) AS wait FROM legs
+      WINDOW in_order AS (PARTITION BY taxi_id ORDER BY start, finish, area, origin NULLS FIRST, a NULLS FIRST))
+WHERE wait BETWEEN 0 AND 4 * 3600
+GROUP BY area
+"""
+
+
 def pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup points clustered into twelve zones of demand, each with a centre where taxis could wait."""
     return zones.demand_zones(tables.trips_raw(spark, data_dir))

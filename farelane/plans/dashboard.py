@@ -69,16 +69,20 @@ FROM ({PREDICTED_REVENUE_SQL})
 """
 
 
-def dashboard_month_refresh(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
-    """Store the trips and both result files, then give every figure shown for a month, by default the first."""
+def _stored_dashboard(spark: SparkSession, data_dir: str) -> dashboard.Dashboard:
     trips, folder = store_history(spark, data_dir), new_folder(spark, "dashboard")
     board = dashboard.Dashboard(trips, f"{folder}/simultaneous-trips", f"{folder}/predicted-revenue")
     dashboard.export_simultaneous_trips(trips.read(), board.simultaneous_csv)
     dashboard.export_predicted_revenue(tables.past_predictions(spark, data_dir), board.predicted_revenue_csv)
-    return board.panels(month)
+    return board
+
 
+def dashboard_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the figures of every valid month from one scan of the stored trips; return the published table."""
+    return _stored_dashboard(spark, data_dir).publish(new_folder(spark, "panels")).read()
 
-FIRST_MONTH_PANELS_SQL = f"""
+
+PANELS_SQL = f"""
 SELECT month, panel, label, latitude, longitude, value::DOUBLE AS value FROM (
     SELECT month, 'pickup' AS panel, NULL AS label,
            pickup_centroid_latitude AS latitude, pickup_centroid_longitude AS longitude, trip_count AS value
@@ -90,10 +94,18 @@ SELECT month, panel, label, latitude, longitude, value::DOUBLE AS value FROM (
     UNION ALL SELECT month, 'actual', model_name, NULL, NULL, trip_total FROM ({PREDICTED_REVENUE_SQL})
     UNION ALL SELECT month, 'predicted', model_name, NULL, NULL, prediction FROM ({PREDICTED_REVENUE_SQL})
     UNION ALL SELECT month, 'simultaneous', NULL, NULL, NULL, simultaneous_trips FROM ({LARGEST_NET_STARTS_SQL})
-) WHERE month = (SELECT min(month) FROM ({reports.VALID_MONTHS_SQL}))
+) SEMI JOIN ({reports.VALID_MONTHS_SQL}) USING (month)
 """
 
 
+def dashboard_month_refresh(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Store the trips and both result files, then give every figure shown for a month, by default the first."""
+    return _stored_dashboard(spark, data_dir).panels(month)
+
+
+FIRST_MONTH_PANELS_SQL = f"SELECT * FROM ({PANELS_SQL}) QUALIFY month = min(month) OVER ()"
+
+
 def dashboard_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise everything but the last delivery, fold that one in, and return the stored summary."""
     history, feed = fill_gaps(tables.trips_raw(spark, data_dir)), fill_gaps(tables.trip_feed(spark, data_dir))

@@ -56,6 +56,20 @@ GROUP BY extract_id, failed_requests
 """
 
 
+def extract_page_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads whose pages repeat trips, a sign that others were skipped."""
+    return downloads.page_overlaps(tables.extract_pages(spark, data_dir))
+
+
+PAGE_OVERLAPS_SQL = f"""
+SELECT extract_id, count(DISTINCT trip_id) AS repeated_trips, count(*) - repeated_trips AS surplus_rows,
+       min(page_offset) AS first_offset
+FROM (SELECT *, split_part(line, ',', 1) AS trip_id FROM ({DOWNLOADED_LINES_SQL}) WHERE trip_id <> ''
+      QUALIFY count(DISTINCT page_offset) OVER (PARTITION BY extract_id, trip_id) > 1)
+GROUP BY extract_id
+"""
+
+
 def extract_to_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: downloaded pages to CSV, the half-year into the cleaned table, and its headline figures."""
     folder = new_folder(spark, "downloads")

@@ -136,6 +136,23 @@ MERGED_TRIPS_SQL = CLEANING_SQL.format(
 )
 
 
+def etl_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the feed would add to and take from each month of the history, without doing it."""
+    return merging.preview_merge(clean_trips(tables.trips_raw(spark, data_dir)), tables.trip_feed(spark, data_dir))
+
+
+MERGE_EFFECTS_SQL = f"""
+WITH stored AS ({CLEAN_TRIPS_SQL}), incoming AS ({CLEANING_SQL.format(source=LATEST_VERSIONS_SQL)})
+SELECT month, count(*) FILTER (WHERE effect = 'new') AS new_trips,
+       count(*) FILTER (WHERE effect = 'corrected') AS corrected_trips,
+       count(*) FILTER (WHERE effect = 'removed') AS removed_rows, sum(fare) AS fare_change
+FROM (SELECT month, 'new' AS effect, fare FROM incoming ANTI JOIN stored USING (trip_id)
+      UNION ALL SELECT month, 'corrected', fare FROM incoming SEMI JOIN stored USING (trip_id)
+      UNION ALL SELECT month, 'removed', -fare FROM stored SEMI JOIN incoming USING (trip_id))
+GROUP BY month
+"""
+
+
 def table_compact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed delivery by delivery, then compact it; give each month's figures and files."""
     table = MonthTable(spark, new_folder(spark, "trips")).prepare()

@@ -41,6 +41,12 @@ def ml_predicted_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFra
     return saved.select(*monthly.columns)
 
 
+def ml_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For which payment types, companies, months and times of day the linear model errs, and in which direction."""
+    split = _split(spark, data_dir)
+    return training.error_by_segment(split.fit(LINEAR), split.test)
+
+
 def ml_score_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the feed's totals with the saved linear model, into a table; return that table."""
     model = TotalModel.load(spark, save_linear_model(spark, data_dir))

@@ -164,6 +164,21 @@ GROUP BY ALL
 """
 
 
+def area_hourly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and at what hour taxis pile up or run short, from each area's dropoffs less its pickups."""
+    return flows.hourly_balance(_reportable(spark, data_dir))
+
+
+HOURLY_BALANCE_SQL = f"""
+WITH trips AS (FROM ({REPORTABLE_TRIPS_SQL}) WHERE trip_end_timestamp >= trip_start_timestamp)
+SELECT community_area, hour, coalesce(leaving, 0) AS pickups, coalesce(coming, 0) AS dropoffs,
+       dropoffs - pickups AS surplus
+FROM (SELECT pickup_community_area AS community_area, hour, count(*) AS leaving FROM trips GROUP BY 1, 2)
+FULL JOIN (SELECT dropoff_community_area AS community_area, hour(trip_end_timestamp)::INT AS hour, count(*) AS coming
+           FROM trips GROUP BY 1, 2) USING (community_area, hour)
+"""
+
+
 def approx_active_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different taxis serve each area, and the whole city, in each month."""
     return estimates.active_taxis(_reportable(spark, data_dir))

@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs. The library also works in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,3 +24,13 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or else a new one. Master, memory and folders come from ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName("farelane").config(map={**SETTINGS, **(settings or {})})
     return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent Spark actions side by side, so that one fills the cores that another leaves idle.
+
+    Returns their results in order. All steps end before a failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -32,13 +32,14 @@ class MonthTable:
         """The stored rows, of some months or of all. Other months' files aren't even listed."""
         if self._unfinished_swaps():
             raise RuntimeError(f"{self.path} is half-way through a replacement; rerun the job if it has stopped")
-        folders = [self.path]
-        if months is not None:
-            folders = [f"{self.path}/month={month}" for month in sorted(set(months) & set(self.months()))]
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        if not folders:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        if months is None:
+            return reader.parquet(self.path).select(*schema.names)
+        if self._belongs_to_stream():
+            return self.read().where(F.col("month").isin(list(months)))
+        folders = [f"{self.path}/month={month}" for month in sorted(set(months) & set(self.months()))]
+        return reader.parquet(*folders).select(*schema.names) if folders else literal_table(self.spark, [], schema)
 
     def months(self) -> list[str]:
         """The months that have a folder, in ascending order. No data is read."""
@@ -47,6 +48,8 @@ class MonthTable:
 
     def prepare(self) -> MonthTable:
         """What a writer does first: make the folder if it is missing, and finish a replacement that was cut off."""
+        if self._belongs_to_stream():
+            raise RuntimeError(f"{self.path} is written by a streaming job, and no other job may change it")
         files.make_folder(self.spark, self.path)
         for swap in self._unfinished_swaps():
             self._swap_in(swap)
@@ -82,6 +85,10 @@ class MonthTable:
         self._swap_in(swap)
         return replaced
 
+    def _belongs_to_stream(self) -> bool:
+        """In such a table only the files that the stream's log names count; failed attempts leave others."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def _staged(self, swap: str) -> MonthTable:
         return MonthTable(self.spark, f"{swap}/new", self.schema, self.partition_by)
 

@@ -1,5 +1,6 @@
-"""Trips under way, overlaps and shifts, against counting trip by trip."""
+"""Trips under way, overlaps, empty runs and shifts, against counting trip by trip."""
 
+import itertools
 import random
 from datetime import timedelta
 
@@ -62,15 +63,34 @@ def test_daily_peaks_count_trips_carried_over_midnight(trips, spans, slice_secon
     assert_same_rows(values(concurrency.daily_peaks(instants, ["company"], slice_seconds)), expected)
 
 
-@pytest.mark.parametrize("slice_seconds", [HOUR, DAY])
-def test_overlaps_equal_a_comparison_of_all_pairs(trips, spans, slice_seconds):
+def test_overlaps_equal_a_comparison_of_all_pairs(trips, spans):
     expected = []
     for owner in ("busy", "quiet", "long"):
         own = [span for span in spans if span[0] == owner and span[1] < span[2]]
         overlapping = sum(sum(start < b and a < end for _, a, b in own) > 1 for _, start, end in own)
         busy_hours = sum(under_way(own, FIRST_DAY + timedelta(hours=hour)) > 0 for hour in range(300))
         expected.append((owner, len(own), overlapping, busy_hours * 3600.0))
-    assert_same_rows(values(fleet.overlapping_trips(trips, slice_seconds)), expected)
+    assert_same_rows(values(fleet.overlapping_trips(trips)), expected)
+
+
+@pytest.mark.parametrize("tick", [timedelta(microseconds=1), timedelta(seconds=0.25), timedelta(seconds=1)], ids=str)
+def test_overlaps_are_exact_for_the_shortest_trips(spark, tick):
+    chance, rows, expected = random.Random(5), [], []
+    for taxi in map(str, range(150)):
+        own = [range(first, first + chance.randint(1, 9)) for first in chance.choices(range(40), k=5)]
+        rows += [trip(taxi_id=taxi, start=FIRST_DAY + r.start * tick, end=FIRST_DAY + r.stop * tick) for r in own]
+        overlapping = sum(sum(not set(a).isdisjoint(b) for b in own) > 1 for a in own)
+        expected.append((taxi, len(own), overlapping, (len(set().union(*own)) * tick).total_seconds()))
+    assert_same_rows(values(fleet.overlapping_trips(raw_trips(spark, rows))), expected)
+
+
+@pytest.mark.parametrize("slice_seconds", [HOUR, DAY])
+def test_empty_runs_equal_a_walk_through_each_taxis_trips(trips, spans, slice_seconds):
+    legs = sorted({span for span in spans if span[0] and span[1] <= span[2]})
+    pauses = [(b[1] - a[2]).total_seconds() for a, b in itertools.pairwise(legs) if a[0] == b[0]]
+    waits = [pause for pause in pauses if 0 <= pause <= 4 * HOUR]
+    found = fleet.empty_runs(trips, slice_seconds=slice_seconds).drop("avg_empty_km")
+    assert_same_rows(values(found), [(2, len(waits), sum(waits) / len(waits))])
 
 
 @pytest.mark.parametrize("break_hours", [1, 4, 7, 30])

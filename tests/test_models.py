@@ -131,6 +131,18 @@ def test_predicted_revenue_covers_exactly_the_held_out_trips(spark, sample_dir):
     assert all(row.prediction == pytest.approx(row.trip_total, rel=0.15) for row in found if row.test_rows >= 100)
 
 
+def test_errors_by_segment_are_those_of_exact_least_squares(spark, filled_dir):
+    train, test = sides(filled_dir)
+    periods = pd.cut(test.hour_of_day, [-1, 6, 12, 18, 23], labels=["Night", "Morning", "Afternoon", "Evening"])
+    test = test.assign(day_period=periods.astype(str), prediction=exact_predictions(train, test))
+    expected = [
+        (segment, label, len(rows), float((rows.prediction - rows.trip_total).mean()), rmse(rows.prediction, rows))
+        for segment in (*CATEGORIES, "month", "day_period")
+        for label, rows in test.groupby(segment)
+    ]
+    assert_same_rows(values(models.ml_error_by_segment(spark, filled_dir)), expected, tolerance=1e-3)
+
+
 def expected_scores(data_dir):
     train, feed = pd.concat(sides(data_dir)), duck(data_dir).sql(CLEAN_FEED_SQL).df().set_index("feed_id").sort_index()
     measured = (feed.trip_seconds > 0) & (feed.trip_miles > 0) & np.isfinite(feed.trip_miles)

@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from farelane.plans import streams
 from farelane.sources import files
+from farelane.sources.month_table import MonthTable
+from farelane.sources.trip_csv import write_trip_csv
 from farelane.streaming import closing, corrections, ingest, pickups
 from farelane.streaming.runner import stream_feed
-from tests.support import assert_same_rows, at, feed_rows, trip, values
+from tests.support import assert_same_rows, at, feed_rows, raw_trips, trip, values
 from tests.test_models import expected_scores, rmse
 
 
@@ -43,6 +45,18 @@ def crash(deliver, monkeypatch):
     return land_and_die
 
 
+def test_a_streams_table_can_be_read_by_month_but_not_changed(spark, tmp_path):
+    write_trip_csv(raw_trips(spark, [trip(), trip(start="2024-02-01")]), str(tmp_path / "landed"))
+    ingest.load_landed_csv(spark, str(tmp_path / "landed"), str(tmp_path / "job"))
+    table = MonthTable(spark, str(tmp_path / "job" / "table"))
+    (committed,) = (tmp_path / "job" / "table" / "month=2024-01").glob("part-*")
+    committed.with_name("part-of-a-failed-attempt.parquet").write_bytes(committed.read_bytes())
+
+    assert table.read(["2024-01"]).count() == 1
+    with pytest.raises(RuntimeError, match="streaming job"):
+        table.replace(table.read())
+
+
 def test_resends_are_dropped_across_restarts_but_near_copies_are_not(deliver):
     first = [trip(), trip(trip_id=None, fare=math.nan), trip(trip_id="x", taxi_id=None)]
     near = [trip(start="2024-01-10 08:00:00.000001"), trip(company="Blue Cab "), trip(trip_id=None, taxi_id="x")]
