@@ -4,3 +4,23 @@
 folder under ``spark.checkpoint.dir``. The ``*_SQL`` constant below a query states the same result
 in plain DuckDB SQL, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package by its name: the public functions that return a DataFrame."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(function).return_annotation is DataFrame
+    }
