@@ -1,43 +1,27 @@
 """How well a linear model learned from earlier months predicts each following month.
 
-Refitting for every month would read the history once per month. Least squares needs only the sums
-of products of the features, and those add up, so one pass gathers them per month, payment type and
-company (a cell), and a second pass measures all months' models at once.
+Refitting for every month would read the history once per month. Instead one pass gathers the sums
+for least squares month by month, and a second pass measures all months' models at once.
 """
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations_with_replacement
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.ml.features import (
-    CALENDAR_FEATURES,
-    CATEGORIES,
-    INDEPENDENT_FEATURES,
-    LABEL,
-    add_features,
-    usable_trips,
-)
+from farelane.ml.features import CATEGORIES, LABEL, add_features, usable_trips
+from farelane.ml.least_squares import NUMBERS, solve_cells, sum_cells
 from farelane.ml.models import LINEAR, TotalModel
 from farelane.operators.predictions import prediction_error
 from farelane.schema import UNKNOWN_MONTH
 from farelane.sources.literals import literal_table
 from farelane.sources.month_table import rows_per_month
 
-# Beyond these sizes the sums aren't gathered, and Spark ML fits month by month instead.
-MAX_CELLS = 100_000
-MAX_LABELS = 1_000
-
-_TERMS = ["one", *INDEPENDENT_FEATURES, *CALENDAR_FEATURES, LABEL]
-_ONE, _TOTAL = 0, len(_TERMS) - 1
-_PRODUCTS = list(combinations_with_replacement(range(len(_TERMS)), 2))
-_CELL = ["month", *CATEGORIES]
 _FORMULA_SCHEMA = (
-    "month string, payment_type string, company string, train_rows bigint, mean_total double, weights array<double>"
+    "month string, payment_type string, company string, "
+    "train_rows bigint, mean_total double, base double, slopes array<double>"
 )
 
 
@@ -47,17 +31,14 @@ def backtest_by_month(trips: DataFrame) -> DataFrame:
     Only trips whose payment type and company occur in an earlier month are tested.
     """
     usable = usable_trips(trips).where(F.col("month") != UNKNOWN_MONTH)
-    rows = add_features(usable).withColumn("one", F.lit(1.0))
-    products = ", ".join(f"sum(double({_TERMS[i]}) * {_TERMS[j]})" for i, j in _PRODUCTS)
-    sums = rows.groupBy(*_CELL).agg(F.expr(f"array({products})").alias("products"))
-    cells = sums.limit(MAX_CELLS + 1).toArrow().to_pandas()
-
-    if len(cells) <= MAX_CELLS and cells[list(CATEGORIES)].nunique().sum() <= MAX_LABELS:
-        formulas = literal_table(trips.sparkSession, _formulas(cells), _FORMULA_SCHEMA)
-        prediction = sum(F.col("weights")[place] * F.col(name) for place, name in enumerate(_TERMS[:_TOTAL]))
-        predicted = rows.join(F.broadcast(formulas), _CELL).withColumn("prediction", prediction)
-    else:
+    rows = add_features(usable)
+    cells = sum_cells(rows, "month")
+    if cells is None:
         predicted = reduce(DataFrame.unionByName, (_refit_for(month, usable) for month in rows_per_month(usable)))
+    else:
+        formulas = F.broadcast(literal_table(trips.sparkSession, _formulas(cells), _FORMULA_SCHEMA))
+        prediction = F.col("base") + sum(F.col("slopes")[place] * F.col(name) for place, name in enumerate(NUMBERS))
+        predicted = rows.join(formulas, ["month", *CATEGORIES]).withColumn("prediction", prediction)
 
     baseline_error = F.when(F.col("prediction").isNotNull(), F.col("mean_total") - F.col(LABEL))
     return (
@@ -72,43 +53,19 @@ def backtest_by_month(trips: DataFrame) -> DataFrame:
 
 
 def _formulas(cells: pd.DataFrame) -> Iterator[tuple]:
-    """For each cell, the weights of the fit on all earlier months, or None if one of its labels is new.
-
-    The first weight is the intercept plus the effects of the cell's payment type and company.
-    """
-    # The Gram matrix has a row for each term, then for each payment type, then for each company.
-    payment_rows = len(_TERMS) + pd.factorize(cells.payment_type)[0]
-    company_rows = payment_rows.max(initial=0) + 1 + pd.factorize(cells.company)[0]
-    cells = cells.assign(label_rows=list(np.column_stack([payment_rows, company_rows])))
-    gram = np.zeros((company_rows.max(initial=0) + 1,) * 2)
-    # Within a cell the indicators of its two labels are always 1, so their sums are those of that term.
-    terms = [*range(len(_TERMS)), _ONE, _ONE]
-    as_matrix = np.array([[_PRODUCTS.index((min(i, j), max(i, j))) for j in terms] for i in terms])
-
-    for _, month in cells.groupby("month", sort=True):
-        if train_rows := int(gram[_ONE, _ONE]):
-            fit, mean_total = _least_squares(gram), gram[_ONE, _TOTAL] / train_rows
-            for cell in month.itertuples():
-                known = gram[_ONE, cell.label_rows].all()
-                weights = [fit[_ONE] + fit[cell.label_rows].sum(), *fit[_ONE + 1 : _TOTAL]] if known else None
-                yield cell.month, cell.payment_type, cell.company, train_rows, mean_total, weights
-        for cell in month.itertuples():
-            places = [*range(len(_TERMS)), *cell.label_rows]
-            gram[np.ix_(places, places)] += cell.products[as_matrix]
-
-
-def _least_squares(gram: np.ndarray) -> np.ndarray:
-    """The weight of each row in the best fit of the total. Scaling keeps small units from being lost."""
-    used = np.setdiff1d(np.flatnonzero(gram.diagonal()), [_TOTAL])
-    scale = np.sqrt(gram.diagonal()[used])
-    balanced = gram[np.ix_(used, used)] / np.outer(scale, scale)
-    weights = np.zeros(len(gram))
-    weights[used] = np.linalg.lstsq(balanced, gram[used, _TOTAL] / scale, rcond=1e-12)[0] / scale
-    return weights
+    """For each cell, the fit on all earlier months. Its ``base`` is None if one of the cell's labels is new."""
+    for month in sorted(set(cells.month))[1:]:
+        earlier = cells[cells.month < month]
+        formula, train_rows = solve_cells(earlier), int(earlier.trips.sum())
+        mean_total = earlier.totals.sum() / train_rows
+        for labels in cells.loc[cells.month == month, list(CATEGORIES)].itertuples(index=False):
+            effects = [formula.effects[name].get(label) for name, label in zip(CATEGORIES, labels, strict=True)]
+            base = None if None in effects else formula.intercept + sum(effects)
+            yield month, *labels, train_rows, mean_total, base, formula.slopes
 
 
 def _refit_for(month: str, usable: DataFrame) -> DataFrame:
-    """One month's predictions from a model that Spark ML fits on the months before it."""
+    """One month's predictions from a model of its own, for when all months together have too many cells."""
     earlier = usable.where(F.col("month") < month)
     model = TotalModel.fit(LINEAR, earlier)
     return model.score(usable.where(F.col("month") == month), "month", LABEL).withColumns(

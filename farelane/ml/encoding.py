@@ -25,6 +25,7 @@ from farelane.ml.features import (
     has_categories,
     usable_trips,
 )
+from farelane.session import run_together
 from farelane.sources.month_table import MonthTable
 
 logger = logging.getLogger(__name__)
@@ -69,14 +70,16 @@ class FeatureSpace:
     @classmethod
     def fit(cls, trips: DataFrame) -> FeatureSpace:
         """Take the labels from all trips with both categories, and the scales from the usable trips."""
-        counted = count_labels(trips).take(MAX_LABELS + 1)
+        deviations = [F.zeroifnull(F.stddev_samp(name)) for name in NUMERIC_FEATURES]
+        counted, (row_count, *scales) = run_together(
+            trips.sparkSession,
+            count_labels(trips).limit(MAX_LABELS + 1).collect,
+            add_features(usable_trips(trips)).agg(F.count("*"), *deviations).first,
+        )
         if len(counted) > MAX_LABELS:
             raise ValueError(f"{CATEGORIES} have over {MAX_LABELS} labels, too many to encode one-hot")
         counted.sort(key=lambda row: (-row.frequency, row.label))
         labels = {name: [row.label for row in counted if row.column_name == name] for name in CATEGORIES}
-
-        deviations = [F.zeroifnull(F.stddev_samp(name)) for name in NUMERIC_FEATURES]
-        row_count, *scales = add_features(usable_trips(trips)).agg(F.count("*"), *deviations).first()
         return cls(labels, dict(zip(NUMERIC_FEATURES, scales, strict=True)), row_count)
 
     def sources(self) -> list[str]:
@@ -122,8 +125,8 @@ def build_feature_table(spark: SparkSession, table_path: str, rejects_path: str)
     Trips that lack a category are written to ``rejects_path``. The number of rows is logged.
     """
     trips = MonthTable(spark, table_path).read()
-    trips.where(~has_categories()).hint("rebalance").write.parquet(rejects_path)
-    space = FeatureSpace.fit(trips)
+    rejects = trips.where(~has_categories()).hint("rebalance")
+    space, _ = run_together(spark, lambda: FeatureSpace.fit(trips), lambda: rejects.write.parquet(rejects_path))
     logger.info("the feature table has %d rows of %d features", space.row_count, len(space.sources()))
     rows = space.add_vectors(add_features(usable_trips(trips)))
     return rows.select("trip_id", "month", vector_to_array("features").alias("features"), LABEL)

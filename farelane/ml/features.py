@@ -22,8 +22,9 @@ NUMERIC_FEATURES = (
 CATEGORIES = ("payment_type", "company")
 CALENDAR_FEATURES = ("hour_of_day", "is_weekend")
 
-# Features that only restate another one in a different unit.
+# Features that only restate another one in a different unit, and the factors between the two.
 SAME_AS = {"minutes": "trip_seconds", "hours": "trip_seconds", "speed_mph": "distance_per_second"}
+UNIT_FACTORS = {"minutes": 1 / 60, "hours": 1 / HOUR, "speed_mph": HOUR}
 INDEPENDENT_FEATURES = tuple(name for name in NUMERIC_FEATURES if name not in SAME_AS)
 
 # The taxi trade's weekend is Friday and Saturday; Spark numbers the days from Sunday = 1.

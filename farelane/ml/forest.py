@@ -9,8 +9,9 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.ml.encoding import FeatureSpace
 from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, LABEL, NUMERIC_FEATURES, add_features
-from farelane.ml.models import FOREST, SEED, TotalModel, estimator
+from farelane.ml.models import SEED, TotalModel, new_forest, store_for_forest
 from farelane.ml.training import Split
 from farelane.operators.predictions import error_measures
 from farelane.sources.literals import literal_table
@@ -36,11 +37,12 @@ def tune_forest(
     the choice. Folds go by trip id, so that no trip is validated against a copy of itself.
     """
     spark = split.train.sparkSession
-    if not split.space.row_count:
+    training = store_for_forest(split.train, F.pmod(F.hash("trip_id"), F.lit(folds)).alias("fold"))
+    space = FeatureSpace.fit(training)
+    if not space.row_count:
         return literal_table(spark, [], TUNING_SCHEMA)
 
-    forest, sizes = estimator(FOREST), list(product(depths, tree_counts))
-    fold = F.pmod(F.hash("trip_id"), F.lit(folds)).alias("fold")
+    forest, sizes = new_forest(), list(product(depths, tree_counts))
     search = CrossValidator(
         estimator=forest,
         estimatorParamMaps=[{forest.maxDepth: depth, forest.numTrees: trees} for depth, trees in sizes],
@@ -48,9 +50,9 @@ def tune_forest(
         numFolds=folds,
         foldCol="fold",
         parallelism=len(sizes),
-    ).fit(split.space.add_vectors(add_features(split.train)).select("features", LABEL, fold))
+    ).fit(space.add_vectors(add_features(training)).select("features", LABEL, "fold"))
 
-    TotalModel(FOREST, split.space, search.bestModel).save(spark, model_folder)
+    TotalModel(space, search.bestModel).save(spark, model_folder)
     tested = TotalModel.load(spark, model_folder).predict(split.test).agg(*error_measures()).first()
     best = min(range(len(sizes)), key=search.avgMetrics.__getitem__)
     rows = [

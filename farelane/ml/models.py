@@ -1,4 +1,4 @@
-"""Models of the trip total: fitting, predicting, saving and loading. The learning itself is Spark ML's."""
+"""Models of the trip total, a linear one and Spark ML's random forest: fitting, predicting, saving and loading."""
 
 from __future__ import annotations
 
@@ -6,56 +6,52 @@ import json
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import (
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.ml.encoding import FeatureSpace
-from farelane.ml.features import INDEPENDENT_FEATURES, LABEL, NUMERIC_FEATURES, add_features, has_measures
+from farelane.ml.features import CATEGORIES, LABEL, add_features, has_measures
+from farelane.ml.least_squares import Formula, solve_cells, solve_vectors, space_of_cells, sum_cells
+from farelane.schema import START
 from farelane.sources.literals import literal_table
+from farelane.sources.scratch import materialize
+from farelane.sources.sizing import over_all_cores
 
 logger = logging.getLogger(__name__)
 
 LINEAR = "Linear Regression"
 FOREST = "Random Forest Regressor"
+MODEL_NAMES = (LINEAR, FOREST)
 SEED = 42
 
-_FITTED_TYPES = {LINEAR: LinearRegressionModel, FOREST: RandomForestRegressionModel}
-# Restated features add nothing to a linear fit and would make its normal equations singular.
-_NUMERIC_INPUTS = {LINEAR: INDEPENDENT_FEATURES, FOREST: NUMERIC_FEATURES}
 
+def new_forest() -> RandomForestRegressor:
+    """A forest of 20 trees, each at most 5 splits deep."""
+    return RandomForestRegressor(labelCol=LABEL, numTrees=20, maxDepth=5, seed=SEED)
 
-def estimator(name: str) -> LinearRegression | RandomForestRegressor:
-    """Least squares with an intercept and no penalty, or a forest of 20 trees at most 5 splits deep."""
-    if name == LINEAR:
-        return LinearRegression(labelCol=LABEL, maxIter=1000, tol=1e-12)
-    if name == FOREST:
-        return RandomForestRegressor(labelCol=LABEL, numTrees=20, maxDepth=5, seed=SEED)
-    raise ValueError(f"the model must be {LINEAR!r} or {FOREST!r}, not {name!r}")
+
+def store_for_forest(training: DataFrame, *more: Column) -> DataFrame:
+    """A forest reads its trips many times, so store the few columns that it needs, and any ``more``."""
+    rows = training.select(START, "trip_seconds", "trip_miles", "direct_distance", *CATEGORIES, LABEL, *more)
+    return materialize(over_all_cores(rows), "forest-rows")
 
 
 @dataclass(frozen=True)
 class TotalModel:
     """A fitted regressor with the labels and scales of its training. Without training rows it predicts null."""
 
-    name: str
     space: FeatureSpace
-    regressor: LinearRegressionModel | RandomForestRegressionModel | None
+    regressor: Formula | RandomForestRegressionModel | None
 
     @classmethod
-    def fit(cls, name: str, training: DataFrame, space: FeatureSpace | None = None) -> TotalModel:
-        """Fit the named model on usable trips. Pass their ``space`` to share it between models."""
-        learner = estimator(name)
-        space = space or FeatureSpace.fit(training)
-        if not space.row_count:
-            logger.warning("there are no trips to fit the %s on", name)
-            return cls(name, space, None)
-        return cls(name, space, learner.fit(space.add_vectors(add_features(training), _NUMERIC_INPUTS[name])))
+    def fit(cls, name: str, training: DataFrame) -> TotalModel:
+        """Fit the named model on usable trips."""
+        if name not in MODEL_NAMES:
+            raise ValueError(f"the model must be {LINEAR!r} or {FOREST!r}, not {name!r}")
+        model = _fit_linear(training) if name == LINEAR else _fit_forest(training)
+        logger.info("fitted the %s on %d trips", name, model.space.row_count)
+        return model
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``prediction`` to cleaned trips that have both categories and positive measures."""
@@ -65,7 +61,9 @@ class TotalModel:
         """Like ``predict``, for rows that already have the columns of ``add_features``."""
         if self.regressor is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
-        return self.regressor.transform(self.space.add_vectors(rows, _NUMERIC_INPUTS[self.name])).drop("features")
+        if isinstance(self.regressor, Formula):
+            return rows.withColumn("prediction", self.regressor.prediction())
+        return self.regressor.transform(self.space.add_vectors(rows)).drop("features")
 
     def score(self, trips: DataFrame, *columns: str) -> DataFrame:
         """The given columns of any cleaned trips, also a stream of them, with ``status`` and ``prediction``.
@@ -85,16 +83,35 @@ class TotalModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model in a new folder. The description goes last, so a half-saved model won't load."""
-        fitted = self.regressor is not None
-        if fitted:
-            self.regressor.save(f"{folder}/regressor")
-        description = json.dumps({"name": self.name, "fitted": fitted, "space": asdict(self.space)})
-        literal_table(spark, [(description,)], "value string").write.text(f"{folder}/description")
+        description = {"space": asdict(self.space)}
+        if isinstance(self.regressor, Formula):
+            description["formula"] = asdict(self.regressor)
+        elif self.regressor is not None:
+            self.regressor.save(f"{folder}/forest")
+            description["has_forest"] = True
+        literal_table(spark, [(json.dumps(description),)], "value string").write.text(f"{folder}/description")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TotalModel:
         """Read a model that ``save`` stored."""
         description = json.loads(spark.read.text(f"{folder}/description").first().value)
-        name = description["name"]
-        regressor = _FITTED_TYPES[name].load(f"{folder}/regressor") if description["fitted"] else None
-        return cls(name, FeatureSpace(**description["space"]), regressor)
+        space = FeatureSpace(**description["space"])
+        if "has_forest" in description:
+            return cls(space, RandomForestRegressionModel.load(f"{folder}/forest"))
+        return cls(space, Formula(**description["formula"]) if "formula" in description else None)
+
+
+def _fit_linear(training: DataFrame) -> TotalModel:
+    """Least squares with an intercept and no penalty. One scan yields the fit, the labels and the scales."""
+    rows = add_features(training)
+    cells = sum_cells(rows)
+    if cells is None or cells.empty:
+        space = FeatureSpace.fit(training)
+        return TotalModel(space, solve_vectors(rows, space) if space.row_count else None)
+    return TotalModel(space_of_cells(cells), solve_cells(cells))
+
+
+def _fit_forest(training: DataFrame) -> TotalModel:
+    stored = store_for_forest(training)
+    space = FeatureSpace.fit(stored)
+    return TotalModel(space, new_forest().fit(space.add_vectors(add_features(stored))) if space.row_count else None)

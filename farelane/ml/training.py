@@ -6,59 +6,55 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.times import day_period
-from farelane.ml.encoding import FeatureSpace
-from farelane.ml.features import CATEGORIES, LABEL, add_side, usable_trips
-from farelane.ml.models import FOREST, LINEAR, TotalModel
+from farelane.ml.features import CATEGORIES, LABEL, in_training, usable_trips
+from farelane.ml.models import MODEL_NAMES, TotalModel
 from farelane.operators.predictions import error_measures, prediction_error
 from farelane.schema import START
 from farelane.session import run_together
 from farelane.sources.literals import literal_table
 from farelane.sources.result_csv import read_result_csv, write_result_csv
-from farelane.sources.scratch import materialize
-from farelane.sources.sizing import over_all_cores
 
-MODEL_NAMES = (LINEAR, FOREST)
 PREDICTION_FILE_SCHEMA = "month string, trip_total float, prediction double"
 
-_MODEL_COLUMNS = ("trip_id", "month", START, "trip_seconds", "trip_miles", "direct_distance", *CATEGORIES, LABEL)
-
 
 @dataclass(frozen=True)
 class Split:
-    """The usable trips, divided 80 to 20, with labels and scales taken from the training side alone."""
+    """The usable trips, divided 80 to 20. A model takes its labels and scales from the training side alone."""
 
     train: DataFrame
     test: DataFrame
-    space: FeatureSpace
 
     @classmethod
     def of(cls, trips: DataFrame) -> Split:
-        """Split cleaned trips. Fitting reads them many times, so the few columns it needs are stored once."""
-        rows = materialize(add_side(over_all_cores(usable_trips(trips).select(*_MODEL_COLUMNS))), "model-rows")
-        train, test = (rows.where(F.col("side") == side) for side in ("train", "test"))
-        return cls(train, test, FeatureSpace.fit(train))
+        """Split cleaned trips."""
+        usable = usable_trips(trips)
+        return cls(usable.where(in_training()), usable.where(~in_training()))
 
     def fit(self, name: str) -> TotalModel:
         """Fit the named model on the training side."""
-        return TotalModel.fit(name, self.train, self.space)
+        return TotalModel.fit(name, self.train)
 
 
-def predict_held_out(split: Split, name: str, csv_folder: str) -> DataFrame:
-    """Fit a model, write its predictions for the test side as CSV, and return them with their trip ids."""
-    predictions = split.fit(name).predict(split.test).select("trip_id", "month", LABEL, "prediction")
+def predict_held_out(model: TotalModel, held_out: DataFrame, csv_folder: str) -> DataFrame:
+    """Write a model's predictions for the test side as CSV, and return them with their trip ids."""
+    predictions = model.predict(held_out).select("trip_id", "month", LABEL, "prediction")
     write_result_csv(predictions.drop("trip_id"), csv_folder)
     return predictions
 
 
-def train_models(split: Split, folder: str, names: Sequence[str] = MODEL_NAMES) -> DataFrame:
-    """Fit the models side by side, write one CSV of test predictions for each, and return what the files hold."""
-    spark = split.test.sparkSession
-    run_together(spark, *(partial(predict_held_out, split, name, _model_file(folder, name)) for name in names))
-    return read_predictions(spark, folder, names)
+def train_models(split: Split, folder: str, names: Sequence[str] = MODEL_NAMES) -> list[TotalModel]:
+    """Fit the models side by side, and write one CSV of test predictions for each."""
+
+    def train(name: str) -> TotalModel:
+        model = split.fit(name)
+        predict_held_out(model, split.test, _model_file(folder, name))
+        return model
+
+    return run_together(split.test.sparkSession, *(partial(train, name) for name in names))
 
 
 def read_predictions(spark: SparkSession, folder: str, names: Sequence[str] = MODEL_NAMES) -> DataFrame:
@@ -77,11 +73,11 @@ def _model_file(folder: str, name: str) -> str:
 
 def compare_models(split: Split, folder: str, names: Sequence[str] = MODEL_NAMES) -> DataFrame:
     """Train the models and give each one's row counts and errors, measured on the predictions it wrote."""
-    errors = (
-        train_models(split, folder, names).groupBy("model_name").agg(F.count("*").alias("test_rows"), *error_measures())
-    )
-    models = [(name, split.space.row_count) for name in names]
-    listed = literal_table(split.test.sparkSession, models, "model_name string, train_rows bigint")
+    spark, models = split.test.sparkSession, train_models(split, folder, names)
+    predictions = read_predictions(spark, folder, names)
+    errors = predictions.groupBy("model_name").agg(F.count("*").alias("test_rows"), *error_measures())
+    sizes = [(name, model.space.row_count) for name, model in zip(names, models, strict=True)]
+    listed = literal_table(spark, sizes, "model_name string, train_rows bigint")
     return listed.join(errors, "model_name", "left").fillna(0, "test_rows")
 
 

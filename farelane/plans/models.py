@@ -15,12 +15,14 @@ from farelane.sources.scratch import materialize, new_folder
 
 def ml_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a linear model of the total, and predict the held-out trips."""
-    return training.predict_held_out(_split(spark, data_dir), LINEAR, new_folder(spark, "predictions"))
+    split = _split(spark, data_dir)
+    return training.predict_held_out(split.fit(LINEAR), split.test, new_folder(spark, "predictions"))
 
 
 def ml_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a random forest for the total, and predict the held-out trips."""
-    return training.predict_held_out(_split(spark, data_dir), FOREST, new_folder(spark, "predictions"))
+    split = _split(spark, data_dir)
+    return training.predict_held_out(split.fit(FOREST), split.test, new_folder(spark, "predictions"))
 
 
 def ml_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,9 @@ def ml_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_predicted_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both models, and save the held-out trips' actual and predicted revenue per month as CSV."""
-    predicted = training.train_models(_split(spark, data_dir), new_folder(spark, "predictions"))
+    folder = new_folder(spark, "predictions")
+    training.train_models(_split(spark, data_dir), folder)
+    predicted = training.read_predictions(spark, folder)
     monthly = predictions.revenue_by_model_and_month(predicted).withColumnRenamed("trip_count", "test_rows")
     # The dashboard reads its four columns by position, so the count goes last in the file.
     saved = export_result_csv(

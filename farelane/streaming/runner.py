@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from farelane.schema import FEED_SCHEMA
 from farelane.sources import files
+from farelane.sources.month_table import COMPRESSION
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -45,7 +46,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, job_folder: str) ->
 def append_to_table(rows: DataFrame, job_folder: str, *partition_by: str) -> DataFrame:
     """Append a stream to the job's Parquet ``table``, each row exactly once, and return what it holds."""
     spark, table = rows.sparkSession, f"{job_folder}/table"
-    writer = rows.writeStream.format("parquet").option("path", table)
+    writer = rows.writeStream.format("parquet").options(**COMPRESSION, path=table)
     catch_up(spark, writer.partitionBy(*partition_by) if partition_by else writer, job_folder)
     return spark.read.schema(rows.schema).parquet(table)
 

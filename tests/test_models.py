@@ -8,7 +8,7 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from farelane.ml import backtest, encoding, forest, training
+from farelane.ml import backtest, encoding, forest, least_squares, training
 from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, NUMERIC_FEATURES, add_features, in_training, usable_trips
 from farelane.ml.models import FOREST, LINEAR, TotalModel
 from farelane.operators import predictions
@@ -90,13 +90,28 @@ def test_unknown_kinds_and_runaway_labels_are_refused(history, monkeypatch):
         encoding.FeatureSpace.fit(history)
 
 
-def test_the_linear_model_is_exact_least_squares(spark, filled_dir):
+@pytest.mark.parametrize("max_labels", [3, 1000], ids=["vectors", "sums"])
+def test_the_linear_model_is_exact_least_squares(spark, filled_dir, monkeypatch, max_labels):
+    monkeypatch.setattr(least_squares, "MAX_LABELS", max_labels)
     train, test = sides(filled_dir)
     found = models.ml_linear_regression(spark, filled_dir).toPandas()
     assert knows(train, test).all()
     assert sorted(found.prediction) == pytest.approx(sorted(exact_predictions(train, test)), abs=1e-3)
 
 
+def test_the_linear_fit_finds_the_labels_and_scales_on_the_way(split):
+    found, expected = split.fit(LINEAR).space, encoding.FeatureSpace.fit(split.train)
+    assert (found.labels, found.row_count) == (expected.labels, expected.row_count)
+    assert found.scales == pytest.approx(expected.scales)
+
+
+def test_an_unknown_company_is_priced_like_the_average_one(spark):
+    rows = [trip(trip_total=10.0)] * 3 + [trip(company="Gold Cab", trip_total=30.0)]
+    model = TotalModel.fit(LINEAR, clean_trips(raw_trips(spark, rows)))
+    new_trips = clean_trips(raw_trips(spark, [trip(company=name) for name in ("Blue Cab", "Gold Cab", "New Cab")]))
+    assert [row.prediction for row in model.predict(new_trips).collect()] == pytest.approx([10, 30, 15])
+
+
 def test_the_forest_halves_the_error_of_the_mean(spark, sample_dir):
     train, test = sides(sample_dir)
     found = models.ml_random_forest(spark, sample_dir).toPandas()
@@ -107,8 +122,9 @@ def test_the_forest_halves_the_error_of_the_mean(spark, sample_dir):
 
 def test_held_out_totals_never_reach_the_fit(history, split):
     altered = history.withColumn("trip_total", F.col("trip_total") * F.when(in_training(), 1).otherwise(100))
-    weights = [each.fit(LINEAR).regressor.coefficients.toArray() for each in (split, training.Split.of(altered))]
-    assert weights[0] == pytest.approx(weights[1])
+    first, second = (each.fit(LINEAR).regressor for each in (split, training.Split.of(altered)))
+    assert [first.intercept, *first.slopes] == pytest.approx([second.intercept, *second.slopes])
+    assert all(first.effects[name] == pytest.approx(second.effects[name]) for name in CATEGORIES)
 
 
 def test_the_comparison_agrees_with_the_files_it_writes(split, sample_dir, tmp_path):
@@ -172,7 +188,7 @@ def test_the_backtest_equals_refitting_every_month(spark, sample_dir):
 
 
 def test_the_backtest_refits_with_spark_ml_when_cells_are_many(history, sample_dir, monkeypatch):
-    monkeypatch.setattr(backtest, "MAX_CELLS", 5)
+    monkeypatch.setattr(least_squares, "MAX_CELLS", 5)
     found = backtest.backtest_by_month(history.where("month < '2024-04'"))
     assert_same_rows(values(found), expected_backtest(sample_dir, before="2024-04"), 1e-6)
 
