@@ -1,67 +1,20 @@
-"""Getting more out of the random forest: choosing its size, and finding what it relies on."""
+"""Which features a fitted forest relies on."""
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.ml.encoding import FeatureSpace
 from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, LABEL, NUMERIC_FEATURES, add_features
-from farelane.ml.models import SEED, TotalModel, new_forest, store_for_forest
-from farelane.ml.training import Split
+from farelane.ml.models import SEED, TotalModel
 from farelane.operators.predictions import error_measures
 from farelane.sources.literals import literal_table
 from farelane.sources.scratch import materialize
 
-TUNING_SCHEMA = (
-    "max_depth int, num_trees int, cv_rmse double, cv_rmse_std double, chosen boolean, test_rmse double, test_r2 double"
-)
-
 _ROWS_PER_SHUFFLE_GROUP = 10_000
 
 
-def tune_forest(
-    split: Split,
-    model_folder: str,
-    depths: Sequence[int] = (5, 8),
-    tree_counts: Sequence[int] = (10, 20),
-    folds: int = 3,
-) -> DataFrame:
-    """Cross-validate forests on the training side, refit and save the best, and test it as loaded again.
-
-    One row per candidate. Only the chosen one has test errors, since the test side plays no part in
-    the choice. Folds go by trip id, so that no trip is validated against a copy of itself.
-    """
-    spark = split.train.sparkSession
-    training = store_for_forest(split.train, F.pmod(F.hash("trip_id"), F.lit(folds)).alias("fold"))
-    space = FeatureSpace.fit(training)
-    if not space.row_count:
-        return literal_table(spark, [], TUNING_SCHEMA)
-
-    forest, sizes = new_forest(), list(product(depths, tree_counts))
-    search = CrossValidator(
-        estimator=forest,
-        estimatorParamMaps=[{forest.maxDepth: depth, forest.numTrees: trees} for depth, trees in sizes],
-        evaluator=RegressionEvaluator(labelCol=LABEL),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(sizes),
-    ).fit(space.add_vectors(add_features(training)).select("features", LABEL, "fold"))
-
-    TotalModel(space, search.bestModel).save(spark, model_folder)
-    tested = TotalModel.load(spark, model_folder).predict(split.test).agg(*error_measures()).first()
-    best = min(range(len(sizes)), key=search.avgMetrics.__getitem__)
-    rows = [
-        (*size, search.avgMetrics[i], search.stdMetrics[i], i == best, *(tested if i == best else (None, None)))
-        for i, size in enumerate(sizes)
-    ]
-    return literal_table(spark, rows, TUNING_SCHEMA)
-
-
 def feature_importance(model: TotalModel, held_out: DataFrame) -> DataFrame:
     """Rank a forest's features by ``rmse_increase``: what it loses on held-out trips when one is shuffled.
 

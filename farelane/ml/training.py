@@ -17,8 +17,10 @@ from farelane.schema import START
 from farelane.session import run_together
 from farelane.sources.literals import literal_table
 from farelane.sources.result_csv import read_result_csv, write_result_csv
+from farelane.sources.scratch import materialize
 
 PREDICTION_FILE_SCHEMA = "month string, trip_total float, prediction double"
+_PREDICTION_COLUMNS = ("month", LABEL, "prediction")
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,8 @@ class Split:
 
 def predict_held_out(model: TotalModel, held_out: DataFrame, csv_folder: str) -> DataFrame:
     """Write a model's predictions for the test side as CSV, and return them with their trip ids."""
-    predictions = model.predict(held_out).select("trip_id", "month", LABEL, "prediction")
-    write_result_csv(predictions.drop("trip_id"), csv_folder)
+    predictions = materialize(model.predict(held_out).select("trip_id", *_PREDICTION_COLUMNS), "held-out")
+    write_result_csv(predictions.select(*_PREDICTION_COLUMNS), csv_folder)
     return predictions
 
 
@@ -51,7 +53,7 @@ def train_models(split: Split, folder: str, names: Sequence[str] = MODEL_NAMES)
 
     def train(name: str) -> TotalModel:
         model = split.fit(name)
-        predict_held_out(model, split.test, _model_file(folder, name))
+        write_result_csv(model.predict(split.test).select(*_PREDICTION_COLUMNS), _model_file(folder, name))
         return model
 
     return run_together(split.test.sparkSession, *(partial(train, name) for name in names))

@@ -6,8 +6,9 @@ start where the earlier ones stopped.
 """
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.csv_text import data_lines
@@ -21,31 +22,27 @@ logger = logging.getLogger(__name__)
 
 HTTP_OK = 200
 OFFSETS_PER_BLOCK = 1_000_000
+MAX_BROADCAST_REQUESTS = 4_000_000
 
 
 def download_progress(responses: DataFrame) -> DataFrame:
     """Per extract: pages and rows taken, whether it is complete, the offset to go on at, and failures."""
-    return _progress(_index_pages(responses))
+    return _progress(_index_pages(_count_lines(responses)))
 
 
 def assemble_downloads(responses: DataFrame, csv_folder: str, incomplete_folder: str) -> DataFrame:
     """Write the data lines of all extracts as one CSV data set, and list the incomplete extracts.
 
-    Returns the lines, numbered within their extract. Pages are chosen from a narrow index, so the
-    bodies are never sorted, and they are split into lines only after the join by unique request.
+    Returns the lines, numbered within their extract.
     """
-    pages = materialize(_index_pages(responses), "page-totals")
-
-    def write_lines() -> DataFrame:
-        lines = _taken_lines(responses, pages)
-        write_csv_lines(lines, csv_folder)
-        return lines
-
-    def list_incomplete() -> None:
-        write_result_csv(_progress(pages).where(~F.col("complete")), incomplete_folder)
-        logger.info("extracts that stop before a short page are listed in %s", incomplete_folder)
-
-    return run_together(responses.sparkSession, write_lines, list_incomplete)[0]
+    lines, progress = _lines_and_progress(responses)
+    run_together(
+        responses.sparkSession,
+        partial(write_csv_lines, lines, csv_folder),
+        partial(write_result_csv, progress.where(~F.col("complete")), incomplete_folder),
+    )
+    logger.info("extracts that stop before a short page are listed in %s", incomplete_folder)
+    return lines
 
 
 def page_overlaps(responses: DataFrame) -> DataFrame:
@@ -54,7 +51,7 @@ def page_overlaps(responses: DataFrame) -> DataFrame:
     A service that pages without a fixed order repeats some trips and skips as many others, so such
     an extract should be fetched again even if it is complete.
     """
-    lines = _taken_lines(responses, materialize(_index_pages(responses), "page-totals"))
+    lines, _ = _lines_and_progress(responses)
     return (
         lines.withColumn("trip_id", F.substring_index("line", ",", 1))
         .where(F.col("trip_id") != "")
@@ -70,34 +67,56 @@ def page_overlaps(responses: DataFrame) -> DataFrame:
     )
 
 
-def _taken_lines(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    taken = (
-        pages.join(_progress(pages), "extract_id")
-        .where(F.col("request_id").isNotNull() & (F.col("pages_before") < F.col("pages_taken")))
-        .select("request_id", "rows_before")
+def _lines_and_progress(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that the extracts take, and how far each extract got.
+
+    Nearly every answer is taken, with as many rows before it as its offset says. Only the exceptions
+    are joined to the answers, so the bodies aren't shuffled unless those are too many to broadcast.
+    """
+    requests = _count_lines(responses)
+    pages = materialize(_index_pages(requests), "pages")
+    progress = _progress(pages)
+    taken = pages.join(progress, "extract_id").where(F.col("pages_before") < F.col("pages_taken"))
+    exceptions = materialize(
+        requests.where(F.col("line_count").isNotNull())
+        .join(taken.select("request_id", "rows_before"), "request_id", "left")
+        .where(~F.col("rows_before").eqNullSafe(F.col("page_offset")))
+        .select("request_id", "rows_before", F.col("rows_before").isNull().alias("left_out")),
+        "page-exceptions",
     )
-    return (
-        responses.join(materialize(taken, "pages-taken"), "request_id")
+    strategy = "broadcast" if exceptions.count() <= MAX_BROADCAST_REQUESTS else "shuffle_hash"
+    row_no = F.coalesce("rows_before", "page_offset") + F.col("place") + 1
+    lines = (
+        responses.join(exceptions.hint(strategy), "request_id", "left")
+        .where(_worked() & ~F.col("left_out").eqNullSafe(True))
         .select("extract_id", "page_offset", "rows_before", F.posexplode(data_lines("body")).alias("place", "line"))
-        .select("extract_id", (F.col("rows_before") + F.col("place") + 1).alias("row_no"), "page_offset", "line")
+        .select("extract_id", row_no.alias("row_no"), "page_offset", "line")
     )
+    return lines, progress
 
 
-def _index_pages(responses: DataFrame) -> DataFrame:
-    """One row per extract and offset asked for: its page, if any, and the totals of the pages before.
+def _worked() -> Column:
+    return F.col("status_code").eqNullSafe(HTTP_OK) & F.col("body").isNotNull()
 
-    The bodies are read once, to count their lines; all else works on the stored counts.
-    """
-    worked = F.col("status_code").eqNullSafe(HTTP_OK) & F.col("body").isNotNull()
-    successful_id = F.when(worked, F.col("request_id"))
-    offsets = responses.groupBy("extract_id", "page_offset").agg(
+
+def _count_lines(responses: DataFrame) -> DataFrame:
+    """Each request with a ``line_count`` in place of its body, null if it failed. Pages are chosen from these."""
+    line_count = F.when(_worked(), F.size(data_lines("body"))).alias("line_count")
+    return materialize(responses.select("request_id", "extract_id", "page_offset", "page_limit", line_count), "requests")
+
+
+def _index_pages(requests: DataFrame) -> DataFrame:
+    """One row per extract and offset asked for: its page, if any, and the totals of the pages before."""
+    failed = F.col("line_count").isNull()
+    successful_id = F.when(~failed, F.col("request_id"))
+    offsets = requests.groupBy("extract_id", "page_offset").agg(
         F.max(successful_id).alias("request_id"),
         F.max_by("page_limit", successful_id).alias("page_limit"),
-        F.max_by(F.size(data_lines("body")), successful_id).alias("line_count"),
-        F.count_if(~worked).alias("failures"),
+        F.max_by("line_count", successful_id).alias("line_count"),
+        F.count_if(failed).alias("failures"),
     )
     return add_totals_before(
-        materialize(offsets, "page-index"),
+        offsets,
         totals={
             "pages_before": F.col("request_id").isNotNull().cast("int"),
             "rows_before": F.col("line_count"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.ml import backtest, forest, tariffs, training
+from farelane.ml import backtest, importance, tariffs, training, tuning
 from farelane.ml.features import usable_trips
 from farelane.ml.models import FOREST, LINEAR, TotalModel
 from farelane.operators import predictions
@@ -65,13 +65,13 @@ def ml_backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ml_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's depth and number of trees by cross-validation, then save and test the winner."""
-    return forest.tune_forest(_split(spark, data_dir), new_folder(spark, "tuned-forest"))
+    return tuning.tune_forest(_split(spark, data_dir), new_folder(spark, "tuned-forest"))
 
 
 def ml_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much the fitted forest's predictions rely on them."""
     split = _split(spark, data_dir)
-    return forest.feature_importance(split.fit(FOREST), split.test)
+    return importance.feature_importance(split.fit(FOREST), split.test)
 
 
 def fare_robust_fit(spark: SparkSession, data_dir: str) -> DataFrame:

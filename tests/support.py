@@ -1,7 +1,7 @@
 """Building small tables, and comparing results with DuckDB's."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -83,6 +83,20 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def shuffles(result: DataFrame) -> list[list[int]]:
+    """Run a query and give, for each of its shuffles, the bytes that went to each partition."""
+
+    def below(node) -> Iterator[list[int]]:
+        if node.nodeName() == "ShuffleQueryStage":
+            yield list(node.mapStats().get().bytesByPartitionId())
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
+            yield from below(child)
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def values(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 

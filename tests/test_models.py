@@ -8,9 +8,9 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from farelane.ml import backtest, encoding, forest, least_squares, training
+from farelane.ml import backtest, encoding, importance, least_squares, training, tuning
 from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, NUMERIC_FEATURES, add_features, in_training, usable_trips
-from farelane.ml.models import FOREST, LINEAR, TotalModel
+from farelane.ml.models import FOREST, LINEAR, TotalModel, new_forest
 from farelane.operators import predictions
 from farelane.operators.cleaning import clean_trips
 from farelane.plans import models
@@ -199,7 +199,7 @@ def test_a_month_of_new_companies_has_no_backtest_error(spark):
 
 
 def test_tuning_saves_and_tests_the_forest_that_validates_best(spark, split, tmp_path):
-    stump, deep = forest.tune_forest(split, str(tmp_path), depths=(1, 6), tree_counts=(5,), folds=2).collect()
+    stump, deep = tuning.tune_forest(split, str(tmp_path), depths=(1, 6), tree_counts=(5,), folds=2).collect()
     assert deep.chosen and not stump.chosen and deep.cv_rmse < stump.cv_rmse and stump.test_rmse is None
     saved = TotalModel.load(spark, str(tmp_path))
     assert (saved.regressor.getMaxDepth(), saved.regressor.getNumTrees) == (6, 5)
@@ -207,6 +207,21 @@ def test_tuning_saves_and_tests_the_forest_that_validates_best(spark, split, tmp
     assert deep.test_rmse == pytest.approx(rmse(tested.prediction, tested))
 
 
+def test_a_forest_cut_down_predicts_like_one_grown_to_that_size(split):
+    space = encoding.FeatureSpace.fit(split.train)
+    train, test = (space.add_vectors(add_features(side)) for side in (split.train, split.test))
+    large, shallow = (new_forest().setMaxDepth(depth).setNumTrees(3).fit(train) for depth in (6, 2))
+    found = values(tuning.predict_at_sizes(large, test, [(6, 3), (2, 3), (6, 1)]).select("predictions"))
+    expected = [values(model.transform(test).select("prediction")) for model in (large, shallow, large.trees[0])]
+    np.testing.assert_allclose(np.vstack(found), np.hstack(expected))
+
+
+def test_tuning_refuses_too_few_trips(spark, tmp_path):
+    with pytest.raises(ValueError, match="a training trip in each"):
+        trips = clean_trips(raw_trips(spark, [trip()]))
+        tuning.tune_forest(training.Split(trips, trips), str(tmp_path))
+
+
 def test_the_feature_that_sets_the_total_ranks_first(spark):
     chance = np.random.default_rng(4)
     rows = [
@@ -214,7 +229,7 @@ def test_the_feature_that_sets_the_total_ranks_first(spark):
         for i in range(600)
     ]
     made_up = training.Split.of(clean_trips(raw_trips(spark, rows)))
-    first, *others = sorted(forest.feature_importance(made_up.fit(FOREST), made_up.test).collect())
+    first, *others = sorted(importance.feature_importance(made_up.fit(FOREST), made_up.test).collect())
     assert (first.place, first.feature) == (1, "company") and first.rmse_increase > 5 and first.split_share > 0.9
     assert len(others) == 10 and all(abs(row.rmse_increase) < 1 for row in others)
     assert sum(row.split_share for row in (first, *others)) == pytest.approx(1)
