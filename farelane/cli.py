@@ -27,6 +27,7 @@ from farelane.streaming.runner import stream_feed
 
 logger = logging.getLogger(__name__)
 
+EXCLUDE = ",".join(reports.EXCLUDED_MONTHS)
 REPORTS = {
     "weekday": reports.trips_by_weekday,
     "peak-hours": reports.trips_by_hour,
@@ -78,9 +79,10 @@ def tidy(spark: SparkSession, table: str, remove_repeats: bool = False) -> DataF
     return maintenance.compact_months(MonthTable(spark, table))
 
 
-def report(spark: SparkSession, kind: str, table: str, month: str | None = None) -> DataFrame:
-    """Give one report on the trip table, for one month or for all."""
-    return REPORTS[kind](reports.reportable_trips(MonthTable(spark, table).read([month] if month else None)))
+def report(spark: SparkSession, kind: str, table: str, month: str | None = None, exclude: str = EXCLUDE) -> DataFrame:
+    """Give one report on the trip table, for one month or for all but those to exclude, separated by commas."""
+    trips = MonthTable(spark, table).read([month] if month else None)
+    return REPORTS[kind](reports.reportable_trips(trips, exclude.split(",")))
 
 
 def features(spark: SparkSession, table: str, rejects: str) -> DataFrame:
@@ -101,11 +103,11 @@ def fit(spark: SparkSession, table: str, model_folder: str, forest: bool = False
     TotalModel.fit(FOREST if forest else LINEAR, trips).save(spark, model_folder)
 
 
-def publish(spark: SparkSession, table: str, results: str, panels: str) -> DataFrame:
+def publish(spark: SparkSession, table: str, results: str, panels: str, exclude: str = EXCLUDE) -> DataFrame:
     """Store the dashboard's figures for every month, from the trip table and the results of 'compare'."""
-    board = dashboard.Dashboard(MonthTable(spark, table), new_folder(spark, "simultaneous-trips"), f"{results}/revenue")
-    dashboard.export_simultaneous_trips(board.trips.read(), board.simultaneous_csv)
-    return board.publish(panels).read()
+    trips, simultaneous_csv = MonthTable(spark, table), new_folder(spark, "simultaneous-trips")
+    dashboard.export_simultaneous_trips(trips.read(), simultaneous_csv)
+    return dashboard.Dashboard(trips, simultaneous_csv, f"{results}/revenue", exclude.split(",")).publish(panels).read()
 
 
 def follow_csv(spark: SparkSession, csv_folder: str, job_folder: str) -> None:
@@ -169,9 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     choices = {"kind": REPORTS, "job": FEED_JOBS, "name": plans.ready_made()}
     for command in COMMANDS:
-        sub = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        purpose, signature = command.__doc__, inspect.signature(command)
+        sub = subparsers.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
         sub.set_defaults(command=command)
-        signature = inspect.signature(command)
         for name, parameter in list(signature.parameters.items())[1:]:
             if parameter.default is parameter.empty:
                 sub.add_argument(name, choices=choices.get(name))
@@ -179,5 +181,5 @@ def _parser() -> argparse.ArgumentParser:
                 action = "store_true" if parameter.annotation is bool else "store"
                 sub.add_argument(f"--{name.replace('_', '-')}", action=action, default=parameter.default)
         if signature.return_annotation is DataFrame:
-            sub.add_argument("--out", help="write the whole result to this new Parquet folder instead of showing its top")
+            sub.add_argument("--out", help="write the result to this new Parquet folder instead of showing its top")
     return parser

@@ -102,7 +102,8 @@ def _worked() -> Column:
 def _count_lines(responses: DataFrame) -> DataFrame:
     """Each request with a ``line_count`` in place of its body, null if it failed. Pages are chosen from these."""
     line_count = F.when(_worked(), F.size(data_lines("body"))).alias("line_count")
-    return materialize(responses.select("request_id", "extract_id", "page_offset", "page_limit", line_count), "requests")
+    requests = responses.select("request_id", "extract_id", "page_offset", "page_limit", line_count)
+    return materialize(requests, "requests")
 
 
 def _index_pages(requests: DataFrame) -> DataFrame:

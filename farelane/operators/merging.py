@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.cleaning import clean_trips, fill_gaps
 from farelane.schema import TRIP_COLUMNS
+from farelane.session import run_together
 from farelane.sources.month_table import MonthTable, gather_months, rows_per_month
 from farelane.sources.scratch import materialize
 
@@ -29,23 +30,37 @@ def merge_corrections(table: MonthTable, feed: DataFrame, rejects_path: str) ->
     Only months that gain or lose rows are rewritten, and they are returned. Feed rows without an id
     are appended to ``rejects_path``. Merging the same feed again leaves the table's rows as they are.
 
-    If the delivered ids are few enough to broadcast, no stored row is shuffled. Otherwise both sides
-    are shuffled by id, and adaptive execution splits an id that has very many stored rows.
+    Whole stored rows are shuffled only if even the ids that displace some are too many to broadcast.
+    Adaptive execution then splits an id that has very many stored rows.
     """
     table.prepare()
-    feed.where(F.col("trip_id").isNull()).hint("rebalance").write.mode("append").parquet(rejects_path)
-    incoming = materialize(clean_trips(latest_versions(feed).select(*TRIP_COLUMNS)), "corrections")
-    id_bytes = incoming.agg(F.sum(F.octet_length("trip_id") + _BYTES_PER_ENTRY)).first()[0] or 0
-    few = id_bytes <= MAX_BROADCAST_ID_BYTES
-    ids = incoming.select("trip_id").hint("broadcast" if few else "merge")
+    rejects = feed.where(F.col("trip_id").isNull()).hint("rebalance")
+    incoming, _ = run_together(
+        table.spark,
+        lambda: materialize(clean_trips(latest_versions(feed).select(*TRIP_COLUMNS)), "corrections"),
+        lambda: rejects.write.mode("append").parquet(rejects_path),
+    )
+
+    stored_ids, ids = table.read().select("trip_id", "month"), incoming.select("trip_id")
+    few = _can_broadcast(ids)
+    if few:
+        displaced = stored_ids.join(F.broadcast(ids), "trip_id", "left_semi")
+    else:
+        displaced = materialize(stored_ids.distinct().join(ids.hint("merge"), "trip_id"), "displaced")
+        ids = displaced.select("trip_id")
+        few = _can_broadcast(ids)
 
-    displaced = table.read().join(ids, "trip_id", "left_semi")
     touched = rows_per_month(displaced.select("month").union(incoming.select("month")))
-    kept = table.read(touched).join(ids, "trip_id", "left_anti")
+    kept = table.read(touched).join(ids.hint("broadcast" if few else "merge"), "trip_id", "left_anti")
     merged = kept.unionByName(gather_months(incoming)) if few else gather_months(kept.unionByName(incoming))
     return table.replace(merged, touched)
 
 
+def _can_broadcast(ids: DataFrame) -> bool:
+    size = F.zeroifnull(F.sum(F.octet_length("trip_id") + _BYTES_PER_ENTRY))
+    return ids.agg(size).first()[0] <= MAX_BROADCAST_ID_BYTES
+
+
 def preview_merge(trips: DataFrame, feed: DataFrame) -> DataFrame:
     """What merging a feed would do to each month of cleaned trips that it touches; nothing is written.
 

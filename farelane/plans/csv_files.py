@@ -23,7 +23,9 @@ FIELDS_OF_LINE_SQL = r"""list_transform(
     regexp_extract_all(line || ',', '((?:[^,"]|"[^"]*")*),', 1),
     lambda field: nullif(replace(regexp_replace(field, '^"(.*)"$', '\1'), '""', '"'), ''))"""
 TRIP_FROM_FIELDS_SQL = ", ".join(f"{value} AS {name}" for name, value in _VALUES_SQL.items())
-_DATA_LINES_SQL = f"SELECT *, {FIELDS_OF_LINE_SQL} AS fields FROM trip_csv_lines WHERE line_no <> 1 AND trim(line) <> ''"
+_DATA_LINES_SQL = f"""
+SELECT *, {FIELDS_OF_LINE_SQL} AS fields FROM trip_csv_lines WHERE line_no <> 1 AND trim(line) <> ''
+"""
 
 
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,9 +108,9 @@ def page_limit_offset(spark: SparkSession, data_dir: str, offset: int = 1000, li
 
 
 SECOND_PAGE_SQL = """
-SELECT row_number() OVER (ORDER BY trip_start_timestamp NULLS LAST, trip_id NULLS LAST, trip_total NULLS LAST) AS row_no,
-       trip_start_timestamp, trip_id, trip_total
-FROM trips_raw QUALIFY row_no BETWEEN 1001 AND 2000
+SELECT row_number() OVER stable_order AS row_no, trip_start_timestamp, trip_id, trip_total FROM trips_raw
+WINDOW stable_order AS (ORDER BY trip_start_timestamp NULLS LAST, trip_id NULLS LAST, trip_total NULLS LAST)
+QUALIFY row_no BETWEEN 1001 AND 2000
 """
 
 

@@ -34,7 +34,8 @@ def quality_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTH_COMPLETENESS_SQL = f"""
 WITH days AS (
-    SELECT trip_start_timestamp::DATE AS day, count(*) AS trips FROM trips_raw WHERE {_MONTH_SQL} <> '1990-01' GROUP BY 1
+    SELECT trip_start_timestamp::DATE AS day, count(*) AS trips
+    FROM trips_raw WHERE {_MONTH_SQL} <> '1990-01' GROUP BY 1
 ), calendar AS (
     SELECT unnest(generate_series(date_trunc('month', min(day)), last_day(max(day)), INTERVAL 1 DAY))::DATE AS day
     FROM days

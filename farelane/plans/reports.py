@@ -6,7 +6,7 @@ from farelane.functions.numbers import is_finite
 from farelane.operators import estimates, flows, reports, revenue, sql_views
 from farelane.operators.cleaning import add_direct_distance, fill_gaps
 from farelane.plans.loads import CLEAN_TRIPS_SQL
-from farelane.schema import START
+from farelane.schema import DROPOFF_POINT, PICKUP_POINT, START
 from farelane.sources import tables
 
 
@@ -195,7 +195,7 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.frequent_routes(tables.trips_raw(spark, data_dir))
 
 
-_ROUTE_SQL = "pickup_centroid_latitude, pickup_centroid_longitude, dropoff_centroid_latitude, dropoff_centroid_longitude"
+_ROUTE_SQL = ", ".join(PICKUP_POINT + DROPOFF_POINT)
 FREQUENT_ROUTES_SQL = f"""
 SELECT (row_number() OVER (ORDER BY count(*) DESC, {_ROUTE_SQL}))::INT AS place, {_ROUTE_SQL},
        count(*) AS trip_estimate, (sum(count(*)) OVER ())::BIGINT AS located_trips

@@ -120,8 +120,8 @@ def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding in floats can't reorder otherwise different rows."""
     cells = [cell for value in row for cell in (value if isinstance(value, list) else [value])]
     exact = ["" if isinstance(cell, float) else repr(cell) for cell in cells]
-    floats = [(math.isnan(cell), float(f"{cell:.10g}") if cell == cell else 0) for cell in cells if isinstance(cell, float)]
-    return exact, floats
+    floats = [cell for cell in cells if isinstance(cell, float)]
+    return exact, [(True, 0) if math.isnan(cell) else (False, float(f"{cell:.10g}")) for cell in floats]
 
 
 def _close(found, wanted, tolerance: float) -> bool:

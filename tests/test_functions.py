@@ -50,7 +50,8 @@ def distances(spark, pairs):
 
 
 def test_known_distances(spark):
-    same, quarter, half, unknown = distances(spark, [(38.1, 4, 38.1, 4), (0, 0, 0, 90), (10, 0, -10, 180), (None, 0, 0, 0)])
+    pairs = [(38.1, 4, 38.1, 4), (0, 0, 0, 90), (10, 0, -10, 180), (None, 0, 0, 0)]
+    same, quarter, half, unknown = distances(spark, pairs)
     assert (same, unknown) == (0, None)
     assert (quarter, half) == pytest.approx((math.pi / 2 * 6371, math.pi * 6371))
 

@@ -139,7 +139,8 @@ def assert_least_loss(fit, readings):
 def test_tariffs_reach_the_least_loss(spark, data_dir):
     companies = duck(data_dir).sql(
         """SELECT company, list((trip_miles, trip_seconds, fare)) FROM trips_raw
-           WHERE company IS NOT NULL AND trip_seconds > 0 AND trip_miles > 0 AND fare > 0 AND isfinite(trip_miles + fare)
+           WHERE company IS NOT NULL AND trip_seconds > 0 AND trip_miles > 0 AND fare > 0
+                 AND isfinite(trip_miles + fare)
            GROUP BY company HAVING count(*) >= 30"""
     )
     readings_of = dict(companies.fetchall())

@@ -75,7 +75,7 @@ def test_a_reload_touches_only_its_months_and_can_be_repeated(spark, table):
     assert files_of(table, "2024-09") == untouched
 
 
-@pytest.mark.parametrize("max_id_bytes", [0, 2**20], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("max_id_bytes", [0, 50, 2**20], ids=["shuffled", "known ids broadcast", "broadcast"])
 def test_a_correction_can_empty_a_month(spark, table, tmp_path, monkeypatch, max_id_bytes):
     monkeypatch.setattr(merging, "MAX_BROADCAST_ID_BYTES", max_id_bytes)
     untouched = files_of(table, "2024-09")

@@ -9,7 +9,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from farelane.ml import backtest, encoding, importance, least_squares, training, tuning
-from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, NUMERIC_FEATURES, add_features, in_training, usable_trips
+from farelane.ml.features import (
+    CALENDAR_FEATURES,
+    CATEGORIES,
+    NUMERIC_FEATURES,
+    add_features,
+    in_training,
+    usable_trips,
+)
 from farelane.ml.models import FOREST, LINEAR, TotalModel, new_forest
 from farelane.operators import predictions
 from farelane.operators.cleaning import clean_trips
@@ -117,7 +124,8 @@ def test_the_forest_halves_the_error_of_the_mean(spark, sample_dir):
     found = models.ml_random_forest(spark, sample_dir).toPandas()
     assert sorted(found.trip_total) == sorted(test.trip_total)
     assert found.prediction.between(train.trip_total.min(), train.trip_total.max()).all()
-    assert (found.prediction - found.trip_total).abs().mean() <= (train.trip_total.mean() - test.trip_total).abs().mean() / 2
+    error_of_the_mean = (train.trip_total.mean() - test.trip_total).abs().mean()
+    assert (found.prediction - found.trip_total).abs().mean() <= error_of_the_mean / 2
 
 
 def test_held_out_totals_never_reach_the_fit(history, split):
@@ -260,5 +268,7 @@ def test_the_scatter_sample_is_fair_and_ignores_the_layout(spark, data_dir):
         assert list(drawn.sample_no) == list(range(1, min(500, len(rows)) + 1))
         assert set(drawn.eligible_rows) == {len(rows)} and drawn.prediction_id.is_unique
         for column in ("prediction_id", "trip_total", "prediction"):
-            shares = [np.searchsorted(np.sort(each[column]), rows[column], "right") / len(each) for each in (drawn, rows)]
+            shares = [
+                np.searchsorted(np.sort(each[column]), rows[column], "right") / len(each) for each in (drawn, rows)
+            ]
             assert np.abs(shares[0] - shares[1]).max() <= 0.12

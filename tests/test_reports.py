@@ -39,7 +39,8 @@ def test_a_chosen_month_comes_in_the_order_of_its_chart(spark, report, expected)
 
 def test_the_excluded_months_can_be_changed(spark):
     trips = cleaned(spark, trip(start="2024-12-01"), trip(start=None), trip())
-    assert values(reports.valid_months(reports.reportable_trips(trips, ["2024-01"]))) == [("1990-01", 1), ("2024-12", 2)]
+    months = reports.valid_months(reports.reportable_trips(trips, ["2024-01"]))
+    assert values(months) == [("1990-01", 1), ("2024-12", 2)]
 
 
 @pytest.mark.parametrize(("seconds", "median"), [([5, 5, 9, 9], 7), ([5, 5, 9], 5), ([0, -1, 4], 4), ([0, None], None)])

@@ -30,7 +30,10 @@ def test_a_report_reads_only_the_column_it_needs(spark, sample_dir):
 
 @pytest.mark.parametrize(
     ("query", "pushed"),
-    [(extracts.extract_time_range, f"GreaterThanOrEqual({START}"), (features.ml_train_test_split, "IsNotNull(company)")],
+    [
+        (extracts.extract_time_range, f"GreaterThanOrEqual({START}"),
+        (features.ml_train_test_split, "IsNotNull(company)"),
+    ],
 )
 def test_filters_reach_the_scan(spark, sample_dir, query, pushed):
     assert pushed in final_plan(query(spark, sample_dir)).partition("PushedFilters")[2]
