@@ -1,0 +1,25 @@
+"""Fixed tables from text to numbers, such as a model's labels, as expressions that need no join."""
+
+import json
+import zlib
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def look_up(name: str, numbers: Mapping[str, float]) -> Column:
+    """The number that the table has for the column's exact text, or null.
+
+    Spark searches a literal entry by entry. Here a checksum first picks one of many tiny buckets, so
+    a row's cost doesn't grow with the table. That holds for stored rows; for rows given as Python
+    values Spark parses the table anew for each.
+    """
+    buckets = [{"texts": [], "numbers": []} for _ in range(len(numbers) // 2 + 1)]
+    for text, number in numbers.items():
+        bucket = buckets[zlib.crc32(text.encode()) % len(buckets)]
+        bucket["texts"].append(text)
+        bucket["numbers"].append(number)
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<struct<texts: array<string>, numbers: array<double>>>")
+    own = F.get(table, (F.crc32(name) % len(buckets)).cast("int"))
+    return F.get(own["numbers"], F.array_position(own["texts"], F.col(name)).cast("int") - 1)

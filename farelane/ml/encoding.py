@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelane.functions.lookup import look_up
 from farelane.ml.features import (
     CALENDAR_FEATURES,
     CATEGORIES,
@@ -89,8 +90,8 @@ class FeatureSpace:
 
     def knows_categories(self) -> Column:
         """True when the row's payment type and company both have a label. Never null."""
-        payment_type, company = (F.col(name).isin(self.labels[name]) for name in CATEGORIES)
-        return (payment_type & company).eqNullSafe(True)
+        payment_type, company = map(self._place, CATEGORIES)
+        return payment_type.isNotNull() & company.isNotNull()
 
     def add_vectors(self, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
         """Add ``features`` to rows of ``add_features``: scaled numbers, category codes, hour and weekend.
@@ -113,10 +114,12 @@ class FeatureSpace:
 
     def _index(self, name: str) -> Column:
         """The label's index, with the number of labels attached so that the encoder needn't look for it."""
-        labels = self.labels[name]
-        place = F.coalesce(F.nullifzero(F.array_position(F.lit(labels), F.col(name))), F.lit(len(labels)))
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
-        return (place - 1).cast("double").alias(f"{name}_index", metadata=nominal)
+        count = len(self.labels[name])
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": count}}
+        return F.coalesce(self._place(name), F.lit(count - 1.0)).alias(f"{name}_index", metadata=nominal)
+
+    def _place(self, name: str) -> Column:
+        return look_up(name, {label: place for place, label in enumerate(self.labels[name])})
 
 
 def build_feature_table(spark: SparkSession, table_path: str, rejects_path: str) -> DataFrame:

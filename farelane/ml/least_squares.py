@@ -16,12 +16,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.ml.encoding import FeatureSpace
+from farelane.functions.lookup import look_up
+from farelane.ml.encoding import MAX_LABELS, FeatureSpace
 from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, INDEPENDENT_FEATURES, LABEL, SAME_AS, UNIT_FACTORS
 
 # Beyond these sizes the sums aren't gathered, and Spark ML fits sparse vectors instead.
-MAX_CELLS = 100_000
-MAX_LABELS = 1_000
+MAX_CELLS = 300_000
+MAX_PAYMENT_TYPES = 500
 
 # Features that only restate another one add nothing to a linear fit.
 NUMBERS = (*INDEPENDENT_FEATURES, *CALENDAR_FEATURES)
@@ -45,8 +46,7 @@ class Formula:
         for name, slope in zip(NUMBERS, self.slopes, strict=True):
             value += slope * F.col(name)
         for name, effects in self.effects.items():
-            effect_of = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-            value += F.zeroifnull(effect_of[F.col(name)])
+            value += F.zeroifnull(look_up(name, effects))
         return value
 
 
@@ -60,36 +60,47 @@ def sum_cells(rows: DataFrame, *keys: str) -> pd.DataFrame | None:
         F.count("*").alias("trips"), F.sum(LABEL).alias("totals"), F.expr(f"array({products})").alias("products")
     )
     cells = sums.limit(MAX_CELLS + 1).toArrow().to_pandas()
-    return cells if len(cells) <= MAX_CELLS and cells[list(CATEGORIES)].nunique().sum() <= MAX_LABELS else None
+    few_labels = cells.payment_type.nunique() <= MAX_PAYMENT_TYPES and cells.company.nunique() <= MAX_LABELS
+    return cells if few_labels and len(cells) <= MAX_CELLS else None
 
 
 def solve_cells(cells: pd.DataFrame) -> Formula:
-    """The best formula for the trips of at least one cell. A category's effects average zero over those trips."""
-    gram, label_places = _gram_matrix(cells)
-    used = np.setdiff1d(np.flatnonzero(gram.diagonal()), [_TOTAL])
-    # Balancing the matrix keeps features in small units from being lost to rounding.
-    scale = np.sqrt(gram.diagonal()[used])
-    balanced = gram[np.ix_(used, used)] / np.outer(scale, scale)
-    weights = np.zeros(len(gram))
-    weights[used] = np.linalg.lstsq(balanced, gram[used, _TOTAL] / scale, rcond=1e-12)[0] / scale
+    """The best formula for the trips of at least one cell. A category's effects average zero over those trips.
 
-    intercept, effects = weights[_ONE], {}
-    for name, places in label_places.items():
-        average = np.average(weights[places], weights=gram[_ONE, places])
-        effects[name] = dict(zip(places.index, (weights[places] - average).tolist(), strict=True))
-        intercept += average
-    return Formula(float(intercept), weights[_ONE + 1 : _TOTAL].tolist(), effects)
+    Slopes and payment effects are fitted to how trips differ from their company's mean, so the
+    equations don't grow with the number of companies. A company's effect is then its mean residual.
+    """
+    products, sums = _unpack(cells)
+    payments, payment_no, by_payment = _sum_by_label(cells.payment_type, sums)
+    companies, company_no, by_company = _sum_by_label(cells.company, sums)
+    paid_with = np.zeros((len(companies), len(payments)))
+    np.add.at(paid_with, (company_no, payment_no), sums[:, _ONE])
+
+    # Columns are the terms, then one indicator for each payment type.
+    gram = np.block([[products, by_payment.T], [by_payment, np.diag(by_payment[:, _ONE])]])
+    company_sums = np.hstack([by_company, paid_with])
+    company_means = company_sums / by_company[:, [_ONE]]
+    weights = _best_weights(gram - company_sums.T @ company_means, np.sqrt(gram.diagonal()))
+
+    payment_effects, company_effects = weights[len(_TERMS) :], company_means[:, _TOTAL] - company_means @ weights
+    usual_payment = np.average(payment_effects, weights=by_payment[:, _ONE])
+    usual_company = np.average(company_effects, weights=by_company[:, _ONE])
+    effects = {
+        "payment_type": dict(zip(payments, (payment_effects - usual_payment).tolist(), strict=True)),
+        "company": dict(zip(companies, (company_effects - usual_company).tolist(), strict=True)),
+    }
+    return Formula(float(usual_payment + usual_company), weights[_ONE + 1 : _TOTAL].tolist(), effects)
 
 
 def space_of_cells(cells: pd.DataFrame) -> FeatureSpace:
     """The labels and scales that ``FeatureSpace.fit`` would find for the cells' trips, without reading them."""
-    gram, label_places = _gram_matrix(cells)
-    labels = {
-        name: [label for _, label in sorted(zip(-gram[_ONE, places], places.index, strict=True))]
-        for name, places in label_places.items()
-    }
+    products, sums = _unpack(cells)
+    labels = {}
+    for name in CATEGORIES:
+        ascending, _, by_label = _sum_by_label(cells[name], sums)
+        labels[name] = ascending[np.argsort(-by_label[:, _ONE], kind="stable")].tolist()
     trips = int(cells.trips.sum())
-    deviations = np.sqrt((gram.diagonal() - gram[_ONE] ** 2 / trips).clip(0) / max(trips - 1, 1)).tolist()
+    deviations = np.sqrt((products.diagonal() - products[_ONE] ** 2 / trips).clip(0) / max(trips - 1, 1)).tolist()
     scales = {name: deviations[_TERMS.index(name)] for name in INDEPENDENT_FEATURES}
     return FeatureSpace(labels, scales | {name: scales[SAME_AS[name]] * UNIT_FACTORS[name] for name in SAME_AS}, trips)
 
@@ -107,18 +118,29 @@ def solve_vectors(rows: DataFrame, space: FeatureSpace) -> Formula:
     return Formula(fitted.intercept, [*slopes, *weights], effects)
 
 
-def _gram_matrix(cells: pd.DataFrame) -> tuple[np.ndarray, dict[str, pd.Series]]:
-    """The sums of products of the terms and of every label's indicator, and each label's place in them."""
-    places, label_places, size = [np.full(len(cells), term) for term in range(len(_TERMS))], {}, len(_TERMS)
-    for name in CATEGORIES:
-        codes, labels = pd.factorize(cells[name])
-        places.append(size + codes)
-        label_places[name] = pd.Series(size + np.arange(len(labels)), labels)
-        size += len(labels)
-
-    # Within a cell the indicators of its own labels are always 1, so their sums are those of that term.
-    terms = [*range(len(_TERMS)), *[_ONE] * len(CATEGORIES)]
-    as_matrix = [[_PRODUCTS.index((min(i, j), max(i, j))) for j in terms] for i in terms]
-    gram, places = np.zeros((size, size)), np.column_stack(places)
-    np.add.at(gram, (places[:, :, None], places[:, None, :]), np.stack(cells.products.to_list())[:, as_matrix])
-    return gram, label_places
+def _unpack(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The terms' products over all cells, as a matrix, and each cell's plain sums of the terms."""
+    per_cell = np.stack(cells.products.to_list())
+    places = range(len(_TERMS))
+    as_matrix = np.array([[_PRODUCTS.index((min(i, j), max(i, j))) for j in places] for i in places])
+    return per_cell.sum(axis=0)[as_matrix], per_cell[:, as_matrix[_ONE]]
+
+
+def _sum_by_label(labels: pd.Series, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct labels in ascending order, each cell's place among them, and each label's sums."""
+    distinct, places = np.unique(labels.to_numpy(object), return_inverse=True)
+    return distinct, places, np.column_stack([np.bincount(places, term) for term in sums.T])
+
+
+def _best_weights(gram: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The weight of each column in the best fit of the total; a column that doesn't vary gets none.
+
+    Dividing by the columns' sizes keeps features in small units from being taken for rounding noise.
+    """
+    used = np.setdiff1d(np.flatnonzero(sizes), [_ONE, _TOTAL])
+    spreads, directions = np.linalg.eigh(gram[np.ix_(used, used)] / np.outer(sizes[used], sizes[used]))
+    varies = spreads > 1e-12
+    directions = directions[:, varies] / sizes[used, None]
+    weights = np.zeros(len(gram))
+    weights[used] = directions @ (gram[_TOTAL, used] @ directions / spreads[varies])
+    return weights

@@ -16,16 +16,21 @@ MAX_TOP_K = 10_000
 
 
 def fetch_page(rows: DataFrame, offset: int, limit: int = PAGE_SIZE, order: Sequence[str] = PAGE_ORDER) -> DataFrame:
-    """The ``order`` columns of the rows numbered ``offset + 1`` to ``offset + limit``; nulls sort last."""
+    """The rows with a ``row_no`` from ``offset + 1`` to ``offset + limit``.
+
+    Nulls sort last, and the other columns break ties. Select only the columns needed for a deep page,
+    since it sorts the whole table.
+    """
     if offset < 0 or limit < 1:
         raise ValueError("a page needs an offset of at least 0 and a limit of at least 1")
-    keys, ascending, last = rows.select(*order), [F.asc_nulls_last(name) for name in order], offset + limit
+    columns, last = list(dict.fromkeys([*order, *rows.columns])), offset + limit
+    ascending = [F.asc_nulls_last(name) for name in columns]
     if last <= MAX_TOP_K:
         row_no = F.row_number().over(Window.orderBy(*ascending)).cast("long")
-        numbered = keys.orderBy(*ascending).limit(last).withColumn("row_no", row_no)
+        numbered = rows.orderBy(*ascending).limit(last).withColumn("row_no", row_no)
     else:
-        numbered = number_rows(keys, ascending)
-    return numbered.where(F.col("row_no").between(offset + 1, last)).select("row_no", *order).orderBy("row_no")
+        numbered = number_rows(rows, ascending)
+    return numbered.where(F.col("row_no").between(offset + 1, last)).select("row_no", *columns).orderBy("row_no")
 
 
 def page_bounds(trips: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -104,7 +104,7 @@ HALF_YEAR_TRIPS_SQL = f"SELECT * FROM trips_raw WHERE {IN_HALF_YEAR_SQL}"
 
 def page_limit_offset(spark: SparkSession, data_dir: str, offset: int = 1000, limit: int = 1000) -> DataFrame:
     """One page of the history in a stable order, by default the second thousand trips."""
-    return paging.fetch_page(tables.trips_raw(spark, data_dir), offset, limit)
+    return paging.fetch_page(tables.trips_raw(spark, data_dir).select(*paging.PAGE_ORDER), offset, limit)
 
 
 SECOND_PAGE_SQL = """

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, TimestampNTZType
 
-from farelane.functions import csv_text, geo, numbers, times
+from farelane.functions import csv_text, geo, lookup, numbers, times
 from farelane.sources.literals import literal_table
 from tests.support import at, values
 
@@ -27,6 +27,13 @@ def test_number_tests_are_never_null(spark):
     assert evaluate(spark, "float", inputs, numbers.zero_if_missing("x")) == [0, 0, *inputs[2:]]
 
 
+def test_only_exact_text_is_looked_up(spark):
+    awkward = ["", " ", "cab", "Cab", '"\\\n', "a\0b", "\u00e9", "e\u0301", "\U0001f695", "x" * 60_000]
+    table = {text: place / 3 for place, text in enumerate(awkward)}
+    check(spark, "string", lookup.look_up("x", table), table | dict.fromkeys(["cab ", "a", None]))
+    check(spark, "string", lookup.look_up("x", {}), {"cab": None})
+
+
 def test_lenient_point_parsing_takes_no_southern_latitude(spark):
     expected = {
         "POINT (-41.5 38.25)": [-41.5, 38.25],

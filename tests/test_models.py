@@ -20,6 +20,7 @@ from farelane.ml.features import (
 from farelane.ml.models import FOREST, LINEAR, TotalModel, new_forest
 from farelane.operators import predictions
 from farelane.operators.cleaning import clean_trips
+from farelane.operators.loading import load_trips
 from farelane.plans import models
 from farelane.plans.features import USABLE_TRIPS_SQL
 from farelane.plans.loads import CLEAN_FEED_SQL
@@ -97,9 +98,9 @@ def test_unknown_kinds_and_runaway_labels_are_refused(history, monkeypatch):
         encoding.FeatureSpace.fit(history)
 
 
-@pytest.mark.parametrize("max_labels", [3, 1000], ids=["vectors", "sums"])
-def test_the_linear_model_is_exact_least_squares(spark, filled_dir, monkeypatch, max_labels):
-    monkeypatch.setattr(least_squares, "MAX_LABELS", max_labels)
+@pytest.mark.parametrize("max_types", [3, 500], ids=["vectors", "sums"])
+def test_the_linear_model_is_exact_least_squares(spark, filled_dir, monkeypatch, max_types):
+    monkeypatch.setattr(least_squares, "MAX_PAYMENT_TYPES", max_types)
     train, test = sides(filled_dir)
     found = models.ml_linear_regression(spark, filled_dir).toPandas()
     assert knows(train, test).all()
@@ -119,6 +120,17 @@ def test_an_unknown_company_is_priced_like_the_average_one(spark):
     assert [row.prediction for row in model.predict(new_trips).collect()] == pytest.approx([10, 30, 15])
 
 
+def test_thousands_of_companies_each_get_their_own_effect(spark, tmp_path):
+    rows = [
+        trip(company=f"firm {firm}", trip_miles=miles, trip_total=firm % 17 + 2 * miles)
+        for firm in range(3000)
+        for miles in (1 + firm % 5, 9)
+    ]
+    trips = load_trips(raw_trips(spark, rows), str(tmp_path)).read()
+    totals, predicted = np.transpose(values(TotalModel.fit(LINEAR, trips).score(trips, "trip_total").drop("status")))
+    np.testing.assert_allclose(predicted, totals, atol=1e-6)
+
+
 def test_the_forest_halves_the_error_of_the_mean(spark, sample_dir):
     train, test = sides(sample_dir)
     found = models.ml_random_forest(spark, sample_dir).toPandas()
