@@ -43,7 +43,7 @@ def remove_repeats(table: MonthTable, months: Iterable[str] | None = None) -> No
 
     Copies collapse within each task before the shuffle, so a huge set of them is no hot spot.
     """
-    table.replace(gather_months(table.prepare().read(months).distinct()))
+    table.replace(gather_months(table.recover().read(months).distinct()))
 
 
 def file_layout(table: MonthTable) -> dict[str, MonthFiles]:
@@ -59,7 +59,7 @@ def compact_months(table: MonthTable, target_bytes: int = TARGET_FILE_BYTES) ->
     Returns ``files_before`` and ``files_after`` per month. The new files are counted before they go
     live; if a month's rows don't add up, the job raises and the table stays as it was.
     """
-    before = file_layout(table.prepare())
+    before = file_layout(table.recover())
     after = dict(before)
     wanted = {month: math.ceil(stored.size / target_bytes) for month, stored in before.items()}
     wanted = {month: count for month, count in wanted.items() if count < before[month].files}

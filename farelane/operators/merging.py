@@ -33,7 +33,7 @@ def merge_corrections(table: MonthTable, feed: DataFrame, rejects_path: str) ->
     Whole stored rows are shuffled only if even the ids that displace some are too many to broadcast.
     Adaptive execution then splits an id that has very many stored rows.
     """
-    table.prepare()
+    stored_ids = table.recover().read().select("trip_id", "month")
     rejects = feed.where(F.col("trip_id").isNull()).hint("rebalance")
     incoming, _ = run_together(
         table.spark,
@@ -41,7 +41,7 @@ def merge_corrections(table: MonthTable, feed: DataFrame, rejects_path: str) ->
         lambda: rejects.write.mode("append").parquet(rejects_path),
     )
 
-    stored_ids, ids = table.read().select("trip_id", "month"), incoming.select("trip_id")
+    ids = incoming.select("trip_id")
     few = _can_broadcast(ids)
     if few:
         displaced = stored_ids.join(F.broadcast(ids), "trip_id", "left_semi")

@@ -33,6 +33,8 @@ class MonthTable:
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, of some months or of all. Other months' files aren't even listed."""
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"there is no table at {self.path}")
         if self._unfinished_swaps():
             raise RuntimeError(f"{self.path} is half-way through a replacement; rerun the job if it has stopped")
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
@@ -50,10 +52,14 @@ class MonthTable:
         return [name.removeprefix("month=") for name in names if name.startswith("month=")]
 
     def prepare(self) -> MonthTable:
-        """What a writer does first: make the folder if it is missing, and finish a replacement that was cut off."""
+        """What a writer that may start the table does first: make its folder if it is missing, and ``recover``."""
+        files.make_folder(self.spark, self.path)
+        return self.recover()
+
+    def recover(self) -> MonthTable:
+        """What every writer does first: finish a replacement that was cut off."""
         if self._belongs_to_stream():
             raise RuntimeError(f"{self.path} is written by a streaming job, and no other job may change it")
-        files.make_folder(self.spark, self.path)
         for swap in self._unfinished_swaps():
             self._swap_in(swap)
         return self

@@ -82,3 +82,10 @@ def test_mistakes_and_failures_end_the_program(run):
         run("report no-such-report ~/trips")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run("load ~/missing ~/trips")
+
+
+@pytest.mark.parametrize("line", ["report weekday ~/typo --month 2024-03", "tidy ~/typo", "merge ~ ~/typo ~/rejects"])
+def test_a_mistyped_table_is_an_error_and_leaves_nothing_behind(run, tmp_path, line):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        run(line)
+    assert list(tmp_path.iterdir()) == []
