@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelane.plans import streams
-from farelane.sources import files
+from farelane.sources import files, tables
 from farelane.sources.month_table import MonthTable
 from farelane.sources.trip_csv import write_trip_csv
 from farelane.streaming import closing, corrections, ingest, pickups
 from farelane.streaming.runner import stream_feed
-from tests.support import assert_same_rows, at, feed_rows, raw_trips, trip, values
+from tests.support import assert_matches_sql, assert_same_rows, at, feed_rows, raw_trips, trip, values
 from tests.test_models import expected_scores, rmse
 
 
@@ -45,6 +45,23 @@ def crash(deliver, monkeypatch):
     return land_and_die
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (ingest.drop_resends, streams.DISTINCT_VERSIONS_SQL),
+        (pickups.track_hourly_pickups, streams.HOURLY_PICKUPS_SQL),
+        (corrections.track_revenue, streams.CORRECTED_REVENUE_SQL),
+        (corrections.track_peak_concurrency, streams.CORRECTED_PEAKS_SQL),
+    ],
+    ids=["resends", "pickups", "revenue", "peaks"],
+)
+def test_neither_the_order_of_arrival_nor_the_micro_batches_matter(spark, odd_dir, tmp_path, job, sql):
+    tables.trip_feed(spark, odd_dir).repartition(4, "feed_id").write.parquet(str(tmp_path / "landed"))
+    stored = job(stream_feed(spark, str(tmp_path / "landed"), maxFilesPerTrigger="1"), str(tmp_path / "job"))
+    assert (tmp_path / "job" / "checkpoint" / "commits" / "3").exists()
+    assert_matches_sql(stored, sql, odd_dir)
+
+
 def test_a_streams_table_can_be_read_by_month_but_not_changed(spark, tmp_path):
     write_trip_csv(raw_trips(spark, [trip(), trip(start="2024-02-01")]), str(tmp_path / "landed"))
     ingest.load_landed_csv(spark, str(tmp_path / "landed"), str(tmp_path / "job"))
