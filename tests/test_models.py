@@ -82,6 +82,13 @@ def test_vectors_equal_those_of_the_spark_ml_stages(history):
     np.testing.assert_allclose(pairs[:, 0], pairs[:, 1])
 
 
+def test_arrays_hold_the_same_numbers_as_vectors(spark, odd_dir):
+    trips = usable_trips(clean_trips(tables.trips_raw(spark, odd_dir)))
+    space = encoding.FeatureSpace.fit(trips.where("payment_type = 'Cash' AND company <> 'Blue Cab'"))
+    vectors = space.add_vectors(add_features(trips)).select(vector_to_array("features"))
+    assert values(space.add_arrays(add_features(trips)).select("features")) == values(vectors)
+
+
 def test_a_single_trip_has_no_codes_and_no_spread(spark):
     trips = clean_trips(raw_trips(spark, [trip(start="2024-01-05 22:00")]))
     vectors = encoding.FeatureSpace.fit(trips).add_vectors(add_features(trips))
