@@ -1,12 +1,18 @@
 """A Spark session with the settings that suit these jobs. The library also works in any other session."""
 
+import io
+import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from farelane.sources import files
+from farelane.sources.scratch import shared_root
+
 SETTINGS = {
     # Unattended jobs open no web page; the event log tells the same afterwards.
     "spark.ui.enabled": "false",
@@ -26,6 +32,21 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks can import it without an install."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    name = f"{package.name}-{context.applicationId}.zip"
+    if not package.is_dir() or any(path.endswith(name) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{shared_root(spark)}/{name}"
+    files.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that one fills the cores that another leaves idle.
 

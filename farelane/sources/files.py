@@ -1,6 +1,7 @@
 """Listing, marking and moving on whatever file system Spark is configured for. Nothing here deletes."""
 
 import posixpath
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file and its folders. The path must be free."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must be free."""
     file_system, destination = _locate(spark, target)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder under ``spark.checkpoint.dir`` that nobody has used before."""
-    return f"{_shared_root(spark).rstrip('/')}/farelane/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -22,7 +22,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The library's own folder under ``spark.checkpoint.dir``."""
+    return f"{_checkpoint_dir(spark).rstrip('/')}/farelane"
+
+
+def _checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
