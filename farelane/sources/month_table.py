@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -79,10 +80,10 @@ class MonthTable:
 
         Spark's overwrite deletes a partition before it moves the new one in, so a stop in between
         would lose rows that exist nowhere else. Here the rows are written under ``_swaps`` first, and
-        the folders then change places. The former ones are kept there, in ``old``.
+        the folders then change places. The former ones are kept under ``_former``.
         """
         self.prepare()
-        swap = f"{self.path}/_swaps/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        swap = f"{self.path}/_swaps/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         staged = self._staged(swap)
         staged.append(rows)
         for month in set(months) & set(self.months()):
@@ -90,10 +91,18 @@ class MonthTable:
         if check:
             check(staged)
         replaced = staged.months()
-        files.touch(self.spark, f"{swap}.ready")
+        files.touch(self.spark, f"{swap}/_ready")
         self._swap_in(swap)
         return replaced
 
+    def expired_folders(self, keep: int = 1) -> list[str]:
+        """The folders with what all but the newest ``keep`` replacements displaced, oldest first.
+
+        Nothing reads them, so they can be deleted at any time. That is left to the table's owner.
+        """
+        names = files.list_names(self.spark, f"{self.path}/_former")
+        return [f"{self.path}/_former/{name}" for name in names[: max(len(names) - keep, 0)]]
+
     def _belongs_to_stream(self) -> bool:
         """In such a table only the files that the stream's log names count; failed attempts leave others."""
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
@@ -108,12 +117,11 @@ class MonthTable:
             if partition in live:
                 files.move(self.spark, self.path + partition, f"{swap}/old{partition}")
             files.move(self.spark, staged.path + partition, self.path + partition)
-        files.touch(self.spark, f"{swap}.done")
+        files.move(self.spark, swap, f"{self.path}/_former/{posixpath.basename(swap)}")
 
     def _unfinished_swaps(self) -> list[str]:
-        names = set(files.list_names(self.spark, f"{self.path}/_swaps"))
-        unfinished = [name for name in names if f"{name}.ready" in names and f"{name}.done" not in names]
-        return [f"{self.path}/_swaps/{name}" for name in sorted(unfinished)]
+        swaps = [f"{self.path}/_swaps/{name}" for name in files.list_names(self.spark, f"{self.path}/_swaps")]
+        return [swap for swap in swaps if files.exists(self.spark, f"{swap}/_ready")]
 
     def _partitions(self) -> list[str]:
         """The innermost folders, as ``/month=2024-01``."""
@@ -129,10 +137,7 @@ class MonthTable:
 
 
 def gather_months(rows: DataFrame) -> DataFrame:
-    """Shuffle rows so that they are written as few, well-sized files; Spark splits a heavy month among tasks.
-
-    It pays for rows that are scattered over the months, as after a join, and not for rows roughly in time order.
-    """
+    """Shuffle rows so that they are written as few, well-sized files; Spark splits a heavy month among tasks."""
     return rows.hint("rebalance", "month")
 
 

@@ -2,13 +2,34 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.sources import files
+
+_open_scopes: list[str] = []
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder under ``spark.checkpoint.dir`` that nobody has used before."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = _open_scopes[-1] if _open_scopes else shared_root(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders that any thread makes within the block when it ends.
+
+    Results that read from them must be written elsewhere, or collected, before then.
+    """
+    with files.temporary_folder(spark, shared_root(spark)) as folder:
+        _open_scopes.append(folder)
+        try:
+            yield
+        finally:
+            _open_scopes.remove(folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
