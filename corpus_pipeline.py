@@ -23,7 +23,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints chain within two bits, keep that with the smallest id. Rows without an id stay."""
+    """Of documents whose fingerprints chain within two bits, keep the smallest id. Rows without an id stay."""
     return simhash.drop_near_duplicates(docs, shingle=3, max_distance=2)
 
 

@@ -80,7 +80,8 @@ class Tokenizer:
         firsts = bounds_of(np.array([len(text) // 2 + 1 for text in parts]))
         follows_special = np.ones(len(bounds), bool)
         follows_special[firsts] = False
-        ids = np.insert(ids, bounds[follows_special], [self._special_ids[name] for text in parts for name in text[1::2]])
+        specials = [self._special_ids[name] for text in parts for name in text[1::2]]
+        ids = np.insert(ids, bounds[follows_special], specials)
         return lists(ids, (bounds + np.cumsum(follows_special))[firsts])
 
     def decode(self, ids: pa.ListArray) -> list[str]:

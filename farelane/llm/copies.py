@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.cuckoo import CuckooIndex, Entry
-from farelane.llm.frames import join_groups, keep_documents, store, text_checksums
+from farelane.llm.frames import keep_documents, store, text_checksums
 from farelane.llm.tasks import Columns, ids_and_texts, map_batches, map_texts, slabs
+from farelane.operators.skew import join_groups
 
 _SLAB_BYTES = 8 * 2**20
 # Digests that begin with the same three bytes form a range. A task holds one slab and one range at a time.

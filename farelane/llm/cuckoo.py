@@ -43,7 +43,7 @@ class CuckooIndex:
         return None
 
     def insert(self, entry: Entry) -> None:
-        """Add an entry. If no chain of moves frees a slot, the filter doubles and is refilled from the stored digests."""
+        """Add an entry. If no chain of moves frees a slot, the filter doubles, refilled from the stored digests."""
         homeless = [entry]
         while homeless:
             if (left_over := self._place(homeless.pop())) is not None:

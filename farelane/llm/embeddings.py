@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.llm.arrays import as_matrix, bounds_of, lists
-from farelane.llm.frames import bounded_sample, join_groups, store
+from farelane.llm.frames import bounded_sample, store
 from farelane.llm.graph import merge_sets, smallest_reachable
 from farelane.llm.multi_index import MultiIndex, unit_vectors
 from farelane.llm.tasks import Columns, map_batches, map_groups
+from farelane.operators.skew import join_groups
 from farelane.sources.literals import literal_table
 
 # The grid has at most this many codes a side, which bounds the broadcast of crowded cells to a million rows.
@@ -56,8 +57,10 @@ def group_similar(vectors: DataFrame, search: Search) -> DataFrame:
     repeated row counts as a link. Identical vectors are indexed once, and pairs never leave their task.
     """
     rows = _keyed(vectors)
-    distinct = rows.where("key IS NOT NULL").groupBy("key")
-    distinct = distinct.agg(F.expr("min(vec_id) vec_id"), F.expr("count(*) copies"), F.expr("first(embedding) embedding"))
+    usable = rows.where("key IS NOT NULL")
+    distinct = usable.groupBy("key").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+    )
     distinct = store(distinct.withColumn("slot", F.monotonically_increasing_id()), "distinct-vectors")
 
     length = F.size("embedding")
@@ -74,9 +77,8 @@ def group_similar(vectors: DataFrame, search: Search) -> DataFrame:
         .join(roots, "vec_id", "left")
         .selectExpr("key", "copies", "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(root, vec_id) AS root")
     )
-    usable = rows.where("key IS NOT NULL").select("vec_id", "key")
     return (
-        join_groups(usable, store(groups, "vector-groups"), "key", "copies", "vec_id")
+        join_groups(usable.drop("embedding"), store(groups, "vector-groups"), "key", "copies", "vec_id")
         .unionByName(rows.where("key IS NULL").select("vec_id"), allowMissingColumns=True)
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(root, vec_id) AS component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -133,7 +135,8 @@ def _search(vectors: DataFrame, count: int, search: Search) -> DataFrame:
 
     resident = F.col("resident")
     crowded = present.groupBy("cell").agg(bands(resident).alias("rows"), bands(~resident).alias("columns"))
-    tiled = present.join(F.broadcast(crowded.where("rows * columns > 1")), "cell", "left").fillna(1, ["rows", "columns"])
+    tiled = present.join(F.broadcast(crowded.where("rows * columns > 1")), "cell", "left")
+    tiled = tiled.fillna(1, ["rows", "columns"])
     for band, has_one in (("rows", resident), ("columns", ~resident)):
         own, every = F.array(F.pmod(F.xxhash64("slot"), band)), F.sequence(F.lit(0), F.col(band) - 1)
         tiled = tiled.withColumn(band, F.explode(F.when(has_one, own).otherwise(every)))

@@ -1,4 +1,4 @@
-"""DataFrame steps that several operators share: samples, joins on hot keys and filters by id."""
+"""DataFrame steps that several operators share: scratch tables, samples and filters by id."""
 
 import zlib
 from collections import Counter
@@ -11,9 +11,6 @@ from farelane.llm.tasks import whole_text
 from farelane.sources.literals import literal_table
 from farelane.sources.scratch import materialize
 
-HEAVY_KEYS = 4096
-
-_ROWS_PER_SALT = 64
 _GRADES_PER_HALVING = 16
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -58,24 +55,6 @@ def bounded_sample(rows: DataFrame, key: Column, budget: int, weight: Column, st
     return graded.join(F.broadcast(limits), "_stratum").where("_grade >= _lowest").select(*rows.columns)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str) -> DataFrame:
-    """Left-join rows to the one row that ``groups`` has for their key, however many rows share a key.
-
-    The keys of the ``HEAVY_KEYS`` groups of greatest ``size`` are broadcast and salted by column ``spread``.
-    Any other key holds less than one in ``HEAVY_KEYS`` of the rows. ``groups`` is read twice, so it should
-    be stored.
-    """
-    salts = F.least(F.ceil(F.col(size) / _ROWS_PER_SALT), F.lit(HEAVY_KEYS)).alias("_salts")
-    heavy = groups.where(F.col(size) > _ROWS_PER_SALT).orderBy(F.desc(size), key).limit(HEAVY_KEYS).select(key, salts)
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(heavy), key, "left").fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
-
-    salted = with_salt(rows, F.pmod(F.xxhash64(spread), "_salts"))
-    copied = with_salt(groups, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
-
-
 def text_checksums(texts: pa.Array) -> list[int]:
     """The CRC-32 of each text, as ``keep_documents`` needs it."""
     return [zlib.crc32(text.as_buffer()) for text in texts]

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.frames import join_groups, store
+from farelane.llm.frames import store
+from farelane.operators.skew import join_groups
 
 
 def merge_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

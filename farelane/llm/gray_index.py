@@ -38,9 +38,9 @@ def link_close(points: DataFrame, max_distance: int, block_size: int = BLOCK_SIZ
         ranked = ranked.withColumn("gray_rank", F.expr(f"gray_rank ^ shiftrightunsigned(gray_rank, {shift})"))
     by_block = number_rows(ranked, ["gray_rank"]).groupBy(F.expr(f"(row_no - 1) DIV {block_size} AS block"))
 
-    patterns = store(by_block.agg(F.expr("bit_and(fingerprint) ones"), F.expr("bit_and(~fingerprint) zeros")), "patterns")
+    patterns = by_block.agg(F.expr("bit_and(fingerprint) AS ones"), F.expr("bit_and(~fingerprint) AS zeros"))
     members = by_block.agg(F.sort_array(F.collect_list(F.struct("row_no", "fingerprint", "node"))))
-    pairs = _close_blocks(patterns, max_distance)
+    pairs = _close_blocks(store(patterns, "patterns"), max_distance)
     pairs = pairs.join(members.toDF("a", "left"), "a").join(members.toDF("b", "right"), "b")
     return map_batches(pairs, lambda batches: _link_blocks(batches, max_distance), "a bigint, b bigint")
 
@@ -94,7 +94,8 @@ def _link_blocks(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterat
     for batch in batches:
         for sides in zip(batch["left"], batch["right"], strict=True):
             left, right = (side.values.field("fingerprint").to_numpy() for side in sides)
-            nodes, numbers = np.unique(np.concatenate([side.values.field("node") for side in sides]), return_inverse=True)
+            both = np.concatenate([side.values.field("node") for side in sides])
+            nodes, numbers = np.unique(both, return_inverse=True)
             roots = np.arange(len(nodes))
             for a, b in close_pairs(left, right, max_distance):
                 roots = merge_sets(roots, numbers[a], numbers[len(left) + b])

@@ -114,8 +114,8 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
         for slab in slabs(batches, 8 * 2**20):
             words = Words(pc.ascii_lower(slab["text"]))
             seen = pa.table({"word": words.hashes.view(np.int64), "ending": _endings(words)})
-            for counted in seen.group_by(seen.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches():
-                yield counted.columns
+            counted = seen.group_by(seen.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from (batch.columns for batch in counted.to_batches())
 
     seen = map_batches(docs.select(whole_text()), count, "word bigint, ending int, seen bigint")
     words = store(seen.groupBy("word", "ending").agg(F.sum("seen").alias("seen")), "word-counts")

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.llm.arrays import owners, run_sums
-from farelane.llm.frames import bundle, join_groups, store
+from farelane.llm.frames import bundle, store
 from farelane.llm.tasks import Columns, batch_maker, one_batch, whole_text
 from farelane.llm.windows import link_windows
 from farelane.llm.words import WORD_PATTERN, Words
+from farelane.operators.skew import join_groups
 
 SHARD_BYTES = 2 * 2**20
 # An automaton takes about 80 bytes of memory for each byte of its phrases.

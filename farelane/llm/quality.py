@@ -47,7 +47,7 @@ class QualityModel:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the array ``statistics`` for every row, stored, so that fitting and scoring read the texts once."""
+    """``doc_id`` and the array ``statistics`` for every row, stored so that fitting and scoring share a scan."""
     measured = map_texts(docs, lambda texts: [matrix_rows(measure_texts(texts))], "statistics array<double>")
     return store(measured, "text-statistics")
 
@@ -108,7 +108,7 @@ def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def isotonic_curve(scores: np.ndarray, rates: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The corners of the never falling curve closest to the rates at ascending scores, by pooling adjacent violators."""
+    """The corners of the rising curve closest to the rates at ascending scores, by pooling adjacent violators."""
     pools: list[tuple[float, float, float, float]] = []
     for score, rate, count in zip(scores, rates, counts, strict=True):
         lowest = score

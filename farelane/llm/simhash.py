@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from farelane.llm.arrays import ranges
-from farelane.llm.frames import join_groups, keep_documents, store, text_checksums
+from farelane.llm.frames import keep_documents, store, text_checksums
 from farelane.llm.graph import smallest_reachable
 from farelane.llm.gray_index import link_close
 from farelane.llm.tasks import map_texts
 from farelane.llm.words import Words
+from farelane.operators.skew import join_groups
 
 SEED = 42
 

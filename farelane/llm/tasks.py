@@ -62,7 +62,7 @@ def map_batches(
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.Array], Columns], schema: str, size: int = SLAB_BYTES) -> DataFrame:
-    """One row per document, without a shuffle: its ``doc_id`` and the columns that ``work`` makes of a slab of texts."""
+    """One row per document, without a shuffle: ``doc_id`` and the columns that ``work`` makes of a slab of texts."""
 
     def each_slab(batches):
         return ([slab["doc_id"], *work(slab["text"])] for slab in slabs(batches, size))

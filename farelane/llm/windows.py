@@ -29,7 +29,7 @@ def link_windows(texts: DataFrame, length: int, corpus_bytes: int) -> DataFrame:
     buckets = corpus_bytes // BUCKET_BYTES + 1
     # Sorted, a partition falls into the same slabs when a task is run again.
     ordered = texts.sortWithinPartitions("rank", "place")
-    packs = map_batches(ordered, lambda batches: _deal(batches, length, buckets), "bucket bigint, size int, pack binary")
+    packs = map_batches(ordered, lambda batches: _deal(batches, length, buckets), "bucket int, size int, pack binary")
     links = map_groups(packs, ["bucket"], _link, "rank bigint, place bigint, source_rank bigint, source_place bigint")
     source = F.struct(F.col("source_rank").alias("rank"), F.col("source_place").alias("place"))
     return links.select("rank", "place", source.alias("source"))
