@@ -51,7 +51,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Exactly one row, with all its columns, of each group that ``find_copies`` finds."""
-    return keep_documents(docs, store(find_copies(docs).where("kept").select("doc_id", "text_crc32"), "kept"))
+    # Rows of one id whose texts differ only in case all count as kept, so the checksum picks one.
+    kept = find_copies(docs).where("kept").groupBy("digest", "doc_id").agg(F.min("text_crc32").alias("text_crc32"))
+    return keep_documents(docs, store(kept.drop("digest"), "kept"))
 
 
 def _contents(texts: pa.Array) -> list[bytes]:
