@@ -1,5 +1,6 @@
 """Scoring the quality of documents: kernel ridge regression on their statistics, calibrated to probabilities."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,9 @@ from farelane.llm.frames import store
 from farelane.llm.tasks import PARTIAL_SUMS, add_up, map_batches, map_texts, partial_sums
 from farelane.llm.text_statistics import STATISTICS, measure_texts
 
+# The kernels to choose from: a width, in standard deviations of each statistic, and a ridge penalty.
+KERNELS = ((2.0, 1.0), (4.0, 0.1), (8.0, 0.01))
+
 # Ridge scores from -1 to 2 are calibrated in steps of a thousandth, which bounds what is collected.
 _STEPS_PER_UNIT = 1000
 
@@ -34,12 +38,16 @@ class FourierFeatures:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ridge weights over the features, and the rising curve from ridge scores to the share of good documents."""
+    """Ridge weights over the features, and the rising curve from ridge scores to the share of good documents.
+
+    ``error`` is the mean squared error of the ridge scores on training documents, each left out in turn.
+    """
 
     features: FourierFeatures
     weights: np.ndarray
     base_rate: float
     curve: tuple[np.ndarray, np.ndarray]
+    error: float
 
     def score(self, statistics: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of statistics."""
@@ -53,24 +61,45 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality(
-    measured: DataFrame, labels: DataFrame, features: int = 256, width: float = 4.0, ridge: float = 0.1, seed: int = 0
+    measured: DataFrame,
+    labels: DataFrame,
+    kernels: Sequence[tuple[float, float]] = KERNELS,
+    features: int = 256,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn from all measured documents that have a ``quality`` of 0 or 1 in ``labels``; nothing is sampled.
 
-    ``width`` is that of the kernel, in standard deviations of each statistic; one that never varies is ignored.
-    A repeated row or label counts each time, and a null id or quality not at all. Without any label every
-    score is 0.5, and with only one class it is that class.
+    Every document's exact leave-one-out score chooses the kernel and fits the curve, so no labels are set aside.
 
-    The curve is fitted on each document's exact leave-one-out score, so no labels are set aside for it.
+    A statistic that never varies is ignored. A repeated row or label counts each time, and a null id or quality
+    not at all. Without any label every score is 0.5, and with only one class it is that class.
     """
     known = labels.select("doc_id", F.col("quality").cast("double").alias("label")).where("label IN (0, 1)")
     examples = store(measured.select("doc_id", "statistics").join(known, "doc_id").drop("doc_id"), "labelled")
     each = [F.col("statistics")[place] for place in range(len(STATISTICS))]
     spreads = (F.when(F.min(one) < F.max(one), F.stddev_pop(one)).otherwise(np.inf) for one in each)
     base_rate, spreads = examples.agg(F.avg("label"), F.array(*spreads)).first()
-    waves = FourierFeatures.draw(width * np.array(spreads), features, seed)
+    trials = [(FourierFeatures.draw(width * np.array(spreads), features, seed), ridge) for width, ridge in kernels]
     if base_rate is None:
-        return QualityModel(waves, np.zeros(features), 0.5, (np.array([0.5]), np.array([0.5])))
+        return QualityModel(trials[0][0], np.zeros(features), 0.5, (np.array([0.5]), np.array([0.5])), 0.25)
+    return min((_fit_kernel(examples, base_rate, *trial) for trial in trials), key=lambda model: model.error)
+
+
+def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and ``score``, from 0 to 1, for every measured row, whatever its id. Equal texts score alike.
+
+    A null or empty text is scored like any other, from statistics that are all 0.
+    """
+
+    def score(batches):
+        return ([batch["doc_id"], model.score(as_matrix(batch["statistics"]))] for batch in batches)
+
+    return map_batches(measured.select("doc_id", "statistics"), score, "doc_id bigint, score double")
+
+
+def _fit_kernel(examples: DataFrame, base_rate: float, waves: FourierFeatures, ridge: float) -> QualityModel:
+    """One pass sums each partition's normal equations, and a second the labels by leave-one-out score."""
+    features = len(waves.phases)
 
     def sum_equations(batches):
         sums = np.zeros((features, features + 1))
@@ -91,20 +120,9 @@ def fit_quality(
             yield [np.round(scores.clip(-1, 2) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT, label]
 
     steps = map_batches(examples, leave_one_out, "score double, label double").groupBy("score")
-    histogram = np.array(sorted(steps.agg(F.avg("label"), F.count("*")).collect()))
-    return QualityModel(waves, weights, base_rate, isotonic_curve(*histogram.T))
-
-
-def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score``, from 0 to 1, for every measured row, whatever its id. Equal texts score alike.
-
-    A null or empty text is scored like any other, from statistics that are all 0.
-    """
-
-    def score(batches):
-        return ([batch["doc_id"], model.score(as_matrix(batch["statistics"]))] for batch in batches)
-
-    return map_batches(measured.select("doc_id", "statistics"), score, "doc_id bigint, score double")
+    scores, rates, counts = np.array(sorted(steps.agg(F.avg("label"), F.count("*")).collect())).T
+    error = np.average((scores - rates) ** 2 + rates * (1 - rates), weights=counts)
+    return QualityModel(waves, weights, base_rate, isotonic_curve(scores, rates, counts), float(error))
 
 
 def isotonic_curve(scores: np.ndarray, rates: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
