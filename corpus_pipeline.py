@@ -1,11 +1,17 @@
-"""From raw documents to packed training sequences. Each stage works on all that the one before it kept."""
+"""From raw documents to packed training sequences. Each stage works on all that the one before it kept.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUT_FOLDER
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm import copies, language, packing, passages, simhash
-from farelane.llm.frames import store
 from farelane.llm.queries import SEQUENCE, WORD_VOCABULARY, load_tokenizer, read_table
+from farelane.session import open_session
+from farelane.sources.scratch import new_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +61,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet`` in ``sf_dir``, storing each result under ``spark.checkpoint.dir``."""
+    """Apply all stages to ``documents.parquet`` in ``sf_dir``.
+
+    Each result is stored under ``spark.checkpoint.dir``, and the stage's working tables are then removed.
+    """
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        folder = new_folder(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_folder")
+    arguments, spark = parser.parse_args(argv), open_session()
+    with scratch_scope(spark):
+        packing.assemble_sequences(run(spark, arguments.data_dir)).write.parquet(arguments.out_folder)
+
+
+if __name__ == "__main__":
+    main()
