@@ -35,7 +35,7 @@ class Training:
     mask_share: float = 0.1
     rounds: int = 4
     task_examples: int = 400_000
-    learning_rate: float = 0.3
+    learning_rate: float = 0.1
     seed: int = 0
 
 
