@@ -32,3 +32,16 @@ def zero_if_missing(name: str) -> Column:
 def null_unless_finite(name: str) -> Column:
     """The column as a double, with NaN and infinities read as null."""
     return F.when(is_finite(name), F.col(name).cast("double"))
+
+
+def varies(name: str) -> Column:
+    """Aggregate: whether the column has two different values.
+
+    A variance can't tell, since merging the variances of equal values leaves rounding noise.
+    """
+    return F.min(name) < F.max(name)
+
+
+def deviation(name: str) -> Column:
+    """Aggregate: the sample standard deviation, which is exactly 0 unless the column varies."""
+    return F.when(varies(name), F.stddev_samp(name)).otherwise(0.0)

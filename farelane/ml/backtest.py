@@ -4,24 +4,21 @@ Refitting for every month would read the history once per month. Instead one pas
 for least squares month by month, and a second pass measures all months' models at once.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from dataclasses import astuple
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.ml.features import CATEGORIES, LABEL, add_features, usable_trips
-from farelane.ml.least_squares import NUMBERS, solve_cells, sum_cells
-from farelane.ml.models import LINEAR, TotalModel
+from farelane.ml.least_squares import add_prediction, merged_sums, solve_cells, sum_cells
 from farelane.operators.predictions import prediction_error
 from farelane.schema import UNKNOWN_MONTH
 from farelane.sources.literals import literal_table
 from farelane.sources.month_table import rows_per_month
+from farelane.sources.scratch import materialize
 
 _FORMULA_SCHEMA = (
-    "month string, payment_type string, company string, "
-    "train_rows bigint, mean_total double, base double, slopes array<double>"
+    "month string, train_rows bigint, mean_total double, intercept double, slopes array<double>, scales array<double>"
 )
 
 
@@ -30,44 +27,21 @@ def backtest_by_month(trips: DataFrame) -> DataFrame:
 
     Only trips whose payment type and company occur in an earlier month are tested.
     """
-    usable = usable_trips(trips).where(F.col("month") != UNKNOWN_MONTH)
-    rows = add_features(usable)
-    cells = sum_cells(rows, "month")
-    if cells is None:
-        predicted = reduce(DataFrame.unionByName, (_refit_for(month, usable) for month in rows_per_month(usable)))
-    else:
-        formulas = F.broadcast(literal_table(trips.sparkSession, _formulas(cells), _FORMULA_SCHEMA))
-        prediction = F.col("base") + sum(F.col("slopes")[place] * F.col(name) for place, name in enumerate(NUMBERS))
-        predicted = rows.join(formulas, ["month", *CATEGORIES]).withColumn("prediction", prediction)
-
-    baseline_error = F.when(F.col("prediction").isNotNull(), F.col("mean_total") - F.col(LABEL))
+    rows = add_features(usable_trips(trips).where(F.col("month") != UNKNOWN_MONTH))
+    cells = materialize(sum_cells(rows, "month"), "monthly-cells")
+    months = F.lit(list(rows_per_month(cells))).cast("array<string>")
+    # A cell's sums go into the fit for every later month.
+    taught = cells.withColumn("month", F.explode(F.filter(months, lambda later: later > F.col("month"))))
+    formulas, effects = solve_cells(taught.groupBy("month", *CATEGORIES).agg(*merged_sums()), "month")
+
+    listed = [(*month, *astuple(formula)) for month, formula in formulas.items()]
+    rows = rows.join(F.broadcast(literal_table(trips.sparkSession, listed, _FORMULA_SCHEMA)), "month")
+    errors = {"rmse": prediction_error(), "baseline_rmse": F.col("mean_total") - F.col(LABEL)}
     return (
-        predicted.where("train_rows > 0")
+        add_prediction(rows, F.col("intercept"), F.col("slopes"), effects, "month")
         .groupBy("month", "train_rows")
         .agg(
-            F.count("prediction").alias("test_rows"),
-            F.sqrt(F.avg(prediction_error() ** 2)).alias("rmse"),
-            F.sqrt(F.avg(baseline_error**2)).alias("baseline_rmse"),
+            F.count_if("known_labels").alias("test_rows"),
+            *(F.sqrt(F.avg(F.when(F.col("known_labels"), error**2))).alias(name) for name, error in errors.items()),
         )
     )
-
-
-def _formulas(cells: pd.DataFrame) -> Iterator[tuple]:
-    """For each cell, the fit on all earlier months. Its ``base`` is None if one of the cell's labels is new."""
-    for month in sorted(set(cells.month))[1:]:
-        earlier = cells[cells.month < month]
-        formula, train_rows = solve_cells(earlier), int(earlier.trips.sum())
-        mean_total = earlier.totals.sum() / train_rows
-        for labels in cells.loc[cells.month == month, list(CATEGORIES)].itertuples(index=False):
-            effects = [formula.effects[name].get(label) for name, label in zip(CATEGORIES, labels, strict=True)]
-            base = None if None in effects else formula.intercept + sum(effects)
-            yield month, *labels, train_rows, mean_total, base, formula.slopes
-
-
-def _refit_for(month: str, usable: DataFrame) -> DataFrame:
-    """One month's predictions from a model of its own, for when all months together have too many cells."""
-    earlier = usable.where(F.col("month") < month)
-    model = TotalModel.fit(LINEAR, earlier)
-    return model.score(usable.where(F.col("month") == month), "month", LABEL).withColumns(
-        {"train_rows": F.lit(model.space.row_count).cast("long"), "mean_total": earlier.agg(F.avg(LABEL)).scalar()}
-    )

@@ -1,8 +1,8 @@
-"""From trips to feature vectors: category codes, scales, and the table that the models learn from.
+"""From rows to feature vectors: category codes, scales, and the table that the models learn from.
 
-Spark ML's OneHotEncoder and VectorAssembler build the vectors, which are sparse, so their cost doesn't
-grow with the number of companies. Labels and scales come from plain aggregations. They equal those of
-StringIndexer and StandardScaler, which however fail on an empty label, a single label or no rows.
+Labels and scales come from plain aggregations. They equal those of StringIndexer and StandardScaler, which
+however collect all labels, and fail on an empty label, a single label or no rows. Here the labels stay a
+table that is joined to the rows, so there may be any number of them.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.lookup import look_up
+from farelane.functions.numbers import deviation
 from farelane.ml.features import (
     CALENDAR_FEATURES,
     CATEGORIES,
@@ -25,32 +26,33 @@ from farelane.ml.features import (
     has_categories,
     usable_trips,
 )
+from farelane.operators.snapshot import Snapshot
 from farelane.session import run_together
+from farelane.sources.literals import literal_table
 from farelane.sources.month_table import MonthTable
 
 logger = logging.getLogger(__name__)
 
-# Every label takes a place in every vector, so more than this many is a mistake in the input.
-MAX_LABELS = 20_000
+POSITIONS_SCHEMA = "position int, column_name string, label string, scale double"
 
 
-def count_labels(rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
-    """The ``frequency`` of each ``label`` of each column, over the rows that have all the columns."""
-    combinations = rows.dropna(subset=list(columns)).groupBy(*columns).count()
-    labels = combinations.unpivot("count", list(columns), "column_name", "label")
-    return labels.groupBy("column_name", "label").agg(F.sum("count").alias("frequency"))
+def index_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's non-null values as text: ``label``, its ``frequency``, and ``label_index`` from 0 by that."""
+    cells = F.array(*(F.struct(F.lit(name), F.col(name).cast("string")) for name in columns))
+    labels = rows.select(F.inline(cells.cast("array<struct<column_name: string, label: string>>"))).dropna()
+    index = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("frequency"), "label")) - 1
+    return labels.groupBy("column_name", "label").agg(F.count("*").alias("frequency")).withColumn("label_index", index)
 
 
 def encode_labels(rows: DataFrame, kind: str = "one-hot", columns: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Each label's ``label_index``, from 0 by descending frequency, and for ``one-hot`` its code as well."""
+    """``index_labels`` over the rows that have all the columns, and for ``one-hot`` each label's code as well."""
     if kind not in ("index", "one-hot"):
         raise ValueError(f"the kind of encoding must be 'index' or 'one-hot', not {kind!r}")
-    column = Window.partitionBy("column_name")
-    index = F.row_number().over(column.orderBy(F.desc("frequency"), "label")) - 1
-    indexed = count_labels(rows, columns).withColumn("label_index", index)
+    indexed = index_labels(rows.dropna(subset=list(columns)), columns)
     if kind == "index":
         return indexed
-    return indexed.withColumn("one_hot", _one_hot(F.col("label_index"), F.max("label_index").over(column)))
+    width = F.max("label_index").over(Window.partitionBy("column_name"))
+    return indexed.withColumn("one_hot", _one_hot(F.col("label_index"), width))
 
 
 def _one_hot(index: Column, width: Column) -> Column:
@@ -61,72 +63,127 @@ def _one_hot(index: Column, width: Column) -> Column:
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """What turns a trip into a vector: each category's labels, most frequent first, and each number's scale."""
+    """What turns a row into a vector: scaled numbers, then a code for each category, then the ``plain`` columns.
 
-    labels: dict[str, list[str]]
+    A number is divided by its scale but not centred, and is 0 if it never varied. A category's code has ``widths``
+    places, one for each label but the last. A null or unknown label is coded like the last, as all zeros.
+    Adding features runs no job, so the rows may be a stream.
+    """
+
+    labels: Snapshot
     scales: dict[str, float]
+    widths: dict[str, int]
+    plain: Sequence[str]
     row_count: int
 
     @classmethod
-    def fit(cls, trips: DataFrame) -> FeatureSpace:
-        """Take the labels from all trips with both categories, and the scales from the usable trips."""
-        deviations = [F.zeroifnull(F.stddev_samp(name)) for name in NUMERIC_FEATURES]
-        counted, (row_count, *scales) = run_together(
-            trips.sparkSession,
-            count_labels(trips).limit(MAX_LABELS + 1).collect,
-            add_features(usable_trips(trips)).agg(F.count("*"), *deviations).first,
+    def fit(
+        cls,
+        rows: DataFrame,
+        numbers: Sequence[str],
+        categories: Sequence[str],
+        plain: Sequence[str] = (),
+        labels_from: DataFrame | None = None,
+    ) -> FeatureSpace:
+        """Take the scales and labels of the chosen columns from the rows, or the labels from other rows."""
+        indexed = index_labels(rows if labels_from is None else labels_from, categories).drop("frequency")
+        labels, (row_count, *scales) = run_together(
+            rows.sparkSession, lambda: Snapshot.take(indexed), rows.agg(F.count("*"), *map(deviation, numbers)).first
         )
-        if len(counted) > MAX_LABELS:
-            raise ValueError(f"{CATEGORIES} have over {MAX_LABELS} labels, too many to encode one-hot")
-        counted.sort(key=lambda row: (-row.frequency, row.label))
-        labels = {name: [row.label for row in counted if row.column_name == name] for name in CATEGORIES}
-        return cls(labels, dict(zip(NUMERIC_FEATURES, scales, strict=True)), row_count)
-
-    def sources(self) -> list[str]:
-        """For each place in a vector, the column that it comes from."""
-        coded = [name for name in CATEGORIES for _ in self.labels[name][:-1]]
-        return [*NUMERIC_FEATURES, *coded, *CALENDAR_FEATURES]
-
-    def knows_categories(self) -> Column:
-        """True when the row's payment type and company both have a label. Never null."""
-        payment_type, company = map(self._place, CATEGORIES)
-        return payment_type.isNotNull() & company.isNotNull()
-
-    def add_vectors(self, rows: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
-        """Add ``features`` to rows of ``add_features``: scaled numbers, category codes, hour and weekend.
-
-        Numbers are divided by their standard deviation but not centred. An unknown category is coded
-        like the last label, as all zeros. No job is run, so the rows may be a stream.
-        """
-        coded = [name for name in CATEGORIES if len(self.labels[name]) > 1]
+        widths = dict.fromkeys(categories, 0) | dict(labels.rows.groupBy("column_name").max("label_index").collect())
+        return cls(labels, dict(zip(numbers, scales, strict=True)), widths, plain, row_count)
+
+    @classmethod
+    def of_trips(cls, trips: DataFrame) -> FeatureSpace:
+        """The models' features: labels from all cleaned trips with both categories, scales from the usable ones."""
+        usable = add_features(usable_trips(trips))
+        return cls.fit(usable, NUMERIC_FEATURES, CATEGORIES, CALENDAR_FEATURES, trips.where(has_categories()))
+
+    @property
+    def spans(self) -> dict[str, range]:
+        """The positions that each column takes in a vector."""
+        sizes = dict.fromkeys(self.scales, 1) | self.widths | dict.fromkeys(self.plain, 1)
+        edges = pairwise(accumulate(sizes.values(), initial=0))
+        return {name: range(*ends) for name, ends in zip(sizes, edges, strict=True)}
+
+    @property
+    def size(self) -> int:
+        """The length of a vector."""
+        return sum(map(len, self.spans.values()))
+
+    def positions(self) -> DataFrame:
+        """A row of ``POSITIONS_SCHEMA`` for each place in a vector: its column, and its label or scale."""
+        spark = self.labels.rows.sparkSession
+        single = [(self.spans[name].start, name, None, self.scales.get(name)) for name in (*self.scales, *self.plain)]
+        codes = [(name, self.spans[name].start, width) for name, width in self.widths.items()]
+        coded = (
+            literal_table(spark, codes, "column_name string, start int, width int")
+            .join(self.labels.rows, "column_name")
+            .where("label_index < width")
+            .selectExpr("start + label_index AS position", "column_name", "label")
+        )
+        return literal_table(spark, single, POSITIONS_SCHEMA).unionByName(coded, allowMissingColumns=True)
+
+    def add_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` as a Spark ML vector, and ``known_labels``: whether all the row's labels are known."""
+        coded = [name for name, width in self.widths.items() if width]
+        known = F.forall(F.array(*(f"{name}_index" for name in self.widths)), lambda index: index.isNotNull())
+        parts = self._add_indexes(rows).select("*", *map(self._scaled, self.scales), *map(self._place, coded))
         codes = [f"{name}_code" for name in coded]
-        parts = rows.select("*", *map(self._scaled, numeric), *map(self._index, coded))
         if coded:
-            encoder = OneHotEncoder(inputCols=[f"{name}_index" for name in coded], outputCols=codes)
+            encoder = OneHotEncoder(inputCols=[f"{name}_place" for name in coded], outputCols=codes)
             parts = encoder.fit(parts).transform(parts)
-        inputs = [*(f"{name}_scaled" for name in numeric), *codes, *CALENDAR_FEATURES]
+        inputs = [*(f"{name}_scaled" for name in self.scales), *codes, *self.plain]
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(parts)
-        return assembled.select(*rows.columns, "features")
+        return assembled.select(*rows.columns, "features", known.alias("known_labels"))
 
     def add_arrays(self, rows: DataFrame) -> DataFrame:
-        """Like ``add_vectors``, as plain arrays, which any tool can read and which take half the time to build."""
-        codes = [
-            _one_hot(F.col(f"{name}_index").cast("int"), F.lit(len(self.labels[name][:-1]))) for name in CATEGORIES
-        ]
-        features = F.concat(F.array(*map(self._scaled, NUMERIC_FEATURES)), *codes, F.array(*CALENDAR_FEATURES))
-        return rows.select("*", *map(self._index, CATEGORIES)).select(*rows.columns, features.alias("features"))
+        """Add ``features`` as a plain array, which any tool can read and which takes half the time to build."""
+        codes = [_one_hot(self._place(name).cast("int"), F.lit(width)) for name, width in self.widths.items()]
+        features = F.concat(F.array(*map(self._scaled, self.scales)), *codes, F.array(*self.plain))
+        return self._add_indexes(rows).select(*rows.columns, features.alias("features"))
+
+    def add_entries(self, rows: DataFrame) -> DataFrame:
+        """Add the ascending ``indices`` of a vector's places that aren't 0, and its ``entries`` there.
+
+        A null number sets no entry. Neither the rows nor the plan grow with the number of labels.
+        """
+        starts = {name: F.lit(span.start) for name, span in self.spans.items()}
+        cells = [(starts[name], self._scaled(name)) for name in self.scales]
+        for name, width in self.widths.items():
+            index = F.col(f"{name}_index")
+            cells.append((starts[name] + index, index < width))
+        cells += [(starts[name], F.col(name)) for name in self.plain]
+        listed = F.array(*(F.struct(place.alias("at"), value.cast("double").alias("value")) for place, value in cells))
+        filled = self._add_indexes(rows).withColumn("_cells", F.filter(listed, lambda cell: cell["value"] != 0))
+        return filled.select(*rows.columns, F.col("_cells.at").alias("indices"), F.col("_cells.value").alias("entries"))
+
+    def _add_indexes(self, rows: DataFrame) -> DataFrame:
+        return add_by_label(rows, self.labels, self.widths, "label_index", "index")
 
     def _scaled(self, name: str) -> Column:
         return (F.col(name) / self.scales[name] if self.scales[name] else F.lit(0.0)).alias(f"{name}_scaled")
 
-    def _index(self, name: str) -> Column:
+    def _place(self, name: str) -> Column:
         """The label's index, with the number of labels attached so that the encoder needn't look for it."""
-        count = len(self.labels[name])
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": count}}
-        return F.coalesce(self._place(name), F.lit(count - 1.0)).alias(f"{name}_index", metadata=nominal)
+        width = self.widths[name]
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
+        return F.coalesce(f"{name}_index", F.lit(float(width))).alias(f"{name}_place", metadata=nominal)
 
-    def _place(self, name: str) -> Column:
-        return look_up(name, {label: place for place, label in enumerate(self.labels[name])})
+
+def add_by_label(
+    rows: DataFrame, table: Snapshot, categories: Sequence[str], value: str, suffix: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """For each category add ``{category}_{suffix}``: the ``value`` that the table has for the row's label, or null.
+
+    The table has a row per ``column_name``, ``label`` and any further ``keys``.
+    """
+    for name in categories:
+        own = table.where(F.col("column_name") == name)
+        own = own.select(*keys, F.col("label").alias("_label"), F.col(value).alias(f"{name}_{suffix}"))
+        labelled = rows.withColumn("_label", F.col(name).cast("string"))
+        rows = own.attach_to(labelled, *keys, "_label", how="left").drop("_label")
+    return rows
 
 
 def build_feature_table(spark: SparkSession, table_path: str, rejects_path: str) -> DataFrame:
@@ -136,6 +193,6 @@ def build_feature_table(spark: SparkSession, table_path: str, rejects_path: str)
     """
     trips = MonthTable(spark, table_path).read()
     rejects = trips.where(~has_categories()).hint("rebalance")
-    space, _ = run_together(spark, lambda: FeatureSpace.fit(trips), lambda: rejects.write.parquet(rejects_path))
-    logger.info("the feature table has %d rows of %d features", space.row_count, len(space.sources()))
+    space, _ = run_together(spark, lambda: FeatureSpace.of_trips(trips), lambda: rejects.write.parquet(rejects_path))
+    logger.info("the feature table has %d rows of %d features", space.row_count, space.size)
     return space.add_arrays(add_features(usable_trips(trips))).select("trip_id", "month", "features", LABEL)

@@ -1,13 +1,12 @@
 """Which features a fitted forest relies on."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, LABEL, NUMERIC_FEATURES, add_features
-from farelane.ml.models import SEED, TotalModel
+from farelane.ml.models import SEED, ForestModel
 from farelane.operators.predictions import error_measures
 from farelane.sources.literals import literal_table
 from farelane.sources.scratch import materialize
@@ -15,19 +14,17 @@ from farelane.sources.scratch import materialize
 _ROWS_PER_SHUFFLE_GROUP = 10_000
 
 
-def feature_importance(model: TotalModel, held_out: DataFrame) -> DataFrame:
+def feature_importance(model: ForestModel, held_out: DataFrame) -> DataFrame:
     """Rank a forest's features by ``rmse_increase``: what it loses on held-out trips when one is shuffled.
 
     ``split_share`` is the feature's share of the gain over all splits in training. A category counts
     as one feature. Features that restate each other share their importance.
     """
     features = (*NUMERIC_FEATURES, *CATEGORIES, *CALENDAR_FEATURES)
-    shares = Counter(dict.fromkeys(features, 0.0))
-    if model.regressor is not None:
-        for name, share in zip(model.space.sources(), model.regressor.featureImportances.toArray(), strict=True):
-            shares[name] += float(share)
+    gains = model.forest.featureImportances.toArray().tolist() if model.train_rows else []
+    shares = {name: sum(gains[span.start : span.stop], 0.0) for name, span in model.space.spans.items()}
 
-    variants = _shuffle_each(add_features(held_out), features, model.space.row_count // _ROWS_PER_SHUFFLE_GROUP + 1)
+    variants = _shuffle_each(add_features(held_out), features, model.train_rows // _ROWS_PER_SHUFFLE_GROUP + 1)
     errors = model.predict_from_features(variants).groupBy("feature").agg(*error_measures())
     # These windows see one row per feature.
     intact = F.max(F.when(F.col("feature").isNull(), F.col("rmse"))).over(Window.partitionBy())

@@ -1,28 +1,28 @@
-"""Exact least squares for the trip total from a single aggregation.
+"""Exact least squares for the trip total from a single scan.
 
 The fit needs only the sums of products of the features. Within a cell, which is one payment type
 and one company, the one-hot codes are constant, so 36 sums per cell say all there is to know. No
 vectors are built, and the sums of any set of cells, such as those of earlier months, simply add up.
-"""
 
-from __future__ import annotations
+Slopes and payment effects are fitted to how trips differ from their company's mean, which Spark takes out.
+So the equations have a row per payment type, and none per company. A company's effect is then its mean
+residual, and stays in a table.
+"""
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.lookup import look_up
-from farelane.ml.encoding import MAX_LABELS, FeatureSpace
-from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, INDEPENDENT_FEATURES, LABEL, SAME_AS, UNIT_FACTORS
-
-# Beyond these sizes the sums aren't gathered, and Spark ML fits sparse vectors instead.
-MAX_CELLS = 300_000
-MAX_PAYMENT_TYPES = 500
+from farelane.ml.encoding import add_by_label
+from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, INDEPENDENT_FEATURES, LABEL
+from farelane.operators.snapshot import Snapshot
+from farelane.sources.literals import literal_table
+from farelane.sources.scratch import materialize
 
 # Features that only restate another one add nothing to a linear fit.
 NUMBERS = (*INDEPENDENT_FEATURES, *CALENDAR_FEATURES)
@@ -34,102 +34,129 @@ _PRODUCTS = list(combinations_with_replacement(range(len(_TERMS)), 2))
 
 @dataclass(frozen=True)
 class Formula:
-    """A trip's total as an intercept, a slope for each of ``NUMBERS`` and an effect for each category's label."""
+    """The part of a fit that all labels share: an intercept, and a slope for each of ``NUMBERS``.
 
+    ``scales`` are their standard deviations in training, by which slopes in different units can be compared.
+    """
+
+    train_rows: int
+    mean_total: float
     intercept: float
     slopes: list[float]
-    effects: dict[str, dict[str, float]]
-
-    def prediction(self) -> Column:
-        """The formula's value for a row of ``add_features``. An unknown label has no effect."""
-        value = F.lit(self.intercept)
-        for name, slope in zip(NUMBERS, self.slopes, strict=True):
-            value += slope * F.col(name)
-        for name, effects in self.effects.items():
-            value += F.zeroifnull(look_up(name, effects))
-        return value
+    scales: list[float]
 
 
-def sum_cells(rows: DataFrame, *keys: str) -> pd.DataFrame | None:
-    """``trips``, ``totals`` and ``products`` per cell of rows of ``add_features``; None if there are too many.
+def sum_cells(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per cell of rows of ``add_features``: the sums of ``products``, and each number's ``lowest`` and ``highest``.
 
     ``keys`` divide the cells further.
     """
-    products = ", ".join(f"sum(double({_TERMS[i]}) * {_TERMS[j]})" for i, j in _PRODUCTS)
-    sums = rows.groupBy(*keys, *CATEGORIES).agg(
-        F.count("*").alias("trips"), F.sum(LABEL).alias("totals"), F.expr(f"array({products})").alias("products")
+    return rows.groupBy(*keys, *CATEGORIES).agg(
+        _array("products", (f"sum(double({_TERMS[i]}) * {_TERMS[j]})" for i, j in _PRODUCTS)),
+        _array("lowest", (f"double(min({name}))" for name in NUMBERS)),
+        _array("highest", (f"double(max({name}))" for name in NUMBERS)),
     )
-    cells = sums.limit(MAX_CELLS + 1).toArrow().to_pandas()
-    few_labels = cells.payment_type.nunique() <= MAX_PAYMENT_TYPES and cells.company.nunique() <= MAX_LABELS
-    return cells if few_labels and len(cells) <= MAX_CELLS else None
 
 
-def solve_cells(cells: pd.DataFrame) -> Formula:
-    """The best formula for the trips of at least one cell. A category's effects average zero over those trips.
+def merged_sums() -> list[Column]:
+    """The aggregates that combine rows of ``sum_cells`` into one."""
+    return [
+        _array("products", (f"sum(products[{place}])" for place in range(len(_PRODUCTS)))),
+        _array("lowest", (f"min(lowest[{place}])" for place in range(len(NUMBERS)))),
+        _array("highest", (f"max(highest[{place}])" for place in range(len(NUMBERS)))),
+    ]
 
-    Slopes and payment effects are fitted to how trips differ from their company's mean, so the
-    equations don't grow with the number of companies. A company's effect is then its mean residual.
+
+def solve_cells(cells: DataFrame, *keys: str) -> tuple[dict[tuple, Formula], Snapshot]:
+    """A fit for each value of the text columns ``keys``: its formula, and the table of its labels' effects.
+
+    That table has ``column_name``, ``label`` and ``effect``. A category's effects average zero over the trips.
     """
-    products, sums = _unpack(cells)
-    payments, payment_no, by_payment = _sum_by_label(cells.payment_type, sums)
-    companies, company_no, by_company = _sum_by_label(cells.company, sums)
-    paid_with = np.zeros((len(companies), len(payments)))
-    np.add.at(paid_with, (company_no, payment_no), sums[:, _ONE])
-
-    # Columns are the terms, then one indicator for each payment type.
-    gram = np.block([[products, by_payment.T], [by_payment, np.diag(by_payment[:, _ONE])]])
-    company_sums = np.hstack([by_company, paid_with])
-    company_means = company_sums / by_company[:, [_ONE]]
-    weights = _best_weights(gram - company_sums.T @ company_means, np.sqrt(gram.diagonal()))
-
-    payment_effects, company_effects = weights[len(_TERMS) :], company_means[:, _TOTAL] - company_means @ weights
-    usual_payment = np.average(payment_effects, weights=by_payment[:, _ONE])
-    usual_company = np.average(company_effects, weights=by_company[:, _ONE])
-    effects = {
-        "payment_type": dict(zip(payments, (payment_effects - usual_payment).tolist(), strict=True)),
-        "company": dict(zip(companies, (company_effects - usual_company).tolist(), strict=True)),
-    }
-    return Formula(float(usual_payment + usual_company), weights[_ONE + 1 : _TOTAL].tolist(), effects)
-
-
-def space_of_cells(cells: pd.DataFrame) -> FeatureSpace:
-    """The labels and scales that ``FeatureSpace.fit`` would find for the cells' trips, without reading them."""
-    products, sums = _unpack(cells)
-    labels = {}
-    for name in CATEGORIES:
-        ascending, _, by_label = _sum_by_label(cells[name], sums)
-        labels[name] = ascending[np.argsort(-by_label[:, _ONE], kind="stable")].tolist()
-    trips = int(cells.trips.sum())
-    deviations = np.sqrt((products.diagonal() - products[_ONE] ** 2 / trips).clip(0) / max(trips - 1, 1)).tolist()
-    scales = {name: deviations[_TERMS.index(name)] for name in INDEPENDENT_FEATURES}
-    return FeatureSpace(labels, scales | {name: scales[SAME_AS[name]] * UNIT_FACTORS[name] for name in SAME_AS}, trips)
-
-
-def solve_vectors(rows: DataFrame, space: FeatureSpace) -> Formula:
-    """The same fit by Spark ML, for any number of cells. Each category's last label has no effect."""
-    learner = LinearRegression(labelCol=LABEL, maxIter=1000, tol=1e-12)
-    fitted = learner.fit(space.add_vectors(rows, INDEPENDENT_FEATURES))
-    weights = iter(fitted.coefficients.toArray().tolist())
-    slopes = [next(weights) / (space.scales[name] or 1) for name in INDEPENDENT_FEATURES]
-    effects = {
-        name: {label: next(weights) for label in labels[:-1]} | {labels[-1]: 0.0}
-        for name, labels in space.labels.items()
-    }
-    return Formula(fitted.intercept, [*slopes, *weights], effects)
-
-
-def _unpack(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The terms' products over all cells, as a matrix, and each cell's plain sums of the terms."""
-    per_cell = np.stack(cells.products.to_list())
-    places = range(len(_TERMS))
-    as_matrix = np.array([[_PRODUCTS.index((min(i, j), max(i, j))) for j in places] for i in places])
-    return per_cell.sum(axis=0)[as_matrix], per_cell[:, as_matrix[_ONE]]
-
-
-def _sum_by_label(labels: pd.Series, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct labels in ascending order, each cell's place among them, and each label's sums."""
-    distinct, places = np.unique(labels.to_numpy(object), return_inverse=True)
-    return distinct, places, np.column_stack([np.bincount(places, term) for term in sums.T])
+    cells = materialize(cells, "least-squares-cells")
+    equations = defaultdict(list)
+    for row in _within_companies(cells, keys).collect():
+        equations[row[: len(keys)]].append(row)
+
+    formulas, payments = {}, []
+    for key, rows in equations.items():
+        formulas[key], effects = _solve(rows)
+        payments += [(*key, *effect, formulas[key].intercept, formulas[key].slopes) for effect in effects.items()]
+    texts = "".join(f"{name} string, " for name in (*keys, "payment_type"))
+    schema = f"{texts}effect double, intercept double, slopes array<double>"
+    payments = literal_table(cells.sparkSession, payments, schema)
+
+    trips, *numbers, totals = (F.col("products")[term] for term in range(len(_TERMS)))
+    residual = totals - trips * (F.col("intercept") + F.col("effect")) - _weighted(F.col("slopes"), numbers)
+    by_company = cells.join(F.broadcast(payments), [*keys, "payment_type"]).groupBy(*keys, "company")
+    tables = payments, by_company.agg((F.sum(residual) / F.sum(trips)).alias("effect"))
+    payment_effects, company_effects = (
+        table.select(*keys, F.lit(name).alias("column_name"), F.col(name).alias("label"), "effect")
+        for name, table in zip(CATEGORIES, tables, strict=True)
+    )
+    return formulas, Snapshot.take(payment_effects.union(company_effects))
+
+
+def add_prediction(rows: DataFrame, intercept: Column, slopes: Column, effects: Snapshot, *keys: str) -> DataFrame:
+    """Add ``prediction`` and ``known_labels`` to rows of ``add_features``. An unknown label counts as average."""
+    payment, company = (F.col(f"{name}_effect") for name in CATEGORIES)
+    prediction = intercept + _weighted(slopes, map(F.col, NUMBERS)) + F.zeroifnull(payment) + F.zeroifnull(company)
+    return add_by_label(rows, effects, CATEGORIES, "effect", "effect", keys).select(
+        *rows.columns, prediction.alias("prediction"), (payment + company).isNotNull().alias("known_labels")
+    )
+
+
+def _array(name: str, expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})").alias(name)
+
+
+def _weighted(slopes: Column, numbers: Iterable[Column]) -> Column:
+    return sum(slopes[place] * number for place, number in enumerate(numbers))
+
+
+def _within_companies(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What the equations need, per pair of payment types that some company has both of.
+
+    ``explained`` is the part of each sum of products that company means account for, and ``shared`` is that for
+    the two payment types' indicators. Only the row that pairs a payment type with itself has the ``sums``.
+    """
+    company = Window.partitionBy(*keys, "company")
+    trips = F.sum(F.col("products")[_ONE]).over(company)
+    with_means = cells.withColumns(
+        {
+            "means": F.array(*(F.sum(F.col("products")[term]).over(company) / trips for term in range(len(_TERMS)))),
+            "share": F.col("products")[_ONE] / trips,
+            "others": F.collect_list(F.expr(f"struct(payment_type AS other, products[{_ONE}] AS trips)")).over(company),
+        }
+    )
+    explained = _array("explained", (f"sum(products[{i}] * means[{j}])" for i, j in _PRODUCTS))
+    sums = F.when(F.col("payment_type") == F.col("other"), F.struct(*merged_sums(), explained))
+    by_pair = with_means.select("*", F.inline("others")).groupBy(*keys, "payment_type", "other")
+    return by_pair.agg(F.expr("sum(share * trips) AS shared"), sums.alias("sums"))
+
+
+def _solve(rows: list[Row]) -> tuple[Formula, dict[str, float]]:
+    """The formula and the payment effects, from one fit's rows of ``_within_companies``."""
+    sums = dict(sorted((row.payment_type, row.sums) for row in rows if row.sums))
+    products, lowest, highest, explained = map(np.array, zip(*sums.values(), strict=True))
+    terms = range(len(_TERMS))
+    as_matrix = np.array([[_PRODUCTS.index((min(i, j), max(i, j))) for j in terms] for i in terms])
+    plain, within, trips = products.sum(axis=0)[as_matrix], (products - explained)[:, as_matrix], products[:, _ONE]
+
+    # The unknowns are the terms, then one indicator for each payment type.
+    places, indicators = {name: place for place, name in enumerate(sums)}, np.diag(trips)
+    for row in rows:
+        indicators[places[row.payment_type], places[row.other]] -= row.shared
+    gram = np.block([[within.sum(axis=0), within[:, _ONE].T], [within[:, _ONE], indicators]])
+    weights = _best_weights(gram, np.sqrt([*plain.diagonal(), *trips]))
+
+    numbers, means = slice(_ONE + 1, _TOTAL), plain[_ONE] / trips.sum()
+    variances = (plain.diagonal() - plain[_ONE] * means).clip(0)[numbers] / max(trips.sum() - 1, 1)
+    scales = np.where(lowest.min(axis=0) < highest.max(axis=0), np.sqrt(variances), 0)
+    mean_total, slopes = float(means[_TOTAL]), weights[numbers].tolist()
+    intercept = mean_total - float(means[numbers] @ slopes)
+    formula = Formula(int(trips.sum()), mean_total, intercept, slopes, scales.tolist())
+    effects = weights[len(_TERMS) :]
+    return formula, dict(zip(sums, (effects - np.average(effects, weights=trips)).tolist(), strict=True))
 
 
 def _best_weights(gram: np.ndarray, sizes: np.ndarray) -> np.ndarray:

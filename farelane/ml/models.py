@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 
 from farelane.ml.encoding import FeatureSpace
 from farelane.ml.features import CATEGORIES, LABEL, add_features, has_measures
-from farelane.ml.least_squares import Formula, solve_cells, solve_vectors, space_of_cells, sum_cells
+from farelane.ml.least_squares import Formula, add_prediction, solve_cells, sum_cells
+from farelane.operators.snapshot import Snapshot
 from farelane.schema import START
-from farelane.sources.literals import literal_table
+from farelane.sources import files
 from farelane.sources.scratch import materialize
-from farelane.sources.sizing import over_all_cores
 
 logger = logging.getLogger(__name__)
 
@@ -32,86 +33,125 @@ def new_forest() -> RandomForestRegressor:
 
 
 def store_for_forest(training: DataFrame, *more: Column) -> DataFrame:
-    """A forest reads its trips many times, so store the few columns that it needs, and any ``more``."""
+    """A forest reads its trips many times, so store the few columns that it needs, and any ``more``, in even parts."""
     rows = training.select(START, "trip_seconds", "trip_miles", "direct_distance", *CATEGORIES, LABEL, *more)
-    return materialize(over_all_cores(rows), "forest-rows")
+    return materialize(rows.hint("rebalance"), "forest-rows")
 
 
-@dataclass(frozen=True)
-class TotalModel:
-    """A fitted regressor with the labels and scales of its training. Without training rows it predicts null."""
-
-    space: FeatureSpace
-    regressor: Formula | RandomForestRegressionModel | None
+class TotalModel(ABC):
+    """A fitted model with the labels and scales of its training. Without training rows it predicts null."""
 
-    @classmethod
-    def fit(cls, name: str, training: DataFrame) -> TotalModel:
+    @staticmethod
+    def fit(name: str, training: DataFrame) -> TotalModel:
         """Fit the named model on usable trips."""
         if name not in MODEL_NAMES:
             raise ValueError(f"the model must be {LINEAR!r} or {FOREST!r}, not {name!r}")
-        model = _fit_linear(training) if name == LINEAR else _fit_forest(training)
-        logger.info("fitted the %s on %d trips", name, model.space.row_count)
+        model = LinearModel.learn(training) if name == LINEAR else ForestModel.learn(training)
+        logger.info("fitted the %s on %d trips", name, model.train_rows)
         return model
 
-    def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``prediction`` to cleaned trips that have both categories and positive measures."""
-        return self.predict_from_features(add_features(trips))
-
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> TotalModel:
+        """Read a model that ``save`` stored."""
+        description = json.loads(spark.read.text(f"{folder}/description.json").first().value)
+        labels = Snapshot.take(spark.read.parquet(f"{folder}/labels"))
+        if "formula" in description:
+            return LinearModel(Formula(**description["formula"]) if description["formula"] else None, labels)
+        space = FeatureSpace(labels, **description)
+        return ForestModel(space, RandomForestRegressionModel.load(f"{folder}/forest") if space.row_count else None)
+
+    @property
+    @abstractmethod
+    def train_rows(self) -> int:
+        """The number of trips that it learned from."""
+
+    @abstractmethod
     def predict_from_features(self, rows: DataFrame) -> DataFrame:
         """Like ``predict``, for rows that already have the columns of ``add_features``."""
-        if self.regressor is None:
-            return rows.withColumn("prediction", F.lit(None).cast("double"))
-        if isinstance(self.regressor, Formula):
-            return rows.withColumn("prediction", self.regressor.prediction())
-        return self.regressor.transform(self.space.add_vectors(rows)).drop("features")
+
+    @abstractmethod
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder."""
+
+    def predict(self, trips: DataFrame) -> DataFrame:
+        """Add ``prediction`` and ``known_labels`` to cleaned trips that have positive measures."""
+        return self.predict_from_features(add_features(trips))
 
     def score(self, trips: DataFrame, *columns: str) -> DataFrame:
         """The given columns of any cleaned trips, also a stream of them, with ``status`` and ``prediction``.
 
         The status is ``bad_measures``, ``unknown_category`` or ``scored``; only the last has a prediction.
         """
-        status = (
-            F.when(~has_measures(), "bad_measures")
-            .when(~self.space.knows_categories(), "unknown_category")
-            .otherwise("scored")
-        )
+        measured, known = F.col("measured"), F.col("known_labels")
+        status = F.when(~measured, "bad_measures").when(~known, "unknown_category").otherwise("scored")
+        prediction = F.when(measured & known, F.col("prediction"))
         # Spark ML rejects nulls, so rows that can't be scored get stand-ins and their result is dropped.
-        rows = add_features(trips.withColumns({"status": status, "given": F.struct(*columns)}))
-        rows = rows.fillna(0.0, "distance_per_second")
-        prediction = F.when(F.col("status") == "scored", F.col("prediction"))
-        return self.predict_from_features(rows).select("given.*", "status", prediction.alias("prediction"))
+        rows = add_features(trips.withColumns({"measured": has_measures(), "given": F.struct(*columns)}))
+        predicted = self.predict_from_features(rows.fillna(0.0, "distance_per_second"))
+        return predicted.select("given.*", status.alias("status"), prediction.alias("prediction"))
+
+
+@dataclass(frozen=True)
+class LinearModel(TotalModel):
+    """Least squares with an intercept and no penalty."""
+
+    formula: Formula | None
+    effects: Snapshot
+
+    @classmethod
+    def learn(cls, training: DataFrame) -> LinearModel:
+        """One scan yields the fit, the labels and the scales."""
+        formulas, effects = solve_cells(sum_cells(add_features(training)))
+        return cls(formulas.get(()), effects)
+
+    @property
+    def train_rows(self) -> int:
+        return self.formula.train_rows if self.formula else 0
+
+    def predict_from_features(self, rows: DataFrame) -> DataFrame:
+        if self.formula is None:
+            return _without_prediction(rows)
+        return add_prediction(rows, F.lit(self.formula.intercept), F.lit(self.formula.slopes), self.effects)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in a new folder. The description goes last, so a half-saved model won't load."""
-        description = {"space": asdict(self.space)}
-        if isinstance(self.regressor, Formula):
-            description["formula"] = asdict(self.regressor)
-        elif self.regressor is not None:
-            self.regressor.save(f"{folder}/forest")
-            description["has_forest"] = True
-        literal_table(spark, [(json.dumps(description),)], "value string").write.text(f"{folder}/description")
+        _save(spark, folder, self.effects, {"formula": asdict(self.formula) if self.formula else None})
+
+
+@dataclass(frozen=True)
+class ForestModel(TotalModel):
+    """A random forest over the vectors of a feature space."""
+
+    space: FeatureSpace
+    forest: RandomForestRegressionModel | None
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> TotalModel:
-        """Read a model that ``save`` stored."""
-        description = json.loads(spark.read.text(f"{folder}/description").first().value)
-        space = FeatureSpace(**description["space"])
-        if "has_forest" in description:
-            return cls(space, RandomForestRegressionModel.load(f"{folder}/forest"))
-        return cls(space, Formula(**description["formula"]) if "formula" in description else None)
-
-
-def _fit_linear(training: DataFrame) -> TotalModel:
-    """Least squares with an intercept and no penalty. One scan yields the fit, the labels and the scales."""
-    rows = add_features(training)
-    cells = sum_cells(rows)
-    if cells is None or cells.empty:
-        space = FeatureSpace.fit(training)
-        return TotalModel(space, solve_vectors(rows, space) if space.row_count else None)
-    return TotalModel(space_of_cells(cells), solve_cells(cells))
-
-
-def _fit_forest(training: DataFrame) -> TotalModel:
-    stored = store_for_forest(training)
-    space = FeatureSpace.fit(stored)
-    return TotalModel(space, new_forest().fit(space.add_vectors(add_features(stored))) if space.row_count else None)
+    def learn(cls, training: DataFrame) -> ForestModel:
+        """Grow the forest of ``new_forest``."""
+        stored = store_for_forest(training)
+        space = FeatureSpace.of_trips(stored)
+        return cls(space, new_forest().fit(space.add_vectors(add_features(stored))) if space.row_count else None)
+
+    @property
+    def train_rows(self) -> int:
+        return self.space.row_count
+
+    def predict_from_features(self, rows: DataFrame) -> DataFrame:
+        if self.forest is None:
+            return _without_prediction(rows)
+        return self.forest.transform(self.space.add_vectors(rows)).drop("features")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        if self.forest is not None:
+            self.forest.save(f"{folder}/forest")
+        description = {name: value for name, value in vars(self.space).items() if name != "labels"}
+        _save(spark, folder, self.space.labels, description)
+
+
+def _without_prediction(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"prediction": F.lit(None).cast("double"), "known_labels": F.lit(False)})
+
+
+def _save(spark: SparkSession, folder: str, labels: Snapshot, description: dict) -> None:
+    """The description goes last, so a half-saved model won't load."""
+    labels.rows.hint("rebalance").write.parquet(f"{folder}/labels")
+    files.write_bytes(spark, f"{folder}/description.json", json.dumps(description).encode())

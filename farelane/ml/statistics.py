@@ -5,6 +5,7 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.numbers import deviation, varies
 from farelane.ml.features import CALENDAR_FEATURES, LABEL, NUMERIC_FEATURES, SAME_AS, add_features, usable_trips
 
 
@@ -14,7 +15,7 @@ def scale_summary(trips: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("feature"),
             F.count("*").alias("row_count"),
-            F.zeroifnull(F.stddev_samp(name)).alias("std"),
+            deviation(name).alias("std"),
             F.avg(name).alias("scaled_mean"),
             F.min(name).alias("scaled_min"),
             F.max(name).alias("scaled_max"),
@@ -35,7 +36,7 @@ def feature_correlations(trips: DataFrame) -> DataFrame:
     variables = (*NUMERIC_FEATURES, *CALENDAR_FEATURES, LABEL)
     distinct = sorted(set(variables) - set(SAME_AS))
     covariances = [
-        (F.var_pop(a) if a == b else F.covar_pop(a, b)).alias(f"{a}__{b}")
+        (F.when(varies(a), F.var_pop(a)) if a == b else F.covar_pop(a, b)).alias(f"{a}__{b}")
         for a, b in combinations_with_replacement(distinct, 2)
     ]
 

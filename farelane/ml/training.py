@@ -78,7 +78,7 @@ def compare_models(split: Split, folder: str, names: Sequence[str] = MODEL_NAMES
     spark, models = split.test.sparkSession, train_models(split, folder, names)
     predictions = read_predictions(spark, folder, names)
     errors = predictions.groupBy("model_name").agg(F.count("*").alias("test_rows"), *error_measures())
-    sizes = [(name, model.space.row_count) for name, model in zip(names, models, strict=True)]
+    sizes = [(name, model.train_rows) for name, model in zip(names, models, strict=True)]
     listed = literal_table(spark, sizes, "model_name string, train_rows bigint")
     return listed.join(errors, "model_name", "left").fillna(0, "test_rows")
 

@@ -1,37 +1,31 @@
 """Choosing the forest's depth and number of trees by cross-validation.
 
-Trees grow independently and from the top, so the first trees of a forest, cut off at some depth, are
-the forest of that smaller size. Each fold therefore grows only the largest candidate and measures
-all of them in one pass, where Spark ML's CrossValidator would grow and measure each on its own.
+Trees grow independently, so the first trees of a forest are a smaller forest of the same depth. Each fold
+therefore grows one forest per depth and measures all numbers of trees in one pass, where Spark ML's
+CrossValidator would grow and measure each candidate on its own.
 """
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import product
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.ml.encoding import FeatureSpace
 from farelane.ml.features import LABEL, add_features
-from farelane.ml.models import TotalModel, new_forest, store_for_forest
+from farelane.ml.models import ForestModel, new_forest, store_for_forest
 from farelane.ml.training import Split
 from farelane.operators.predictions import error_measures
 from farelane.session import run_together
 from farelane.sources.literals import literal_table
-from farelane.sources.scratch import new_folder
 
 TUNING_SCHEMA = (
     "max_depth int, num_trees int, cv_rmse double, cv_rmse_std double, chosen boolean, test_rmse double, test_r2 double"
 )
 
-# A forest's depth and its number of trees.
-Size = tuple[int, int]
-
 
 def tune_forest(
     split: Split,
@@ -47,7 +41,7 @@ def tune_forest(
     """
     spark, sizes = split.train.sparkSession, list(product(depths, tree_counts))
     training = store_for_forest(split.train, F.pmod(F.hash("trip_id"), F.lit(folds)).alias("fold"))
-    space = FeatureSpace.fit(training)
+    space = FeatureSpace.of_trips(training)
     if not space.row_count:
         return literal_table(spark, [], TUNING_SCHEMA)
     if training.select("fold").distinct().count() < max(folds, 2):
@@ -55,9 +49,10 @@ def tune_forest(
 
     vectors = space.add_vectors(add_features(training)).select("features", LABEL, "fold").persist()
     try:
-        errors = np.array(run_together(spark, *(partial(_validate, vectors, fold, sizes) for fold in range(folds))))
+        trials = (partial(_validate, vectors, *trial, tree_counts) for trial in product(range(folds), depths))
+        errors = np.reshape(run_together(spark, *trials), (folds, len(sizes)))
         best = sizes[errors.mean(axis=0).argmin()]
-        winner = TotalModel(space, _grow(vectors, best))
+        winner = ForestModel(space, _grow(vectors, *best))
     finally:
         vectors.unpersist()
 
@@ -70,56 +65,22 @@ def tune_forest(
     return literal_table(spark, rows, TUNING_SCHEMA)
 
 
-def predict_at_sizes(forest: RandomForestRegressionModel, vectors: DataFrame, sizes: Sequence[Size]) -> DataFrame:
-    """Add ``predictions``, with one entry per size: what the forest predicts once it is cut down to that size."""
-    paths = _paths_to_leaves(vectors.sparkSession, forest)
-
-    def of_each_tree(depth: int) -> Column:
-        # As one JSON literal, the thousands of values reach Spark in a single call.
-        by_leaf = json.dumps([[path[: depth + 1][-1] for path in tree] for tree in paths])
-        return F.zip_with(F.from_json(F.lit(by_leaf), "array<array<double>>"), "leaves", F.get)
-
-    def mean(depth: int, trees: int) -> Column:
-        return F.aggregate(F.slice(f"at_{depth}", 1, trees), F.lit(0.0), lambda total, value: total + value) / trees
-
-    return (
-        forest.transform(vectors, {forest.leafCol: "leaves", forest.predictionCol: ""})
-        .withColumn("leaves", vector_to_array("leaves").cast("array<int>"))
-        .withColumns({f"at_{depth}": of_each_tree(depth) for depth in {depth for depth, _ in sizes}})
-        .select(*vectors.columns, F.array(*(mean(*size) for size in sizes)).alias("predictions"))
-    )
+def predict_by_first_trees(forest: RandomForestRegressionModel, vectors: DataFrame, counts: Sequence[int]) -> DataFrame:
+    """Add ``predictions``, with one entry per count: what that many of the forest's first trees predict."""
+    rows, names = vectors, [f"tree_{place}" for place in range(forest.getNumTrees)]
+    for tree, name in zip(forest.trees, names, strict=True):
+        rows = tree.setPredictionCol(name).transform(rows)
+    means = (F.expr(f"({' + '.join(names[:count])}) / {count}") for count in counts)
+    return rows.select(*vectors.columns, F.array(*means).alias("predictions"))
 
 
-def _grow(vectors: DataFrame, size: Size) -> RandomForestRegressionModel:
-    depth, trees = size
+def _grow(vectors: DataFrame, depth: int, trees: int) -> RandomForestRegressionModel:
     return new_forest().setMaxDepth(depth).setNumTrees(trees).fit(vectors)
 
 
-def _validate(vectors: DataFrame, fold: int, sizes: Sequence[Size]) -> list[float]:
-    """Each size's root mean squared error on one fold, having learned from the others."""
+def _validate(vectors: DataFrame, fold: int, depth: int, tree_counts: Sequence[int]) -> list[float]:
+    """The root mean squared error of each number of trees on one fold, having learned from the others."""
     held_out = F.col("fold") == fold
-    depths, tree_counts = zip(*sizes, strict=True)
-    largest = _grow(vectors.where(~held_out), (max(depths), max(tree_counts)))
-    errors = [F.sqrt(F.avg((F.col("predictions")[place] - F.col(LABEL)) ** 2)) for place in range(len(sizes))]
-    return list(predict_at_sizes(largest, vectors.where(held_out), sizes).agg(*errors).first())
-
-
-def _paths_to_leaves(spark: SparkSession, forest: RandomForestRegressionModel) -> list[list[list[float]]]:
-    """Per tree and leaf, from left to right: the predictions of the nodes from the root down to that leaf."""
-    # Only a saved forest shows what its inner nodes predict.
-    folder = new_folder(spark, "fold-forest")
-    forest.save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    columns = ("treeID", "id", "prediction", "leftChild", "rightChild")
-    nodes = {(tree, node): rest for tree, node, *rest in saved.select(*columns).collect()}
-
-    def descend(tree: int, node: int, above: list[float]) -> Iterator[list[float]]:
-        prediction, left, right = nodes[tree, node]
-        path = [*above, prediction]
-        if left < 0:
-            yield path
-        else:
-            yield from descend(tree, left, path)
-            yield from descend(tree, right, path)
-
-    return [list(descend(tree, 0, [])) for tree in range(forest.getNumTrees)]
+    forest = _grow(vectors.where(~held_out), depth, max(tree_counts))
+    errors = [F.sqrt(F.avg((F.col("predictions")[place] - F.col(LABEL)) ** 2)) for place in range(len(tree_counts))]
+    return list(predict_by_first_trees(forest, vectors.where(held_out), tree_counts).agg(*errors).first())

@@ -6,7 +6,7 @@ Only rows whose total and prediction are both finite count, so the two always co
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.numbers import is_finite
+from farelane.functions.numbers import is_finite, varies
 from farelane.operators.snapshot import Snapshot
 
 
@@ -18,8 +18,7 @@ def prediction_error() -> Column:
 def error_measures() -> list[Column]:
     """Aggregates ``rmse`` and ``r2``, both from one pass. ``r2`` is null when the totals don't vary."""
     mean_square = F.avg(prediction_error() ** 2)
-    varies = F.min("trip_total") < F.max("trip_total")
-    r2 = F.when(varies, 1 - F.try_divide(mean_square, F.var_pop("trip_total")))
+    r2 = F.when(varies("trip_total"), 1 - F.try_divide(mean_square, F.var_pop("trip_total")))
     return [F.sqrt(mean_square).alias("rmse"), r2.alias("r2")]
 
 

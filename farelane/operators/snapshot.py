@@ -37,10 +37,14 @@ class Snapshot:
         """The part of the snapshot that meets a condition."""
         return replace(self, rows=self.rows.where(condition))
 
-    def attach_to(self, members: DataFrame, key: str) -> DataFrame:
-        """Inner-join the figures to the rows of their groups, however large one group is."""
+    def select(self, *columns: Column | str) -> Snapshot:
+        """The snapshot with only some columns, or with other names for them."""
+        return replace(self, rows=self.rows.select(*columns))
+
+    def attach_to(self, members: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+        """Join the figures to the rows of their groups, however large one group is; ``how`` is inner or left."""
         if self.small:
-            return members.join(F.broadcast(self.rows), key)
+            return members.join(F.broadcast(self.rows), list(keys), how)
         salted = members.withColumn("_salt", F.pmod(F.hash(*members.columns), F.lit(SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [key, "_salt"]).drop("_salt")
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

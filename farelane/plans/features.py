@@ -3,14 +3,19 @@
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.ml import encoding, features, statistics
+from farelane.ml.feature_store import FeatureStore
 from farelane.ml.features import CALENDAR_FEATURES, LABEL, NUMERIC_FEATURES
 from farelane.operators.cleaning import clean_trips, fill_gaps
 from farelane.plans.loads import CLEAN_TRIPS_SQL, store_history
 from farelane.sources import tables
 from farelane.sources.scratch import new_folder
 
+CHOSEN_NUMBERS = ("trip_seconds", "trip_miles", "direct_distance")
+CHOSEN_CATEGORIES = ("payment_type", "pickup_community_area", "dropoff_community_area", "taxi_id")
+
 _WITH_FEATURES_SQL = f"""
 SELECT * REPLACE (trip_seconds::DOUBLE AS trip_seconds, trip_miles::DOUBLE AS trip_miles),
        trip_miles::DOUBLE / nullif(trip_seconds, 0) AS distance_per_second,
@@ -123,3 +128,49 @@ FROM ({USABLE_TRIPS_SQL})
 JOIN codes payments ON payments.column_name = 'payment_type' AND payments.label = payment_type
 JOIN codes companies ON companies.column_name = 'company' AND companies.label = company
 """
+
+
+def ml_prepare_chosen_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sparse vectors of each trip's measures, payment type, areas and taxi, and return them as stored."""
+    vector = F.unwrap_udt("features")
+    parts = {"size": vector["size"], "indices": vector["indices"], "entries": vector["values"]}
+    return _store_chosen_columns(spark, data_dir).vectors().withColumns(parts).drop("features")
+
+
+_LABELS_SQL = ["''"] * len(CHOSEN_NUMBERS) + [f"{name}::TEXT" for name in CHOSEN_CATEGORIES]
+SPARSE_VECTORS_SQL = f"""
+WITH trips AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, * FROM ({USABLE_TRIPS_SQL})
+), cells AS (
+    SELECT row_no, side, unnest(range({len(_LABELS_SQL)})) AS place,
+           unnest([{", ".join(f"{name}::DOUBLE" for name in CHOSEN_NUMBERS)}]) AS number,
+           unnest([{", ".join(_LABELS_SQL)}]) AS label
+    FROM trips
+), known AS (
+    SELECT place, label, if(min(number) < max(number), stddev_samp(number), NULL) AS scale,
+           row_number() OVER (PARTITION BY place ORDER BY count(*) DESC, label) AS rank
+    FROM cells WHERE side = 'train' AND label IS NOT NULL GROUP BY place, label
+    QUALIFY place < {len(CHOSEN_NUMBERS)} OR rank < count(*) OVER (PARTITION BY place)
+), filled AS (
+    SELECT row_no, position, if(place < {len(CHOSEN_NUMBERS)}, number / scale, 1) AS entry
+    FROM cells JOIN (SELECT *, (row_number() OVER (ORDER BY place, rank) - 1)::INT AS position FROM known)
+    USING (place, label) WHERE entry <> 0
+)
+SELECT trip_id, month, side, trip_total, (SELECT greatest(count(*), {len(CHOSEN_NUMBERS)}) FROM known)::INT AS size,
+       coalesce(indices, []) AS indices, coalesce(entries, []) AS entries
+FROM trips LEFT JOIN (
+    SELECT row_no, list(position ORDER BY position) AS indices, list(entry ORDER BY position) AS entries
+    FROM filled GROUP BY row_no
+) USING (row_no)
+"""
+
+
+def ml_weights_from_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the total on those stored vectors: what each measure, payment type, area and taxi adds to it."""
+    return _store_chosen_columns(spark, data_dir).fit_weights(new_folder(spark, "weights"))
+
+
+def _store_chosen_columns(spark: SparkSession, data_dir: str) -> FeatureStore:
+    store = FeatureStore(spark, new_folder(spark, "feature-store"))
+    store.write(clean_trips(tables.trips_raw(spark, data_dir)), CHOSEN_NUMBERS, CHOSEN_CATEGORIES)
+    return store

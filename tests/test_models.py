@@ -1,5 +1,7 @@
 """Models against exact least squares in numpy, and by their accuracy on held-out trips."""
 
+from dataclasses import astuple
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,7 +10,7 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from farelane.ml import backtest, encoding, importance, least_squares, training, tuning
+from farelane.ml import backtest, encoding, importance, statistics, training, tuning
 from farelane.ml.features import (
     CALENDAR_FEATURES,
     CATEGORIES,
@@ -18,7 +20,7 @@ from farelane.ml.features import (
     usable_trips,
 )
 from farelane.ml.models import FOREST, LINEAR, TotalModel, new_forest
-from farelane.operators import predictions
+from farelane.operators import predictions, snapshot
 from farelane.operators.cleaning import clean_trips
 from farelane.operators.loading import load_trips
 from farelane.plans import models
@@ -77,37 +79,57 @@ def test_vectors_equal_those_of_the_spark_ml_stages(history):
         VectorAssembler(inputCols=["scaled", *codes, *CALENDAR_FEATURES], outputCol="staged"),
     ]
     staged = Pipeline(stages=stages).fit(add_features(trips)).transform(add_features(trips))
-    both = encoding.FeatureSpace.fit(trips).add_vectors(staged.drop(*indexes, *codes))
+    both = encoding.FeatureSpace.of_trips(trips).add_vectors(staged.drop(*indexes, *codes))
     pairs = np.array(values(both.select(vector_to_array("staged"), vector_to_array("features"))))
     np.testing.assert_allclose(pairs[:, 0], pairs[:, 1])
 
 
 def test_arrays_hold_the_same_numbers_as_vectors(spark, odd_dir):
     trips = usable_trips(clean_trips(tables.trips_raw(spark, odd_dir)))
-    space = encoding.FeatureSpace.fit(trips.where("payment_type = 'Cash' AND company <> 'Blue Cab'"))
+    space = encoding.FeatureSpace.of_trips(trips.where("payment_type = 'Cash' AND company <> 'Blue Cab'"))
     vectors = space.add_vectors(add_features(trips)).select(vector_to_array("features"))
     assert values(space.add_arrays(add_features(trips)).select("features")) == values(vectors)
 
 
 def test_a_single_trip_has_no_codes_and_no_spread(spark):
     trips = clean_trips(raw_trips(spark, [trip(start="2024-01-05 22:00")]))
-    vectors = encoding.FeatureSpace.fit(trips).add_vectors(add_features(trips))
+    vectors = encoding.FeatureSpace.of_trips(trips).add_vectors(add_features(trips))
     assert values(vectors.select(vector_to_array("features"))) == [([0] * 7 + [22, 1],)]
 
 
-def test_unknown_kinds_and_runaway_labels_are_refused(history, monkeypatch):
+def test_a_feature_that_is_constant_over_uneven_files_has_no_spread(spark, tmp_path):
+    rows = [
+        trip(start=f"2024-0{month}-04 08:00", trip_seconds=700, trip_miles=3.3, trip_total=10.0 + month)
+        for month, count in enumerate([49, 7, 13, 29], start=1)
+        for _ in range(count)
+    ]
+    table = load_trips(raw_trips(spark, rows), str(tmp_path / "trips"))
+    assert {row[1:] for row in statistics.scale_summary(table.read()).collect()} == {(98, 0, 0, 0, 0)}
+    assert {row.correlation for row in statistics.feature_correlations(table.read()).collect()} == {None}
+    vectors = encoding.build_feature_table(spark, table.path, str(tmp_path / "rejects")).collect()
+    assert {value for row in vectors for value in row.features[:7]} == {0}
+    assert TotalModel.fit(LINEAR, table.read()).formula.scales[:5] == [0] * 5
+
+
+def test_only_the_exact_text_of_a_label_is_known(spark):
+    awkward = ["", " ", "cab", "Cab", '"\\\n', "a\0b", "\u00e9", "e\u0301", "\U0001f695", "x" * 60_000]
+    rows = [trip(company=name, trip_total=1.0 + place) for place, name in enumerate(awkward)]
+    model = TotalModel.fit(LINEAR, clean_trips(raw_trips(spark, rows)))
+    rows += [trip(company=name) for name in ("cab ", "a", None)]
+    scored = model.score(clean_trips(raw_trips(spark, rows)), "company")
+    assert [row.prediction for row in scored.collect()] == pytest.approx([*range(1, 11), None, None, None])
+
+
+def test_unknown_kinds_are_refused(history):
     with pytest.raises(ValueError, match="kind of encoding"):
         encoding.encode_labels(history, "hashing")
     with pytest.raises(ValueError, match="the model must be"):
         TotalModel.fit("Guesswork", history)
-    monkeypatch.setattr(encoding, "MAX_LABELS", 5)
-    with pytest.raises(ValueError, match="too many"):
-        encoding.FeatureSpace.fit(history)
 
 
-@pytest.mark.parametrize("max_types", [3, 500], ids=["vectors", "sums"])
-def test_the_linear_model_is_exact_least_squares(spark, filled_dir, monkeypatch, max_types):
-    monkeypatch.setattr(least_squares, "MAX_PAYMENT_TYPES", max_types)
+@pytest.mark.parametrize("max_rows", [0, 1000], ids=["salted", "broadcast"])
+def test_the_linear_model_is_exact_least_squares(spark, filled_dir, monkeypatch, max_rows):
+    monkeypatch.setattr(snapshot, "MAX_BROADCAST_ROWS", max_rows)
     train, test = sides(filled_dir)
     found = models.ml_linear_regression(spark, filled_dir).toPandas()
     assert knows(train, test).all()
@@ -115,9 +137,10 @@ def test_the_linear_model_is_exact_least_squares(spark, filled_dir, monkeypatch,
 
 
 def test_the_linear_fit_finds_the_labels_and_scales_on_the_way(split):
-    found, expected = split.fit(LINEAR).space, encoding.FeatureSpace.fit(split.train)
-    assert (found.labels, found.row_count) == (expected.labels, expected.row_count)
-    assert found.scales == pytest.approx(expected.scales)
+    found, expected = split.fit(LINEAR), encoding.FeatureSpace.of_trips(split.train)
+    assert_same_rows(*(values(table.rows.select("column_name", "label")) for table in (found.effects, expected.labels)))
+    assert found.train_rows == expected.row_count
+    assert found.formula.scales[:4] == pytest.approx(list(expected.scales.values())[:4])
 
 
 def test_an_unknown_company_is_priced_like_the_average_one(spark):
@@ -127,13 +150,15 @@ def test_an_unknown_company_is_priced_like_the_average_one(spark):
     assert [row.prediction for row in model.predict(new_trips).collect()] == pytest.approx([10, 30, 15])
 
 
-def test_thousands_of_companies_each_get_their_own_effect(spark, tmp_path):
+def test_25_000_companies_each_get_their_own_effect(spark, tmp_path):
     rows = [
         trip(company=f"firm {firm}", trip_miles=miles, trip_total=firm % 17 + 2 * miles)
-        for firm in range(3000)
+        for firm in range(25_000)
         for miles in (1 + firm % 5, 9)
     ]
-    trips = load_trips(raw_trips(spark, rows), str(tmp_path)).read()
+    trips = load_trips(raw_trips(spark, rows), str(tmp_path / "trips")).read()
+    table = encoding.build_feature_table(spark, str(tmp_path / "trips"), str(tmp_path / "rejects"))
+    assert len(table.first().features) == 7 + 24_999 + 2
     totals, predicted = np.transpose(values(TotalModel.fit(LINEAR, trips).score(trips, "trip_total").drop("status")))
     np.testing.assert_allclose(predicted, totals, atol=1e-6)
 
@@ -149,9 +174,9 @@ def test_the_forest_halves_the_error_of_the_mean(spark, sample_dir):
 
 def test_held_out_totals_never_reach_the_fit(history, split):
     altered = history.withColumn("trip_total", F.col("trip_total") * F.when(in_training(), 1).otherwise(100))
-    first, second = (each.fit(LINEAR).regressor for each in (split, training.Split.of(altered)))
-    assert [first.intercept, *first.slopes] == pytest.approx([second.intercept, *second.slopes])
-    assert all(first.effects[name] == pytest.approx(second.effects[name]) for name in CATEGORIES)
+    first, second = (each.fit(LINEAR) for each in (split, training.Split.of(altered)))
+    assert_same_rows([astuple(first.formula)], [astuple(second.formula)], tolerance=1e-6)
+    assert_same_rows(values(first.effects.rows), values(second.effects.rows), tolerance=1e-6)
 
 
 def test_the_comparison_agrees_with_the_files_it_writes(split, sample_dir, tmp_path):
@@ -214,8 +239,8 @@ def test_the_backtest_equals_refitting_every_month(spark, sample_dir):
     assert_same_rows(values(models.ml_backtest_by_month(spark, sample_dir)), expected_backtest(sample_dir), 1e-6)
 
 
-def test_the_backtest_refits_with_spark_ml_when_cells_are_many(history, sample_dir, monkeypatch):
-    monkeypatch.setattr(least_squares, "MAX_CELLS", 5)
+def test_the_backtest_is_the_same_when_effects_are_too_many_to_broadcast(history, sample_dir, monkeypatch):
+    monkeypatch.setattr(snapshot, "MAX_BROADCAST_ROWS", 5)
     found = backtest.backtest_by_month(history.where("month < '2024-04'"))
     assert_same_rows(values(found), expected_backtest(sample_dir, before="2024-04"), 1e-6)
 
@@ -229,17 +254,28 @@ def test_tuning_saves_and_tests_the_forest_that_validates_best(spark, split, tmp
     stump, deep = tuning.tune_forest(split, str(tmp_path), depths=(1, 6), tree_counts=(5,), folds=2).collect()
     assert deep.chosen and not stump.chosen and deep.cv_rmse < stump.cv_rmse and stump.test_rmse is None
     saved = TotalModel.load(spark, str(tmp_path))
-    assert (saved.regressor.getMaxDepth(), saved.regressor.getNumTrees) == (6, 5)
+    assert (saved.forest.getMaxDepth(), saved.forest.getNumTrees) == (6, 5)
     tested = saved.predict(split.test).toPandas()
     assert deep.test_rmse == pytest.approx(rmse(tested.prediction, tested))
 
 
-def test_a_forest_cut_down_predicts_like_one_grown_to_that_size(split):
-    space = encoding.FeatureSpace.fit(split.train)
+def test_the_tuning_query_saves_its_winner(spark, sample_dir, split, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "new_folder", lambda *_: str(tmp_path))
+    candidates = models.ml_forest_tuning(spark, sample_dir).collect()
+    (winner,) = (row for row in candidates if row.chosen)
+    assert len({row.cv_rmse for row in candidates}) == 12 and winner.cv_rmse == min(row.cv_rmse for row in candidates)
+    saved = TotalModel.load(spark, str(tmp_path))
+    assert (saved.forest.getMaxDepth(), saved.forest.getNumTrees) == winner[:2]
+    tested = saved.predict(split.test).toPandas()
+    assert winner.test_rmse == pytest.approx(rmse(tested.prediction, tested))
+
+
+def test_the_first_trees_predict_like_a_forest_of_their_own(split):
+    space = encoding.FeatureSpace.of_trips(split.train)
     train, test = (space.add_vectors(add_features(side)) for side in (split.train, split.test))
-    large, shallow = (new_forest().setMaxDepth(depth).setNumTrees(3).fit(train) for depth in (6, 2))
-    found = values(tuning.predict_at_sizes(large, test, [(6, 3), (2, 3), (6, 1)]).select("predictions"))
-    expected = [values(model.transform(test).select("prediction")) for model in (large, shallow, large.trees[0])]
+    forest = new_forest().setNumTrees(3).fit(train)
+    expected = [values(model.transform(test).select("prediction")) for model in (forest, forest.trees[0])]
+    found = values(tuning.predict_by_first_trees(forest, test, [3, 1]).select("predictions"))
     np.testing.assert_allclose(np.vstack(found), np.hstack(expected))
 
 
