@@ -1,58 +1,99 @@
-"""Jobs that bring trips into the stored table: first loads, reloads and restartable batch loads."""
+"""Jobs that bring trips into the stored table: first loads, reloads, backfills and restartable batch loads."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelane.functions.times import month_of
+from farelane.functions.times import clock_time, month_of
 from farelane.operators.cleaning import clean_trips
+from farelane.operators.maintenance import month_totals
 from farelane.operators.sql_views import register_raw_trips
-from farelane.schema import CLEAN_SCHEMA, FEED_SCHEMA, START, TRIP_COLUMNS
+from farelane.schema import CLEAN_SCHEMA, FEED_SCHEMA, START, TRIP_COLUMNS, UNKNOWN_START
+from farelane.session import run_together
 from farelane.sources import files
+from farelane.sources.literals import literal_table
 from farelane.sources.month_table import MonthTable, gather_months
-from farelane.sources.sizing import is_small
+from farelane.sources.rejects import set_aside
+from farelane.sources.scratch import materialize
 from farelane.sources.trip_csv import read_trip_csv
 
 logger = logging.getLogger(__name__)
 
+_BACKFILL_SCHEMA = "month string, rows_before bigint, rows_removed bigint, rows_added bigint, rows_set_aside bigint"
 
-def load_trips(raw: DataFrame, table_path: str, scattered: bool = False) -> MonthTable:
+
+def load_trips(raw: DataFrame, table_path: str) -> MonthTable:
     """Clean trips and append them to the table, which is created if need be. A rerun adds them again.
 
-    A large load shuffles nothing, and each task leaves a file in each month that it sees. Say
-    ``scattered`` for input that spans years in no order, to gather the months first and avoid small
-    files. A small load is always gathered.
+    One shuffle gathers the months, so that late rows and unknown starts don't leave a tiny file in every task.
     """
     table = MonthTable(raw.sparkSession, table_path)
-    table.append(_ready_to_store(raw, scattered))
+    table.append(_ready_to_store(raw))
     return table
 
 
-def load_csv(spark: SparkSession, csv_path: str, table_path: str, scattered: bool = False) -> MonthTable:
+def load_csv(spark: SparkSession, csv_path: str, table_path: str) -> MonthTable:
     """The whole load job, from CSV files to the cleaned table. The raw rows stay behind as a SQL view.
 
     A load that fails raises Spark's error and adds no rows.
     """
     raw = read_trip_csv(spark, csv_path)
     register_raw_trips(raw)
-    return load_trips(raw, table_path, scattered)
+    return load_trips(raw, table_path)
+
 
+def reload_months(table: MonthTable, extract: DataFrame, first: str, last: str, rejects_path: str) -> list[str]:
+    """Replace those of the months ``first`` to ``last`` that occur in a fresh extract of raw trips, and return them.
 
-def reload_months(table: MonthTable, extract: DataFrame) -> list[str]:
-    """Replace every month that occurs in a fresh extract of raw trips, and return those. A rerun changes nothing."""
-    return table.replace(_ready_to_store(extract))
+    Trips of other months, and those without a start, are set aside in ``rejects_path``, so a stray row can't
+    displace a month of history. A rerun changes nothing.
+    """
+    first, last = (f"{datetime.strptime(month, '%Y-%m'):%Y-%m}" for month in (first, last))
+    wanted = month_of(START).between(first, last).eqNullSafe(True)
+    set_aside(clean_trips(extract.where(~wanted).select(*TRIP_COLUMNS)), rejects_path)
+    return table.replace(_ready_to_store(extract.where(wanted)))
 
 
-def _ready_to_store(raw: DataFrame, scattered: bool = False) -> DataFrame:
-    trips = raw.select(*TRIP_COLUMNS)
-    if scattered or is_small(trips):
-        # Cleaning comes after the shuffle, where all cores share it however few tasks the scan has.
-        trips = gather_months(trips.withColumn("month", month_of(START))).drop("month")
-    return clean_trips(trips)
+def backfill_csv(table: MonthTable, csv_path: str, first: str, last: str, rejects_path: str) -> DataFrame:
+    """Make the trips in CSV files the table's only ones that start from time ``first`` to ``last``, both included.
+
+    Stored trips outside the range stay, also in the months that it cuts, and other months' files aren't
+    touched. Fresh trips outside it, or without a start, are set aside in ``rejects_path``. A rerun changes
+    nothing. Returns per month the rows before, removed, added, set aside and after, and the fares after.
+    """
+    ends = [datetime.fromisoformat(end) for end in (first, last)]
+    if ends != sorted(ends):
+        raise ValueError(f"the range ends at {last}, before its beginning at {first}")
+    start = F.col(START)
+    inside = start.between(*(clock_time(str(end)) for end in ends)) & (start != clock_time(UNKNOWN_START))
+
+    def count(rows: DataFrame) -> dict[str, list[int]]:
+        counts = rows.groupBy("month").agg(F.count_if(inside), F.count_if(~inside)).collect()
+        return defaultdict(lambda: [0, 0], {month: both for month, *both in counts})
+
+    stored = count(table.recover().read())
+    fresh = materialize(clean_trips(read_trip_csv(table.spark, csv_path)), "backfill")
+    landed, _ = run_together(table.spark, partial(count, fresh), partial(set_aside, fresh.where(~inside), rejects_path))
+    months = sorted({*stored, *landed})
+    touched = [month for month in months if stored[month][0] or landed[month][0]]
+    table.replace(table.read(touched).where(~inside).unionByName(gather_months(fresh.where(inside))), touched)
+
+    changes = [(month, sum(stored[month]), stored[month][0], *landed[month]) for month in months]
+    after = month_totals(table.read()).withColumnRenamed("trip_count", "rows_after")
+    report = literal_table(table.spark, changes, _BACKFILL_SCHEMA).join(after, "month", "left")
+    return report.withColumns({name: F.zeroifnull(name) for name in ("rows_after", "total_fare")})
+
+
+def _ready_to_store(raw: DataFrame) -> DataFrame:
+    """Cleaning comes after the shuffle, where all cores share it however few tasks the scan has."""
+    return clean_trips(gather_months(raw.select(*TRIP_COLUMNS, month_of(START).alias("month"))).drop("month"))
 
 
 class BatchLoader:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.sources.literals import literal_table
-from farelane.sources.month_table import MonthTable, gather_months
+from farelane.sources.month_table import MonthTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -41,9 +41,10 @@ def change_report(table: MonthTable, rows_before: dict[str, int]) -> DataFrame:
 def remove_repeats(table: MonthTable, months: Iterable[str] | None = None) -> None:
     """Keep one of each set of rows that are equal in every column, in some months or in all.
 
-    Copies collapse within each task before the shuffle, so a huge set of them is no hot spot.
+    Copies collapse within each task before the shuffle, so a huge set of them is no hot spot. That is the only
+    shuffle, so each of its partitions leaves a file in each month; ``compact_months`` merges those.
     """
-    table.replace(gather_months(table.recover().read(months).distinct()))
+    table.replace(table.recover().read(months).distinct())
 
 
 def file_layout(table: MonthTable) -> dict[str, MonthFiles]:

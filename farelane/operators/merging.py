@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.operators.cleaning import clean_trips, fill_gaps
+from farelane.operators.skew import ROWS_PER_SALT, join_groups
 from farelane.schema import TRIP_COLUMNS
 from farelane.session import run_together
-from farelane.sources.month_table import MonthTable, gather_months, rows_per_month
+from farelane.sources.month_table import MonthTable, rows_per_month
+from farelane.sources.rejects import set_aside
 from farelane.sources.scratch import materialize
 
 # Of two rows with one trip id, the one that is greater in these columns is the later version.
@@ -28,32 +30,46 @@ def merge_corrections(table: MonthTable, feed: DataFrame, rejects_path: str) ->
     """Make each trip id's latest delivered row its only stored row, in whatever month the old ones lay.
 
     Only months that gain or lose rows are rewritten, and they are returned. Feed rows without an id
-    are appended to ``rejects_path``. Merging the same feed again leaves the table's rows as they are.
+    are set aside in ``rejects_path``. Merging the same feed again changes neither table.
 
-    Whole stored rows are shuffled only if even the ids that displace some are too many to broadcast.
-    Adaptive execution then splits an id that has very many stored rows.
+    The months are found from ids alone. Whole stored rows aren't shuffled if the ids that displace some
+    can be broadcast, and once otherwise; each task then leaves a file in each month, for compaction to merge.
     """
     stored_ids = table.recover().read().select("trip_id", "month")
-    rejects = feed.where(F.col("trip_id").isNull()).hint("rebalance")
     incoming, _ = run_together(
         table.spark,
         lambda: materialize(clean_trips(latest_versions(feed).select(*TRIP_COLUMNS)), "corrections"),
-        lambda: rejects.write.mode("append").parquet(rejects_path),
+        lambda: set_aside(feed.where(F.col("trip_id").isNull()), rejects_path),
     )
-
     ids = incoming.select("trip_id")
-    few = _can_broadcast(ids)
-    if few:
-        displaced = stored_ids.join(F.broadcast(ids), "trip_id", "left_semi")
+    if _can_broadcast(ids):
+        displaced, decisions = stored_ids.join(F.broadcast(ids), "trip_id", "left_semi"), None
     else:
-        displaced = materialize(stored_ids.distinct().join(ids.hint("merge"), "trip_id"), "displaced")
-        ids = displaced.select("trip_id")
-        few = _can_broadcast(ids)
+        decisions = _decide_ids(stored_ids, ids)
+        ids = decisions.where("displaced").select("trip_id")
+        displaced = decisions.where("displaced").select(F.explode("months").alias("month"))
 
     touched = rows_per_month(displaced.select("month").union(incoming.select("month")))
-    kept = table.read(touched).join(ids.hint("broadcast" if few else "merge"), "trip_id", "left_anti")
-    merged = kept.unionByName(gather_months(incoming)) if few else gather_months(kept.unionByName(incoming))
-    return table.replace(merged, touched)
+    if decisions is None or _can_broadcast(ids):
+        kept = table.read(touched).join(F.broadcast(ids), "trip_id", "left_anti")
+    else:
+        kept = _without_displaced(table.read(touched), decisions)
+    return table.replace(kept.unionByName(incoming), touched)
+
+
+def _decide_ids(stored_ids: DataFrame, incoming_ids: DataFrame) -> DataFrame:
+    """The stored ids that are ``displaced``, or so frequent that they need a salt, with their rows and months."""
+    counted = stored_ids.dropna().groupBy("trip_id").agg(F.expr("count(*) copies"), F.expr("collect_set(month) months"))
+    judged = counted.join(incoming_ids.withColumn("displaced", F.lit(True)), "trip_id", "left")
+    return materialize(judged.where(F.col("displaced") | (F.col("copies") > ROWS_PER_SALT)), "displaced")
+
+
+def _without_displaced(stored: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Rows without an id can't match, so they go around the join. Copies are salted by their place on disk."""
+    has_id = F.col("trip_id").isNotNull()
+    placed = stored.where(has_id).withColumn("_place", F.hash("_metadata.file_name", "_metadata.row_index"))
+    judged = join_groups(placed, decisions.drop("months"), "trip_id", "copies", "_place")
+    return judged.where(F.col("displaced").isNull()).select(*stored.columns).union(stored.where(~has_id))
 
 
 def _can_broadcast(ids: DataFrame) -> bool:

@@ -82,8 +82,9 @@ def etl_reload_months(spark: SparkSession, data_dir: str) -> DataFrame:
     table = store_history(spark, data_dir)
     delivered = tables.trip_feed(spark, data_dir).select(*TRIP_COLUMNS)
     extract = started_between(tables.trips_raw(spark, data_dir).unionByName(delivered), *HALF_YEAR)
-    loading.reload_months(table, extract)
-    months = loading.reload_months(table, extract)
+    rejects = new_folder(spark, "rows-outside-range")
+    for _ in range(2):
+        months = loading.reload_months(table, extract, "2024-01", "2024-06", rejects)
     replaced = F.col("month").isin(months).alias("replaced")
     return maintenance.month_totals(table.read()).select("month", replaced, "trip_count", "total_fare")
 
@@ -97,6 +98,26 @@ SELECT month, false, count(*), sum(fare) FROM history ANTI JOIN fresh USING (mon
 """
 
 
+def etl_backfill_range(
+    spark: SparkSession, data_dir: str, first: str = "2024-02-10 06:00:00", last: str = "2024-04-20 18:00:00"
+) -> DataFrame:
+    """Replace a time range of the stored history from the landed CSV files; give what happened to each month."""
+    folder = new_folder(spark, "backfill")
+    write_csv_lines(tables.trip_csv_lines(spark, data_dir).where(is_data_line()), f"{folder}/landed")
+    return loading.backfill_csv(store_history(spark, data_dir), f"{folder}/landed", first, last, f"{folder}/rejects")
+
+
+BACKFILL_REPORT_SQL = f"""
+SELECT month, count(*) FILTER (stored) AS rows_before, count(*) FILTER (stored AND inside) AS rows_removed,
+       count(*) FILTER (inside AND NOT stored) AS rows_added,
+       count(*) FILTER (NOT (inside OR stored)) AS rows_set_aside,
+       count(*) FILTER (inside <> stored) AS rows_after, coalesce(sum(fare) FILTER (inside <> stored), 0) AS total_fare
+FROM (SELECT *, trip_start_timestamp BETWEEN '2024-02-10 06:00:00' AND '2024-04-20 18:00:00' AS inside
+      FROM (SELECT true AS stored, * FROM ({CLEAN_TRIPS_SQL}) UNION ALL SELECT false, * FROM ({CLEAN_CSV_TRIPS_SQL})))
+GROUP BY month
+"""
+
+
 def etl_restart_after_stop(spark: SparkSession, data_dir: str, stop_at_batch: int = 6) -> DataFrame:
     """A recovery drill: stop a load between writing a batch and recording it, restart it, and rerun it.
 

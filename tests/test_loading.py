@@ -7,7 +7,6 @@ from farelane.operators import loading, maintenance, merging
 from farelane.operators.cleaning import clean_trips
 from farelane.plans import loads
 from farelane.schema import CLEAN_SCHEMA
-from farelane.sources import sizing
 from farelane.sources.month_table import rows_per_month
 from farelane.sources.trip_csv import write_trip_csv
 from tests.support import assert_same_rows, at, data_files, duck, feed_rows, raw_trips, trip, values
@@ -36,13 +35,11 @@ def test_a_csv_load_appends_and_leaves_a_view(spark, tmp_path):
     assert values(spark.sql("SELECT count(*), count(trip_start_timestamp) FROM raw_trips")) == [(2, 1)]
 
 
-@pytest.mark.parametrize(("scattered", "file_count"), [(False, 8), (True, 2)])
-def test_a_large_load_gathers_its_months_only_on_request(spark, tmp_path, monkeypatch, scattered, file_count):
-    monkeypatch.setattr(sizing, "SMALL_BYTES_PER_CORE", 0)
+def test_a_load_gathers_months_that_are_scattered_over_tasks(spark, tmp_path):
     raw = raw_trips(spark, [trip(), trip(start=None)] * 40).repartition(4)
-    table = loading.load_trips(raw, str(tmp_path), scattered)
+    table = loading.load_trips(raw, str(tmp_path))
     assert rows_per_month(table.read()) == {"2024-01": 40, "1990-01": 40}
-    assert len(data_files(tmp_path)) == file_count
+    assert len(data_files(tmp_path)) == 2
 
 
 def test_a_failed_load_is_raised(spark, tmp_path):
@@ -67,12 +64,35 @@ def test_appending_rewrites_no_file(spark, table):
     assert before.items() < data_files(table.path).items()
 
 
-def test_a_reload_touches_only_its_months_and_can_be_repeated(spark, table):
-    untouched = files_of(table, "2024-09")
+def test_a_reload_touches_only_its_months_and_can_be_repeated(spark, table, tmp_path):
+    loading.load_trips(raw_trips(spark, [trip(start=None)] * 5), table.path)
+    untouched, rejects = [files_of(table, month) for month in ("1990-01", "2024-09")], str(tmp_path / "rejects")
+    starts = ["2024-01-09", "2024-03-31 23:59:59", None, None, "2024-09-09"]
     for _ in range(2):
-        loading.reload_months(table, raw_trips(spark, [trip(start="2024-01-09"), trip(start="2024-03-09")]))
-    assert rows_per_month(table.read()) == {"2024-01": 1, "2024-02": 2, "2024-03": 1, "2024-09": 1}
-    assert files_of(table, "2024-09") == untouched
+        extract = raw_trips(spark, [trip(start=start) for start in starts])
+        assert loading.reload_months(table, extract, "1990-01", "2024-03", rejects) == ["2024-01", "2024-03"]
+    assert rows_per_month(table.read()) == {"1990-01": 5, "2024-01": 1, "2024-02": 2, "2024-03": 1, "2024-09": 1}
+    assert [files_of(table, month) for month in ("1990-01", "2024-09")] == untouched
+    assert rows_per_month(spark.read.parquet(rejects)) == {"1990-01": 2, "2024-09": 1}
+    with pytest.raises(ValueError, match="unconverted data"):
+        loading.reload_months(table, extract, "2024-01-15", "2024-03", rejects)
+
+
+def test_a_backfill_cuts_months_at_its_range_and_can_be_repeated(spark, table, tmp_path):
+    untouched, csv, rejects = files_of(table, "2024-09"), str(tmp_path / "csv"), str(tmp_path / "rejects")
+    starts = ["2024-01-06", "2024-03-10 12:00", "2024-03-10 12:00:01", None]
+    write_trip_csv(raw_trips(spark, [trip(trip_id="fresh", start=start, fare=1.0) for start in starts]), csv)
+    assert sorted(values(loading.backfill_csv(table, csv, "2024-01-06", "2024-03-10 12:00", rejects))) == [
+        ("1990-01", 0, 0, 0, 1, 0, 0),
+        ("2024-01", 2, 1, 1, 0, 2, 11),
+        ("2024-02", 2, 2, 0, 0, 0, 0),
+        ("2024-03", 0, 0, 1, 1, 1, 1),
+        ("2024-09", 1, 0, 0, 0, 1, 10),
+    ]
+    rows = values(table.read())
+    loading.backfill_csv(table, csv, "2024-01-06", "2024-03-10 12:00", rejects)
+    assert_same_rows(values(table.read()), rows)
+    assert files_of(table, "2024-09") == untouched and spark.read.parquet(rejects).count() == 2
 
 
 @pytest.mark.parametrize("max_id_bytes", [0, 50, 2**20], ids=["shuffled", "known ids broadcast", "broadcast"])
@@ -89,14 +109,14 @@ def test_a_correction_can_empty_a_month(spark, table, tmp_path, monkeypatch, max
             trip(trip_id=None),
         ],
     )
-    for attempt in ("first", "second"):
-        merging.merge_corrections(table, feed, str(tmp_path / attempt))
+    for _ in range(2):
+        merging.merge_corrections(table, feed, str(tmp_path / "rejects"))
         assert_same_rows(
             values(table.read().select("trip_id", "month", "fare")),
             [("moves", "2024-01", 0.0), ("stays", "2024-01", 10.0), (None, "2024-01", 10.0)]
             + [("new", "2024-05", 10.0), ("far", "2024-09", 10.0)],
         )
-        assert values(spark.read.parquet(str(tmp_path / attempt)).select("feed_id")) == [(4,)]
+        assert values(spark.read.parquet(str(tmp_path / "rejects")).select("feed_id")) == [(4,)]
     assert files_of(table, "2024-09") == untouched
 
 
