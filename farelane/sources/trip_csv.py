@@ -1,36 +1,58 @@
 """Trips as CSV files: 23 fields by position, under one header line per file."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.csv_text import DIALECT, text_schema, typed_trip
+from farelane.functions.csv_text import DIALECT, split_fields, typed_trip
 from farelane.schema import TRIP_COLUMNS
 
 HEADER = ",".join(TRIP_COLUMNS)
 
-_FILE_OPTIONS = {**DIALECT, "header": "true"}
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def read_trip_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read CSV files into the fixed trip schema.
 
-    The header is skipped whatever it says, and so are blank lines. A missing or unreadable field is
-    null and the rest of its row stays; fields after the 23rd are ignored.
+    Lines end in LF or CRLF. A file's first line is skipped whatever it says, and so are lines of nothing but
+    spaces; every other line gives exactly one row. A missing or unreadable field is null and the rest of its
+    row stays; fields after the 23rd are ignored.
     """
-    fields = spark.read.options(**_FILE_OPTIONS).schema(text_schema(TRIP_COLUMNS)).csv(path)
-    return fields.withColumns(typed_trip())
+    return _parse_lines(spark.read.text(path, lineSep="\n"))
 
 
 def stream_trip_csv(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Like ``read_trip_csv``, as a stream of the files that land in a folder."""
-    reader = spark.readStream.options(**_FILE_OPTIONS, **options).schema(text_schema(TRIP_COLUMNS))
-    return reader.csv(folder).withColumns(typed_trip())
+    return _parse_lines(spark.readStream.options(**options).text(folder, lineSep="\n"))
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """Files are read as text, because Spark's CSV source drops a line of tabs without a word."""
+
+    @F.pandas_udf("boolean")
+    def opens_file(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        """No built-in expression sees the row before without a shuffle. Only a number per line leaves the JVM."""
+        previous = 0
+        for file_keys in batches:
+            yield (file_keys != 0) & (file_keys != file_keys.shift(fill_value=previous))
+            previous = file_keys.iloc[-1]
+
+    file_key = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
+    line = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
+    return (
+        lines.select(line, opens_file.asNondeterministic()(file_key).alias("is_header"))
+        .where(~F.col("is_header") & (F.trim("line") != ""))
+        .select(split_fields("line", TRIP_COLUMNS))
+        .withColumns(typed_trip())
+    )
 
 
 def write_trip_csv(trips: DataFrame, folder: str) -> None:
     """Write raw trips so that ``read_trip_csv`` gives them back. Empty text and NaN come back as null."""
-    writer = trips.select(*TRIP_COLUMNS).write.options(**_FILE_OPTIONS, timestampNTZFormat=_TIME_FORMAT)
+    writer = trips.select(*TRIP_COLUMNS).write.options(**DIALECT, header=True, timestampNTZFormat=_TIME_FORMAT)
     writer.csv(folder)
 
 

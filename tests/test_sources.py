@@ -1,4 +1,5 @@
 import itertools
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,11 +8,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farelane.operators.cleaning import clean_trips
-from farelane.sources import files, scratch
+from farelane.operators.csv_repair import quarantine_bad_lines
+from farelane.sources import files, scratch, tables
 from farelane.sources.literals import literal_table
 from farelane.sources.month_table import MonthTable, rows_per_month
 from farelane.sources.result_csv import export_result_csv, write_result_csv
 from farelane.sources.trip_csv import HEADER, read_trip_csv, write_csv_lines, write_trip_csv
+from farelane.streaming.ingest import load_landed_csv
 from tests.support import assert_same_rows, data_files, raw_trips, trip, values
 
 
@@ -31,6 +34,32 @@ def test_each_file_loses_its_own_header_and_bad_values_become_null(spark, tmp_pa
     assert_same_rows(values(rows), [("one", 60, None), ("two", None, 1.5), ("three", None, None)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_every_data_line_gives_one_row_in_batch_and_stream(spark, tmp_path, line_end):
+    # A made-up file with a blank header and lines that are damaged on purpose.
+    lines = ["", "\t", "c,d\re,f", " ", "", "good" + "," * 22]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "odd.csv").write_bytes(line_end.join([*lines, ""]).encode())
+    batch = read_trip_csv(spark, str(tmp_path / "csv"))
+    streamed = load_landed_csv(spark, str(tmp_path / "csv"), str(tmp_path / "job"))
+    for rows in (batch, streamed):
+        assert_same_rows(values(rows.select("trip_id", "taxi_id")), [("\t", None), ("c", "d\re"), ("good", None)])
+    assert batch.where("dropoff_centroid_location IS NOT NULL").isEmpty()
+
+    landed = literal_table(spark, [(1, *numbered) for numbered in enumerate(lines, start=1)], tables.CSV_LINES_SCHEMA)
+    checked = quarantine_bad_lines(landed, str(tmp_path / "checked"))
+    assert checked.accepted.count() + checked.quarantined.count() == batch.count()
+
+
+def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("\n".join(map(str, range(-1, 40_000))))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert sorted(int(row.trip_id) for row in read_trip_csv(spark, str(tmp_path)).collect()) == list(range(40_000))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_every_file_of_lines_has_one_header(spark, tmp_path):
     lines = [f'{number},"a,b", \\' for number in range(50)]
     rows = literal_table(spark, [(line,) for line in lines], "line string").repartition(4)
@@ -103,10 +132,33 @@ def test_a_replacement_that_is_cut_off_is_finished_by_the_next_writer(spark, tab
     with pytest.raises(RuntimeError, match="half-way"):
         table.read()
     assert values(table.prepare().read().select("company")) == [("New Cab",)] * 3
-    (former,) = Path(table.path).glob("_swaps/*/old")
+    (former,) = Path(table.path).glob("_former/*/old")
     assert values(spark.read.parquet(str(former)).select("company")) == [("Blue Cab",)] * 3
 
 
+def test_expired_folders_hold_nothing_that_the_table_needs(table):
+    for name in ("first", "second", "third"):
+        table.replace(table.read().withColumn("company", F.lit(name)))
+    expired = table.expired_folders(keep=1)
+    assert len(expired) == 2 and table.expired_folders(keep=5) == []
+    for folder in expired:
+        shutil.rmtree(folder)
+    assert values(table.read().select("company")) == [("third",)] * 3
+    (kept,) = table.expired_folders(keep=0)
+    assert values(table.spark.read.parquet(f"{kept}/old").select("company")) == [("second",)] * 3
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3), "earlier")
+    with scratch.scratch_scope(spark):
+        outer = scratch.materialize(spark.range(3), "outer").inputFiles()[0]
+        with pytest.raises(OSError, match="made-up"), scratch.scratch_scope(spark):
+            inner = scratch.materialize(spark.range(3), "inner").inputFiles()[0]
+            raise OSError("made-up failure")
+        assert files.exists(spark, outer) and not files.exists(spark, inner)
+    assert not files.exists(spark, outer) and earlier.count() == 3
+
+
 def test_scratch_folders_are_new_and_on_shared_storage(spark):
     first, second = scratch.new_folder(spark, "x"), scratch.new_folder(spark, "x")
     assert first != second
