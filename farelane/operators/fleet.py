@@ -1,8 +1,8 @@
 """What single taxis do: their shifts, the trips that they report at the same time, and their empty runs.
 
 Unregistered meters share one id with a large part of all trips, so nothing here gathers a taxi's
-trips in one place. The only windows over a whole taxi see one row per stretch of time, however
-many trips fall in it.
+trips in one place. Trips are merged into stretches of time where that is possible, and the sequence of
+a busy id is cut into ranges of equal size.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from farelane.functions.geo import great_circle_km, is_located
 from farelane.functions.numbers import zero_if_missing
-from farelane.functions.times import DAY, HOUR, in_seconds, interval_of, time_slice, whole_seconds
-from farelane.operators.running import add_next
+from farelane.functions.times import DAY, HOUR, in_seconds, interval_of, month_of, time_slice, whole_seconds
+from farelane.operators.running import add_neighbours
 from farelane.schema import DROPOFF_POINT, END, PICKUP_POINT, START, UNKNOWN_AREA
 
 SHIFT_BREAK_SECONDS = 4 * HOUR
@@ -62,13 +62,12 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
         .withColumn("anchor", _anchor())
         .groupBy("taxi_id", "anchor", F.when(F.col("anchor").isNull(), F.col(START)))
         .agg(F.count("*").alias("trips"), F.min(START).alias("start"), F.max(END).alias("end"))
+        .select("taxi_id", "trips", "start", "end")
     )
-    in_order = Window.partitionBy("taxi_id").orderBy("start")
-    busy_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    overlaps = (F.col("trips") > 1) | (F.col("busy_until") > F.col("start")) | (F.col("next_start") < F.col("end"))
-    newly_busy = F.greatest("end", "busy_until") - F.greatest("start", "busy_until")
+    overlaps = (F.col("trips") > 1) | (F.col("greatest_before") > F.col("start")) | (F.col("next") < F.col("end"))
+    newly_busy = F.greatest("end", "greatest_before") - F.greatest("start", "greatest_before")
     return (
-        stretches.withColumns({"busy_until": busy_until, "next_start": F.lead("start").over(in_order)})
+        add_neighbours(stretches, "taxi_id", ["start"], greatest=F.col("end"), following=F.col("start"))
         .groupBy("taxi_id")
         .agg(
             F.sum("trips").alias("trip_count"),
@@ -89,11 +88,23 @@ def _anchor() -> Column:
     return last_inside - last_inside % step
 
 
-def empty_runs(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS, slice_seconds: int = DAY) -> DataFrame:
+def shared_ids(trips: DataFrame) -> DataFrame:
+    """The taxi ids that stand for many cabs: fewer than half of their trips are for their main company of the month.
+
+    A cab drives for one company at a time, whereas unregistered meters belong to any.
+    """
+    named = trips.dropna(subset=["taxi_id", "company", START])
+    by_company = named.groupBy("taxi_id", month_of(START).alias("month"), "company").count()
+    monthly = by_company.groupBy("taxi_id", "month").agg(F.max("count").alias("main"), F.sum("count").alias("trips"))
+    return monthly.groupBy("taxi_id").agg(F.expr("2 * sum(main) < sum(trips) AS shared")).where("shared").drop("shared")
+
+
+def empty_runs(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS) -> DataFrame:
     """Per dropoff area: how long taxis then take to find their next fare, and how far away they find it.
 
-    Trips go by start, then end, area and points; copies count once. An empty run lies between a trip
-    and the taxi's next one, unless the two overlap or a break parts them. Distances are as the crow flies.
+    ``shared_ids`` are left out. Trips go by start, then end, area and points; copies count once. An empty run
+    leads to a pickup from the latest dropoff of all the taxi's earlier trips, unless that one is still to come
+    or a break parts them. Distances are as the crow flies.
     """
     area = "dropoff_community_area"
     coordinates = [
@@ -106,15 +117,27 @@ def empty_runs(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS, slice
         .distinct()
     )
     order = (START, END, area, *PICKUP_POINT, *DROPOFF_POINT)
-    followed = add_next(legs, (START, *PICKUP_POINT), order, time_slice(START, slice_seconds), ["taxi_id"])
-    wait = F.col("next")[START] - F.col(END)
-    distance = great_circle_km(*DROPOFF_POINT, *(F.col("next")[name] for name in PICKUP_POINT))
+    dropoff = F.col("greatest_before")
+    wait = F.col(START) - dropoff[END]
+    distance = great_circle_km(*(dropoff[name] for name in DROPOFF_POINT), *PICKUP_POINT)
+    runs = (
+        add_neighbours(legs, "taxi_id", order, greatest=F.struct(END, area, *DROPOFF_POINT), following=F.col(START))
+        .where(wait.between(interval_of(0), interval_of(break_seconds)))
+        .groupBy("taxi_id", dropoff[area].alias(area))
+        .agg(
+            F.count("*").alias("runs"),
+            F.sum(in_seconds(wait)).alias("seconds"),
+            F.count(distance).alias("located"),
+            F.sum(distance).alias("km"),
+        )
+    )
+    # Shared ids go only now, when each has one row per area, so that the join has no hot key.
     return (
-        followed.where(wait.between(interval_of(0), interval_of(break_seconds)))
+        runs.join(shared_ids(trips), "taxi_id", "left_anti")
         .groupBy(area)
         .agg(
-            F.count("*").alias("run_count"),
-            F.avg(in_seconds(wait)).alias("avg_wait_seconds"),
-            F.avg(distance).alias("avg_empty_km"),
+            F.sum("runs").alias("run_count"),
+            (F.sum("seconds") / F.sum("runs")).alias("avg_wait_seconds"),
+            F.try_divide(F.sum("km"), F.sum("located")).alias("avg_empty_km"),
         )
     )

@@ -1,25 +1,23 @@
-"""Row numbers, running totals and successors in sequences too long for one task."""
+"""Row numbers, running totals and neighbours in sequences too long for one task."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.operators.skew import deal_in_turn
 from farelane.sources.scratch import materialize
 
+_ENDS_OF_RANGE = [-1, 2**63 - 1]
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``row_no``, from 1 in the given order, and the count of ``all_rows``, with a single shuffle.
 
     Ranges of the order are sorted and numbered in parallel, and each is then shifted by the rows of
-    the ranges before it. Ties are told apart by the task that read them, so a huge run of equal rows
-    spreads over many ranges. The ranges come from a random sample; storing them keeps them the same
-    for every reader and every retry.
+    the ranges before it.
     """
-    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
-    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    stored = materialize(ranged.sortWithinPartitions(*order).withColumns(places), "sorted-ranges")
-
+    stored = _sorted_ranges(rows, order)
     # One row per range, so the number of shuffle partitions bounds both these windows and the broadcast.
     ranges = stored.groupBy("_range").agg(
         (F.sum(F.count("*")).over(Window.orderBy("_range")) - F.max("_place")).alias("_shift"),
@@ -58,19 +56,37 @@ def add_totals_before(
     )
 
 
-def add_next(
-    rows: DataFrame, columns: Sequence[str], order: Sequence[Column | str], block: Column, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``next``, a struct of the following row's ``columns``, which is null for the last row of a sequence.
+def add_neighbours(rows: DataFrame, key: str, order: Sequence[str], greatest: Column, following: Column) -> DataFrame:
+    """Add ``greatest_before``, over the earlier rows of the same ``key``, and ``next``: the following row's value.
 
-    Blocks and keys are as in ``add_totals_before``. Only the last row of each block is shuffled a
-    second time, to meet the first row of the block after it.
+    Each is null where there is no such row. A plain window would sort all of a key's rows in one task. Here
+    they are cut into ranges of equal size, wherever they crowd, and only two values per range are carried
+    to the key's other ranges.
     """
-    within = Window.partitionBy(*keys, "_block").orderBy(*order)
-    wanted = F.struct(*columns)
-    first = F.first(wanted).over(within.rowsBetween(Window.unboundedPreceding, 0))
-    linked = rows.withColumn("_block", block).withColumns({"next": F.lead(wanted).over(within), "_first": first})
-    ends_block = F.col("next").isNull()
-    from_next_block = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_block"))
-    bridged = linked.where(ends_block).withColumn("next", from_next_block)
-    return linked.where(~ends_block).unionByName(bridged).drop("_block", "_first")
+    stored = _sorted_ranges(rows, [key, *order]).withColumns({"greatest_before": greatest, "next": following})
+    across, within = Window.partitionBy(key).orderBy("_range"), Window.partitionBy("_range", key).orderBy("_place")
+    earlier = Window.unboundedPreceding, -1
+    # A stand-in row at either end of a range speaks for the ranges beyond it.
+    carried = stored.groupBy(key, "_range").agg(
+        F.max(F.max("greatest_before")).over(across.rowsBetween(*earlier)).alias("greatest_before"),
+        F.lead(F.min_by("next", "_place")).over(across).alias("next"),
+    )
+    stand_ins = carried.withColumn("_place", F.explode(F.lit(_ENDS_OF_RANGE)))
+    return (
+        deal_in_turn(stored.unionByName(stand_ins, allowMissingColumns=True), "_range")
+        .withColumn("greatest_before", F.max("greatest_before").over(within.rowsBetween(*earlier)))
+        .withColumn("next", F.lead("next").over(within))
+        .where(~F.col("_place").isin(_ENDS_OF_RANGE))
+        .drop("_range", "_place")
+    )
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows with the ``_range`` of the order that they fall in, and their ascending ``_place``.
+
+    Ties are told apart by the task that read them, so a huge run of equal rows spreads over many ranges.
+    The ranges come from a random sample; storing them keeps them the same for every reader and every retry.
+    """
+    ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(ranged.sortWithinPartitions(*order).withColumns(places), "sorted-ranges")

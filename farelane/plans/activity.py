@@ -117,12 +117,20 @@ WITH legs AS (
                                    lambda x: radians(coalesce(x, 'nan'))) AS dropoff
           FROM trips_raw)
     WHERE taxi_id IS NOT NULL AND finish >= start
+), shared AS (
+    SELECT taxi_id
+    FROM (SELECT taxi_id, list_max(map_values(histogram(company))) AS main, count(company) AS trips FROM trips_raw
+          WHERE trip_start_timestamp IS NOT NULL GROUP BY taxi_id, date_trunc('month', trip_start_timestamp))
+    GROUP BY taxi_id HAVING 2 * sum(main) < sum(trips)
 )
 SELECT area AS dropoff_community_area, count(*) AS run_count, avg(wait) AS avg_wait_seconds,
        avg(2 * 6371 * asin(sqrt(sin((b[1] - a[1]) / 2) ** 2 + cos(a[1]) * cos(b[1]) * sin((b[2] - a[2]) / 2) ** 2)))
            AS avg_empty_km
-FROM (SELECT area, a, lead(origin) OVER in_order AS b, epoch(lead(start) OVER in_order - finish) AS wait FROM legs
-      WINDOW in_order AS (PARTITION BY taxi_id ORDER BY start, finish, area, origin NULLS FIRST, a NULLS FIRST))
+FROM (SELECT dropoff.area, dropoff.a, origin AS b, epoch(start - dropoff.finish) AS wait
+      FROM (SELECT *, max({finish: finish, area: area, a: coalesce(a, [])}) OVER earlier AS dropoff
+            FROM legs ANTI JOIN shared USING (taxi_id)
+            WINDOW earlier AS (PARTITION BY taxi_id ORDER BY start, finish, area, origin NULLS FIRST, a NULLS FIRST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)))
 WHERE wait BETWEEN 0 AND 4 * 3600
 GROUP BY area
 """

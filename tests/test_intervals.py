@@ -1,6 +1,5 @@
 """Trips under way, overlaps, empty runs and shifts, against counting trip by trip."""
 
-import itertools
 import random
 from datetime import timedelta
 
@@ -63,7 +62,7 @@ def test_daily_peaks_count_trips_carried_over_midnight(trips, spans, slice_secon
     assert_same_rows(values(concurrency.daily_peaks(instants, ["company"], slice_seconds)), expected)
 
 
-def test_overlaps_equal_a_comparison_of_all_pairs(trips, spans):
+def test_overlaps_equal_a_comparison_of_all_pairs(trips, spans, as_if_large):
     expected = []
     for owner in ("busy", "quiet", "long"):
         own = [span for span in spans if span[0] == owner and span[1] < span[2]]
@@ -84,13 +83,26 @@ def test_overlaps_are_exact_for_the_shortest_trips(spark, tick):
     assert_same_rows(values(fleet.overlapping_trips(raw_trips(spark, rows))), expected)
 
 
-@pytest.mark.parametrize("slice_seconds", [HOUR, DAY])
-def test_empty_runs_equal_a_walk_through_each_taxis_trips(trips, spans, slice_seconds):
-    legs = sorted({span for span in spans if span[0] and span[1] <= span[2]})
-    pauses = [(b[1] - a[2]).total_seconds() for a, b in itertools.pairwise(legs) if a[0] == b[0]]
+def test_empty_runs_equal_a_walk_through_each_taxis_trips(trips, spans, as_if_large):
+    busy_until, pauses = {}, []
+    for owner, start, end in sorted({span for span in spans if span[0] and span[1] <= span[2]}):
+        if owner in busy_until:
+            pauses.append((start - busy_until[owner]).total_seconds())
+        busy_until[owner] = max(end, busy_until.get(owner, end))
     waits = [pause for pause in pauses if 0 <= pause <= 4 * HOUR]
-    found = fleet.empty_runs(trips, slice_seconds=slice_seconds).drop("avg_empty_km")
-    assert_same_rows(values(found), [(2, len(waits), sum(waits) / len(waits))])
+    assert_same_rows(values(fleet.empty_runs(trips).drop("avg_empty_km")), [(2, len(waits), sum(waits) / len(waits))])
+
+
+def test_an_id_of_many_companies_has_no_empty_runs_but_a_cab_that_changes_firms_has(spark):
+    def shift(taxi, month, companies):
+        for hour, name in enumerate(companies, start=10):
+            start, end = (f"2024-0{month}-01 {hour}:{minute}" for minute in ("00", "45"))
+            yield trip(taxi_id=taxi, company=name, start=start, end=end)
+
+    mover = [*shift("mover", 1, "AA"), *shift("mover", 2, "BB"), *shift("mover", 3, "CC")]
+    trips = raw_trips(spark, [*mover, *shift("meters", 1, "ABC")])
+    assert values(fleet.shared_ids(trips)) == [("meters",)]
+    assert values(fleet.empty_runs(trips).drop("avg_empty_km")) == [(2, 3, 900)]
 
 
 @pytest.mark.parametrize("break_hours", [1, 4, 7, 30])
