@@ -62,6 +62,25 @@ def monthly_peaks(instants: DataFrame, slice_seconds: int = HOUR) -> DataFrame:
     )
 
 
+def monthly_rises(instants: DataFrame, slice_seconds: int = HOUR) -> DataFrame:
+    """What each month's own instants tell: its ``net`` change, and its highest ``rise`` with that ``peak_time``."""
+    return (
+        _slice_peaks(instants.withColumn("month", month_of("event_time")), ["month"], slice_seconds)
+        .groupBy("month")
+        .agg(
+            F.sum("net").alias("net"),
+            F.max("peak").alias("rise"),
+            _first_time_of_most("peak", "peak_time").alias("peak_time"),
+        )
+    )
+
+
+def peaks_of_rises(rises: DataFrame) -> DataFrame:
+    """``monthly_peaks`` from ``monthly_rises``, by adding what earlier months carry in. There is a row per month."""
+    carried_in = F.sum("net").over(Window.orderBy("peak_time")) - F.col("net")
+    return rises.select("month", (carried_in + F.col("rise")).alias("simultaneous_trips"), "peak_time")
+
+
 def daily_peaks(instants: DataFrame, keys: Sequence[str], slice_seconds: int = HOUR) -> DataFrame:
     """Per key and day with a trip under way, the most at once and the first moment with that many.
 

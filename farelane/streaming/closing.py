@@ -16,52 +16,56 @@ from farelane.schema import START
 from farelane.streaming.epochs import EpochTable
 from farelane.streaming.runner import catch_up
 
-TALLY_SCHEMA = "batch_no int, day date, trips bigint, fares double, arrived_in bigint"
+TALLY_SCHEMA = "batch_no int, day date, trips bigint, fares double"
 DAILY_SCHEMA = "day date, trip_count bigint, total_fare double, late_count bigint"
 
 
 @dataclass(frozen=True)
 class DailyBooks:
-    """The figures of every day, open or closed, and the feed's late rows."""
+    """The figures of every day, open or closed, the feed's late rows, and those of deliveries out of order."""
 
     figures: DataFrame
     late_rows: DataFrame
+    out_of_order: DataFrame
 
 
 def close_days(feed: DataFrame, job_folder: str, open_days: int = 7) -> DailyBooks:
     """Keep the daily figures current and set late rows aside.
 
-    Micro-batches may hold many deliveries or part of one, but deliveries must arrive in ascending
-    order of ``batch_no``; the stream fails otherwise rather than reopen a closed day.
+    Micro-batches may hold many deliveries or part of one, but deliveries should arrive in ascending
+    order of ``batch_no``. Rows that come after a higher one could change which counted rows were late, so they
+    count nowhere and go to a table of their own.
     """
     spark = feed.sparkSession
     dated = feed.where(F.col(START).isNotNull()).withColumn("day", F.to_date(START))
     tallies = EpochTable(spark, f"{job_folder}/tallies", TALLY_SCHEMA)
     late_rows = EpochTable(spark, f"{job_folder}/late", feed.schema)
+    out_of_order = EpochTable(spark, f"{job_folder}/out-of-order", feed.schema)
     figures = EpochTable(spark, f"{job_folder}/figures", DAILY_SCHEMA)
 
     def absorb(arrived: DataFrame, epoch: int) -> None:
-        sums = F.count("*").alias("trips"), F.sum(zero_if_missing("fare")).alias("fares")
-        arrived_in = F.lit(epoch).cast("long").alias("arrived_in")
-        tallies.write(epoch, arrived.groupBy("batch_no", "day").agg(*sums, arrived_in))
-        so_far = tallies.read()
+        earlier = tallies.latest(before=epoch)
+        highest = earlier.agg(F.max("batch_no")).first()[0]
+        overtaken = (F.col("batch_no") < F.lit(highest)).eqNullSafe(True)
+        out_of_order.write(epoch, arrived.where(overtaken).select(*feed.columns))
+        arrived = arrived.where(~overtaken)
+
+        counted = arrived.select("batch_no", "day", F.lit(1).alias("trips"), zero_if_missing("fare").alias("fares"))
+        sums = F.sum("trips").alias("trips"), F.sum("fares").alias("fares")
+        so_far = tallies.write(epoch, earlier.union(counted).groupBy("batch_no", "day").agg(*sums))
         cutoffs = Snapshot.take(_first_open_days(so_far, open_days))
-        if not cutoffs.rows.where("out_of_order").isEmpty():
-            raise ValueError("a delivery arrived after one with a higher batch_no")
         late_rows.write(epoch, cutoffs.attach_to(arrived, "batch_no").where(_is_late()).select(*feed.columns))
         figures.write(epoch, _daily_figures(cutoffs.attach_to(so_far, "batch_no")))
 
     catch_up(spark, dated.writeStream.foreachBatch(absorb), job_folder)
-    return DailyBooks(figures.latest(), late_rows.read())
+    return DailyBooks(figures.latest(), late_rows.read(), out_of_order.read())
 
 
 def _first_open_days(tallies: DataFrame, open_days: int) -> DataFrame:
     """The earliest day still open to each delivery, null for the first. The window sees a row per delivery."""
     earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    return tallies.groupBy("batch_no").agg(
-        F.date_sub(F.max(F.max("day")).over(earlier), open_days).alias("first_open_day"),
-        (F.max(F.max("arrived_in")).over(earlier) > F.min("arrived_in")).alias("out_of_order"),
-    )
+    first_open_day = F.date_sub(F.max(F.max("day")).over(earlier), open_days)
+    return tallies.groupBy("batch_no").agg(first_open_day.alias("first_open_day"))
 
 
 def _is_late() -> Column:

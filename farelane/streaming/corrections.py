@@ -1,22 +1,27 @@
 """Figures that stay right while trips are corrected, resent or late: only a trip's latest version counts.
 
-Each micro-batch is turned into changes: a new latest version with ``sign`` 1, and the version that it
-displaces with -1. The changes are tallied in whole numbers, so a withdrawn trip leaves no rounding
-behind and the order of arrival can't matter. Figures are computed from the tallies, not from trips.
+Spark's keyed state turns each micro-batch into changes: a new latest version with ``sign`` 1, and the version
+that it displaces with -1. The changes are folded into monthly tallies of whole numbers, so a withdrawn trip
+leaves no rounding behind and the order of arrival can't matter. A micro-batch reads only the state of its own
+trips and the tallies of the months that they touch, however long the history is.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from farelane.functions.times import month_of
 from farelane.operators.cleaning import fill_gaps
-from farelane.operators.concurrency import count_instants, monthly_peaks, timed_trips
+from farelane.operators.concurrency import count_instants, monthly_rises, peaks_of_rises, timed_trips
 from farelane.operators.merging import VERSION_ORDER
 from farelane.operators.reports import EXCLUDED_MONTHS, has_known_payment
 from farelane.schema import END, START
+from farelane.sources.month_table import MonthTable, gather_months, rows_per_month
 from farelane.streaming.epochs import EpochTable
 from farelane.streaming.runner import catch_up
+from farelane.streaming.thinning import one_per_key
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -29,61 +34,70 @@ def track_revenue(feed: DataFrame, job_folder: str, excluded_months: Sequence[st
         reported = changes.where(~F.col("month").isin(list(excluded_months)) & has_known_payment())
         return reported.groupBy(*key).agg(F.sum("sign").alias("trips"))
 
-    def figures(tallies: DataFrame) -> DataFrame:
-        standing = tallies.groupBy(*key).agg(F.sum("trips").alias("trips")).where("trips > 0")
+    def summarise(tallies: DataFrame) -> DataFrame:
         revenue = F.sum(F.col("fare").cast("double") * F.col("trips"))
-        return standing.groupBy("month", "payment_type").agg(
-            F.sum("trips").alias("trip_count"), revenue.alias("total_revenue")
-        )
+        by_payment = tallies.where("trips > 0").groupBy("month", "payment_type")
+        return by_payment.agg(F.sum("trips").alias("trip_count"), revenue.alias("total_revenue"))
 
-    return _track(fill_gaps(feed), key, tally, figures, job_folder)
+    return _track(version_changes(fill_gaps(feed), key), key, tally, summarise, job_folder)
 
 
 def track_peak_concurrency(feed: DataFrame, job_folder: str) -> DataFrame:
     """Keep each month's greatest number of trips under way current, and return the peaks."""
 
     def tally(changes: DataFrame) -> DataFrame:
-        return count_instants(timed_trips(changes), weight=F.col("sign"))
+        return count_instants(timed_trips(changes), weight=F.col("sign")).withColumn("month", month_of("event_time"))
 
-    def figures(tallies: DataFrame) -> DataFrame:
-        instants = tallies.groupBy("event_time").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
-        return monthly_peaks(instants.where("starts > 0 OR ends > 0"))
+    def summarise(tallies: DataFrame) -> DataFrame:
+        return monthly_rises(tallies.where("starts > 0 OR ends > 0"))
 
-    return _track(feed, (START, END), tally, figures, job_folder)
+    changes = version_changes(feed, (START, END))
+    return peaks_of_rises(_track(changes, ("month", "event_time"), tally, summarise, job_folder))
 
 
-def version_changes(arrived: DataFrame, earlier_changes: DataFrame) -> DataFrame:
-    """What newly arrived versions change, given the changes so far. A stale version changes nothing.
+def version_changes(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stream, for update mode, of signed changes to the trips' ``columns``. A stale version changes nothing.
 
-    Only the history of the trip ids that arrived is regrouped, and each task reduces its own versions
-    of a trip to the latest before the shuffle.
+    A trip's state lists its versions, each stamped with the time of its micro-batch, which Spark keeps the same
+    when it repeats one. Of the versions that arrive in one Arrow batch only the latest is listed.
     """
-    details = [*VERSION_ORDER, *(name for name in arrived.columns if name not in ("trip_id", *VERSION_ORDER))]
-    version = F.struct(*details)
-    held = earlier_changes.where("sign = 1").join(arrived.select("trip_id").distinct(), "trip_id", "left_semi")
+    versions = feed.where(F.col("trip_id").isNotNull()).select("trip_id", *VERSION_ORDER, *columns)
+    earlier = F.filter("versions", lambda version: version["now"] != F.col("now"))
     signed = [F.col(name).withField("sign", F.lit(sign)) for name, sign in (("latest", 1), ("displaced", -1))]
     return (
-        arrived.unionByName(held, allowMissingColumns=True)
+        one_per_key(versions, "trip_id", VERSION_ORDER)
+        .withColumn("now", F.current_timestamp())
         .groupBy("trip_id")
-        .agg(F.max(version).alias("latest"), F.max(F.when(F.col("sign") == 1, version)).alias("displaced"))
+        .agg(F.collect_list(F.struct(*VERSION_ORDER, *columns, "now")).alias("versions"))
+        .withColumn("now", F.current_timestamp())
+        .select(F.array_max("versions").alias("latest"), F.array_max(earlier).alias("displaced"))
         .where(~F.col("latest.feed_id").eqNullSafe(F.col("displaced.feed_id")))
-        .select("trip_id", F.inline(F.array(*signed)))
+        .select(F.inline(F.array(*signed)))
         .where(F.col("sign").isNotNull())
+        .select(*columns, "sign")
     )
 
 
-def _track(feed: DataFrame, columns: Sequence[str], tally: Step, figures: Step, job_folder: str) -> DataFrame:
-    """Run a stream that logs the changes to ``columns``, their tallies, and the figures after each epoch."""
-    spark = feed.sparkSession
-    versions = feed.where(F.col("trip_id").isNotNull()).select("trip_id", *VERSION_ORDER, *columns)
-    changes = EpochTable(spark, f"{job_folder}/changes", versions.withColumn("sign", F.lit(1)).schema)
-    tallies = EpochTable(spark, f"{job_folder}/tallies", tally(changes.read(before=0)).schema)
-    current = EpochTable(spark, f"{job_folder}/figures", figures(tallies.read(before=0)).schema)
+def _track(changes: DataFrame, key: Sequence[str], tally: Step, summarise: Step, job_folder: str) -> DataFrame:
+    """Run a stream that keeps the ``tally`` of all changes by ``key``, and return each month's summary of it."""
+    spark, tally_schema = changes.sparkSession, tally(changes).schema
+    sums = [F.sum(name).alias(name) for name in tally_schema.names if name not in key]
+    tallies = MonthTable(spark, f"{job_folder}/tallies", StructType([*tally_schema]).add("epoch", "long")).prepare()
+    figures = EpochTable(spark, f"{job_folder}/figures", summarise(tallies.read([])).schema)
 
     def absorb(arrived: DataFrame, epoch: int) -> None:
-        new_changes = changes.write(epoch, version_changes(arrived, changes.read(before=epoch)))
-        tallies.write(epoch, tally(new_changes))
-        current.write(epoch, figures(tallies.read()))
-
-    catch_up(spark, versions.writeStream.foreachBatch(absorb), job_folder)
-    return current.latest()
+        added = tally(arrived).persist()
+        try:
+            months = list(rows_per_month(added))
+            stored = tallies.read(months)
+            # If the micro-batch is being repeated, these months have taken it in already.
+            done = stored.where(F.col("epoch") == epoch).select("month").distinct()
+            parts = stored.drop("epoch").unionByName(added.join(F.broadcast(done), "month", "left_anti"))
+            tallies.replace(gather_months(parts.groupBy(*key).agg(*sums, F.lit(epoch).cast("long").alias("epoch"))))
+        finally:
+            added.unpersist()
+        untouched = figures.latest().where(~F.col("month").isin(months))
+        figures.write(epoch, untouched.unionByName(summarise(tallies.read(months))).hint("rebalance"))
+
+    catch_up(spark, changes.writeStream.outputMode("update").foreachBatch(absorb), job_folder)
+    return figures.latest()

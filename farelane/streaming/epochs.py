@@ -34,13 +34,13 @@ class EpochTable:
             files.touch(self.spark, marker)
         return self._read([epoch])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished epochs, or of those before a given one."""
-        return self._read([epoch for epoch in self._finished() if before is None or epoch < before])
+    def read(self) -> DataFrame:
+        """The rows of all finished epochs."""
+        return self._read(self._finished())
 
-    def latest(self) -> DataFrame:
-        """The rows of the last finished epoch, for tables in which each epoch holds the whole result."""
-        return self._read(self._finished()[-1:])
+    def latest(self, before: int | None = None) -> DataFrame:
+        """For tables in which each epoch holds the whole result: the last finished one, or that before another."""
+        return self._read([epoch for epoch in self._finished() if before is None or epoch < before][-1:])
 
     def _finished(self) -> list[int]:
         return sorted(map(int, files.list_names(self.spark, f"{self.path}/_finished")))

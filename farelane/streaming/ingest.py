@@ -1,9 +1,5 @@
 """Streams that pass trips on to a stored table: landed CSV files, and a feed without its resends."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
@@ -12,6 +8,7 @@ from farelane.operators.cleaning import clean_trips
 from farelane.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from farelane.sources.trip_csv import stream_trip_csv
 from farelane.streaming.runner import append_to_table
+from farelane.streaming.thinning import one_per_key
 
 
 def load_landed_csv(spark: SparkSession, landing_folder: str, job_folder: str, **options: str) -> DataFrame:
@@ -32,18 +29,4 @@ def drop_resends(feed: DataFrame, job_folder: str) -> DataFrame:
     ]
     text = F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     versions = feed.select(*TRIP_COLUMNS, F.unhex(F.sha2(text, 256)).alias("digest"))
-    return append_to_table(_thin_out_copies(versions).dropDuplicates(["digest"]).drop("digest"), job_folder)
-
-
-def _thin_out_copies(versions: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch.
-
-    Unlike an aggregation, a stream's ``dropDuplicates`` shuffles every row, so one task would receive
-    all the copies of a row that a stuck sender repeats without end.
-    """
-
-    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch["digest"]), batch["digest"]))
-
-    return versions.mapInArrow(first_of_each, versions.schema)
+    return append_to_table(one_per_key(versions, "digest").dropDuplicates(["digest"]).drop("digest"), job_folder)

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from farelane.session import open_session
 from tests.odd_tables import odd_rows, write_tables
@@ -40,8 +41,23 @@ def as_if_large(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Fills with every DataFrame that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,8 +1,10 @@
 """Streams under awkward arrivals and crashes. Their results on whole tables are compared with SQL elsewhere."""
 
 import math
+import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -96,7 +98,7 @@ def test_a_withdrawn_fare_leaves_no_trace_and_a_stale_version_changes_nothing(de
     assert values(last) == [("2024-02", "Cash", 1, 4.0)]
 
 
-@pytest.mark.parametrize("table", ["changes", "tallies", "figures"])
+@pytest.mark.parametrize("table", ["tallies", "figures"])
 def test_a_correction_lowers_a_peak_even_if_the_job_crashes_on_it(deliver, crash, table):
     job = corrections.track_peak_concurrency
     alone = trip(trip_id="c", start="2024-05-01", end="2024-05-02")
@@ -107,6 +109,26 @@ def test_a_correction_lowers_a_peak_even_if_the_job_crashes_on_it(deliver, crash
     assert values(deliver(job)) == [("2024-01", 1, at("2024-01-03"))]
 
 
+def test_the_rows_that_a_micro_batch_reads_do_not_grow_with_the_history(spark, tmp_path, written):
+    (tmp_path / "landed").mkdir()
+    for year in range(2001, 2021):
+        own = [trip(trip_id=f"{year}{day}", start=f"{year}-01-0{day}", end=f"{year}-01-09") for day in (1, 2)]
+        withdrawal = trip(trip_id=f"{year - 1}2", end=None)
+        rows = [{**row, "feed_id": 3 * year + place} for place, row in enumerate([*own, withdrawal])]
+        pq.write_table(feed_rows(spark, rows).toArrow(), tmp_path / "landed" / f"{year}.parquet")
+        os.utime(tmp_path / "landed" / f"{year}.parquet", (year, year))
+    feed = stream_feed(spark, str(tmp_path / "landed"), maxFilesPerTrigger="1")
+    peaks = corrections.track_peak_concurrency(feed, str(tmp_path / "job"))
+    assert [row.simultaneous_trips for row in sorted(peaks.collect())] == [1] * 19 + [2]
+
+    sizes = {path.name: pq.read_metadata(path).num_rows for path in (tmp_path / "job").rglob("part-*.parquet")}
+    read = [sum(sizes[os.path.basename(path)] for path in rows.inputFiles()) for rows in written]
+    for_tallies, for_figures = read[0::2], read[1::2]
+    assert for_tallies == [0] + [3] * 19
+    # Beside the two months' tallies, the figures read their own last version, which has a row per month.
+    assert for_figures[1:] == [6 + months for months in range(1, 20)]
+
+
 def test_hourly_figures_count_a_row_once_after_a_crash(deliver, crash):
     job = pickups.track_hourly_pickups
     deliver(job, trip(), trip(start="2024-02-01 00:59"))
@@ -124,8 +146,10 @@ def test_only_earlier_deliveries_close_a_day(deliver, crash):
     assert_same_rows(values(books.figures), expected)
     assert values(books.late_rows.select("trip_id")) == [("late",)]
 
-    with pytest.raises(StreamingQueryException, match="higher batch_no"):
-        deliver(job, trip(batch_no=1))
+    deliver(job, trip(batch_no=1, trip_id="overtaken"))
+    books = deliver(job, trip(batch_no=3, start="2024-01-21"))
+    assert_same_rows(values(books.figures), [*expected, (date(2024, 1, 21), 1, 10.0, 0)])
+    assert values(books.out_of_order.select("trip_id")) == [("overtaken",)]
 
 
 def test_the_monitored_error_is_that_of_exact_least_squares(spark, sample_dir):
