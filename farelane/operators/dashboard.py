@@ -20,7 +20,8 @@ SIMULTANEOUS_SCHEMA = "month string, simultaneous_trips bigint"
 PREDICTED_REVENUE_SCHEMA = "model_name string, month string, trip_total double, prediction double"
 PANELS_SCHEMA = "month string, panel string, label string, latitude float, longitude float, value double"
 SUMMARY_SCHEMA = (
-    "month string, weekday string, hour int, payment_type string, trip_count bigint, total_fare double, batch_no int"
+    "month string, weekday string, hour int, payment_type string, trip_count bigint, total_fare double, "
+    "batches array<int>"
 )
 
 _SUMMARY_KEY = ("month", "weekday", "hour", "payment_type")
@@ -44,9 +45,10 @@ def look_up_simultaneous_trips(saved: DataFrame, months: Iterable[str]) -> DataF
     return asked.join(saved, "month", "left").withColumn("found", found).fillna(0, "simultaneous_trips")
 
 
-def revenue_bars(saved: DataFrame) -> DataFrame:
-    """The saved actual and predicted revenue as one labelled row per bar of the chart."""
-    labelled = saved.withColumn("month_label", month_label("month"))
+def revenue_bars(saved: DataFrame, month: str | None = None) -> DataFrame:
+    """The saved actual and predicted revenue, of one month or of all, as one labelled row per bar of the chart."""
+    chosen = saved if month is None else saved.where(F.col("month") == month)
+    labelled = chosen.withColumn("month_label", month_label("month"))
     return labelled.unpivot(["model_name", "month", "month_label"], ["trip_total", "prediction"], "type", "revenue")
 
 
@@ -122,8 +124,8 @@ def _trip_panels(base: DataFrame) -> DataFrame:
 class TripSummary:
     """Trips and fares per month, weekday, hour and payment type, stored and kept current by delivery.
 
-    Counts and sums add up, so a delivery is folded in without reading any earlier trip. Each month
-    remembers in ``batch_no`` the last delivery that it took in, so a repeated refresh adds nothing.
+    Counts and sums add up, so a delivery is folded in without reading any earlier trip. Each row
+    lists in ``batches`` the deliveries that it has taken in, so they count once and may come in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str, excluded_months: Sequence[str] = EXCLUDED_MONTHS):
@@ -132,21 +134,20 @@ class TripSummary:
 
     def build(self, trips: DataFrame) -> None:
         """Summarise cleaned trips from scratch."""
-        self._store(self._one_row_per_trip(trips), batch_no=None)
+        self.table.replace(gather_months(self._summarise(trips, [])), self.table.months())
 
     def refresh(self, delivery: DataFrame, batch_no: int) -> None:
-        """Fold in the cleaned trips of the next delivery, rewriting only the months in which they start."""
-        stored = self.table.read()
-        up_to_date = stored.where(F.col("batch_no") >= batch_no).select("month")
-        added = self._one_row_per_trip(delivery)
-        months = [row.month for row in added.select("month").distinct().subtract(up_to_date).collect()]
+        """Fold in the cleaned trips of a delivery, rewriting only the months in which they start."""
+        added = self._summarise(delivery, [batch_no])
+        has_it = self.table.read().where(F.array_contains("batches", batch_no)).select("month")
+        months = [row.month for row in added.select("month").subtract(has_it).collect()]
         if months:
-            self._store(stored.drop("batch_no").unionByName(added).where(F.col("month").isin(months)), batch_no)
-
-    def _one_row_per_trip(self, trips: DataFrame) -> DataFrame:
-        base = reportable_trips(trips, self._excluded_months)
-        return base.select(*_SUMMARY_KEY, F.lit(1).alias("trip_count"), F.col("fare").alias("total_fare"))
-
-    def _store(self, parts: DataFrame, batch_no: int | None) -> None:
-        sums = parts.groupBy(*_SUMMARY_KEY).agg(*(F.sum(name).alias(name) for name in ("trip_count", "total_fare")))
-        self.table.replace(gather_months(sums.withColumn("batch_no", F.lit(batch_no).cast("int"))))
+            parts = self.table.read(months).unionByName(added.where(F.col("month").isin(months)))
+            sums = [F.sum(name).alias(name) for name in ("trip_count", "total_fare")]
+            batches = F.sort_array(F.flatten(F.collect_list("batches"))).alias("batches")
+            self.table.replace(gather_months(parts.groupBy(*_SUMMARY_KEY).agg(*sums, batches)))
+
+    def _summarise(self, trips: DataFrame, batches: list[int]) -> DataFrame:
+        by_key = reportable_trips(trips, self._excluded_months).groupBy(*_SUMMARY_KEY)
+        sums = by_key.agg(F.count("*").alias("trip_count"), F.sum("fare").alias("total_fare"))
+        return sums.withColumn("batches", F.lit(batches).cast("array<int>"))

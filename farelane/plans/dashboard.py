@@ -10,6 +10,7 @@ from farelane.operators.cleaning import fill_gaps
 from farelane.plans import reports
 from farelane.plans.loads import CLEAN_FEED_SQL, CLEAN_TRIPS_SQL, store_history
 from farelane.sources import tables
+from farelane.sources.month_table import rows_per_month
 from farelane.sources.scratch import new_folder
 
 LOOKUP_MONTHS = ("2023-11", "2023-12", *(f"2024-{number:02}" for number in range(1, 13)), "2025-01")
@@ -109,11 +110,13 @@ FIRST_MONTH_PANELS_SQL = f"SELECT * FROM ({PANELS_SQL}) QUALIFY month = min(mont
 def dashboard_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise everything but the last delivery, fold that one in, and return the stored summary."""
     history, feed = fill_gaps(tables.trips_raw(spark, data_dir)), fill_gaps(tables.trip_feed(spark, data_dir))
-    last_batch = feed.agg(F.max("batch_no")).first()[0]
+    last_batch = feed.agg(F.max("batch_no")).first()[0] or 0
     summary = dashboard.TripSummary(spark, new_folder(spark, "summary"))
     summary.build(history.unionByName(feed.where(F.col("batch_no") < last_batch).select(*history.columns)))
     summary.refresh(feed.where(F.col("batch_no") == last_batch), last_batch)
-    return summary.table.read().withColumn("refreshed", F.col("batch_no").isNotNull()).drop("batch_no")
+    stored = summary.table.read()
+    refreshed = list(rows_per_month(stored.where(F.array_contains("batches", last_batch))))
+    return stored.withColumn("refreshed", F.col("month").isin(refreshed)).drop("batches")
 
 
 TRIP_SUMMARY_SQL = f"""

@@ -78,12 +78,21 @@ def test_a_refresh_rewrites_only_its_months_and_counts_once(spark, tmp_path):
     for _ in range(2):
         summary.refresh(cleaned(spark, trip(), trip(start="2024-03-01")), batch_no=7)
     assert_same_rows(
-        values(summary.table.read().select("month", "trip_count", "total_fare", "batch_no")),
-        [("2024-01", 2, 20.0, 7), ("2024-02", 1, 10.0, None), ("2024-03", 1, 10.0, 7)],
+        values(summary.table.read().select("month", "trip_count", "total_fare", "batches")),
+        [("2024-01", 2, 20.0, [7]), ("2024-02", 1, 10.0, []), ("2024-03", 1, 10.0, [7])],
     )
     assert data_files(tmp_path / "month=2024-02") == untouched
 
 
+def test_a_delayed_delivery_counts_in_full_and_once(spark, tmp_path):
+    summary = dashboard.TripSummary(spark, str(tmp_path))
+    deliveries = {8: cleaned(spark, trip()), 7: cleaned(spark, trip(), trip(start="2024-03-01"))}
+    for batch_no in (8, 7, 8):
+        summary.refresh(deliveries[batch_no], batch_no)
+    found = summary.table.read().select("month", "trip_count", "batches")
+    assert_same_rows(values(found), [("2024-01", 2, [7, 8]), ("2024-03", 1, [7])])
+
+
 def test_taxi_estimates_are_close_to_exact_counts(spark, data_dir):
     exact = f"""SELECT month, pickup_community_area, count(*), count(DISTINCT taxi_id)
                 FROM ({report_plans.REPORTABLE_TRIPS_SQL}) GROUP BY month, ROLLUP (pickup_community_area)"""
