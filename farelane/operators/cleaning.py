@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.geo import great_circle_km, parse_point
-from farelane.functions.times import clock_time, month_of
+from farelane.functions.times import clock_time, first_day_of, month_of
 from farelane.schema import (
     AREAS,
     CENSUS_TRACTS,
@@ -58,3 +58,9 @@ def fill_gaps(trips: DataFrame) -> DataFrame:
 def started_between(trips: DataFrame, first: str, last: str) -> DataFrame:
     """The trips that start from ``first`` to ``last``, both included. The filter reaches the scan."""
     return trips.where(F.col(START).between(clock_time(first), clock_time(last)))
+
+
+def started_in(trips: DataFrame, month: str) -> DataFrame:
+    """The trips that start in a ``yyyy-MM`` month. Unlike a filter on the month's text, this one reaches the scan."""
+    first, following = (F.add_months(first_day_of(F.lit(month)), later).cast("timestamp_ntz") for later in (0, 1))
+    return trips.where((F.col(START) >= first) & (F.col(START) < following))

@@ -22,7 +22,6 @@ logger = logging.getLogger(__name__)
 
 HTTP_OK = 200
 OFFSETS_PER_BLOCK = 1_000_000
-MAX_BROADCAST_REQUESTS = 4_000_000
 
 
 def download_progress(responses: DataFrame) -> DataFrame:
@@ -33,9 +32,10 @@ def download_progress(responses: DataFrame) -> DataFrame:
 def assemble_downloads(responses: DataFrame, csv_folder: str, incomplete_folder: str) -> DataFrame:
     """Write the data lines of all extracts as one CSV data set, and list the incomplete extracts.
 
-    Returns the lines, numbered within their extract.
+    Returns the lines, numbered within their extract. They are stored once, and both outputs read them from there.
     """
     lines, progress = _lines_and_progress(responses)
+    lines = materialize(lines, "numbered-lines")
     run_together(
         responses.sparkSession,
         partial(write_csv_lines, lines, csv_folder),
@@ -70,27 +70,16 @@ def page_overlaps(responses: DataFrame) -> DataFrame:
 def _lines_and_progress(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines that the extracts take, and how far each extract got.
 
-    Nearly every answer is taken, with as many rows before it as its offset says. Only the exceptions
-    are joined to the answers, so the bodies aren't shuffled unless those are too many to broadcast.
+    Pages are chosen from line counts alone, and their index is joined to the bodies once.
     """
-    requests = _count_lines(responses)
-    pages = materialize(_index_pages(requests), "pages")
+    pages = materialize(_index_pages(_count_lines(responses)), "pages")
     progress = _progress(pages)
     taken = pages.join(progress, "extract_id").where(F.col("pages_before") < F.col("pages_taken"))
-    exceptions = materialize(
-        requests.where(F.col("line_count").isNotNull())
-        .join(taken.select("request_id", "rows_before"), "request_id", "left")
-        .where(~F.col("rows_before").eqNullSafe(F.col("page_offset")))
-        .select("request_id", "rows_before", F.col("rows_before").isNull().alias("left_out")),
-        "page-exceptions",
-    )
-    strategy = "broadcast" if exceptions.count() <= MAX_BROADCAST_REQUESTS else "shuffle_hash"
-    row_no = F.coalesce("rows_before", "page_offset") + F.col("place") + 1
     lines = (
-        responses.join(exceptions.hint(strategy), "request_id", "left")
-        .where(_worked() & ~F.col("left_out").eqNullSafe(True))
+        responses.where(_worked())
+        .join(taken.select("request_id", "rows_before").hint("shuffle_hash"), "request_id")
         .select("extract_id", "page_offset", "rows_before", F.posexplode(data_lines("body")).alias("place", "line"))
-        .select("extract_id", row_no.alias("row_no"), "page_offset", "line")
+        .select("extract_id", (F.col("rows_before") + F.col("place") + 1).alias("row_no"), "page_offset", "line")
     )
     return lines, progress
 

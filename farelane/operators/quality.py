@@ -9,13 +9,11 @@ from farelane.functions.numbers import is_finite, null_unless_finite, zero_if_mi
 from farelane.functions.times import HOUR, interval_of, month_of
 from farelane.schema import CHARGES, END, START, TRIP_COLUMNS, UNKNOWN_MONTH
 from farelane.sources.literals import literal_table
-from farelane.sources.scratch import materialize
 
 MAX_CLOCK_DIFFERENCE_SECONDS = 900
 MAX_SPEED_MPH = 100
 MAX_TOTAL_DIFFERENCE = 0.015
 SAME_COORDINATE_DEGREES = 0.0001
-MAX_BROADCAST_HASHES = 4_000_000
 
 RULES = ("ends_before_start", "duration_mismatch", "too_fast", "negative_amount", "total_mismatch")
 
@@ -102,49 +100,37 @@ def month_completeness(trips: DataFrame) -> DataFrame:
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """Trip ids stored more than once: their rows, distinct versions and months, and the fare counted too often.
 
-    Copies, then versions, then months are collapsed in turn, each within tasks before its shuffle,
-    so one id may hold any share of the rows.
+    A version is known by a 128-bit digest, so only the id, month and fare are shuffled with it. Copies and
+    then versions collapse within tasks before their shuffle, so one id may hold any share of the rows.
     """
-    fare = zero_if_missing("fare")
-    versions = _without_single_ids(trips.where(F.col("trip_id").isNotNull())).groupBy(*TRIP_COLUMNS).count()
-    endless = fare == float("inf")
-    months = versions.groupBy("trip_id", _month_or_unknown()).agg(
-        F.sum("count").alias("rows"),
-        F.count("*").alias("versions"),
-        F.sum(F.when(~endless, fare * F.col("count")).otherwise(0)).alias("fares"),
-        F.sum(F.when(endless, F.col("count")).otherwise(0)).alias("infinite_fares"),
-        F.max(fare).alias("largest"),
+    # A hash skips nulls, so it is also told where they are.
+    content = [*TRIP_COLUMNS, *map(F.isnull, TRIP_COLUMNS)]
+    digest = [F.xxhash64(F.lit(half), *content).alias(f"digest_{half}") for half in range(2)]
+    versions = (
+        trips.where(F.col("trip_id").isNotNull())
+        .groupBy("trip_id", _month_or_unknown().alias("month"), zero_if_missing("fare").alias("fare"), *digest)
+        .agg(F.count("*").alias("copies"))
     )
+    endless, largest = F.col("fare") == float("inf"), F.max("fare")
+    fares = F.sum(F.when(~endless, F.col("fare") * F.col("copies")).otherwise(0))
     # Subtracting an infinite largest fare from the sum would give NaN.
     surplus = (
-        F.when(F.sum("infinite_fares") == 1, F.sum("fares"))
-        .when(F.abs(F.max("largest")) == float("inf"), F.max("largest"))
-        .otherwise(F.sum("fares") - F.max("largest"))
+        F.when(F.sum(F.when(endless, F.col("copies"))) == 1, fares)
+        .when(F.abs(largest) == float("inf"), largest)
+        .otherwise(fares - largest)
     )
     return (
-        months.groupBy("trip_id")
+        versions.groupBy("trip_id")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("versions").alias("version_count"),
-            F.count("*").alias("month_count"),
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("version_count"),
+            F.size(F.collect_set("month")).cast("long").alias("month_count"),
             surplus.alias("surplus_fare"),
         )
         .where(F.col("row_count") > 1)
     )
 
 
-def _without_single_ids(trips: DataFrame) -> DataFrame:
-    """Spare the shuffle the rows whose id surely occurs once, found from 8 bytes per row rather than all columns.
-
-    If too many ids repeat to broadcast their hashes, all rows go on; the result is the same either way.
-    """
-    id_hash = F.xxhash64("trip_id")
-    repeated = materialize(trips.groupBy(id_hash.alias("id_hash")).count().where("count > 1"), "repeated-ids")
-    if repeated.count() > MAX_BROADCAST_HASHES:
-        return trips
-    return trips.join(F.broadcast(repeated), id_hash == F.col("id_hash"), "left_semi")
-
-
 def implausible_trips(trips: DataFrame) -> DataFrame:
     """The trips that break one of ``RULES``, with their ``month`` and a flag per rule.
 

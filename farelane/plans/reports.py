@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.functions.numbers import is_finite
 from farelane.operators import estimates, flows, reports, revenue, sql_views
-from farelane.operators.cleaning import add_direct_distance, fill_gaps
+from farelane.operators.cleaning import add_direct_distance, fill_gaps, started_in
 from farelane.plans.loads import CLEAN_TRIPS_SQL
 from farelane.schema import DROPOFF_POINT, PICKUP_POINT, START
 from farelane.sources import tables
 
 
-def _reportable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.reportable_trips(fill_gaps(tables.trips_raw(spark, data_dir)))
+def _reportable(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    raw = tables.trips_raw(spark, data_dir)
+    return reports.reportable_trips(fill_gaps(raw if month is None else started_in(raw, month)))
 
 
 REPORTABLE_TRIPS_SQL = f"""
@@ -44,7 +45,7 @@ VALID_MONTHS_SQL = (
 
 def report_weekday(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Trips per month and day of the week."""
-    return reports.trips_by_weekday(_reportable(spark, data_dir), month)
+    return reports.trips_by_weekday(_reportable(spark, data_dir, month), month)
 
 
 TRIPS_BY_WEEKDAY_SQL = f"SELECT month, weekday, count(*) AS trip_count FROM ({REPORTABLE_TRIPS_SQL}) GROUP BY ALL"
@@ -52,7 +53,7 @@ TRIPS_BY_WEEKDAY_SQL = f"SELECT month, weekday, count(*) AS trip_count FROM ({RE
 
 def report_peak_hours(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Trips per month and starting hour."""
-    return reports.trips_by_hour(_reportable(spark, data_dir), month)
+    return reports.trips_by_hour(_reportable(spark, data_dir, month), month)
 
 
 TRIPS_BY_HOUR_SQL = f"SELECT month, hour, count(*) AS trip_count FROM ({REPORTABLE_TRIPS_SQL}) GROUP BY ALL"
@@ -60,7 +61,7 @@ TRIPS_BY_HOUR_SQL = f"SELECT month, hour, count(*) AS trip_count FROM ({REPORTAB
 
 def report_pickup_hotspots(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Trips per month and pickup point, for the map."""
-    return reports.pickup_hotspots(_reportable(spark, data_dir), month)
+    return reports.pickup_hotspots(_reportable(spark, data_dir, month), month)
 
 
 TRIPS_BY_PICKUP_SQL = f"""
@@ -71,7 +72,7 @@ FROM ({REPORTABLE_TRIPS_SQL}) GROUP BY ALL
 
 def report_avg_fare_by_period(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """The average fare per month and time of day."""
-    return reports.average_fare_by_period(_reportable(spark, data_dir), month)
+    return reports.average_fare_by_period(_reportable(spark, data_dir, month), month)
 
 
 FARE_BY_PERIOD_SQL = f"SELECT month, day_period, avg(fare) AS avg_fare FROM ({REPORTABLE_TRIPS_SQL}) GROUP BY ALL"
@@ -79,7 +80,7 @@ FARE_BY_PERIOD_SQL = f"SELECT month, day_period, avg(fare) AS avg_fare FROM ({RE
 
 def report_revenue_by_payment(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Fare revenue per month and known payment method."""
-    return reports.revenue_by_payment(_reportable(spark, data_dir), month)
+    return reports.revenue_by_payment(_reportable(spark, data_dir, month), month)
 
 
 _PAID_TRIPS_SQL = f"FROM ({REPORTABLE_TRIPS_SQL}) WHERE payment_type <> 'Unknown'"
@@ -88,7 +89,7 @@ REVENUE_BY_PAYMENT_SQL = f"SELECT month, payment_type, sum(fare) AS total_revenu
 
 def report_top_pickup_points(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """The ten busiest pickup points per month and time of day, with their shares."""
-    return reports.top_pickup_points(_reportable(spark, data_dir), month)
+    return reports.top_pickup_points(_reportable(spark, data_dir, month), month)
 
 
 TOP_PICKUP_POINTS_SQL = f"""

@@ -83,18 +83,19 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
-def shuffles(result: DataFrame) -> list[list[int]]:
-    """Run a query and give, for each of its shuffles, the bytes that went to each partition."""
+def shuffles(result: DataFrame, carrying: str = "") -> list[list[int]]:
+    """Run a query and give the bytes that went to each partition, for all shuffles or for those of one column."""
 
     def below(node) -> Iterator[list[int]]:
-        if node.nodeName() == "ShuffleQueryStage":
-            yield list(node.mapStats().get().bytesByPartitionId())
+        if node.nodeName() == "ShuffleQueryStage" and f"{carrying}#" in node.output().toString():
+            yield list(node.mapStats().get().bytesByPartitionId()) if node.mapStats().nonEmpty() else [0]
         children = [node.children().apply(place) for place in range(node.children().size())]
         for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
             yield from below(child)
 
-    result.collect()
-    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+    result.toArrow()
+    plan = result._jdf.queryExecution().executedPlan()
+    return list(below(plan.executedPlan())) if plan.nodeName() == "AdaptiveSparkPlan" else []
 
 
 def values(result: DataFrame) -> list[tuple]:

@@ -33,7 +33,6 @@ def test_a_run_of_equal_rows_is_numbered_by_many_tasks(spark, as_if_large):
 
 def test_a_download_may_span_many_blocks(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(downloads, "OFFSETS_PER_BLOCK", 5)
-    monkeypatch.setattr(downloads, "MAX_BROADCAST_REQUESTS", 5)
     assert_matches_sql(extracts.extract_resume_offsets(spark, odd_dir), extracts.DOWNLOAD_PROGRESS_SQL, odd_dir)
     assert_matches_sql(extracts.extract_pages_to_csv(spark, odd_dir), extracts.DOWNLOADED_LINES_SQL, odd_dir)
 

@@ -1,19 +1,32 @@
 """What keeps the jobs fast on large tables: narrow scans, few shuffles, and no task that gets a whole group."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from farelane.functions.times import DAY, HOUR, clock_time, interval_of
-from farelane.operators import concurrency, estimates, fleet, flows, merging, quality, reports, revenue, sql_views
+from farelane.operators import (
+    concurrency,
+    estimates,
+    fleet,
+    flows,
+    maintenance,
+    merging,
+    quality,
+    reports,
+    revenue,
+    sql_views,
+)
 from farelane.operators.cleaning import clean_trips
-from farelane.plans import extracts, features
+from farelane.operators.loading import load_trips
+from farelane.plans import extracts, features, loads
 from farelane.plans import reports as report_plans
 from farelane.schema import END, START, TRIP_SCHEMA
 from farelane.sources import tables
 from farelane.sources.scratch import materialize
-from tests.support import ORDINARY_TRIP, final_plan, shuffles
+from tests.support import ORDINARY_TRIP, assert_matches_sql, feed_rows, final_plan, shuffles, trip
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -33,28 +46,58 @@ def test_a_report_reads_only_the_column_it_needs(spark, sample_dir):
     [
         (extracts.extract_time_range, f"GreaterThanOrEqual({START}"),
         (features.ml_train_test_split, "IsNotNull(company)"),
+        (partial(report_plans.report_weekday, month="2024-03"), f"GreaterThanOrEqual({START}"),
     ],
 )
 def test_filters_reach_the_scan(spark, sample_dir, query, pushed):
     assert pushed in final_plan(query(spark, sample_dir)).partition("PushedFilters")[2]
 
 
-def test_downloaded_bodies_are_not_shuffled(spark, sample_dir):
-    assert shuffles(extracts.extract_pages_to_csv(spark, sample_dir)) == []
+def test_downloaded_bodies_are_shuffled_once_and_their_lines_never(spark, sample_dir, written):
+    lines = extracts.extract_pages_to_csv(spark, sample_dir)
+    assert [sum(len(shuffles(rows, name)) for rows in [*written, lines]) for name in ("body", "line")] == [1, 0]
 
 
-@pytest.fixture(scope="module")
-def one_group(spark):
-    """200,000 delivered trips of a fortnight that share their trip id, taxi, company, payment type and route."""
+def test_repeated_trips_are_found_without_shuffling_whole_rows(spark, sample_dir):
+    assert shuffles(quality.repeated_trips(tables.trips_raw(spark, sample_dir)), "taxi_id") == []
+
+
+def test_removing_repeats_shuffles_whole_rows_once(spark, sample_dir, written):
+    maintenance.remove_repeats(loads.store_history(spark, sample_dir))
+    assert written[-1]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_ID_BYTES", 0)
+    assert_matches_sql(loads.etl_upsert_corrections(spark, odd_dir), loads.MERGED_TRIPS_SQL, odd_dir)
+
+
+def test_a_large_merge_shuffles_whole_rows_once_and_evenly(spark, one_group, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_BROADCAST_ID_BYTES", 0)
+    half_without_id = one_group.withColumn("trip_id", F.expr("IF(feed_id % 2 = 0, trip_id, NULL)"))
+    table = load_trips(half_without_id, str(tmp_path / "trips"))
+    monkeypatch.setattr(type(table), "replace", lambda _, merged, months: merged)
+    merged = merging.merge_corrections(table, feed_rows(spark, [trip()]), str(tmp_path / "rejects"))
+    (partitions,) = shuffles(merged, "taxi_id")
+    assert max(partitions) < sum(partitions) / 6 and merged.count() == 100_001
+
+
+def trips_of_one_group(spark, days=14, shortest=600, longest=899):
+    """200,000 delivered trips that share their trip id, taxi, company, payment type and route."""
     ordinary = {field.name: F.lit(ORDINARY_TRIP[field.name]).cast(field.dataType) for field in TRIP_SCHEMA}
-    day, second = F.col("feed_id") % 14, F.pmod(F.hash("feed_id"), F.lit(23 * HOUR))
+    day, second = F.col("feed_id") % days, F.pmod(F.hash("feed_id"), F.lit(23 * HOUR))
     start = clock_time("2024-01-01 00:00:00") + interval_of(day * DAY + second)
-    seconds = 600 + F.pmod(F.xxhash64("feed_id"), F.lit(300)).cast("int")
+    seconds = shortest + F.pmod(F.xxhash64("feed_id"), F.lit(longest - shortest + 1)).cast("int")
     varying = {START: start, END: start + interval_of(seconds), "trip_seconds": seconds, "received_at": start}
     rows = spark.range(200_000, numPartitions=4).toDF("feed_id").withColumns(ordinary | varying)
     return materialize(rows, "one-group")
 
 
+@pytest.fixture(scope="module")
+def one_group(spark):
+    return trips_of_one_group(spark)
+
+
 def reportable(trips):
     return reports.reportable_trips(clean_trips(trips))
 
@@ -68,21 +111,30 @@ GROUPING_JOBS = {
     "timeline": lambda trips: concurrency.timeline(concurrency.count_instants(trips)),
     "daily peaks": lambda trips: concurrency.daily_peaks(concurrency.count_instants(trips, ["company"]), ["company"]),
     "shifts": fleet.shifts,
-    "overlaps": fleet.overlapping_trips,
-    "empty runs": lambda trips: fleet.empty_runs(trips, slice_seconds=HOUR),
     "repeats": quality.repeated_trips,
     "latest versions": merging.latest_versions,
 }
 
 
-@pytest.mark.parametrize("job", GROUPING_JOBS)
-def test_one_huge_group_is_either_reduced_or_spread_before_each_shuffle(one_group, job):
-    sizes = shuffles(GROUPING_JOBS[job](one_group))
+def assert_no_hot_partition(*results):
+    sizes = [partitions for rows in results for partitions in shuffles(rows)]
     assert sizes
     for partitions in sizes:
         assert max(partitions) < max(100_000, sum(partitions) / 4)
 
 
+@pytest.mark.parametrize("job", GROUPING_JOBS)
+def test_one_huge_group_is_either_reduced_or_spread_before_each_shuffle(one_group, job):
+    assert_no_hot_partition(GROUPING_JOBS[job](one_group))
+
+
+@pytest.mark.parametrize("job", [fleet.overlapping_trips, fleet.empty_runs])
+@pytest.mark.parametrize("shape", [(), (14, 2, 5), (1,), (1, 2, 5)], ids=["usual", "short", "one day", "both"])
+def test_one_huge_taxi_is_spread_whatever_the_shape_of_its_trips(spark, written, job, shape):
+    result = job(trips_of_one_group(spark, *shape))
+    assert_no_hot_partition(result, *written[1:])
+
+
 def test_a_plain_window_would_fail_that_check(one_group):
     (partitions,) = shuffles(one_group.selectExpr(f"lead({START}) OVER (PARTITION BY taxi_id ORDER BY {START})"))
     assert max(partitions) == sum(partitions) > 1_000_000
