@@ -1,6 +1,7 @@
 """The command line. Each command is a function whose parameters are its arguments and options.
 
 A command's result is shown, or written as Parquet with ``--out``. A job that fails exits with an error.
+Its working folders are removed when it ends.
 """
 
 import argparse
@@ -13,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane import plans
 from farelane.ml import encoding, training
+from farelane.ml.feature_store import FeatureStore
 from farelane.ml.features import usable_trips
 from farelane.ml.models import FOREST, LINEAR, TotalModel
 from farelane.operators import dashboard, downloads, loading, maintenance, merging, reports
-from farelane.schema import FEED_SCHEMA
+from farelane.operators.cleaning import started_between
+from farelane.schema import FEED_SCHEMA, TRIP_SCHEMA
 from farelane.session import open_session
 from farelane.sources.month_table import MonthTable
-from farelane.sources.scratch import new_folder
+from farelane.sources.scratch import new_folder, scratch_scope
 from farelane.sources.tables import RESPONSES_SCHEMA
-from farelane.sources.trip_csv import read_trip_csv
+from farelane.sources.trip_csv import read_trip_csv, write_trip_csv
 from farelane.streaming import closing, corrections, ingest, pickups, scoring
 from farelane.streaming.runner import stream_feed
 
@@ -50,17 +53,27 @@ def assemble(spark: SparkSession, responses: str, csv_folder: str, incomplete_fo
     downloads.assemble_downloads(spark.read.schema(RESPONSES_SCHEMA).parquet(responses), csv_folder, incomplete_folder)
 
 
-def load(spark: SparkSession, csv_folder: str, table: str, scattered: bool = False) -> None:
+def extract(spark: SparkSession, trips: str, first: str, last: str, csv_folder: str) -> None:
+    """Write the raw trips that start from one time to another, both included, as CSV files."""
+    write_trip_csv(started_between(spark.read.schema(TRIP_SCHEMA).parquet(trips), first, last), csv_folder)
+
+
+def load(spark: SparkSession, csv_folder: str, table: str) -> None:
     """Clean CSV files and append them to the trip table."""
-    loading.load_csv(spark, csv_folder, table, scattered)
+    loading.load_csv(spark, csv_folder, table)
 
 
-def reload(spark: SparkSession, csv_folder: str, table: str) -> None:
-    """Replace the months of the trip table that occur in the CSV files."""
-    months = loading.reload_months(MonthTable(spark, table), read_trip_csv(spark, csv_folder))
+def reload(spark: SparkSession, csv_folder: str, table: str, first: str, last: str, rejects: str) -> None:
+    """Replace those of the months first to last (yyyy-MM) that occur in the CSV files; set other rows aside."""
+    months = loading.reload_months(MonthTable(spark, table), read_trip_csv(spark, csv_folder), first, last, rejects)
     logger.info("replaced the months %s", months)
 
 
+def backfill(spark: SparkSession, csv_folder: str, table: str, first: str, last: str, rejects: str) -> DataFrame:
+    """Replace the stored trips that start from one time to another by those in the CSV files; set other rows aside."""
+    return loading.backfill_csv(MonthTable(spark, table), csv_folder, first, last, rejects)
+
+
 def preview(spark: SparkSession, feed: str, table: str) -> DataFrame:
     """Show what merging a feed would do to each month of the trip table."""
     return merging.preview_merge(MonthTable(spark, table).read(), spark.read.schema(FEED_SCHEMA).parquet(feed))
@@ -79,6 +92,12 @@ def tidy(spark: SparkSession, table: str, remove_repeats: bool = False) -> DataF
     return maintenance.compact_months(MonthTable(spark, table))
 
 
+def expired(spark: SparkSession, table: str, keep: int = 1) -> None:
+    """Print the folders of former versions that can be deleted, sparing those of the newest replacements."""
+    for folder in MonthTable(spark, table).expired_folders(int(keep)):
+        print(folder)
+
+
 def report(spark: SparkSession, kind: str, table: str, month: str | None = None, exclude: str = EXCLUDE) -> DataFrame:
     """Give one report on the trip table, for one month or for all but those to exclude, separated by commas."""
     trips = MonthTable(spark, table).read([month] if month else None)
@@ -90,6 +109,17 @@ def features(spark: SparkSession, table: str, rejects: str) -> DataFrame:
     return encoding.build_feature_table(spark, table, rejects)
 
 
+def vectors(spark: SparkSession, table: str, numbers: str, categories: str, store: str) -> None:
+    """Store sparse feature vectors of the chosen number and category columns, each list separated by commas."""
+    chosen = ([name for name in names.split(",") if name] for names in (numbers, categories))
+    FeatureStore(spark, store).write(MonthTable(spark, table).read(), *chosen)
+
+
+def weigh(spark: SparkSession, store: str, weights_folder: str) -> DataFrame:
+    """Fit the total on stored vectors, and save and show what each position adds to it."""
+    return FeatureStore(spark, store).fit_weights(weights_folder).orderBy("position")
+
+
 def compare(spark: SparkSession, table: str, results: str) -> DataFrame:
     """Test both models on held-out trips, and save their predictions and their revenue by month."""
     errors = training.compare_models(training.Split.of(MonthTable(spark, table).read()), results)
@@ -133,13 +163,18 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 COMMANDS = (
     assemble,
+    extract,
     load,
     reload,
+    backfill,
     preview,
     merge,
     tidy,
+    expired,
     report,
     features,
+    vectors,
+    weigh,
     compare,
     fit,
     publish,
@@ -158,11 +193,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("farelane").setLevel(logging.INFO)
 
     spark, started = open_session(), time.monotonic()
-    result = command(spark, **arguments)
-    if out:
-        result.write.parquet(out)
-    elif result is not None:
-        result.show(50, truncate=60)
+    with scratch_scope(spark):
+        result = command(spark, **arguments)
+        if out:
+            result.write.parquet(out)
+        elif result is not None:
+            result.show(50, truncate=60)
     logger.info("%s took %.1f seconds", command.__name__, time.monotonic() - started)
 
 

@@ -27,6 +27,8 @@ def test_from_downloaded_pages_to_the_dashboard_and_scores(spark, run, sample_di
     run("compare ~/trips ~/results --out ~/errors")
     run("publish ~/trips ~/results ~/panels")
     run("fit ~/trips ~/model")
+    run("vectors ~/trips trip_miles,trip_seconds payment_type ~/store")
+    run("weigh ~/store ~/weights")
     run("score ~/model ~/feed ~/scoring")
 
     def stored(name):
@@ -38,20 +40,25 @@ def test_from_downloaded_pages_to_the_dashboard_and_scores(spark, run, sample_di
     panels = stored("panels")
     assert dict(values(panels.where("panel = 'hour'").groupBy("month").sum("value"))) == rows_per_month(stored("trips"))
     assert panels.where("panel = 'predicted' AND month = '2024-01' AND value > 0").count() == 2
+    assert stored("store/vectors").count() == usable
+    assert stored("weights").count() == stored("store/positions").count() + 1
     assert stored("scoring/table").count() == stored("feed").count()
 
 
 def test_a_table_is_kept_up(spark, run, tmp_path, capsys):
-    write_trip_csv(raw_trips(spark, [trip(), trip(trip_id="b", start="2024-02-01")]), str(tmp_path / "csv"))
+    history = [trip(), trip(trip_id="b", start="2024-02-01"), trip(start="2024-02-01 00:00:01")]
+    raw_trips(spark, history).write.parquet(str(tmp_path / "history"))
+    run("extract ~/history 2024-01-01 2024-02-01 ~/csv")
     feed_rows(spark, [trip(trip_id="b", start="2024-03-01")]).write.parquet(str(tmp_path / "feed"))
     table = MonthTable(spark, str(tmp_path / "trips"))
     for line, expected in [
         ("load ~/csv ~/trips", {"2024-01": 1, "2024-02": 1}),
-        ("load ~/csv ~/trips --scattered", {"2024-01": 2, "2024-02": 2}),
+        ("load ~/csv ~/trips", {"2024-01": 2, "2024-02": 2}),
         ("tidy ~/trips --remove-repeats", {"2024-01": 1, "2024-02": 1}),
         ("preview ~/feed ~/trips", {"2024-01": 1, "2024-02": 1}),
         ("merge ~/feed ~/trips ~/rejects", {"2024-01": 1, "2024-03": 1}),
-        ("reload ~/csv ~/trips", {"2024-01": 1, "2024-02": 1, "2024-03": 1}),
+        ("reload ~/csv ~/trips 2024-01 2024-06 ~/strays", {"2024-01": 1, "2024-02": 1, "2024-03": 1}),
+        ("backfill ~/csv ~/trips 2024-02-01 2024-03-15T12:00 ~/strays", {"2024-01": 1, "2024-02": 1}),
     ]:
         run(line)
         assert rows_per_month(table.read()) == expected, line
@@ -59,6 +66,8 @@ def test_a_table_is_kept_up(spark, run, tmp_path, capsys):
     run("report weekday ~/trips --month 2024-03")
     shown = capsys.readouterr().out
     assert "Friday" in shown and "Wednesday" not in shown
+    run("expired ~/trips --keep 2")
+    assert capsys.readouterr().out.split() == table.expired_folders(keep=2) != []
 
 
 def test_following_twice_takes_nothing_twice(spark, run, tmp_path):
