@@ -17,10 +17,11 @@ from farelane.sources.scratch import new_folder, scratch_scope
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the documents that are in none of them.
 
-    Null texts and texts without a letter go. A document whose own ``lang`` is null is judged like any other;
-    if no document has one, no language is known and nothing stays.
+    Null texts and texts without a letter go. A document whose own ``lang`` is null is judged like any other.
+    If no document has one, there is nothing to judge by, and every text with a letter stays.
     """
-    return language.keep_languages(docs, language.fit_languages(docs))
+    model = language.fit_languages(docs)
+    return language.keep_languages(docs, model) if model.trees else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

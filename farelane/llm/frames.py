@@ -1,7 +1,6 @@
 """DataFrame steps that several operators share: scratch tables, samples and filters by id."""
 
 import zlib
-from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -37,19 +36,19 @@ def bundle(rows: DataFrame, *without: str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: Column, budget: int, weight: Column, stratum: Column) -> DataFrame:
-    """Per stratum, a random sample of rows whose weights add up to ``budget`` at most; all rows if they fit.
+    """A random sample of rows whose weights add up to ``budget`` at most, of which all strata get an equal share.
 
     The hash of ``key`` puts each row into one of a thousand ever rarer grades, and the rarest grades that
     fit are taken. So the sample doesn't depend on the layout, and only a total per grade is collected.
-    The very rarest grade, as a rule one row, is taken even if it is too heavy.
+    A stratum's very rarest grade, as a rule one row, is taken even if it is too heavy.
     """
     share = (F.shiftrightunsigned(F.xxhash64(key), 1).cast("double") + 1) / 2.0**63
     graded = rows.withColumns({"_stratum": stratum, "_grade": F.floor(-F.log2(share) * _GRADES_PER_HALVING)})
     totals = graded.groupBy("_grade", "_stratum").agg(F.sum(weight)).collect()
-    taken, lowest = Counter(), {}
+    taken, lowest = {name: 0 for _, name, _ in totals}, {}
     for grade, name, total in sorted(totals, reverse=True):
         taken[name] += total
-        if taken[name] <= budget or name not in lowest:
+        if taken[name] <= budget / len(taken) or name not in lowest:
             lowest[name] = grade
     limits = literal_table(rows.sparkSession, lowest.items(), "_stratum string, _lowest bigint")
     return graded.join(F.broadcast(limits), "_stratum").where("_grade >= _lowest").select(*rows.columns)

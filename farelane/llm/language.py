@@ -44,12 +44,11 @@ class LanguageModel:
         )
 
 
-def fit_languages(docs: DataFrame, order: int = 4, sample_bytes: int = 4 * 2**20) -> LanguageModel:
+def fit_languages(docs: DataFrame, order: int = 4, sample_bytes: int = 16 * 2**20) -> LanguageModel:
     """Learn from the whole texts of documents whose ``lang`` isn't null.
 
-    Each language learns from a sample of at most ``sample_bytes`` of text, drawn by ``doc_id``. That bounds
-    the counts that are collected and the model that is broadcast, and keeps a large language from
-    outweighing the others.
+    It uses a sample of ``sample_bytes`` of text, drawn by ``doc_id``, which bounds the counts that are collected
+    and the model that is broadcast. The languages get equal shares of it, so a large one can't outweigh the others.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")

@@ -53,5 +53,18 @@ def test_each_stage_drops_what_it_is_for_and_keeps_the_columns(spark):
     assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == {None, 5, 7, 8}
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_a_letter(spark):
+    rows = [(1, "word", None), (2, "12", None), (3, None, None)]
+    docs = documents(spark, rows, "doc_id int, text string, lang string")
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_later_stages_take_null_and_empty_texts_as_their_own_input(spark):
+    docs = documents(spark, [(1, None), (2, ""), (3, " "), (3, " "), (4, "word")])
+    expected = [[2, 3, 4], [1, 4], [1, 2, 3, 3, 4], [1, 2, 3, 3, 4]]
+    for (_, stage), ids in zip(corpus_pipeline.STAGES[1:], expected, strict=True):
+        assert sorted(row.doc_id for row in stage(spark, docs, "").collect()) == ids
+
+
 def test_every_stage_takes_an_empty_table(spark, no_docs):
     assert all(values(stage(spark, no_docs, "")) == [] for _, stage in corpus_pipeline.STAGES)

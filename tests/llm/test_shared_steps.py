@@ -30,7 +30,7 @@ def test_sets_merge_within_a_task_a_few_links_at_a_time():
 def test_a_sample_fills_its_budget_and_takes_a_small_stratum_whole(spark):
     rows = spark.range(20_000).withColumn("kind", F.when(F.col("id") < 30, "rare").otherwise("common"))
     first, second = (
-        frames.bounded_sample(each, F.col("id"), 3000, F.lit(3), F.col("kind")) for each in (rows, rows.repartition(5))
+        frames.bounded_sample(each, F.col("id"), 6000, F.lit(3), F.col("kind")) for each in (rows, rows.repartition(5))
     )
     sizes = dict(values(first.groupBy("kind").count()))
     assert sizes["rare"] == 30 and 900 <= sizes["common"] <= 1000
