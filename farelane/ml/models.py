@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.ml.encoding import FeatureSpace
-from farelane.ml.features import CATEGORIES, LABEL, add_features, has_measures
+from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, LABEL, NUMERIC_FEATURES, add_features, has_measures
 from farelane.ml.least_squares import Formula, add_prediction, solve_cells, sum_cells
 from farelane.operators.snapshot import Snapshot
 from farelane.schema import START
@@ -38,8 +38,13 @@ def store_for_forest(training: DataFrame, *more: Column) -> DataFrame:
     return materialize(rows.hint("rebalance"), "forest-rows")
 
 
+def space_for_forest(stored: DataFrame) -> FeatureSpace:
+    """Trees split alike at any scale, so the numbers go into the vectors as they are."""
+    return FeatureSpace.fit(stored, (), CATEGORIES, plain=(*NUMERIC_FEATURES, *CALENDAR_FEATURES))
+
+
 class TotalModel(ABC):
-    """A fitted model with the labels and scales of its training. Without training rows it predicts null."""
+    """A fitted model with the labels of its training. Without training rows it predicts null."""
 
     @staticmethod
     def fit(name: str, training: DataFrame) -> TotalModel:
@@ -128,7 +133,7 @@ class ForestModel(TotalModel):
     def learn(cls, training: DataFrame) -> ForestModel:
         """Grow the forest of ``new_forest``."""
         stored = store_for_forest(training)
-        space = FeatureSpace.of_trips(stored)
+        space = space_for_forest(stored)
         return cls(space, new_forest().fit(space.add_vectors(add_features(stored))) if space.row_count else None)
 
     @property

@@ -14,9 +14,8 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.ml.encoding import FeatureSpace
 from farelane.ml.features import LABEL, add_features
-from farelane.ml.models import ForestModel, new_forest, store_for_forest
+from farelane.ml.models import ForestModel, new_forest, space_for_forest, store_for_forest
 from farelane.ml.training import Split
 from farelane.operators.predictions import error_measures
 from farelane.session import run_together
@@ -41,7 +40,7 @@ def tune_forest(
     """
     spark, sizes = split.train.sparkSession, list(product(depths, tree_counts))
     training = store_for_forest(split.train, F.pmod(F.hash("trip_id"), F.lit(folds)).alias("fold"))
-    space = FeatureSpace.of_trips(training)
+    space = space_for_forest(training)
     if not space.row_count:
         return literal_table(spark, [], TUNING_SCHEMA)
     if training.select("fold").distinct().count() < max(folds, 2):
