@@ -63,9 +63,9 @@ def test_a_table_is_kept_up(spark, run, tmp_path, capsys):
         run(line)
         assert rows_per_month(table.read()) == expected, line
 
-    run("report weekday ~/trips --month 2024-03")
+    run("report weekday ~/trips --month 2024-02")
     shown = capsys.readouterr().out
-    assert "Friday" in shown and "Wednesday" not in shown
+    assert "Thursday" in shown and "Wednesday" not in shown
     run("expired ~/trips --keep 2")
     assert capsys.readouterr().out.split() == table.expired_folders(keep=2) != []
 
