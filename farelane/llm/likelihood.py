@@ -15,6 +15,7 @@ from farelane.llm.frames import store, text_checksums
 from farelane.llm.tasks import PARTIAL_SUMS, add_up, map_batches, map_groups, map_texts, partial_sums, slabs, whole_text
 from farelane.llm.window_network import WindowNetwork
 from farelane.llm.words import Words
+from farelane.operators.skew import deal_in_turn
 
 # Words outside the vocabulary fall into this many classes, by their last two bytes.
 ENDINGS = 1024
@@ -90,9 +91,10 @@ def fit_masked_model(docs: DataFrame, training: Training) -> MaskedModel:
     network = WindowNetwork(vocabulary.counts, training.radius, training.embedding, training.hidden, training.seed)
     masked = store(_mask(docs, vocabulary, training), "masked-words")
     tasks = int(vocabulary.counts.sum() * training.mask_share / training.rounds / training.task_examples) + 1
-    dealt = masked.withColumn("task", F.pmod("key", F.lit(tasks * training.rounds)))
+    masked = masked.withColumn("task", F.pmod(F.hash("key"), F.lit(tasks)))
     for round_no in range(training.rounds):
-        network.parameters = _train_round(dealt.where(F.col("task") % training.rounds == round_no), network, training)
+        own = masked.where(F.pmod("key", F.lit(training.rounds)) == round_no)
+        network.parameters = _train_round(deal_in_turn(own, "task"), network, training)
     return MaskedModel(vocabulary, network)
 
 
