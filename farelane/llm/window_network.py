@@ -12,6 +12,7 @@ from farelane.llm.arrays import bounds_of, opens_run, ranges
 
 _SCORING_BATCH = 2048
 _TRAINING_BATCH = 512
+_LOWEST_LOG_ODDS = -30
 
 
 class WindowNetwork:
@@ -40,7 +41,9 @@ class WindowNetwork:
         for start in range(0, len(examples), _SCORING_BATCH):
             batch = slice(start, start + _SCORING_BATCH)
             step = _ForwardPass(layers, examples[batch], *self._path_steps(examples[batch, -1]))
-            results[batch] = -np.add.reduceat(np.logaddexp(0, -step.margins), step.firsts)
+            # Multiplying along a path takes one logarithm per token instead of one per node.
+            against = 1 + np.exp(-step.margins.clip(min=_LOWEST_LOG_ODDS))
+            results[batch] = -np.log(np.multiply.reduceat(against.astype(np.float64), step.firsts))
         return results
 
     def trained_on(self, examples: np.ndarray, learning_rate: float) -> np.ndarray:
