@@ -15,10 +15,10 @@ from tokenizers import normalizers
 from farelane.llm.arrays import bounds_of, byte_strings, flat_bytes, lists
 from farelane.llm.merges import MergeTable
 from farelane.llm.pretokens import split_dropping_spaces, split_keeping_spaces
-from farelane.llm.tasks import map_batches, map_texts
+from farelane.llm.tasks import BATCH_BYTES, map_batches, map_texts
 
-# Each distinct word of a slab is encoded once, so larger slabs than usual pay.
-SLAB_BYTES = 6 * 2**20
+# Each distinct word of a slab is encoded once, so it pays to take a whole batch as one.
+SLAB_BYTES = BATCH_BYTES
 
 _ROWS_PER_DECODING = 512
 

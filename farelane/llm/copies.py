@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from farelane.llm.cuckoo import CuckooIndex, Entry
 from farelane.llm.frames import keep_documents, store, text_checksums
-from farelane.llm.tasks import Columns, ids_and_texts, map_batches, map_texts, slabs
+from farelane.llm.tasks import BATCH_BYTES, Columns, ids_and_texts, map_batches, map_texts, slabs
 from farelane.operators.skew import join_groups
 
-_SLAB_BYTES = 8 * 2**20
 # Digests that begin with the same three bytes form a range. A task holds one slab and one range at a time.
 _RANGE_BYTES = 3
 
@@ -63,7 +62,7 @@ def _contents(texts: pa.Array) -> list[bytes]:
 def _fold_read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """An entry stays live for as long as every slab brings another copy, so at most two slabs are held."""
     index = CuckooIndex()
-    for slab in slabs(batches, _SLAB_BYTES):
+    for slab in slabs(batches, BATCH_BYTES):
         rows = zip(_contents(slab["text"]), slab["doc_id"].to_pylist(), strict=True)
         hit = _fold(index, (Entry(hashlib.sha256(content).digest(), content, doc_id) for content, doc_id in rows))
         yield _retire(index, [entry for entry in index if entry not in hit])
@@ -73,7 +72,7 @@ def _fold_read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _fold_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Ranges arrive one after the other, so the entries of all but the latest are final."""
     index = CuckooIndex()
-    for slab in slabs(batches, _SLAB_BYTES):
+    for slab in slabs(batches, BATCH_BYTES):
         _fold(index, map(Entry, *(slab[name].to_pylist() for name in ("digest", "text", "keep_id", "copies"))))
         latest = slab["digest"][-1].as_py()[:_RANGE_BYTES]
         yield _retire(index, [entry for entry in index if not entry.digest.startswith(latest)])[:-1]

@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import byte_strings, flat_bytes, owners, run_sums, scramble
 from farelane.llm.frames import store, text_checksums
-from farelane.llm.tasks import PARTIAL_SUMS, add_up, map_batches, map_groups, map_texts, partial_sums, slabs, whole_text
+from farelane.llm.tasks import (
+    BATCH_BYTES,
+    PARTIAL_SUMS,
+    add_up,
+    map_batches,
+    map_groups,
+    map_texts,
+    partial_sums,
+    slabs,
+    whole_text,
+)
 from farelane.llm.window_network import WindowNetwork
 from farelane.llm.words import Words
 from farelane.operators.skew import deal_in_turn
@@ -113,7 +123,7 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     """The ``size`` most frequent words of all documents, by their hashes; of equally frequent ones the lowest."""
 
     def count(batches):
-        for slab in slabs(batches, 8 * 2**20):
+        for slab in slabs(batches, BATCH_BYTES):
             words = Words(pc.ascii_lower(slab["text"]))
             seen = pa.table({"word": words.hashes.view(np.int64), "ending": _endings(words)})
             counted = seen.group_by(seen.column_names, use_threads=False).aggregate([([], "count_all")])

@@ -5,22 +5,34 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelane.session import ship_library
 
-# The arrays made from a slab take about twenty times its size.
+# Tasks get their rows in batches and work on slabs of those. A slab's arrays take about twenty times its size.
+BATCH_BYTES = 6 * 2**20
 SLAB_BYTES = 2 * 2**20
 PARTIAL_SUMS = "part int, amounts binary"
 
 _AMOUNTS_PER_PART = 4096
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Send the library to the executors, and limit Arrow batches unless the session has a limit of its own.
+
+    Spark's default is made for short rows. With texts, each task would hold several copies of 64 MB outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """Column ``text`` as the operators read it: valid UTF-8, and empty where it is null."""
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
@@ -56,7 +68,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """Stream each partition through ``work``, which yields the columns of its output batches."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     as_batch = batch_maker(schema)
     return rows.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
 
@@ -74,7 +86,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: StructType | str
 ) -> DataFrame:
     """Give ``work`` each group as one batch. The caller chooses keys that bound the size of a group."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     as_batch = batch_maker(schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(as_batch(work(one_batch(group)))), schema)
 

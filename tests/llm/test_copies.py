@@ -41,7 +41,7 @@ def test_a_hit_with_other_content_is_no_match():
 
 
 def test_entries_are_deleted_as_the_stream_moves_on(monkeypatch):
-    monkeypatch.setattr(copies, "_SLAB_BYTES", 40)
+    monkeypatch.setattr(copies, "BATCH_BYTES", 40)
     texts = [text for number in range(50) for text in ("hot!", f"{number % 20:04}")]
     slabs = list(copies._fold_read([pa.record_batch({"doc_id": range(100), "text": texts})]))
     entries = sorted(entry for slab in slabs for entry in zip(*slab, strict=True))

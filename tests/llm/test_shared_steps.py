@@ -43,3 +43,9 @@ def test_long_vectors_add_up_in_order(spark):
 
     shares = tasks.map_batches(spark.range(70, numPartitions=4), share, tasks.PARTIAL_SUMS)
     assert np.array_equal(tasks.add_up(shares), np.arange(10_000) * 70)
+
+
+def test_long_texts_reach_a_task_in_small_batches(spark):
+    texts = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    sizes = tasks.map_batches(texts, lambda batches: ([[batch.nbytes]] for batch in batches), "size bigint")
+    assert max(row.size for row in sizes.collect()) < 1.01 * tasks.BATCH_BYTES
