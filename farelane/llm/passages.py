@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,7 +66,7 @@ def _scan(docs: DataFrame, window: int, carried: Column) -> DataFrame:
     )
     shard = F.pmod(F.xxhash64(_document()), F.lit(size // SHARD_BYTES + 1)).alias("shard")
 
-    links = _thin_out(link_windows(texts.drop("row"), window, size), window)
+    links = link_windows(texts.drop("row"), window, size)
     needs = store(links.select(shard, "source").distinct(), "phrases-needed")
     phrases = store(_read_phrases(texts, needs.groupBy("source").agg(F.count("*").alias("shards")), window), "phrases")
     dealt = join_groups(needs, phrases, "source", "shards", "shard").select("shard", "source.*", "phrase")
@@ -87,14 +87,6 @@ def _document() -> Column:
     return F.struct("rank", F.shiftright("place", _START_BITS).alias("checksum")).alias("document")
 
 
-def _thin_out(links: DataFrame, window: int) -> DataFrame:
-    """Of a run of linked windows, keep the first, the last and each ``window``-th. They cover the same words."""
-    nearby = Window.partitionBy("rank", F.shiftright("place", 16)).orderBy("place")
-    place = F.col("place")
-    inner = (F.lag(place).over(nearby) == place - 1) & (F.lead(place).over(nearby) == place + 1)
-    return links.withColumn("inner", inner).where(~F.col("inner").eqNullSafe(True) | (place % window == 0))
-
-
 def _read_phrases(texts: DataFrame, sources: DataFrame, window: int) -> DataFrame:
     """Add to each ``source`` the ``phrase`` that starts there. A document is split into words once."""
     wanted = (

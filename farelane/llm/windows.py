@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 from farelane.llm.arrays import opens_run, scramble
 from farelane.llm.tasks import Columns, map_batches, map_groups, slabs
 from farelane.llm.words import Words
+from farelane.operators.skew import deal_in_turn
 
 # One task compares the windows of about this much text: a million of ordinary prose.
 BUCKET_BYTES = 6 * 2**20
 
+_PACKS = "bucket int, size int, pack binary"
+_LINKS = "rank bigint, place bigint, source_rank bigint, source_place bigint"
+# A document's links are thinned out in stretches of 2**16 words, so that a long one loads no bucket.
+_STRETCH_BITS = 16
+
 
 def link_windows(texts: DataFrame, length: int, corpus_bytes: int) -> DataFrame:
-    """The ``rank`` and ``place`` of every window whose hash also occurs earlier, with one such location as ``source``.
+    """Windows whose hash also occurs earlier: their ``rank`` and ``place``, and one such location as ``source``.
+
+    Only as many are given as it takes to cover the words of all of them.
 
     ``texts`` has ``rank``, ``text`` and the ``place`` of its first word. One hash deals a window to a bucket of
     bounded size, and another 64 bits are compared there. So at any corpus size only about one window in
@@ -29,8 +37,9 @@ def link_windows(texts: DataFrame, length: int, corpus_bytes: int) -> DataFrame:
     buckets = corpus_bytes // BUCKET_BYTES + 1
     # Sorted, a partition falls into the same slabs when a task is run again.
     ordered = texts.sortWithinPartitions("rank", "place")
-    packs = map_batches(ordered, lambda batches: _deal(batches, length, buckets), "bucket int, size int, pack binary")
-    links = map_groups(packs, ["bucket"], _link, "rank bigint, place bigint, source_rank bigint, source_place bigint")
+    by_hash = map_batches(ordered, lambda batches: _deal(batches, length, buckets), _PACKS)
+    by_document = map_groups(deal_in_turn(by_hash, "bucket"), ["bucket"], lambda packs: _link(packs, buckets), _PACKS)
+    links = map_groups(deal_in_turn(by_document, "bucket"), ["bucket"], lambda packs: _thin_out(packs, length), _LINKS)
     source = F.struct(F.col("source_rank").alias("rank"), F.col("source_place").alias("place"))
     return links.select("rank", "place", source.alias("source"))
 
@@ -50,22 +59,30 @@ def _deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Itera
 
         repeated, earliest = _repeats(*windows[1:])
         salted = windows[:, repeated]
-        salted[:2] ^= scramble(scramble(windows[2, earliest]).view(np.int64) ^ places[earliest]).view(np.int64)
+        salted[:2] ^= _hash_of_location(*windows[2:, earliest])
         windows = np.hstack([np.delete(windows, repeated[repeated != earliest], axis=1), salted])
-
-        routes = (windows[0] % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(routes, kind="stable")
-        starts = np.flatnonzero(opens_run(routes[order]))
-        parts = np.split(windows[1:].take(order, axis=1), starts, axis=1)[1:]
-        yield [routes[order[starts]], [part.shape[1] for part in parts], [_pack(part) for part in parts]]
+        yield _pack(windows[1:], windows[0], buckets)
 
 
-def _link(bucket: pa.RecordBatch) -> Columns:
-    keys, ranks, places = np.hstack(list(map(_unpack, bucket["pack"].to_pylist(), bucket["size"].to_pylist())))
+def _link(packs: pa.RecordBatch, buckets: int) -> Columns:
+    """Link a bucket's windows to the earliest of their hash, and pack the links by where they start."""
+    keys, ranks, places = _unpack(packs, 3)
     repeated, earliest = _repeats(keys, ranks, places)
-    later = (ranks[repeated] != ranks[earliest]) | (places[repeated] != places[earliest])
-    repeated, earliest = repeated[later], earliest[later]
-    return [ranks[repeated], places[repeated], ranks[earliest], places[earliest]]
+    links = np.stack([ranks[repeated], places[repeated], ranks[earliest], places[earliest]])
+    links = links[:, (links[:2] != links[2:]).any(axis=0)]
+    return _pack(links, _hash_of_location(links[0], links[1] >> _STRETCH_BITS), buckets)
+
+
+def _thin_out(packs: pa.RecordBatch, length: int) -> Columns:
+    """Of a run of linked windows, keep the first, the last and each ``length``-th. They cover the same words."""
+    links = _unpack(packs, 4)
+    ranks, places, *_ = links = links[:, np.lexsort((links[1], links[0]))]
+    follows = np.pad((np.diff(ranks) == 0) & (np.diff(places) == 1), 1)
+    return list(links[:, ~(follows[:-1] & follows[1:]) | (places % length == 0)])
+
+
+def _hash_of_location(ranks: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return scramble(scramble(ranks).view(np.int64) ^ places).view(np.int64)
 
 
 def _repeats(keys: np.ndarray, ranks: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,16 +93,27 @@ def _repeats(keys: np.ndarray, ranks: np.ndarray, places: np.ndarray) -> tuple[n
     return repeated, repeated[opens][np.cumsum(opens) - 1]
 
 
-def _pack(windows: np.ndarray) -> bytes:
-    """Rows of keys, ranks and places as bytes. Locations ascend, so their steps, byte by byte, compress well."""
-    steps = windows.astype("<i8", order="C")
-    steps[1:, 1:] -= windows[1:, :-1]
-    planes = steps.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1)
+def _pack(records: np.ndarray, hashes: np.ndarray, buckets: int) -> Columns:
+    """Rows of ``_PACKS``: the columns of a matrix, in their order, by the bucket of their hash."""
+    routes = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(routes, kind="stable")
+    starts = np.flatnonzero(opens_run(routes[order]))
+    parts = np.split(records.take(order, axis=1), starts, axis=1)[1:]
+    return [routes[order[starts]], [part.shape[1] for part in parts], list(map(_compress, parts))]
+
+
+def _unpack(packs: pa.RecordBatch, fields: int) -> np.ndarray:
+    sized = zip(packs["pack"].to_pylist(), packs["size"].to_pylist(), strict=True)
+    return np.hstack([_decompress(pack, fields, size) for pack, size in sized])
+
+
+def _compress(records: np.ndarray) -> bytes:
+    """Locations lie close together, so the steps between them, taken byte by byte, compress well."""
+    steps = np.diff(records, prepend=0).astype("<i8", order="C")
+    planes = steps.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
     return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(pack: bytes, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(pack, 3 * 8 * size, "zstd"), np.uint8).reshape(3, 8, size)
-    windows = planes.transpose(0, 2, 1).copy().view("<i8").reshape(3, size)
-    windows[1:] = windows[1:].cumsum(axis=1)
-    return windows
+def _decompress(pack: bytes, fields: int, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(pack, fields * 8 * size, "zstd"), np.uint8).reshape(fields, 8, size)
+    return planes.transpose(0, 2, 1).copy().view("<i8").reshape(fields, size).cumsum(axis=1)
