@@ -8,6 +8,7 @@
 A shard gets a phrase once however often it occurs there, and no task needs the phrases of the whole corpus.
 """
 
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -21,7 +22,7 @@ from farelane.llm.arrays import owners, run_sums
 from farelane.llm.frames import bundle, store
 from farelane.llm.tasks import Columns, batch_maker, one_batch, whole_text
 from farelane.llm.windows import link_windows
-from farelane.llm.words import WORD_PATTERN, Words
+from farelane.llm.words import SPACE, WORD_PATTERN, Words
 from farelane.operators.skew import join_groups
 
 SHARD_BYTES = 2 * 2**20
@@ -29,6 +30,7 @@ SHARD_BYTES = 2 * 2**20
 AUTOMATON_BYTES = 2**20
 
 _START_BITS = 31
+_LONG_WORD_BYTES = 128
 _FINDINGS = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept_text string"
 
 
@@ -120,12 +122,14 @@ def _scan_shard(texts: pa.RecordBatch, phrases: pa.RecordBatch, window: int) ->
 
 def _removed_words(words: Words, texts: pa.RecordBatch, phrases: pa.RecordBatch, window: int) -> np.ndarray:
     """Whether each word lies in an occurrence of a phrase that comes after the phrase's own location."""
-    stream, text_of_word = " " + words.spaced.tobytes().decode("latin-1"), owners(words.bounds)
+    text_of_word = owners(words.bounds)
     depth_changes = np.zeros(len(text_of_word) + 1, np.int64)
     phrases = phrases.sort_by([("rank", "ascending"), ("place", "ascending")])
-    for automaton in _automata(phrases["phrase"]):
-        ends, matched = np.fromiter(automaton.iter(stream), np.dtype((np.int64, 2))).T
-        firsts = np.searchsorted(words.starts, ends) - window
+    stream, *patterns = _spell_out(words, phrases["phrase"])
+    spaces = np.flatnonzero(np.frombuffer(stream, np.uint8) == SPACE)
+    for automaton in _automata(patterns):
+        ends, matched = np.fromiter(automaton.iter(stream.decode("latin-1")), np.dtype((np.int64, 2))).T
+        firsts = np.searchsorted(spaces, ends) - window
         rows = text_of_word[firsts]
         rank, source_rank = texts["rank"].to_numpy()[rows], phrases["rank"].to_numpy()[matched]
         place = texts["place"].to_numpy()[rows] + firsts - words.bounds[rows]
@@ -136,14 +140,25 @@ def _removed_words(words: Words, texts: pa.RecordBatch, phrases: pa.RecordBatch,
     return np.cumsum(depth_changes[:-1]) > 0
 
 
-def _automata(phrases: pa.Array) -> Iterator[ahocorasick.Automaton]:
-    """Automata of a bounded size that find phrases between two spaces, and give the first number of each."""
-    patterns = [f" {phrase.decode('latin-1')} " for phrase in phrases.cast(pa.large_binary()).to_pylist()]
+def _spell_out(words: Words, phrases: pa.Array) -> list[bytes]:
+    """First all the words and then each phrase, with a space on both sides of every word.
+
+    Very long words are numbered instead of spelled, since freeing a very deep automaton overflows the stack.
+    """
+    spelled = [b" " + words.spaced.tobytes(), *(b" %s " % phrase for phrase in phrases.cast(pa.binary()).to_pylist())]
+    if np.diff(words.starts).max(initial=0) <= _LONG_WORD_BYTES:
+        return spelled
+    long_word, numbers = re.compile(b" [^ ]{%d,}" % _LONG_WORD_BYTES), {}
+    return [long_word.sub(lambda word: b" \n%d" % numbers.setdefault(word[0], len(numbers)), text) for text in spelled]
+
+
+def _automata(patterns: list[bytes]) -> Iterator[ahocorasick.Automaton]:
+    """Automata of a bounded size that together find all patterns, and give the first number of each."""
     automaton_of = np.cumsum([len(pattern) for pattern in patterns]) // AUTOMATON_BYTES
-    for number in np.unique(automaton_of):
+    for part in np.unique(automaton_of):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for phrase in np.flatnonzero(automaton_of == number).tolist():
-            if patterns[phrase] not in automaton:
-                automaton.add_word(patterns[phrase], phrase)
+        for number in np.flatnonzero(automaton_of == part).tolist():
+            if (pattern := patterns[number].decode("latin-1")) not in automaton:
+                automaton.add_word(pattern, number)
         automaton.make_automaton()
         yield automaton

@@ -43,6 +43,11 @@ def test_a_tiny_vocabulary_over_many_shards(spark, monkeypatch, as_if_large, win
     assert_like_brute_force(spark, texts, window)
 
 
+def test_a_passage_may_hold_a_word_of_a_million_bytes(spark):
+    blob = "xy" * 500_000
+    assert_like_brute_force(spark, {1: f"a {blob} b c", 2: f"d a {blob} b e", 3: f"a {blob}z b c"}, 3)
+
+
 def test_null_and_repeated_ids(spark):
     first, second = sorted(["p q r one", "p q r two"], key=lambda text: zlib.crc32(text.encode()))
     rows = [(None, "a b c d"), (9, "a b c"), (9, "a b c"), (4, first), (4, second), (None, None)]
