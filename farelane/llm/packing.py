@@ -14,6 +14,7 @@ from farelane.llm import bpe
 from farelane.llm.arrays import bounds_of, byte_strings, ranges
 from farelane.llm.frames import bundle
 from farelane.llm.tasks import corpus_size, ids_and_texts, map_batches, map_groups, slabs
+from farelane.operators.skew import deal_in_turn
 
 # A pool is packed by one task. Each leaves about one sequence part-filled, of a few thousand.
 POOL_PIECES = 8192
@@ -91,7 +92,7 @@ def place_pieces(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame
     their ids. The result doesn't depend on how the input is partitioned.
     """
     carried = bundle(pieces, "sequence_id", "offset").alias("row")
-    pooled = pieces.select(F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools)).alias("pool"), carried)
+    pooled = pieces.select(F.pmod(F.hash("doc_id", "piece", "length"), F.lit(pools)).alias("pool"), carried)
 
     def place(pool):
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
@@ -100,7 +101,7 @@ def place_pieces(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame
         return [rows, sequences * pools + pool["pool"][0].as_py(), offsets]
 
     schema = StructType([pooled.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return map_groups(pooled, ["pool"], place, schema).select("row.*", "sequence_id", "offset")
+    return map_groups(deal_in_turn(pooled, "pool"), ["pool"], place, schema).select("row.*", "sequence_id", "offset")
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
