@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import deviation
@@ -26,6 +26,7 @@ from farelane.ml.features import (
     has_categories,
     usable_trips,
 )
+from farelane.operators.running import number_rows
 from farelane.operators.snapshot import Snapshot
 from farelane.session import run_together
 from farelane.sources.literals import literal_table
@@ -37,11 +38,15 @@ POSITIONS_SCHEMA = "position int, column_name string, label string, scale double
 
 
 def index_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's non-null values as text: ``label``, its ``frequency``, and ``label_index`` from 0 by that."""
+    """Each column's non-null values as text: ``label``, its ``frequency``, and ``label_index`` from 0 by that.
+
+    ``width`` is the column's last index. A column's labels are ranked by many tasks, since each row may have its own.
+    """
     cells = F.array(*(F.struct(F.lit(name), F.col(name).cast("string")) for name in columns))
     labels = rows.select(F.inline(cells.cast("array<struct<column_name: string, label: string>>"))).dropna()
-    index = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("frequency"), "label")) - 1
-    return labels.groupBy("column_name", "label").agg(F.count("*").alias("frequency")).withColumn("label_index", index)
+    counted = labels.groupBy("column_name", "label").agg(F.count("*").alias("frequency"))
+    numbered = number_rows(counted, [F.desc("frequency"), "label"], ["column_name"])
+    return numbered.selectExpr(*counted.columns, "int(row_no - 1) AS label_index", "int(all_rows - 1) AS width")
 
 
 def encode_labels(rows: DataFrame, kind: str = "one-hot", columns: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -49,10 +54,9 @@ def encode_labels(rows: DataFrame, kind: str = "one-hot", columns: Sequence[str]
     if kind not in ("index", "one-hot"):
         raise ValueError(f"the kind of encoding must be 'index' or 'one-hot', not {kind!r}")
     indexed = index_labels(rows.dropna(subset=list(columns)), columns)
-    if kind == "index":
-        return indexed
-    width = F.max("label_index").over(Window.partitionBy("column_name"))
-    return indexed.withColumn("one_hot", _one_hot(F.col("label_index"), width))
+    if kind == "one-hot":
+        indexed = indexed.withColumn("one_hot", _one_hot(F.col("label_index"), F.col("width")))
+    return indexed.drop("width")
 
 
 def _one_hot(index: Column, width: Column) -> Column:
@@ -90,7 +94,8 @@ class FeatureSpace:
         labels, (row_count, *scales) = run_together(
             rows.sparkSession, lambda: Snapshot.take(indexed), rows.agg(F.count("*"), *map(deviation, numbers)).first
         )
-        widths = dict.fromkeys(categories, 0) | dict(labels.rows.groupBy("column_name").max("label_index").collect())
+        first_labels = labels.rows.where("label_index = 0").select("column_name", "width")
+        widths = dict.fromkeys(categories, 0) | dict(first_labels.collect())
         return cls(labels, dict(zip(numbers, scales, strict=True)), widths, plain, row_count)
 
     @classmethod
@@ -115,9 +120,9 @@ class FeatureSpace:
         """A row of ``POSITIONS_SCHEMA`` for each place in a vector: its column, and its label or scale."""
         spark = self.labels.rows.sparkSession
         single = [(self.spans[name].start, name, None, self.scales.get(name)) for name in (*self.scales, *self.plain)]
-        codes = [(name, self.spans[name].start, width) for name, width in self.widths.items()]
+        codes = [(name, self.spans[name].start) for name in self.widths]
         coded = (
-            literal_table(spark, codes, "column_name string, start int, width int")
+            literal_table(spark, codes, "column_name string, start int")
             .join(self.labels.rows, "column_name")
             .where("label_index < width")
             .selectExpr("start + label_index AS position", "column_name", "label")

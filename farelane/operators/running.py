@@ -11,20 +11,22 @@ from farelane.sources.scratch import materialize
 _ENDS_OF_RANGE = [-1, 2**63 - 1]
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, from 1 in the given order, and the count of ``all_rows``, with a single shuffle.
 
     Ranges of the order are sorted and numbered in parallel, and each is then shifted by the rows of
-    the ranges before it.
+    the ranges before it. ``keys`` may divide the rows into a few sequences, which are numbered apart.
     """
-    stored = _sorted_ranges(rows, order)
-    # One row per range, so the number of shuffle partitions bounds both these windows and the broadcast.
-    ranges = stored.groupBy("_range").agg(
-        (F.sum(F.count("*")).over(Window.orderBy("_range")) - F.max("_place")).alias("_shift"),
-        F.sum(F.count("*")).over(Window.partitionBy()).alias("all_rows"),
+    stored = _sorted_ranges(rows, [*keys, *order])
+
+    # One row per range and sequence, so the number of shuffle partitions bounds these windows and the broadcast.
+    sequence = Window.partitionBy(*keys)
+    ranges = stored.groupBy(*keys, "_range").agg(
+        (F.sum(F.count("*")).over(sequence.orderBy("_range")) - F.max("_place")).alias("_shift"),
+        F.sum(F.count("*")).over(sequence).alias("all_rows"),
     )
     row_no = (F.col("_place") + F.col("_shift")).alias("row_no")
-    return stored.join(F.broadcast(ranges), "_range").select(*rows.columns, row_no, "all_rows")
+    return stored.join(F.broadcast(ranges), [*keys, "_range"]).select(*rows.columns, row_no, "all_rows")
 
 
 def add_totals_before(
