@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from farelane.llm.arrays import as_matrix, bounds_of, lists
 from farelane.llm.frames import bounded_sample, store
 from farelane.llm.graph import merge_sets, smallest_reachable
+from farelane.llm.hubs import Hubs
 from farelane.llm.multi_index import MultiIndex, unit_vectors
 from farelane.llm.tasks import Columns, map_batches, map_groups
 from farelane.operators.skew import join_groups
@@ -52,9 +53,12 @@ def group_similar(vectors: DataFrame, search: Search) -> DataFrame:
     Two vectors are linked if the index brings them together and their cosine, in double precision, reaches
     the threshold. ``component_id`` is the smallest id that links lead to, and that row is kept.
 
-    A vector that is null, empty, zero or not finite throughout links with nothing, and neither does a row
+    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Nor does a row
     without an id. Vectors of different lengths aren't compared. Rows that share an id share a component, and a
-    repeated row counts as a link. Identical vectors are indexed once, and pairs never leave their task.
+    repeated row counts as a link.
+
+    Identical vectors are indexed once, the links within a crowd of almost identical ones are counted without
+    comparing them, and pairs never leave their task.
     """
     rows = _keyed(vectors)
     usable = rows.where("key IS NOT NULL")
@@ -128,7 +132,7 @@ def _search(vectors: DataFrame, count: int, search: Search) -> DataFrame:
     routed = store(_route(vectors, count, search), "routed-vectors")
     residents = routed.withColumns({"cell": F.col("home"), "resident": F.lit(True)})
     visitors = routed.withColumn("cell", F.explode("cells")).withColumn("resident", F.lit(False))
-    present = residents.unionByName(visitors).drop("cells")
+    present = residents.unionByName(visitors).drop("cells", "in_hub")
 
     def bands(side: Column) -> Column:
         return F.greatest(F.ceil(F.count_if(side) / search.tile_size), F.lit(1))
@@ -140,29 +144,47 @@ def _search(vectors: DataFrame, count: int, search: Search) -> DataFrame:
     for band, has_one in (("rows", resident), ("columns", ~resident)):
         own, every = F.array(F.pmod(F.xxhash64("slot"), band)), F.sequence(F.lit(0), F.col(band) - 1)
         tiled = tiled.withColumn(band, F.explode(F.when(has_one, own).otherwise(every)))
-    return map_groups(tiled, ["cell", "rows", "columns"], lambda tile: _compare(tile, search.threshold), _FINDINGS)
+    compared = map_groups(tiled, ["cell", "rows", "columns"], lambda tile: _compare(tile, search.threshold), _FINDINGS)
+    return compared.union(_links_within_hubs(routed.where("in_hub")))
+
+
+def _links_within_hubs(members: DataFrame) -> DataFrame:
+    """All members of a hub are linked, so one total per hub tells each of them its links."""
+    totals = members.groupBy("home").agg(F.sum("copies").alias("total"), F.min("vec_id").alias("linked_id"))
+    return members.join(F.broadcast(totals), "home").selectExpr("slot", "vec_id", "total - copies", "linked_id")
 
 
 def _route(vectors: DataFrame, count: int, search: Search) -> DataFrame:
-    """Add each vector's ``home`` cell and the ``cells`` that it visits.
+    """Add each vector's ``home`` cell, whether that is a hub, and the ``cells`` that it visits.
 
     It skips those numbered below its home, whose residents come to it instead, so a pair meets once at most.
+    Crowds that would fill a cell alone are hubs. They are numbered after the grid, so their members hardly travel.
     """
     drawn = bounded_sample(vectors, F.col("embedding"), search.sample_values, F.size("embedding"), F.lit(""))
     drawn = drawn.select("embedding", F.xxhash64("embedding").alias("order")).toArrow().sort_by("order")
     sample = unit_vectors(as_matrix(drawn["embedding"].combine_chunks()))
+    hubs = Hubs.find(sample, search.threshold, max(search.cell_size * len(sample) / count, 2))
+    scattered = hubs.membership(sample) < 0
+    sample = sample[scattered] if scattered.any() else sample
     index = MultiIndex(sample, min(math.isqrt(count // search.cell_size) + 2, MAX_CODES))
     visits = index.visits_for_recall(sample, search.threshold, search.recall)
-    shared = vectors.sparkSession.sparkContext.broadcast(index)
+    shared = vectors.sparkSession.sparkContext.broadcast((index, hubs))
 
     def route(batches):
         for batch in batches:
             for rows in pa.table(batch).to_batches(_ROWS_PER_STEP):
-                cells = shared.value.nearest_cells(unit_vectors(as_matrix(rows["embedding"])), visits)
-                visited = cells >= cells[:, :1]
-                yield [*rows.columns, cells[:, 0], lists(cells[visited], bounds_of(visited.sum(axis=1)))]
+                yield [*rows.columns, *_itineraries(unit_vectors(as_matrix(rows["embedding"])), *shared.value, visits)]
+
+    added = StructType.fromDDL("home int, in_hub boolean, cells array<int>")
+    return map_batches(vectors, route, StructType([*vectors.schema, *added]))
+
 
-    return map_batches(vectors, route, StructType([*vectors.schema, *StructType.fromDDL("home int, cells array<int>")]))
+def _itineraries(units: np.ndarray, index: MultiIndex, hubs: Hubs, visits: int) -> Columns:
+    grid_cells, hub = index.nearest_cells(units, visits), hubs.membership(units)
+    hub_cells = np.tile(index.codes**2 + np.arange(len(hubs.centres)), (len(units), 1))
+    homes = np.where(hub < 0, grid_cells[:, 0], index.codes**2 + hub)
+    visited = np.hstack([grid_cells >= homes[:, None], (hub_cells > homes[:, None]) & hubs.within_reach(units)])
+    return [homes, hub >= 0, lists(np.hstack([grid_cells, hub_cells])[visited], bounds_of(visited.sum(axis=1)))]
 
 
 def _compare(tile: pa.RecordBatch, threshold: float) -> Columns:
