@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelane.ml.encoding import FeatureSpace
 from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, LABEL, NUMERIC_FEATURES, add_features, has_measures
 from farelane.ml.least_squares import Formula, add_prediction, solve_cells, sum_cells
+from farelane.operators.skew import deal_evenly
 from farelane.operators.snapshot import Snapshot
 from farelane.schema import START
 from farelane.sources import files
@@ -35,7 +36,7 @@ def new_forest() -> RandomForestRegressor:
 def store_for_forest(training: DataFrame, *more: Column) -> DataFrame:
     """A forest reads its trips many times, so store the few columns that it needs, and any ``more``, in even parts."""
     rows = training.select(START, "trip_seconds", "trip_miles", "direct_distance", *CATEGORIES, LABEL, *more)
-    return materialize(rows.hint("rebalance"), "forest-rows")
+    return materialize(deal_evenly(rows), "forest-rows")
 
 
 def space_for_forest(stored: DataFrame) -> FeatureSpace:

@@ -30,4 +30,13 @@ def deal_in_turn(rows: DataFrame, group: str) -> DataFrame:
 
     Hashing about as many groups as there are partitions would give some tasks several and others none.
     """
-    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), group)
+    return rows.repartitionById(_shuffle_partitions(rows), group)
+
+
+def deal_evenly(rows: DataFrame) -> DataFrame:
+    """Deal rows to all shuffle partitions, for work so heavy per row that Spark shouldn't merge small ones."""
+    return rows.repartition(_shuffle_partitions(rows))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
