@@ -45,3 +45,8 @@ def varies(name: str) -> Column:
 def deviation(name: str) -> Column:
     """Aggregate: the sample standard deviation, which is exactly 0 unless the column varies."""
     return F.when(varies(name), F.stddev_samp(name)).otherwise(0.0)
+
+
+def magnitude(name: str) -> Column:
+    """Number the ascending bands, each about 1% wide, in which positive values fall."""
+    return F.floor(F.log2(name) * 64)

@@ -41,6 +41,10 @@ class Snapshot:
         """The snapshot with only some columns, or with other names for them."""
         return replace(self, rows=self.rows.select(*columns))
 
+    def named(self, *names: str) -> Snapshot:
+        """The snapshot with new names for all its columns."""
+        return replace(self, rows=self.rows.toDF(*names))
+
     def attach_to(self, members: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
         """Join the figures to the rows of their groups, however large one group is; ``how`` is inner or left."""
         if self.small:
