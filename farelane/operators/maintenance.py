@@ -27,6 +27,12 @@ def month_totals(trips: DataFrame) -> DataFrame:
     return trips.groupBy("month").agg(F.count("*").alias("trip_count"), F.sum("fare").alias("total_fare"))
 
 
+def id_totals(trips: DataFrame, *keys: str) -> DataFrame:
+    """``month_totals`` with the number of different trip ids, for which it shuffles. ``keys`` divide the months."""
+    ids = F.count_distinct("trip_id").alias("trip_id_count")
+    return trips.groupBy(*keys, "month").agg(F.count("*").alias("trip_count"), ids, F.sum("fare").alias("total_fare"))
+
+
 def change_report(table: MonthTable, rows_before: dict[str, int]) -> DataFrame:
     """Each stored month's row count at an earlier time and now, with its fares now."""
     earlier = literal_table(table.spark, rows_before.items(), "month string, rows_before bigint")

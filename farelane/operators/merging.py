@@ -10,6 +10,7 @@ from farelane.session import run_together
 from farelane.sources.month_table import MonthTable, rows_per_month
 from farelane.sources.rejects import set_aside
 from farelane.sources.scratch import materialize
+from farelane.sources.versioned_table import VersionedTable
 
 # Of two rows with one trip id, the one that is greater in these columns is the later version.
 VERSION_ORDER = ("received_at", "feed_id")
@@ -26,7 +27,7 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return numbered.where(F.col("_age") == 1).drop("_age")
 
 
-def merge_corrections(table: MonthTable, feed: DataFrame, rejects_path: str) -> list[str]:
+def merge_corrections(table: MonthTable | VersionedTable, feed: DataFrame, rejects_path: str) -> list[str]:
     """Make each trip id's latest delivered row its only stored row, in whatever month the old ones lay.
 
     Only months that gain or lose rows are rewritten, and they are returned. Feed rows without an id

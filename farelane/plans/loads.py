@@ -181,16 +181,7 @@ def table_compact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch_no in loading.batch_numbers(feed):
         table.append(feed.where(F.col("batch_no") == batch_no).select(*CLEAN_SCHEMA.names))
     file_counts = maintenance.compact_months(table)
-    return (
-        table.read()
-        .groupBy("month")
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.count_distinct("trip_id").alias("trip_id_count"),
-            F.sum("fare").alias("total_fare"),
-        )
-        .join(file_counts, "month")
-    )
+    return maintenance.id_totals(table.read()).join(file_counts, "month")
 
 
 def store_history(spark: SparkSession, data_dir: str) -> MonthTable:

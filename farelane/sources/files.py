@@ -2,7 +2,7 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -47,6 +47,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must be free."""
     file_system, destination = _locate(spark, target)
@@ -55,16 +62,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+class OwnFolders:
+    """Makes folders of new names under a parent. They are the only things that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self._spark, self._parent, self._prefix = spark, parent, prefix
+        self._names: set[str] = set()
+
+    def make(self) -> str:
+        """Make one more folder and return its name."""
+        name = f"{self._prefix}run-{uuid.uuid4().hex}"
+        make_folder(self._spark, f"{self._parent}/{name}")
+        self._names.add(name)
+        return name
+
+    def remove_all_but(self, spared: Collection[str] = ()) -> None:
+        """Remove the folders that this object made, with all their content, except those of the spared names."""
+        for name in self._names.difference(spared):
+            file_system, location = _locate(self._spark, f"{self._parent}/{name}")
+            file_system.delete(location, True)
+            self._names.remove(name)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder of a new name, and remove it with all its content when the block ends."""
-    folder = f"{parent}/run-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    own = OwnFolders(spark, parent)
     try:
-        yield folder
+        yield f"{parent}/{own.make()}"
     finally:
-        file_system.delete(location, True)
+        own.remove_all_but()
 
 
 def _locate(spark: SparkSession, path: str):
