@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane import plans
-from farelane.ml import encoding, training
+from farelane.ml import demand, encoding, training
+from farelane.ml.drift import input_drift
 from farelane.ml.feature_store import FeatureStore
 from farelane.ml.features import usable_trips
 from farelane.ml.models import FOREST, LINEAR, TotalModel
-from farelane.operators import dashboard, downloads, loading, maintenance, merging, reports
-from farelane.operators.cleaning import started_between
+from farelane.operators import dashboard, downloads, imputation, loading, maintenance, merging, reports, spellings
+from farelane.operators.cleaning import clean_trips, started_between
 from farelane.schema import FEED_SCHEMA, TRIP_SCHEMA
 from farelane.session import open_session
 from farelane.sources.month_table import MonthTable
@@ -92,6 +93,18 @@ def tidy(spark: SparkSession, table: str, remove_repeats: bool = False) -> DataF
     return maintenance.compact_months(MonthTable(spark, table))
 
 
+def estimate(spark: SparkSession, trips: str, table: str) -> None:
+    """Store raw trips by month, with flagged estimates for their missing areas, durations and distances."""
+    imputation.store_filled_trips(spark.read.schema(TRIP_SCHEMA).parquet(trips), table)
+
+
+def unify(spark: SparkSession, table: str, mapping_folder: str) -> DataFrame:
+    """Give each company and payment type one spelling throughout the trip table, and save which became which."""
+    trips = MonthTable(spark, table)
+    mapping = spellings.unify_table(trips, mapping_folder)
+    return spellings.spelling_report(mapping, trips.read())
+
+
 def expired(spark: SparkSession, table: str, keep: int = 1) -> None:
     """Print the folders of former versions that can be deleted, sparing those of the newest replacements."""
     for folder in MonthTable(spark, table).expired_folders(int(keep)):
@@ -133,6 +146,17 @@ def fit(spark: SparkSession, table: str, model_folder: str, forest: bool = False
     TotalModel.fit(FOREST if forest else LINEAR, trips).save(spark, model_folder)
 
 
+def drift(spark: SparkSession, table: str, feed: str) -> DataFrame:
+    """Measure how far each delivery of a feed has moved from the trip table, to tell when to fit again."""
+    return input_drift(MonthTable(spark, table).read(), clean_trips(spark.read.schema(FEED_SCHEMA).parquet(feed)))
+
+
+def forecast(spark: SparkSession, table: str, forecast_folder: str, exclude: str = EXCLUDE) -> DataFrame:
+    """Forecast each area's hourly pickups in the latest month from the earlier ones, beside what happened."""
+    trips = reports.reportable_trips(MonthTable(spark, table).read(), exclude.split(","))
+    return demand.forecast_latest_month(trips, forecast_folder)
+
+
 def publish(spark: SparkSession, table: str, results: str, panels: str, exclude: str = EXCLUDE) -> DataFrame:
     """Store the dashboard's figures for every month, from the trip table and the results of 'compare'."""
     trips, simultaneous_csv = MonthTable(spark, table), new_folder(spark, "simultaneous-trips")
@@ -170,6 +194,8 @@ COMMANDS = (
     preview,
     merge,
     tidy,
+    estimate,
+    unify,
     expired,
     report,
     features,
@@ -177,6 +203,8 @@ COMMANDS = (
     weigh,
     compare,
     fit,
+    drift,
+    forecast,
     publish,
     follow_csv,
     follow_feed,

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.ml import backtest, importance, tariffs, training, tuning
+from farelane.ml import backtest, demand, drift, importance, tariffs, training, tuning
 from farelane.ml.features import usable_trips
 from farelane.ml.models import FOREST, LINEAR, TotalModel
 from farelane.operators import predictions
 from farelane.operators.cleaning import clean_trips
-from farelane.plans.loads import store_history
+from farelane.operators.reports import reportable_trips
+from farelane.plans.loads import CLEAN_FEED_SQL, CLEAN_TRIPS_SQL, store_history
+from farelane.plans.reports import REPORTABLE_TRIPS_SQL
 from farelane.sources import tables
 from farelane.sources.result_csv import export_result_csv
 from farelane.sources.scratch import materialize, new_folder
@@ -79,6 +81,68 @@ def fare_robust_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tariffs.fit_tariffs(tables.trips_raw(spark, data_dir))
 
 
+def ml_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's pickups for every hour of the latest valid month, as forecast from the months before and as seen."""
+    return demand.forecast_latest_month(reportable_trips(_history(spark, data_dir)), new_folder(spark, "forecasts"))
+
+
+# All columns but the forecast itself.
+USUAL_DEMAND_SQL = f"""
+WITH counts AS (
+    SELECT pickup_community_area, date_trunc('hour', trip_start_timestamp) AS hour_start, count(*) AS trips
+    FROM ({REPORTABLE_TRIPS_SQL}) GROUP BY ALL
+), span AS (
+    SELECT min(hour_start)::DATE::TIMESTAMP AS first_day, date_trunc('month', max(hour_start))::TIMESTAMP AS held_out
+    FROM counts
+), grid AS (
+    SELECT *, unnest(range(first_day, held_out + INTERVAL 1 MONTH, INTERVAL 1 HOUR)) AS hour_start
+    FROM (SELECT DISTINCT pickup_community_area, span.* FROM counts JOIN span ON hour_start < held_out)
+)
+SELECT pickup_community_area, hour_start, coalesce(trips, 0) AS actual_trips,
+       coalesce(avg(actual_trips) FILTER (hour_start < held_out) OVER hour_of_week, 0) AS usual_trips
+FROM grid LEFT JOIN counts USING (pickup_community_area, hour_start)
+WINDOW hour_of_week AS (PARTITION BY pickup_community_area, dayofweek(hour_start), hour(hour_start))
+QUALIFY hour_start >= held_out
+"""
+
+
+def ml_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's trips have moved from the history that the models learn from, feature by feature."""
+    return drift.input_drift(_history(spark, data_dir), clean_trips(tables.trip_feed(spark, data_dir)))
+
+
+INPUT_DRIFT_SQL = f"""
+WITH usable AS (
+    FROM (({CLEAN_TRIPS_SQL}) UNION ALL BY NAME ({CLEAN_FEED_SQL}))
+    WHERE payment_type IS NOT NULL AND company IS NOT NULL AND trip_seconds > 0
+      AND isfinite(trip_miles) AND trip_miles > 0 AND isfinite(trip_total) AND trip_total > 0
+), counts AS (
+    SELECT batch_no, cell.*, count(*) AS trips
+    FROM usable, LATERAL (VALUES
+        ('trip_seconds', trip_seconds::DOUBLE, ''), ('trip_miles', trip_miles, ''), ('trip_total', trip_total, ''),
+        ('payment_type', 0, payment_type), ('company', 0, company),
+        ('hour_of_day', 0, hour(trip_start_timestamp)::TEXT),
+        ('is_weekend', 0, (isodow(trip_start_timestamp) IN (5, 6))::TEXT)) cell(feature, number, label)
+    GROUP BY ALL
+), sides AS (
+    SELECT batches.batch_no, feature, number, label,
+           sum(if(counts.batch_no IS NULL, trips, 0)) AS known, sum(trips) - known AS delivered
+    FROM (SELECT DISTINCT batch_no FROM counts WHERE batch_no IS NOT NULL) batches
+    JOIN counts ON coalesce(counts.batch_no = batches.batch_no, true)
+    GROUP BY 1, 2, 3, 4
+), gaps AS (
+    SELECT batch_no, feature, number, (sum(known) OVER whole)::BIGINT AS history_rows,
+           (sum(delivered) OVER whole)::BIGINT AS batch_rows,
+           delivered / batch_rows - known / nullif(history_rows, 0) AS gap
+    FROM sides WINDOW whole AS (PARTITION BY batch_no, feature)
+)
+SELECT batch_no, feature, history_rows, batch_rows,
+       if(max(number) > 0, max(abs(gap_so_far)), sum(abs(gap)) / 2) AS distance
+FROM (SELECT *, sum(gap) OVER (PARTITION BY batch_no, feature ORDER BY number) AS gap_so_far FROM gaps)
+GROUP BY 1, 2, 3, 4
+"""
+
+
 def ml_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each earlier model's error, from its saved predictions."""
     return predictions.regression_metrics(tables.past_predictions(spark, data_dir))

@@ -30,6 +30,8 @@ def test_from_downloaded_pages_to_the_dashboard_and_scores(spark, run, sample_di
     run("vectors ~/trips trip_miles,trip_seconds payment_type ~/store")
     run("weigh ~/store ~/weights")
     run("score ~/model ~/feed ~/scoring")
+    run("drift ~/trips ~/feed --out ~/drift")
+    run("forecast ~/trips ~/forecasts")
 
     def stored(name):
         return spark.read.parquet(str(tmp_path / name))
@@ -43,18 +45,23 @@ def test_from_downloaded_pages_to_the_dashboard_and_scores(spark, run, sample_di
     assert stored("store/vectors").count() == usable
     assert stored("weights").count() == stored("store/positions").count() + 1
     assert stored("scoring/table").count() == stored("feed").count()
+    assert stored("drift").count() == 7 * stored("feed").select("batch_no").distinct().count()
+    assert values(stored("forecasts").groupBy().sum("actual_trips")) == [(rows_per_month(stored("trips"))["2024-06"],)]
 
 
 def test_a_table_is_kept_up(spark, run, tmp_path, capsys):
     history = [trip(), trip(trip_id="b", start="2024-02-01"), trip(start="2024-02-01 00:00:01")]
     raw_trips(spark, history).write.parquet(str(tmp_path / "history"))
     run("extract ~/history 2024-01-01 2024-02-01 ~/csv")
+    run("estimate ~/history ~/filled")
+    assert rows_per_month(spark.read.parquet(str(tmp_path / "filled"))) == {"2024-01": 1, "2024-02": 2}
     feed_rows(spark, [trip(trip_id="b", start="2024-03-01")]).write.parquet(str(tmp_path / "feed"))
     table = MonthTable(spark, str(tmp_path / "trips"))
     for line, expected in [
         ("load ~/csv ~/trips", {"2024-01": 1, "2024-02": 1}),
         ("load ~/csv ~/trips", {"2024-01": 2, "2024-02": 2}),
         ("tidy ~/trips --remove-repeats", {"2024-01": 1, "2024-02": 1}),
+        ("unify ~/trips ~/spellings", {"2024-01": 1, "2024-02": 1}),
         ("preview ~/feed ~/trips", {"2024-01": 1, "2024-02": 1}),
         ("merge ~/feed ~/trips ~/rejects", {"2024-01": 1, "2024-03": 1}),
         ("reload ~/csv ~/trips 2024-01 2024-06 ~/strays", {"2024-01": 1, "2024-02": 1, "2024-03": 1}),

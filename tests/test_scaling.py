@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.functions.times import DAY, HOUR, clock_time, interval_of
+from farelane.ml import demand, drift
 from farelane.operators import (
     concurrency,
     estimates,
     fleet,
     flows,
+    imputation,
     maintenance,
     merging,
     quality,
@@ -111,6 +113,7 @@ GROUPING_JOBS = {
     "timeline": lambda trips: concurrency.timeline(concurrency.count_instants(trips)),
     "daily peaks": lambda trips: concurrency.daily_peaks(concurrency.count_instants(trips, ["company"]), ["company"]),
     "shifts": fleet.shifts,
+    "hourly pickups": demand.hourly_pickups,
     "repeats": quality.repeated_trips,
     "latest versions": merging.latest_versions,
 }
@@ -135,6 +138,12 @@ def test_one_huge_taxi_is_spread_whatever_the_shape_of_its_trips(spark, written,
     assert_no_hot_partition(result, *written[1:])
 
 
+@pytest.mark.parametrize("job", [imputation.usual_measures, lambda trips: drift.input_drift(trips, trips)])
+def test_one_huge_group_is_spread_even_if_no_two_distances_are_equal(one_group, written, job):
+    result = job(one_group.withColumns({"trip_miles": F.expr("float(1 + feed_id / 1e4)"), "batch_no": F.lit(1)}))
+    assert_no_hot_partition(result, *written)
+
+
 def test_a_plain_window_would_fail_that_check(one_group):
     (partitions,) = shuffles(one_group.selectExpr(f"lead({START}) OVER (PARTITION BY taxi_id ORDER BY {START})"))
     assert max(partitions) == sum(partitions) > 1_000_000
