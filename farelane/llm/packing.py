@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from farelane.llm import bpe
 from farelane.llm.arrays import bounds_of, byte_strings, ranges
-from farelane.llm.frames import bundle
+from farelane.llm.frames import bundle, store
 from farelane.llm.tasks import corpus_size, ids_and_texts, map_batches, map_groups, slabs
 from farelane.operators.skew import deal_in_turn
 
@@ -49,9 +49,17 @@ class Capacity:
         return min(self.tokens, math.isqrt(self.limits[2]))
 
 
+@dataclass(frozen=True)
+class Pools:
+    """How many pools pieces are dealt to, and whether their documents' ids are enough to spread them."""
+
+    count: int
+    ids_differ: bool = True
+
+
 def pack_documents(docs: DataFrame, tokenizer: bpe.Tokenizer, capacity: Capacity, end_id: int = 0) -> DataFrame:
     """Tokenize, cut and place all documents with one shuffle: the columns of ``cut_pieces`` and ``place_pieces``."""
-    return place_pieces(cut_pieces(docs, tokenizer, capacity, end_id), capacity, pool_count(docs, capacity))
+    return place_pieces(cut_pieces(docs, tokenizer, capacity, end_id), capacity, plan_pools(docs, capacity))
 
 
 def cut_pieces(docs: DataFrame, tokenizer: bpe.Tokenizer, capacity: Capacity, end_id: int = 0) -> DataFrame:
@@ -78,27 +86,33 @@ def cut_pieces(docs: DataFrame, tokenizer: bpe.Tokenizer, capacity: Capacity, en
     return map_batches(ids_and_texts(docs), cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def pool_count(docs: DataFrame, capacity: Capacity) -> int:
+def plan_pools(docs: DataFrame, capacity: Capacity) -> Pools:
     """Enough pools for about ``POOL_PIECES`` pieces each at most, were every byte a token."""
-    count, size = corpus_size(docs)
-    return (count + size // capacity.longest_piece) // POOL_PIECES + 1
+    size = corpus_size(docs)
+    return Pools((size.rows + size.text_bytes // capacity.longest_piece) // POOL_PIECES + 1, size.ids_differ)
 
 
-def place_pieces(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: Capacity, pools: Pools) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0; other columns are carried along.
 
     Pieces are dealt to pools by a hash of ``doc_id``, ``piece`` and ``length``, so every pool gets the same
     mix of lengths and no source or long document makes one heavy. Equal lengths are placed in the order of
-    their ids. The result doesn't depend on how the input is partitioned.
+    their ids. The result doesn't depend on how the input is partitioned, unless ids are null or repeated. Then
+    the pieces are numbered as they come, to spread them all the same, and stored so that a retry finds them alike.
     """
-    carried = bundle(pieces, "sequence_id", "offset").alias("row")
-    pooled = pieces.select(F.pmod(F.hash("doc_id", "piece", "length"), F.lit(pools)).alias("pool"), carried)
+    number = F.lit(None).cast("long") if pools.ids_differ else F.monotonically_increasing_id()
+    numbered = pieces.select(bundle(pieces, "sequence_id", "offset").alias("row"), number.alias("number"))
+    if not pools.ids_differ:
+        numbered = store(numbered, "numbered-pieces")
+    lot = F.hash("row.doc_id", "row.piece", "row.length", "number")
+    pooled = numbered.withColumn("pool", F.pmod(lot, F.lit(pools.count)))
 
     def place(pool):
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        rows = pool["row"].take(pc.sort_indices(pa.RecordBatch.from_struct_array(pool["row"]), order))
+        rows = pool.sort_by("number")["row"]
+        rows = rows.take(pc.sort_indices(pa.RecordBatch.from_struct_array(rows), order))
         sequences, offsets = best_fit(rows.field("length").to_numpy(), capacity)
-        return [rows, sequences * pools + pool["pool"][0].as_py(), offsets]
+        return [rows, sequences * pools.count + pool["pool"][0].as_py(), offsets]
 
     schema = StructType([pooled.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     return map_groups(deal_in_turn(pooled, "pool"), ["pool"], place, schema).select("row.*", "sequence_id", "offset")

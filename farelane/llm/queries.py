@@ -50,7 +50,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir)
     pieces = packing.cut_pieces(docs, load_tokenizer(WORD_VOCABULARY), SEQUENCE)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(checked, SEQUENCE, packing.pool_count(docs, SEQUENCE))
+    return packing.place_pieces(checked, SEQUENCE, packing.plan_pools(docs, SEQUENCE))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running numpy code on the executors, on slabs of text of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +44,18 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
 
 
-def corpus_size(docs: DataFrame) -> tuple[int, int]:
-    """The number of documents, and of bytes in their texts."""
-    count, size = docs.agg(F.count("*"), F.sum(F.octet_length(F.col("text").cast("string")))).first()
-    return count, size or 0
+class CorpusSize(NamedTuple):
+    """The number of rows and of bytes in their texts, and whether every row has an id of its own."""
+
+    rows: int
+    text_bytes: int
+    ids_differ: bool
+
+
+def corpus_size(docs: DataFrame) -> CorpusSize:
+    """What an operator needs to know to cut a corpus into groups of a bounded size."""
+    text_bytes = F.zeroifnull(F.sum(F.octet_length(F.col("text").cast("string"))))
+    return CorpusSize(*docs.agg(F.count("*"), text_bytes, F.count_distinct("doc_id") == F.count("*")).first())
 
 
 def slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:

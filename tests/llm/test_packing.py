@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from farelane.llm import packing, queries
-from farelane.llm.packing import Capacity
+from farelane.llm.packing import Capacity, Pools
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support import assert_same_rows, values
 
@@ -50,13 +50,23 @@ def test_odd_rows_are_packed_whole_under_tight_limits(spark, word_tokenizer, lib
 
 def test_pools_ignore_the_layout_and_carry_other_columns(spark):
     pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "1 + id % 50 AS length", "'mine' AS pool")
-    first, second = (packing.place_pieces(each, Capacity(100), 5) for each in (pieces, pieces.repartition(7)))
+    first, second = (packing.place_pieces(each, Capacity(100), Pools(5)) for each in (pieces, pieces.repartition(7)))
     assert_same_rows(values(first), values(second))
     placed = first.toPandas()
     assert set(placed.pool) == {"mine"}
     assert_sequences_fit(placed, Capacity(100))
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_that_all_share_an_id_fill_every_pool_evenly(spark, word_tokenizer, monkeypatch, doc_id):
+    monkeypatch.setattr(packing, "POOL_PIECES", 500)
+    docs, capacity = documents(spark, [(doc_id, "one")] * 4000), Capacity(64)
+    assert packing.plan_pools(docs, capacity) == Pools(9, ids_differ=False)
+    placed = packing.pack_documents(docs, word_tokenizer, capacity).toPandas()
+    assert_sequences_fit(placed, capacity)
+    assert len(placed) == 4000 and np.bincount(placed.sequence_id % 9) == pytest.approx([4000 / 9] * 9, rel=0.2)
+
+
 def test_a_piece_takes_the_sequence_with_the_least_weighted_room():
     # For the last piece, sequence 0 has the fewest tokens left and sequence 1 the fewest documents.
     lengths = np.array([8, 3, 3, 1])
