@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from farelane.llm.arrays import owners, run_sums
 from farelane.llm.frames import bundle, store
-from farelane.llm.tasks import Columns, batch_maker, one_batch, whole_text
+from farelane.llm.tasks import Columns, batch_maker, corpus_size, one_batch, whole_text
 from farelane.llm.windows import link_windows
 from farelane.llm.words import SPACE, WORD_PATTERN, Words
 from farelane.operators.skew import join_groups
@@ -42,7 +42,7 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     shorter than the window loses none.
 
     Null ids come last. Different texts under one id are ordered by their CRC-32, and the repeats of a
-    row are one document: they show the same result and don't remove each other.
+    row are one document, which is scanned once: they show the same result and don't remove each other.
     """
     return _scan(docs, window, F.struct(F.col("doc_id").cast("long").alias("doc_id"))).select("row.*", "found.*")
 
@@ -58,14 +58,27 @@ def _scan(docs: DataFrame, window: int, carried: Column) -> DataFrame:
     """The ``carried`` struct as ``row``, and the findings as struct ``found``."""
     if window < 1:
         raise ValueError("a window has at least one word")
-    ids_differ = F.count_distinct("doc_id") == F.count("*")
-    size, unique = docs.agg(F.coalesce(F.sum(F.octet_length(whole_text())), F.lit(0)), ids_differ).first()
+    size = corpus_size(docs)
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"),
-        F.shiftleft(F.lit(0).cast("long") if unique else F.crc32(whole_text()), _START_BITS).alias("place"),
+        F.shiftleft(F.lit(0).cast("long") if size.ids_differ else F.crc32(whole_text()), _START_BITS).alias("place"),
         whole_text(),
         carried.alias("row"),
     )
+    if size.ids_differ:
+        return _scan_distinct(texts, window, size.text_bytes)
+
+    # The repeats of a row would all fall into one shard. They get their findings by a salted join instead.
+    named = texts.withColumn("name", F.struct("rank", F.sha2("text", 256).alias("digest")))
+    counted = store(named.groupBy("name", "rank", "place", "text").count(), "distinct-documents")
+    distinct = counted.select("rank", "place", "text", F.struct("name", "count").alias("row"))
+    found = store(_scan_distinct(distinct, window, size.text_bytes).select("row.*", "found"), "findings")
+    rows = named.select("name", "row", F.spark_partition_id().alias("reader"))
+    return join_groups(rows, found, "name", "count", "reader").select("row", "found")
+
+
+def _scan_distinct(texts: DataFrame, window: int, size: int) -> DataFrame:
+    """Like ``_scan``, for texts of ``size`` bytes at most, each with a ``rank`` and ``place`` of its own."""
     shard = F.pmod(F.xxhash64(_document()), F.lit(size // SHARD_BYTES + 1)).alias("shard")
 
     links = link_windows(texts.drop("row"), window, size)

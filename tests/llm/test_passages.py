@@ -9,7 +9,7 @@ import pytest
 
 from farelane.llm import passages, queries, windows
 from tests.llm.corpora import CLASHING_NAMES, ODD_TEXTS, documents, plain_kept_words, prose, words_of
-from tests.support import assert_matches_sql, assert_same_rows, values
+from tests.support import assert_matches_sql, assert_same_rows, shuffles, values
 
 
 def assert_like_brute_force(spark, texts, window):
@@ -55,6 +55,14 @@ def test_null_and_repeated_ids(spark):
     assert_same_rows(values(found), [(None, "d"), (9, "a b c"), (9, "a b c"), (4, first), (4, second[6:]), (None, "")])
 
 
+def test_one_row_repeated_throughout_loads_no_task(spark, as_if_large):
+    docs = spark.range(60_000, numPartitions=64).selectExpr("least(id, 1) doc_id", "concat('a b c ', id > 0) text")
+    found = passages.find_repeats(docs, 3).select("doc_id", "kept_text")
+    heaviest = max(shuffles(found), key=sum)
+    assert max(heaviest) < sum(heaviest) / 3
+    assert sorted(values(found.groupBy(*found.columns).count())) == [(0, "a b c false", 1), (1, "true", 59_999)]
+
+
 def test_cutting_keeps_layout_and_columns_and_drops_emptied_rows(spark):
     docs = documents(spark, [(1, " a b\tc\n"), (2, "x\n\na b c y  z"), (3, "a  b  c"), (4, " ")])
     cut = passages.cut_repeats(docs, 3)
