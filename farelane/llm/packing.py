@@ -108,9 +108,9 @@ def place_pieces(pieces: DataFrame, capacity: Capacity, pools: Pools) -> DataFra
     pooled = numbered.withColumn("pool", F.pmod(lot, F.lit(pools.count)))
 
     def place(pool):
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        rows = pool.sort_by("number")["row"]
-        rows = rows.take(pc.sort_indices(pa.RecordBatch.from_struct_array(rows), order))
+        length, *ties = map(pool["row"].field, ("length", "doc_id", "piece"))
+        keys = pa.record_batch([pc.negate(length), *ties, pool["number"]], ["longest", "doc_id", "piece", "number"])
+        rows = pool["row"].take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
         sequences, offsets = best_fit(rows.field("length").to_numpy(), capacity)
         return [rows, sequences * pools.count + pool["pool"][0].as_py(), offsets]
 
