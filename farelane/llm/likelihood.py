@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.numbers import magnitude
 from farelane.llm.arrays import byte_strings, flat_bytes, owners, run_sums, scramble
 from farelane.llm.frames import store, text_checksums
 from farelane.llm.tasks import (
@@ -131,7 +132,7 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
 
     seen = map_batches(docs.select(whole_text()), count, "word bigint, ending int, seen bigint")
     words = store(seen.groupBy("word", "ending").agg(F.sum("seen").alias("seen")), "word-counts")
-    frequent = np.array(words.orderBy(F.desc("seen"), "word").take(size), np.int64).reshape(-1, 3)
+    frequent = _most_frequent(words, size)
     counts, variety = np.ones((2, ENDINGS), np.int64)
     for ending, occurrences, distinct in words.groupBy("ending").agg(F.sum("seen"), F.count("*")).collect():
         own = frequent[frequent[:, 1] == ending, 2]
@@ -140,6 +141,20 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(frequent[:, 0].copy(), np.append(counts, frequent[:, 2]), np.append(variety, [1] * len(frequent)))
 
 
+def _most_frequent(words: DataFrame, size: int) -> np.ndarray:
+    """The top rows of the word counts, as a matrix.
+
+    A plain top-k would collect ``size`` rows from every partition. The number of words in each band of
+    frequency first rules out those that can't be among the top of the whole corpus.
+    """
+    candidates = 0
+    for band, count in sorted(words.groupBy(magnitude("seen")).count().collect(), reverse=True):
+        if (candidates := candidates + count) >= size:
+            words = words.where(magnitude("seen") >= band)
+            break
+    return np.array(words.orderBy(F.desc("seen"), "word").take(size), np.int64).reshape(-1, 3)
+
+
 def _endings(words: Words) -> np.ndarray:
     ends = words.starts[1:]
     return (scramble(words.spaced[ends - 3].astype(np.int64) << 8 | words.spaced[ends - 2]) % ENDINGS).astype(np.int32)
