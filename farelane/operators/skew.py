@@ -7,20 +7,27 @@ HEAVY_KEYS = 4096
 ROWS_PER_SALT = 64
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: str) -> DataFrame:
+def heavy_groups(groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Of the groups that are worth splitting, the ``HEAVY_KEYS`` of greatest ``size``: few enough to broadcast.
+
+    Any other group is tiny, or holds less than one in ``HEAVY_KEYS`` of the rows.
+    """
+    return groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), key).limit(HEAVY_KEYS)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, *spread: str) -> DataFrame:
     """Left-join rows to the one row that ``groups`` has for their key, however many rows share a key.
 
-    The keys of the ``HEAVY_KEYS`` groups of greatest ``size`` are broadcast and salted by column ``spread``.
-    Any other key holds less than one in ``HEAVY_KEYS`` of the rows. ``groups`` is read twice, so it should
-    be stored.
+    The keys of the ``heavy_groups`` are broadcast. Their rows are salted by the columns ``spread`` and by the task
+    that reads them, so identical rows part ways too. ``groups`` is read twice, so it should be stored.
     """
     salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(HEAVY_KEYS)).alias("_salts")
-    heavy = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), key).limit(HEAVY_KEYS).select(key, salts)
+    heavy = heavy_groups(groups, key, size).select(key, salts)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(heavy), key, "left").fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
 
-    salted = with_salt(rows, F.pmod(F.xxhash64(spread), "_salts"))
+    salted = with_salt(rows, F.pmod(F.xxhash64(*spread, F.spark_partition_id()), "_salts"))
     copied = with_salt(groups, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
