@@ -23,13 +23,13 @@ from farelane.llm.frames import bundle, store
 from farelane.llm.tasks import Columns, batch_maker, corpus_size, one_batch, whole_text
 from farelane.llm.windows import link_windows
 from farelane.llm.words import SPACE, WORD_PATTERN, Words
+from farelane.operators.running import number_rows
 from farelane.operators.skew import join_groups
 
 SHARD_BYTES = 2 * 2**20
 # An automaton takes about 80 bytes of memory for each byte of its phrases.
 AUTOMATON_BYTES = 2**20
 
-_START_BITS = 31
 _LONG_WORD_BYTES = 128
 _FINDINGS = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept_text string"
 
@@ -41,8 +41,8 @@ def find_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     smaller id, or earlier in the same one. What stays keeps its layout. A null text has no words, and one
     shorter than the window loses none.
 
-    Null ids come last. Different texts under one id are ordered by their CRC-32, and the repeats of a
-    row are one document, which is scanned once: they show the same result and don't remove each other.
+    Null ids come last. Different texts under one id are ordered by their CRC-32 and then their SHA-256. The repeats
+    of a row are one document, which is scanned once: they show the same result and don't remove each other.
     """
     return _scan(docs, window, F.struct(F.col("doc_id").cast("long").alias("doc_id"))).select("row.*", "found.*")
 
@@ -59,27 +59,23 @@ def _scan(docs: DataFrame, window: int, carried: Column) -> DataFrame:
     if window < 1:
         raise ValueError("a window has at least one word")
     size = corpus_size(docs)
-    texts = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"),
-        F.shiftleft(F.lit(0).cast("long") if size.ids_differ else F.crc32(whole_text()), _START_BITS).alias("place"),
-        whole_text(),
-        carried.alias("row"),
-    )
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    texts = docs.select(rank.alias("rank"), whole_text(), carried.alias("row"))
     if size.ids_differ:
         return _scan_distinct(texts, window, size.text_bytes)
 
-    # The repeats of a row would all fall into one shard. They get their findings by a salted join instead.
-    named = texts.withColumn("name", F.struct("rank", F.sha2("text", 256).alias("digest")))
-    counted = store(named.groupBy("name", "rank", "place", "text").count(), "distinct-documents")
-    distinct = counted.select("rank", "place", "text", F.struct("name", "count").alias("row"))
+    # The distinct documents are ranked anew, and the repeats of a row get their findings by a salted join.
+    name = F.struct("rank", F.crc32("text").alias("checksum"), F.sha2("text", 256).alias("digest"))
+    named = texts.withColumn("name", name)
+    numbered = number_rows(named.groupBy("name", "text").count(), ["name"])
+    distinct = numbered.select(F.col("row_no").alias("rank"), "text", F.struct("name", "count").alias("row"))
     found = store(_scan_distinct(distinct, window, size.text_bytes).select("row.*", "found"), "findings")
-    rows = named.select("name", "row", F.spark_partition_id().alias("reader"))
-    return join_groups(rows, found, "name", "count", "reader").select("row", "found")
+    return join_groups(named.select("name", "row"), found, "name", "count").select("row", "found")
 
 
 def _scan_distinct(texts: DataFrame, window: int, size: int) -> DataFrame:
-    """Like ``_scan``, for texts of ``size`` bytes at most, each with a ``rank`` and ``place`` of its own."""
-    shard = F.pmod(F.xxhash64(_document()), F.lit(size // SHARD_BYTES + 1)).alias("shard")
+    """Like ``_scan``, for texts of ``size`` bytes at most, each with a ``rank`` of its own."""
+    shard = F.pmod(F.xxhash64("rank"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
 
     links = link_windows(texts.drop("row"), window, size)
     needs = store(links.select(shard, "source").distinct(), "phrases-needed")
@@ -97,23 +93,13 @@ def _scan_distinct(texts: DataFrame, window: int, size: int) -> DataFrame:
     return scanned.select("row", F.struct(*findings.names).alias("found"))
 
 
-def _document() -> Column:
-    """The part of a location that names its document."""
-    return F.struct("rank", F.shiftright("place", _START_BITS).alias("checksum")).alias("document")
-
-
 def _read_phrases(texts: DataFrame, sources: DataFrame, window: int) -> DataFrame:
     """Add to each ``source`` the ``phrase`` that starts there. A document is split into words once."""
-    wanted = (
-        sources.select("source.*", F.struct(*sources.columns).alias("wanted"))
-        .groupBy(_document())
-        .agg(F.collect_list("wanted").alias("wanted"))
-    )
-    start = (F.col("source.place") % 2**_START_BITS).cast("int")
+    by_document = sources.groupBy(F.col("source.rank").alias("rank"))
+    wanted = by_document.agg(F.collect_list(F.struct(*sources.columns)).alias("wanted"))
+    start = F.col("source.place").cast("int")
     return (
-        texts.select(_document(), "text")
-        .join(wanted, "document")
-        .dropDuplicates(["document"])
+        texts.join(wanted, "rank")
         .select(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words"), "wanted")
         .select("words", F.inline("wanted"))
         .select(*sources.columns, F.array_join(F.slice("words", start + 1, window), " ").alias("phrase"))
@@ -145,7 +131,7 @@ def _removed_words(words: Words, texts: pa.RecordBatch, phrases: pa.RecordBatch,
         firsts = np.searchsorted(spaces, ends) - window
         rows = text_of_word[firsts]
         rank, source_rank = texts["rank"].to_numpy()[rows], phrases["rank"].to_numpy()[matched]
-        place = texts["place"].to_numpy()[rows] + firsts - words.bounds[rows]
+        place = firsts - words.bounds[rows]
         later = (rank > source_rank) | ((rank == source_rank) & (place > phrases["place"].to_numpy()[matched]))
         firsts = firsts[later & (firsts + window <= words.bounds[rows + 1])]
         depth_changes[firsts] += 1

@@ -1,6 +1,6 @@
 """Finding which windows of words recur in a corpus, from their hashes alone.
 
-A window's location is its document's ``rank`` and its ``place``, and locations are ordered by both.
+A window's location is its document's ``rank`` and its ``place`` among the words there. Locations are ordered by both.
 """
 
 from collections.abc import Iterator
@@ -30,13 +30,13 @@ def link_windows(texts: DataFrame, length: int, corpus_bytes: int) -> DataFrame:
 
     Only as many are given as it takes to cover the words of all of them.
 
-    ``texts`` has ``rank``, ``text`` and the ``place`` of its first word. One hash deals a window to a bucket of
+    ``texts`` has a ``text`` and a ``rank`` of its own in every row. One hash deals a window to a bucket of
     bounded size, and another 64 bits are compared there. So at any corpus size only about one window in
     10^13 is linked to a different one. Windows travel packed, at about ten bytes each.
     """
     buckets = corpus_bytes // BUCKET_BYTES + 1
     # Sorted, a partition falls into the same slabs when a task is run again.
-    ordered = texts.sortWithinPartitions("rank", "place")
+    ordered = texts.sortWithinPartitions("rank")
     by_hash = map_batches(ordered, lambda batches: _deal(batches, length, buckets), _PACKS)
     by_document = map_groups(deal_in_turn(by_hash, "bucket"), ["bucket"], lambda packs: _link(packs, buckets), _PACKS)
     links = map_groups(deal_in_turn(by_document, "bucket"), ["bucket"], lambda packs: _thin_out(packs, length), _LINKS)
@@ -54,8 +54,7 @@ def _deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Itera
         words = Words(slab["text"])
         rows, firsts = words.windows(length)
         hashes = [words.window_hashes(firsts, length, seed).view(np.int64) for seed in (0, 1)]
-        places = slab["place"].to_numpy()[rows] + firsts - words.bounds[rows]
-        windows = np.stack([*hashes, slab["rank"].to_numpy()[rows], places])
+        windows = np.stack([*hashes, slab["rank"].to_numpy()[rows], firsts - words.bounds[rows]])
 
         repeated, earliest = _repeats(*windows[1:])
         salted = windows[:, repeated]

@@ -74,13 +74,13 @@ def test_cutting_keeps_layout_and_columns_and_drops_emptied_rows(spark):
 def test_only_what_an_automaton_matches_after_its_source_is_removed(monkeypatch):
     monkeypatch.setattr(passages, "AUTOMATON_BYTES", 4)
     texts = ["a b x", "y a b c d ab", "e"]
-    shard = pa.record_batch({"rank": [1, 2, 3], "place": [0, 0, 0], "text": texts, "row": texts})
+    shard = pa.record_batch({"rank": [1, 2, 3], "text": texts, "row": texts})
     phrases = pa.record_batch({"rank": [1, 0, 0, 5], "place": [0] * 4, "phrase": ["a b", "x y", "b e", "c d"]})
     assert passages._scan_shard(shard, phrases, 2)[-1] == [b"a b x", b"y c d ab", b"e"]
 
 
 def test_a_passage_in_every_document_loads_no_bucket():
-    slabs = pa.table({"rank": range(10_000), "place": [0] * 10_000, "text": ["a b"] * 10_000}).to_batches(50)
+    slabs = pa.table({"rank": range(10_000), "text": ["a b"] * 10_000}).to_batches(50)
     sizes = np.zeros(16)
     for buckets, counts, _ in windows._deal(slabs, 2, 16):
         np.add.at(sizes, buckets, counts)
