@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.cuckoo import CuckooIndex, Entry
-from farelane.llm.frames import keep_documents, store, text_checksums
+from farelane.llm.frames import keep_documents, store, text_hashes
 from farelane.llm.tasks import BATCH_BYTES, Columns, ids_and_texts, map_batches, map_texts, slabs
 from farelane.operators.skew import join_groups
 
@@ -18,7 +18,7 @@ _RANGE_BYTES = 3
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
-    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, and the ``digest`` and ``text_crc32``.
+    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, and the ``digest`` and ``text_hash``.
 
     Texts are equal if they are after lower-casing A-Z; null equals empty. ``digest`` is the SHA-256 of
     that form. Of equal texts the one with the largest id stays, and a null id ranks lowest. A repeated row
@@ -34,9 +34,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
     groups = store(groups.where("group_size > 1"), "groups-of-copies")
 
     def identify(texts):
-        return [[hashlib.sha256(content).digest() for content in _contents(texts)], text_checksums(texts)]
+        return [[hashlib.sha256(content).digest() for content in _contents(texts)], text_hashes(texts)]
 
-    rows = map_texts(docs, identify, "digest binary, text_crc32 bigint")
+    rows = map_texts(docs, identify, "digest binary, text_hash bigint")
     keep_id = F.coalesce("keep_id", "doc_id")
     return join_groups(rows, groups, "digest", "group_size", "doc_id").select(
         "doc_id",
@@ -44,15 +44,15 @@ def find_copies(docs: DataFrame) -> DataFrame:
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         "digest",
-        "text_crc32",
+        "text_hash",
     )
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Exactly one row, with all its columns, of each group that ``find_copies`` finds."""
-    # Rows of one id whose texts differ only in case all count as kept, so the checksum picks one.
-    kept = find_copies(docs).where("kept").groupBy("digest", "doc_id").agg(F.min("text_crc32").alias("text_crc32"))
-    return keep_documents(docs, store(kept.drop("digest"), "kept"))
+    # Rows of one id whose texts differ only in case all count as kept, so the hash picks one.
+    kept = find_copies(docs).where("kept").groupBy("digest", "doc_id").agg(F.min("text_hash").alias("text_hash"))
+    return keep_documents(docs, kept)
 
 
 def _contents(texts: pa.Array) -> list[bytes]:

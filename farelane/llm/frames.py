@@ -1,16 +1,18 @@
 """DataFrame steps that several operators share: scratch tables, samples and filters by id."""
 
-import zlib
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from farelane.llm.tasks import whole_text
+from farelane.operators.skew import heavy_groups
 from farelane.sources.literals import literal_table
 from farelane.sources.scratch import materialize
 
 _GRADES_PER_HALVING = 16
+_SPARK_HASH_SEED = 42
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,18 +56,30 @@ def bounded_sample(rows: DataFrame, key: Column, budget: int, weight: Column, st
     return graded.join(F.broadcast(limits), "_stratum").where("_grade >= _lowest").select(*rows.columns)
 
 
-def text_checksums(texts: pa.Array) -> list[int]:
-    """The CRC-32 of each text, as ``keep_documents`` needs it."""
-    return [zlib.crc32(text.as_buffer()) for text in texts]
+def split_crowds(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id``, which may be null, is so common that it could overload a task; and all others."""
+    counts = rows.groupBy(F.col("doc_id").alias("_crowded")).count()
+    crowded = F.broadcast(store(heavy_groups(counts, "_crowded", "count").drop("count"), "crowded-ids"))
+    same_id = F.col("doc_id").eqNullSafe(F.col("_crowded"))
+    return rows.join(crowded, same_id, "left_semi"), rows.join(crowded, same_id, "left_anti")
+
+
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """What Spark's ``xxhash64`` gives for each text, as ``keep_documents`` needs it."""
+    return np.array([xxh64_intdigest(text.as_buffer(), _SPARK_HASH_SEED) for text in texts], np.uint64).view(np.int64)
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` and ``text_crc32`` in ``kept``.
+    """One row of ``docs``, with all its columns, for each ``doc_id`` and ``text_hash`` in ``kept``.
 
-    The checksum tells apart rows whose id is null or repeated. Of rows that agree in both, one stays.
+    The hash tells apart rows whose id is null or repeated. Of rows that agree in both, one stays. Where they are
+    many, each task drops its repeats before the shuffle.
     """
-    name = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.crc32(whole_text()).alias("text_crc32"))
-    rows = docs.select(name.alias("name"), bundle(docs).alias("row"))
-    wanted = kept.select(F.struct("doc_id", "text_crc32").alias("name"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()), bundle(docs))
+    # A struct would be cast for the join, and the rows then shuffled again for the window.
+    name = F.concat_ws(" ", "doc_id", "text_hash").alias("name")
+    crowds, others = (side.select(name, "row") for side in split_crowds(rows.toDF("doc_id", "text_hash", "row")))
+    wanted = store(kept.select(name).distinct(), "kept")
     place = F.row_number().over(Window.partitionBy("name").orderBy("name"))
-    return rows.join(wanted, "name", "left_semi").withColumn("place", place).where("place = 1").select("row.*")
+    others = others.join(wanted, "name", "left_semi").withColumn("place", place).where("place = 1").drop("place")
+    return others.union(crowds.dropDuplicates(["name"]).join(wanted, "name", "left_semi")).select("row.*")

@@ -1,5 +1,6 @@
 """Scoring documents by masked pseudo-likelihood: how well each word follows from the words around it."""
 
+import zlib
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.numbers import magnitude
 from farelane.llm.arrays import byte_strings, flat_bytes, owners, run_sums, scramble
-from farelane.llm.frames import store, text_checksums
+from farelane.llm.frames import store
 from farelane.llm.tasks import (
     BATCH_BYTES,
     PARTIAL_SUMS,
@@ -166,7 +167,8 @@ def _mask(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> DataFr
 
     def mask(texts):
         examples, bounds = shared.value.examples(texts, training.radius)
-        text_seeds = scramble(np.array(text_checksums(texts)) + training.seed).view(np.int64) - bounds[:-1]
+        checksums = np.array([zlib.crc32(text.as_buffer()) for text in texts])
+        text_seeds = scramble(checksums + training.seed).view(np.int64) - bounds[:-1]
         lots = scramble(text_seeds[owners(bounds)] + np.arange(len(examples))) / 2.0**64
         chosen = np.flatnonzero(lots <= training.mask_share)
         data = examples[chosen].ravel().view(np.uint8)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from farelane.llm.arrays import ranges
-from farelane.llm.frames import keep_documents, store, text_checksums
+from farelane.llm.frames import keep_documents, store, text_hashes
 from farelane.llm.graph import smallest_reachable
 from farelane.llm.gray_index import link_close
 from farelane.llm.tasks import map_texts
@@ -21,7 +21,7 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).a
 
 
 def fingerprint_documents(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id``, the 64 bits of its ``fingerprint`` as a long, and ``text_crc32``, for every row.
+    """``doc_id``, the 64 bits of its ``fingerprint`` as a long, and ``text_hash``, for every row.
 
     Shingles are runs of ``shingle`` words with A-Z in lower case, joined by spaces, repeats included. A bit is
     set if it is in the XXH64 of more than half of them, so a tie gives 0. A shorter text is one shingle, and a
@@ -29,8 +29,8 @@ def fingerprint_documents(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """
     if shingle < 1:
         raise ValueError("a shingle has at least one word")
-    schema = "fingerprint bigint, text_crc32 bigint"
-    return map_texts(docs, lambda texts: [_fingerprints(texts, shingle), text_checksums(texts)], schema)
+    schema = "fingerprint bigint, text_hash bigint"
+    return map_texts(docs, lambda texts: [_fingerprints(texts, shingle), text_hashes(texts)], schema)
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
@@ -51,7 +51,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     return (
         join_groups(named, store(groups, "fingerprint-groups"), "fingerprint", "copies", "doc_id")
         .unionByName(rows.where("doc_id IS NULL"), allowMissingColumns=True)
-        .selectExpr("doc_id", "fingerprint", "text_crc32", "coalesce(root, doc_id) AS component_id")
+        .selectExpr("doc_id", "fingerprint", "text_hash", "coalesce(root, doc_id) AS component_id")
     )
 
 
