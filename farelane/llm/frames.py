@@ -64,6 +64,15 @@ def split_crowds(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(crowded, same_id, "left_semi"), rows.join(crowded, same_id, "left_anti")
 
 
+def scatter_crowds(rows: DataFrame, lot: str) -> DataFrame:
+    """Draw the hash in column ``lot`` anew for each row in the crowds of ``split_crowds``, by its place in the input.
+
+    Those rows are stored, so that a retry finds them alike. All others keep their hash.
+    """
+    crowds, others = split_crowds(rows)
+    return others.union(store(crowds.withColumn(lot, F.xxhash64(lot, F.monotonically_increasing_id())), "crowds"))
+
+
 def text_hashes(texts: pa.Array) -> np.ndarray:
     """What Spark's ``xxhash64`` gives for each text, as ``keep_documents`` needs it."""
     return np.array([xxh64_intdigest(text.as_buffer(), _SPARK_HASH_SEED) for text in texts], np.uint64).view(np.int64)

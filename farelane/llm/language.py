@@ -47,13 +47,13 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, order: int = 4, sample_bytes: int = 16 * 2**20) -> LanguageModel:
     """Learn from the whole texts of documents whose ``lang`` isn't null.
 
-    It uses a sample of ``sample_bytes`` of text, drawn by ``doc_id``, which bounds the counts that are collected
+    It uses a sample of ``sample_bytes`` of text, drawn by id and text, which bounds the counts that are collected
     and the model that is broadcast. The languages get equal shares of it, so a large one can't outweigh the others.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     labelled = docs.select("doc_id", whole_text(), F.col("lang").cast("string")).where("lang IS NOT NULL")
-    sample = bounded_sample(labelled, F.col("doc_id"), sample_bytes, F.octet_length("text"), F.col("lang"))
+    sample = bounded_sample(labelled, F.struct("doc_id", "text"), sample_bytes, F.octet_length("text"), F.col("lang"))
 
     def count_grams(batches):
         for slab in slabs(batches):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.numbers import magnitude
 from farelane.llm.arrays import byte_strings, flat_bytes, owners, run_sums, scramble
-from farelane.llm.frames import store
+from farelane.llm.frames import scatter_crowds, store
 from farelane.llm.tasks import (
     BATCH_BYTES,
     PARTIAL_SUMS,
@@ -96,12 +96,12 @@ class MaskedModel:
 def fit_masked_model(docs: DataFrame, training: Training) -> MaskedModel:
     """Count the words of all documents and train the network on masked words from all of them.
 
-    Masks and tasks are chosen by hashes, so the model doesn't depend on how the input is partitioned.
-    Without any word it stays untrained.
+    Masks and tasks are chosen by hashes, so the model doesn't depend on how the input is partitioned, unless
+    very many rows share an id; those are dealt out as they come. Without any word it stays untrained.
     """
     vocabulary = count_vocabulary(docs, training.vocabulary)
     network = WindowNetwork(vocabulary.counts, training.radius, training.embedding, training.hidden, training.seed)
-    masked = store(_mask(docs, vocabulary, training), "masked-words")
+    masked = scatter_crowds(store(_mask(docs, vocabulary, training), "masked-words"), "key").drop("doc_id")
     tasks = int(vocabulary.counts.sum() * training.mask_share / training.rounds / training.task_examples) + 1
     masked = masked.withColumn("task", F.pmod(F.hash("key"), F.lit(tasks)))
     for round_no in range(training.rounds):
@@ -162,7 +162,7 @@ def _endings(words: Words) -> np.ndarray:
 
 
 def _mask(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> DataFrame:
-    """Per document the ``examples`` of its masked words, as bytes, and a random ``key``."""
+    """Per ``doc_id`` the ``examples`` of its masked words, as bytes, and a random ``key``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def mask(texts):
@@ -175,7 +175,7 @@ def _mask(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> DataFr
         return [byte_strings(data, np.searchsorted(chosen, bounds) * examples.shape[1] * examples.itemsize)]
 
     masked = map_texts(docs, mask, "examples binary").where("length(examples) > 0")
-    return masked.select(F.xxhash64("doc_id", "examples").alias("key"), "examples")
+    return masked.select("doc_id", F.xxhash64("doc_id", "examples").alias("key"), "examples")
 
 
 def _train_round(masked: DataFrame, network: WindowNetwork, training: Training) -> np.ndarray:

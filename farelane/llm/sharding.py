@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.frames import bundle, column, split_crowds, store
+from farelane.llm.frames import bundle, column, scatter_crowds
 from farelane.operators.running import add_totals_before
 from farelane.session import ship_library
 
@@ -50,12 +50,10 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
     Slots follow a hash of ``doc_id``, so every shard is shuffled, and the same way on each run. Rows whose id is
     null or repeated each get a slot of their own, in no fixed order. Where many share an id, they are scattered
-    over the shard by their place in the input, and stored so that a retry finds them alike.
+    over their shard.
     """
     keyed = docs.select(bundle(docs, "shard", "slot"), column(key), F.xxhash64(_stable_hash("doc_id")), "doc_id")
-    crowds, others = split_crowds(keyed.toDF("row", "key", "order", "doc_id"))
-    scattered = store(crowds.withColumn("order", F.xxhash64("order", F.monotonically_increasing_id())), "crowds")
-    sharded = add_shard(others.union(scattered), shards, "key")
+    sharded = add_shard(scatter_crowds(keyed.toDF("row", "key", "order", "doc_id"), "order"), shards, "key")
     part = F.shiftright("order", 64 - _PART_BITS)
     slotted = add_totals_before(sharded, {"slot": F.lit(1)}, ["order", "doc_id"], part, ["shard"])
     return slotted.select("row.*", "shard", "slot")

@@ -4,7 +4,7 @@ import zlib
 
 import pytest
 
-from farelane.llm import copies, embeddings, passages, sharding, simhash
+from farelane.llm import copies, embeddings, language, likelihood, passages, sharding, simhash
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, shuffles, values
 
@@ -21,6 +21,18 @@ def crowded_docs(spark, request, tmp_path):
     return spark.read.parquet(str(tmp_path / "docs"))
 
 
+def first_arguments(monkeypatch, module, name):
+    """A list that fills with the first argument of every call that the module makes to this function."""
+    seen, function = [], getattr(module, name)
+
+    def note_and_call(first, *others):
+        seen.append(first)
+        return function(first, *others)
+
+    monkeypatch.setattr(module, name, note_and_call)
+    return seen
+
+
 def texts_shuffled(result):
     """Run a query and count the rows that pass through a shuffle with their text."""
 
@@ -62,6 +74,21 @@ def test_the_repeats_of_a_row_get_their_slots_in_many_parts_of_the_shard(crowded
     assert (repeats.slot.sort_values().diff() > 1).sum() > REPEATS / 4
 
 
+def test_the_language_sample_keeps_its_bound_without_any_id(spark, monkeypatch):
+    samples = first_arguments(monkeypatch, language, "map_batches")
+    docs = spark.range(ROWS).selectExpr("bigint(null) AS doc_id", "md5(string(id)) AS text", "'aa' AS lang")
+    language.fit_languages(docs, sample_bytes=1000 * 32)
+    assert 900 <= samples[0].count() <= 1000
+
+
+def test_the_repeats_of_a_row_are_shared_among_the_training_tasks(crowded_docs, monkeypatch):
+    rounds = first_arguments(monkeypatch, likelihood, "map_groups")
+    training = likelihood.Training(vocabulary=16, mask_share=1.0, rounds=1, task_examples=ROWS // 10)
+    likelihood.fit_masked_model(crowded_docs, training)
+    sizes = [size for _, size in values(rounds[0].groupBy("task").count())]
+    assert sum(sizes) == ROWS and max(sizes) < 1.1 * training.task_examples
+
+
 def group_vectors(rows):
     return embeddings.group_similar(rows, embeddings.Search())
 
