@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood: how well each word follows from the words around it."""
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import magnitude
-from farelane.llm.arrays import byte_strings, flat_bytes, owners, run_sums, scramble
+from farelane.llm.arrays import byte_strings, flat_bytes, lists, owners, run_sums, scramble
 from farelane.llm.frames import scatter_crowds, store
 from farelane.llm.tasks import (
     BATCH_BYTES,
@@ -27,11 +27,15 @@ from farelane.llm.tasks import (
 )
 from farelane.llm.window_network import WindowNetwork
 from farelane.llm.words import Words
-from farelane.operators.skew import deal_in_turn
+from farelane.operators.skew import deal_in_turn, join_groups
 
-# Words outside the vocabulary fall into this many classes, by their last two bytes.
+# Words outside the vocabulary fall into this many classes, by their last two bytes. The network predicts the
+# class, and a word has the share of it that its own count has of the class's.
 ENDINGS = 1024
 
+# Logarithms are added as whole multiples of this, so that their sum doesn't depend on the order of the rows.
+_LOG_UNIT = 2.0**-28
+
 
 @dataclass(frozen=True)
 class Training:
@@ -71,26 +75,37 @@ class Vocabulary:
     def examples(self, texts: pa.Array, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """An example for the network from every word of the texts, and the bounds of each text's examples."""
         words = Words(pc.ascii_lower(texts))
+        return _examples(self.tokens(words), words.bounds, radius, len(self.counts)), words.bounds
+
+    def tokens(self, words: Words) -> np.ndarray:
+        """The token of each of the words, which are in lower case."""
         places = self._places.get_indexer(words.hashes.view(np.int64))
-        positions = np.arange(len(places)) + radius * (owners(words.bounds) + 1)
-        padded = np.full(len(places) + radius * (len(texts) + 1), len(self.counts), "<i4")
-        padded[positions] = np.where(places < 0, _endings(words), ENDINGS + places)
-        offsets = [*range(-radius, 0), *range(1, radius + 1), 0]
-        return np.column_stack([padded[positions + offset] for offset in offsets]), words.bounds
+        return np.where(places < 0, _endings(words), ENDINGS + places).astype("<i4")
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the network over its tokens."""
+    """A vocabulary, the network over its tokens, and how often each ``word`` outside the vocabulary was ``seen``.
+
+    ``rare_words`` grows with the corpus and stays in a scratch table, so the model lasts as long as that does.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    rare_words: DataFrame
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of words and the sum of their log-probabilities. Rare words share their ending's."""
-        examples, bounds = self.vocabulary.examples(texts, self.network.radius)
-        each = self.network.log_probabilities(examples) - np.log(self.vocabulary.variety)[examples[:, -1]]
-        return np.diff(bounds), run_sums(each, bounds)
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Each text's number of words, its log-likelihood if each rare word was seen once, and those words' hashes.
+
+        This is the part that needs no table. ``score_documents`` completes it with the counts of the rare words.
+        """
+        words = Words(pc.ascii_lower(texts))
+        tokens = self.vocabulary.tokens(words)
+        each = self.network.log_probabilities(_examples(tokens, words.bounds, self.network.radius, self.network.edge))
+        rare = np.flatnonzero(tokens < ENDINGS)
+        each[rare] -= np.log(self.vocabulary.counts)[tokens[rare]]
+        hashes = lists(words.hashes.view(np.int64)[rare], np.searchsorted(rare, words.bounds))
+        return words.counts, run_sums(each, words.bounds), hashes
 
 
 def fit_masked_model(docs: DataFrame, training: Training) -> MaskedModel:
@@ -99,7 +114,8 @@ def fit_masked_model(docs: DataFrame, training: Training) -> MaskedModel:
     Masks and tasks are chosen by hashes, so the model doesn't depend on how the input is partitioned, unless
     very many rows share an id; those are dealt out as they come. Without any word it stays untrained.
     """
-    vocabulary = count_vocabulary(docs, training.vocabulary)
+    words = _count_words(docs)
+    vocabulary = _choose_vocabulary(words, training.vocabulary)
     network = WindowNetwork(vocabulary.counts, training.radius, training.embedding, training.hidden, training.seed)
     masked = scatter_crowds(store(_mask(docs, vocabulary, training), "masked-words"), "key").drop("doc_id")
     tasks = int(vocabulary.counts.sum() * training.mask_share / training.rounds / training.task_examples) + 1
@@ -107,22 +123,32 @@ def fit_masked_model(docs: DataFrame, training: Training) -> MaskedModel:
     for round_no in range(training.rounds):
         own = masked.where(F.pmod("key", F.lit(training.rounds)) == round_no)
         network.parameters = _train_round(deal_in_turn(own, "task"), network, training)
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, _rare_words(words, vocabulary))
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity`` for every row, whatever its id.
 
     Every word is predicted from both sides, and equal texts score alike. A null text or one without words has
-    a log-likelihood of 0 and a null perplexity. Nothing is shuffled.
+    a log-likelihood of 0 and a null perplexity. A word that the model never saw counts as seen once.
+    The hashes of the rare words are shuffled to their counts; the texts aren't shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = map_texts(docs, lambda texts: shared.value.score(texts), "n_tokens bigint, log_likelihood double")
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare_words=None))
+    parts = map_texts(docs, lambda texts: shared.value.score(texts), "n_tokens bigint, base double, rare array<bigint>")
+    # Ids may be null or repeated, so the rows are numbered, and stored to keep their numbers.
+    parts = store(parts.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    whole = (F.col("base") + F.zeroifnull("log_counts")).alias("log_likelihood")
+    scored = parts.join(_log_counts(parts, model.rare_words), "row", "left").select("doc_id", "n_tokens", whole)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
 def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     """The ``size`` most frequent words of all documents, by their hashes; of equally frequent ones the lowest."""
+    return _choose_vocabulary(_count_words(docs), size)
+
+
+def _count_words(docs: DataFrame) -> DataFrame:
+    """A stored table of every ``word``'s hash, its ``ending`` and how often it was ``seen``."""
 
     def count(batches):
         for slab in slabs(batches, BATCH_BYTES):
@@ -132,7 +158,10 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
             yield from (batch.columns for batch in counted.to_batches())
 
     seen = map_batches(docs.select(whole_text()), count, "word bigint, ending int, seen bigint")
-    words = store(seen.groupBy("word", "ending").agg(F.sum("seen").alias("seen")), "word-counts")
+    return store(seen.groupBy("word", "ending").agg(F.sum("seen").alias("seen")), "word-counts")
+
+
+def _choose_vocabulary(words: DataFrame, size: int) -> Vocabulary:
     frequent = _most_frequent(words, size)
     counts, variety = np.ones((2, ENDINGS), np.int64)
     for ending, occurrences, distinct in words.groupBy("ending").agg(F.sum("seen"), F.count("*")).collect():
@@ -156,6 +185,31 @@ def _most_frequent(words: DataFrame, size: int) -> np.ndarray:
     return np.array(words.orderBy(F.desc("seen"), "word").take(size), np.int64).reshape(-1, 3)
 
 
+def _rare_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The word counts that rank after the vocabulary's last word."""
+    if len(vocabulary.frequent):
+        last, least = int(vocabulary.frequent[-1]), int(vocabulary.counts[-1])
+        words = words.where((F.col("seen") < least) | ((F.col("seen") == least) & (F.col("word") > last)))
+    return words.select("word", "seen")
+
+
+def _log_counts(parts: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """Per ``row``, the sum of the logarithms of its ``rare`` words' counts. A count of 1 adds nothing to it."""
+    uses = parts.select("row", F.explode("rare").alias("word"))
+    counted = join_groups(uses, rare_words.where("seen > 1"), "word", "seen", "row").where("seen IS NOT NULL")
+    units = F.rint(F.log("seen") / _LOG_UNIT).cast("long")
+    return counted.groupBy("row").agg((F.sum(units) * _LOG_UNIT).alias("log_counts"))
+
+
+def _examples(tokens: np.ndarray, bounds: np.ndarray, radius: int, edge: int) -> np.ndarray:
+    """For every token a row of its neighbours, with ``edge`` beyond the ends of its text, and then itself."""
+    positions = np.arange(len(tokens)) + radius * (owners(bounds) + 1)
+    padded = np.full(len(tokens) + radius * len(bounds), edge, "<i4")
+    padded[positions] = tokens
+    offsets = [*range(-radius, 0), *range(1, radius + 1), 0]
+    return np.column_stack([padded[positions + offset] for offset in offsets])
+
+
 def _endings(words: Words) -> np.ndarray:
     ends = words.starts[1:]
     return (scramble(words.spaced[ends - 3].astype(np.int64) << 8 | words.spaced[ends - 2]) % ENDINGS).astype(np.int32)
