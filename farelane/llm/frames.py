@@ -1,8 +1,11 @@
 """DataFrame steps that several operators share: scratch tables, samples and filters by id."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -16,15 +19,21 @@ _SPARK_HASH_SEED = 42
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each query in the block as soon as that query ends."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a scratch table that outlives any executor, and let Spark free their shuffle files at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def column(name: str) -> Column:

@@ -1,6 +1,6 @@
 """Scoring documents by masked pseudo-likelihood: how well each word follows from the words around it."""
 
-import zlib
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.numbers import magnitude
 from farelane.llm.arrays import byte_strings, flat_bytes, lists, owners, run_sums, scramble
-from farelane.llm.frames import scatter_crowds, store
+from farelane.llm.frames import freeing_shuffles, scatter_crowds, store
 from farelane.llm.tasks import (
     BATCH_BYTES,
     PARTIAL_SUMS,
@@ -41,15 +41,16 @@ _LOG_UNIT = 2.0**-28
 class Training:
     """The size of the model, which bounds all that is collected or broadcast, and how it learns.
 
-    ``mask_share`` of the words of every document are predicted in training, once each. They are dealt to
-    ``rounds``, and within a round to tasks of about ``task_examples`` each, whose networks are then averaged.
+    Every word of every document is masked and predicted once in training, unless ``mask_share`` asks for fewer.
+    The documents are dealt to ``rounds``, and within a round to tasks of about ``task_examples`` masked words
+    each, whose networks are then averaged.
     """
 
     vocabulary: int = 16384
     radius: int = 2
     embedding: int = 16
     hidden: int = 16
-    mask_share: float = 0.1
+    mask_share: float = 1.0
     rounds: int = 4
     task_examples: int = 400_000
     learning_rate: float = 0.1
@@ -109,7 +110,7 @@ class MaskedModel:
 
 
 def fit_masked_model(docs: DataFrame, training: Training) -> MaskedModel:
-    """Count the words of all documents and train the network on masked words from all of them.
+    """Count the words of all documents and train the network to predict them, each from its neighbours.
 
     Masks and tasks are chosen by hashes, so the model doesn't depend on how the input is partitioned, unless
     very many rows share an id; those are dealt out as they come. Without any word it stays untrained.
@@ -117,11 +118,11 @@ def fit_masked_model(docs: DataFrame, training: Training) -> MaskedModel:
     words = _count_words(docs)
     vocabulary = _choose_vocabulary(words, training.vocabulary)
     network = WindowNetwork(vocabulary.counts, training.radius, training.embedding, training.hidden, training.seed)
-    masked = scatter_crowds(store(_mask(docs, vocabulary, training), "masked-words"), "key").drop("doc_id")
+    encoded = scatter_crowds(store(_encode(docs, vocabulary), "tokens"), "key").drop("doc_id")
     tasks = int(vocabulary.counts.sum() * training.mask_share / training.rounds / training.task_examples) + 1
-    masked = masked.withColumn("task", F.pmod(F.hash("key"), F.lit(tasks)))
+    encoded = encoded.withColumn("task", F.pmod(F.hash("key"), F.lit(tasks)))
     for round_no in range(training.rounds):
-        own = masked.where(F.pmod("key", F.lit(training.rounds)) == round_no)
+        own = encoded.where(F.pmod("key", F.lit(training.rounds)) == round_no)
         network.parameters = _train_round(deal_in_turn(own, "task"), network, training)
     return MaskedModel(vocabulary, network, _rare_words(words, vocabulary))
 
@@ -215,34 +216,38 @@ def _endings(words: Words) -> np.ndarray:
     return (scramble(words.spaced[ends - 3].astype(np.int64) << 8 | words.spaced[ends - 2]) % ENDINGS).astype(np.int32)
 
 
-def _mask(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> DataFrame:
-    """Per ``doc_id`` the ``examples`` of its masked words, as bytes, and a random ``key``."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _token_type(tokens: int) -> np.dtype:
+    return np.min_scalar_type(tokens).newbyteorder("<")
 
-    def mask(texts):
-        examples, bounds = shared.value.examples(texts, training.radius)
-        checksums = np.array([zlib.crc32(text.as_buffer()) for text in texts])
-        text_seeds = scramble(checksums + training.seed).view(np.int64) - bounds[:-1]
-        lots = scramble(text_seeds[owners(bounds)] + np.arange(len(examples))) / 2.0**64
-        chosen = np.flatnonzero(lots <= training.mask_share)
-        data = examples[chosen].ravel().view(np.uint8)
-        return [byte_strings(data, np.searchsorted(chosen, bounds) * examples.shape[1] * examples.itemsize)]
 
-    masked = map_texts(docs, mask, "examples binary").where("length(examples) > 0")
-    return masked.select("doc_id", F.xxhash64("doc_id", "examples").alias("key"), "examples")
+def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per ``doc_id`` all its ``tokens``, as bytes, and a random ``key``. Examples would repeat each several times."""
+    shared, token_type = docs.sparkSession.sparkContext.broadcast(vocabulary), _token_type(len(vocabulary.counts))
 
+    def encode(texts):
+        words = Words(pc.ascii_lower(texts))
+        data = shared.value.tokens(words).astype(token_type).view(np.uint8)
+        return [byte_strings(data, words.bounds * token_type.itemsize)]
+
+    encoded = map_texts(docs, encode, "tokens binary").where("length(tokens) > 0")
+    return encoded.select("doc_id", F.xxhash64("doc_id", "tokens").alias("key"), "tokens")
 
-def _train_round(masked: DataFrame, network: WindowNetwork, training: Training) -> np.ndarray:
+
+def _train_round(encoded: DataFrame, network: WindowNetwork, training: Training) -> np.ndarray:
     """Train a copy of the network in every task, and average the copies by their numbers of examples."""
-    shared = masked.sparkSession.sparkContext.broadcast(network)
+    shared = encoded.sparkSession.sparkContext.broadcast(network)
 
     def train(task):
-        data, _ = flat_bytes(task.sort_by("key")["examples"])
-        examples = data.view("<i4").reshape(-1, 2 * training.radius + 1)
-        shuffled = examples[np.random.default_rng(training.seed).permutation(len(examples))]
-        parameters = shared.value.trained_on(shuffled, training.learning_rate)
-        return partial_sums(np.append(parameters, 1.0) * len(examples))
-
-    totals = add_up(map_groups(masked, ["task"], train, PARTIAL_SUMS))
+        data, bounds = flat_bytes(task.sort_by("key")["tokens"])
+        tokens = data.view(_token_type(shared.value.edge))
+        examples = _examples(tokens, bounds // tokens.itemsize, training.radius, shared.value.edge)
+        order = np.random.default_rng(training.seed).permutation(len(examples))
+        masked = examples[order[: math.ceil(len(order) * training.mask_share)]]
+        parameters = shared.value.trained_on(masked, training.learning_rate)
+        return partial_sums(np.append(parameters, 1.0) * len(masked))
+
+    # The copies of the network take more disk than the tokens that they learn from.
+    with freeing_shuffles(encoded.sparkSession):
+        totals = add_up(map_groups(encoded, ["task"], train, PARTIAL_SUMS))
     shared.destroy()
     return (totals[:-1] / totals[-1]).astype(np.float32) if len(totals) else network.parameters
