@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farelane.ml.encoding import FeatureSpace
 from farelane.ml.features import CALENDAR_FEATURES, CATEGORIES, LABEL, NUMERIC_FEATURES, add_features, has_measures
 from farelane.ml.least_squares import Formula, add_prediction, solve_cells, sum_cells
-from farelane.operators.skew import deal_evenly
+from farelane.operators.skew import deal_evenly, tasks_to_relieve
 from farelane.operators.snapshot import Snapshot
 from farelane.schema import START
 from farelane.sources import files
@@ -27,6 +27,9 @@ FOREST = "Random Forest Regressor"
 MODEL_NAMES = (LINEAR, FOREST)
 SEED = 42
 
+# While a forest grows, Spark ML caches some 400 bytes a trip, and a task reads its share of them at every level.
+FOREST_TASK_ROWS = 250_000
+
 
 def new_forest() -> RandomForestRegressor:
     """A forest of 20 trees, each at most 5 splits deep."""
@@ -44,6 +47,22 @@ def space_for_forest(stored: DataFrame) -> FeatureSpace:
     return FeatureSpace.fit(stored, (), CATEGORIES, plain=(*NUMERIC_FEATURES, *CALENDAR_FEATURES))
 
 
+def vectors_for_forest(stored: DataFrame, space: FeatureSpace) -> DataFrame:
+    """The stored trips with their vectors, in tasks of no more than about ``FOREST_TASK_ROWS`` trips.
+
+    Spark cuts files into tasks by their bytes, and a stored trip takes only a few. Where that crowds a task, the
+    trips are dealt out again. Similar ones are then put side by side: they take the same branches, which keeps
+    the sums of those nodes in the processor's cache.
+    """
+    tasks = tasks_to_relieve(stored, FOREST_TASK_ROWS)
+    if not tasks:
+        return space.add_vectors(add_features(stored))
+    # The sort comes last, since Spark would drop one that stands before the joins of the labels.
+    vectors = space.add_vectors(add_features(stored.repartition(tasks)))
+    bands = (F.rint(F.log2(name) * 3) for name in ("trip_miles", "trip_seconds"))
+    return vectors.sortWithinPartitions(*bands, "payment_type", "direct_distance")
+
+
 class TotalModel(ABC):
     """A fitted model with the labels of its training. Without training rows it predicts null."""
 

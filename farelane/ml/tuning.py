@@ -1,8 +1,8 @@
 """Choosing the forest's depth and number of trees by cross-validation.
 
-Trees grow independently, so the first trees of a forest are a smaller forest of the same depth. Each fold
-therefore grows one forest per depth and measures all numbers of trees in one pass, where Spark ML's
-CrossValidator would grow and measure each candidate on its own.
+Trees grow independently and level by level, so the upper levels of a forest's first trees are a smaller forest.
+Each fold therefore grows only the largest forest and measures all candidates on it in one pass, where Spark ML's
+CrossValidator would grow and measure each on its own.
 """
 
 from collections.abc import Sequence
@@ -10,16 +10,19 @@ from functools import partial
 from itertools import product
 
 import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.ml.features import LABEL, add_features
-from farelane.ml.models import ForestModel, new_forest, space_for_forest, store_for_forest
+from farelane.ml.features import LABEL
+from farelane.ml.models import ForestModel, new_forest, space_for_forest, store_for_forest, vectors_for_forest
 from farelane.ml.training import Split
 from farelane.operators.predictions import error_measures
 from farelane.session import run_together
 from farelane.sources.literals import literal_table
+from farelane.sources.scratch import new_folder
 
 TUNING_SCHEMA = (
     "max_depth int, num_trees int, cv_rmse double, cv_rmse_std double, chosen boolean, test_rmse double, test_r2 double"
@@ -46,10 +49,12 @@ def tune_forest(
     if training.select("fold").distinct().count() < max(folds, 2):
         raise ValueError("cross-validation needs two folds or more, and a training trip in each")
 
-    vectors = space.add_vectors(add_features(training)).select("features", LABEL, "fold").persist()
+    # Every growing forest caches its own copy of the trips, and slows down greatly where that doesn't fit in
+    # memory. So the forests grow one after the other, and the vectors wait on disk.
+    vectors = vectors_for_forest(training, space).select("features", LABEL, "fold")
+    vectors.persist(StorageLevel.DISK_ONLY)
     try:
-        trials = (partial(_validate, vectors, *trial, tree_counts) for trial in product(range(folds), depths))
-        errors = np.reshape(run_together(spark, *trials), (folds, len(sizes)))
+        errors = np.array([_validate(vectors, fold, depths, tree_counts) for fold in range(folds)])
         best = sizes[errors.mean(axis=0).argmin()]
         winner = ForestModel(space, _grow(vectors, *best))
     finally:
@@ -64,22 +69,50 @@ def tune_forest(
     return literal_table(spark, rows, TUNING_SCHEMA)
 
 
-def predict_by_first_trees(forest: RandomForestRegressionModel, vectors: DataFrame, counts: Sequence[int]) -> DataFrame:
-    """Add ``predictions``, with one entry per count: what that many of the forest's first trees predict."""
-    rows, names = vectors, [f"tree_{place}" for place in range(forest.getNumTrees)]
-    for tree, name in zip(forest.trees, names, strict=True):
-        rows = tree.setPredictionCol(name).transform(rows)
-    means = (F.expr(f"({' + '.join(names[:count])}) / {count}") for count in counts)
-    return rows.select(*vectors.columns, F.array(*means).alias("predictions"))
+def predict_by_first_trees(
+    forest: RandomForestRegressionModel, vectors: DataFrame, counts: Sequence[int], depths: Sequence[int] | None = None
+) -> DataFrame:
+    """Add ``predictions``, with one entry per count: what that many of the forest's first trees predict.
+
+    With ``depths`` it has those entries for each depth in turn, from the trees cut off at that depth.
+    """
+    trees, votes, means = _paths_to_leaves(vectors.sparkSession, forest), {}, []
+    for depth in [forest.getMaxDepth()] if depths is None else depths:
+        names = [f"_tree_{tree}_depth_{depth}" for tree in range(len(trees))]
+        for tree, paths in enumerate(trees):
+            # As one text per tree, thousands of numbers cost next to nothing to plan.
+            listed = ",".join(repr(path[: depth + 1][-1]) for path in paths)
+            votes[names[tree]] = F.expr(f"cast(split('{listed}', ',') AS array<double>)[_leaves[{tree}]]")
+        means += [F.expr(f"({' + '.join(names[:count])}) / {count}") for count in counts]
+    reached = forest.copy().setPredictionCol("").setLeafCol("_leaves").transform(vectors)
+    voted = reached.withColumn("_leaves", vector_to_array("_leaves").cast("array<int>")).withColumns(votes)
+    return voted.select(*vectors.columns, F.array(*means).alias("predictions"))
+
+
+def _paths_to_leaves(spark: SparkSession, forest: RandomForestRegressionModel) -> list[list[list[float]]]:
+    """For each tree and each of its leaves from left to right, the predictions of the nodes from the root down.
+
+    PySpark shows the inner nodes' predictions only in a saved model.
+    """
+    folder = new_folder(spark, "forest-nodes")
+    forest.save(folder)
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
+
+    def paths_from(tree: int, node_id: int) -> list[list[float]]:
+        node = nodes[tree, node_id]
+        below = [[]] if node.leftChild < 0 else paths_from(tree, node.leftChild) + paths_from(tree, node.rightChild)
+        return [[node.prediction, *path] for path in below]
+
+    return [paths_from(tree, 0) for tree in range(forest.getNumTrees)]
 
 
 def _grow(vectors: DataFrame, depth: int, trees: int) -> RandomForestRegressionModel:
     return new_forest().setMaxDepth(depth).setNumTrees(trees).fit(vectors)
 
 
-def _validate(vectors: DataFrame, fold: int, depth: int, tree_counts: Sequence[int]) -> list[float]:
-    """The root mean squared error of each number of trees on one fold, having learned from the others."""
-    held_out = F.col("fold") == fold
-    forest = _grow(vectors.where(~held_out), depth, max(tree_counts))
-    errors = [F.sqrt(F.avg((F.col("predictions")[place] - F.col(LABEL)) ** 2)) for place in range(len(tree_counts))]
-    return list(predict_by_first_trees(forest, vectors.where(held_out), tree_counts).agg(*errors).first())
+def _validate(vectors: DataFrame, fold: int, depths: Sequence[int], tree_counts: Sequence[int]) -> list[float]:
+    """The root mean squared error of each depth and number of trees on one fold, having learned from the others."""
+    held_out, places = F.col("fold") == fold, range(len(depths) * len(tree_counts))
+    forest = _grow(vectors.where(~held_out), max(depths), max(tree_counts))
+    errors = [F.sqrt(F.avg((F.col("predictions")[place] - F.col(LABEL)) ** 2)) for place in places]
+    return list(predict_by_first_trees(forest, vectors.where(held_out), tree_counts, depths).agg(*errors).first())

@@ -1,5 +1,7 @@
 """Spreading work evenly over tasks, where plain hashing wouldn't."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,5 +47,17 @@ def deal_evenly(rows: DataFrame) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows))
 
 
+def tasks_to_relieve(rows: DataFrame, most_rows: int) -> int | None:
+    """None if no task has over ``most_rows`` rows, else a number of tasks that would do, in whole waves of the cores.
+
+    It counts the rows, so they should be stored.
+    """
+    total, largest = rows.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    if not total or largest <= most_rows:
+        return None
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(total / most_rows / cores) * cores
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

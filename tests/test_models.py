@@ -19,7 +19,7 @@ from farelane.ml.features import (
     in_training,
     usable_trips,
 )
-from farelane.ml.models import FOREST, LINEAR, TotalModel, new_forest
+from farelane.ml.models import FOREST, LINEAR, TotalModel, new_forest, space_for_forest, vectors_for_forest
 from farelane.operators import predictions, snapshot
 from farelane.operators.cleaning import clean_trips
 from farelane.operators.loading import load_trips
@@ -279,6 +279,42 @@ def test_the_first_trees_predict_like_a_forest_of_their_own(split):
     np.testing.assert_allclose(np.vstack(found), np.hstack(expected))
 
 
+def varied_trips(spark, count):
+    chance = np.random.default_rng(5)
+    rows = [
+        trip(trip_id=str(i), company=f"firm {i % 4}", trip_miles=miles, trip_total=3 * miles + chance.uniform(1, 9))
+        for i, miles in enumerate(chance.uniform(1, 20, count).tolist())
+    ]
+    return clean_trips(raw_trips(spark, rows))
+
+
+def test_the_upper_levels_predict_like_a_forest_of_that_depth(spark):
+    trips = varied_trips(spark, 300)
+    vectors = encoding.FeatureSpace.of_trips(trips).add_vectors(add_features(trips))
+    shallow, deep = (new_forest().setNumTrees(4).setMaxDepth(depth).fit(vectors) for depth in (3, 7))
+    expected = [values(model.transform(vectors).select("prediction")) for model in (shallow, deep)]
+    found = values(tuning.predict_by_first_trees(deep, vectors, [4], [3, 7]).select("predictions"))
+    np.testing.assert_allclose(np.vstack(found), np.hstack(expected))
+
+
+def test_tuning_grows_one_forest_per_fold_and_the_winner(spark, tmp_path, monkeypatch):
+    grown, grow = [], tuning._grow
+    monkeypatch.setattr(tuning, "_grow", lambda vectors, *size: grown.append(size) or grow(vectors, *size))
+    made_up = training.Split.of(varied_trips(spark, 300))
+    candidates = tuning.tune_forest(made_up, str(tmp_path), depths=(1, 2, 3), tree_counts=(2, 4), folds=2).collect()
+    assert len({row.cv_rmse for row in candidates}) == 6
+    assert grown == [(3, 4), (3, 4), *(row[:2] for row in candidates if row.chosen)]
+
+
+def test_crowded_trips_are_dealt_out_whole_with_similar_ones_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr("farelane.ml.models.FOREST_TASK_ROWS", 20)
+    trips = varied_trips(spark, 300).coalesce(1)
+    vectors = vectors_for_forest(trips, space_for_forest(trips))
+    dealt = vectors.select("trip_id", "trip_miles", F.spark_partition_id().alias("task")).toPandas()
+    assert sorted(map(int, dealt.trip_id)) == list(range(300)) and dealt.task.value_counts().max() <= 20
+    assert dealt.groupby("task").trip_miles.pct_change().min() > -0.25
+
+
 def test_tuning_refuses_too_few_trips(spark, tmp_path):
     with pytest.raises(ValueError, match="a training trip in each"):
         trips = clean_trips(raw_trips(spark, [trip()]))
