@@ -154,7 +154,7 @@ class ForestModel(TotalModel):
         """Grow the forest of ``new_forest``."""
         stored = store_for_forest(training)
         space = space_for_forest(stored)
-        return cls(space, new_forest().fit(space.add_vectors(add_features(stored))) if space.row_count else None)
+        return cls(space, new_forest().fit(vectors_for_forest(stored, space)) if space.row_count else None)
 
     @property
     def train_rows(self) -> int:

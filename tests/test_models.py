@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from farelane.ml import backtest, encoding, importance, statistics, training, tuning
@@ -315,6 +316,27 @@ def test_crowded_trips_are_dealt_out_whole_with_similar_ones_side_by_side(spark,
     assert dealt.groupby("task").trip_miles.pct_change().min() > -0.25
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.ml_predicted_revenue_by_month,
+    ],
+)
+def test_a_forest_learns_from_all_training_trips_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, query):
+    rows = [trip(trip_id=str(i), trip_miles=1.0 + i % 9, trip_total=5.0 + i % 9) for i in range(2000)]
+    raw_trips(spark, rows).write.parquet(str(tmp_path / "trips_raw.parquet"))
+    sizes, fit = [], RandomForestRegressor.fit
+
+    def count_and_fit(forest, vectors):
+        sizes.extend(count for _, count in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(forest, vectors)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", count_and_fit)
+    monkeypatch.setattr("farelane.ml.models.FOREST_TASK_ROWS", 120)
+    assert query(spark, str(tmp_path)).collect()
+    assert sum(sizes) == raw_trips(spark, rows).where(in_training()).count() and max(sizes) <= 120
+
+
 def test_tuning_refuses_too_few_trips(spark, tmp_path):
     with pytest.raises(ValueError, match="a training trip in each"):
         trips = clean_trips(raw_trips(spark, [trip()]))
