@@ -322,6 +322,7 @@ def test_crowded_trips_are_dealt_out_whole_with_similar_ones_side_by_side(spark,
         models.ml_predicted_revenue_by_month,
         models.ml_random_forest,
         models.ml_feature_importance,
+        models.ml_model_comparison,
     ],
 )
 def test_a_forest_learns_from_all_training_trips_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, query):
