@@ -1,18 +1,25 @@
 """Upkeep of the stored trip table: removing repeated rows and merging small files."""
 
 import math
-from collections.abc import Iterable
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.operators.snapshot import Snapshot
 from farelane.sources.literals import literal_table
 from farelane.sources.month_table import MonthTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A repair marks the rows that stay with one bit each. For this many rows those are few enough to broadcast.
+ROWS_PER_PASS = 50_000_000
+_WORDS_PER_BLOCK = 64
+_ROW_BITS = 40
+
 
 class MonthFiles(NamedTuple):
     """How one month is stored."""
@@ -47,10 +54,70 @@ def change_report(table: MonthTable, rows_before: dict[str, int]) -> DataFrame:
 def remove_repeats(table: MonthTable, months: Iterable[str] | None = None) -> None:
     """Keep one of each set of rows that are equal in every column, in some months or in all.
 
-    Copies collapse within each task before the shuffle, so a huge set of them is no hot spot. That is the only
-    shuffle, so each of its partitions leaves a file in each month; ``compact_months`` merges those.
+    Only each row's SHA-256 digest and place on disk are shuffled, and copies collapse within each task before that,
+    so a huge set of them is no hot spot. The rows that stay go straight from the old files to new ones, one per task
+    and month; ``compact_months`` merges those. A large table is repaired a few months at a time.
     """
-    table.replace(table.recover().read(months).distinct())
+    rows = table.recover().read(months)
+    if not rows.inputFiles():
+        return
+    stored = sorted(rows.groupBy("month", "_metadata.file_path").count().collect())
+    for paths_by_month in _repair_passes(stored):
+        rows = table.read(paths_by_month)
+        marks = _mark_first_copies(rows, list(chain.from_iterable(paths_by_month.values())))
+        table.replace(_marked_rows(rows, Snapshot.take(marks)))
+
+
+def _repair_passes(stored: Iterable[tuple[str, str, int]]) -> Iterator[dict[str, list[str]]]:
+    """Cut the files, each a month, path and row count, into runs of whole months of ``ROWS_PER_PASS`` rows at most.
+
+    A month with more rows has a pass of its own.
+    """
+    paths_by_month, filled = {}, 0
+    for month, own in groupby(stored, itemgetter(0)):
+        _, paths, counts = zip(*own, strict=True)
+        if filled and filled + sum(counts) > ROWS_PER_PASS:
+            yield paths_by_month
+            paths_by_month, filled = {}, 0
+        paths_by_month[month] = list(paths)
+        filled += sum(counts)
+    if filled:
+        yield paths_by_month
+
+
+def _mark_first_copies(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """For each ``_block`` of rows in a ``_file``, the ``_marks``: a bit for every row, set if it is its first copy."""
+    numbered = F.broadcast(literal_table(rows.sparkSession, enumerate(paths), "_file_no bigint, _file string"))
+    place = F.shiftleft("_file_no", _ROW_BITS) + F.col("_row")
+    firsts = _with_places(rows).join(numbered, "_file").groupBy(_row_digest(rows)).agg(F.min(place).alias("place"))
+    places = firsts.select(
+        F.shiftright("place", _ROW_BITS).alias("_file_no"), (F.col("place") % 2**_ROW_BITS).alias("_row")
+    )
+    words = (f"bit_or(if(_word = {word}, _bit, 0))" for word in range(_WORDS_PER_BLOCK))
+    marks = _with_bits(places).groupBy("_file_no", "_block").agg(F.expr(f"array({', '.join(words)}) AS _marks"))
+    return marks.join(numbered, "_file_no").drop("_file_no")
+
+
+def _marked_rows(rows: DataFrame, marks: Snapshot) -> DataFrame:
+    marked = marks.attach_to(_with_bits(_with_places(rows)), "_file", "_block")
+    return marked.where("(_marks[_word] & _bit) != 0").select(*rows.columns)
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+
+
+def _with_bits(places: DataFrame) -> DataFrame:
+    """Add where each ``_row`` has its mark: the ``_block``, the 64-bit ``_word`` in it, and the ``_bit`` as a mask."""
+    block, word = f"_row div {64 * _WORDS_PER_BLOCK}", f"int(_row div 64 % {_WORDS_PER_BLOCK})"
+    return places.selectExpr("*", f"{block} AS _block", f"{word} AS _word", "shiftleft(1L, int(_row % 64)) AS _bit")
+
+
+def _row_digest(rows: DataFrame) -> Column:
+    """A text goes in with its length, so that it can't pass for a null or for other columns. -0.0 goes in as 0.0."""
+    cells = [F.col(name) + 0 if kind in ("float", "double") else F.col(name) for name, kind in rows.dtypes]
+    lengths = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    return F.unhex(F.sha2(F.struct(*lengths, *cells).cast("string"), 256))
 
 
 def file_layout(table: MonthTable) -> dict[str, MonthFiles]:

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -148,6 +149,26 @@ def test_only_exact_repeats_are_removed(spark, tmp_path):
     assert_same_rows(values(table.read()), values(clean_trips(raw_trips(spark, distinct))))
 
 
+def test_repeats_are_told_by_their_values_and_not_by_how_they_print(spark, tmp_path):
+    labels = [(None, "a"), ("null", "a"), ("", "a"), ("a, b", "c"), ("a", "b, c")]
+    distinct = [trip(payment_type=payment, company=company) for payment, company in labels]
+    distinct += [trip(tips=0.0), trip(start="2024-01-05 08:00:00"), trip(start="2024-01-05 08:00:00.000001")]
+    table = loading.load_trips(raw_trips(spark, [*distinct, trip(tips=-0.0), *distinct]), str(tmp_path))
+    maintenance.remove_repeats(table)
+    assert Counter(values(table.read())) == Counter(values(clean_trips(raw_trips(spark, distinct))))
+
+
+@pytest.mark.parametrize("max_rows", [0, 1000], ids=["salted", "broadcast"])
+def test_a_repair_in_several_passes_keeps_one_of_each_row(spark, tmp_path, monkeypatch, max_rows):
+    monkeypatch.setattr("farelane.operators.snapshot.MAX_BROADCAST_ROWS", max_rows)
+    monkeypatch.setattr(maintenance, "ROWS_PER_PASS", 100)
+    rows = [trip(trip_id=str(i)) for i in range(9000)] + [trip(start=f"2024-0{month}-01") for month in (2, 3, 4)]
+    loading.load_trips(raw_trips(spark, rows[::3]), str(tmp_path / "my trips"))
+    table = loading.load_trips(raw_trips(spark, rows + rows[-500:]), str(tmp_path / "my trips"))
+    maintenance.remove_repeats(table, ["2024-01", "2024-02", "2024-03", "2024-09"])
+    assert Counter(values(table.read())) == Counter(values(clean_trips(raw_trips(spark, rows + rows[-1:]))))
+
+
 def test_compaction_spreads_a_large_month_of_copies_and_spares_tidy_months(spark, table):
     untouched = files_of(table, "2024-09")
     table.append(clean_trips(raw_trips(spark, [trip()] * 600)).repartition(12))

@@ -23,12 +23,13 @@ from farelane.operators import (
 )
 from farelane.operators.cleaning import clean_trips
 from farelane.operators.loading import load_trips
+from farelane.operators.snapshot import Snapshot
 from farelane.plans import extracts, features, loads
 from farelane.plans import reports as report_plans
 from farelane.schema import END, START, TRIP_SCHEMA
 from farelane.sources import tables
 from farelane.sources.scratch import materialize
-from tests.support import ORDINARY_TRIP, assert_matches_sql, feed_rows, final_plan, shuffles, trip
+from tests.support import ORDINARY_TRIP, assert_matches_sql, feed_rows, final_plan, raw_trips, shuffles, trip
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -69,6 +70,15 @@ def test_removing_repeats_shuffles_whole_rows_once(spark, sample_dir, written):
     assert written[-1]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_removing_repeats_shuffles_no_column_of_the_trips(spark, tmp_path, monkeypatch):
+    table = load_trips(raw_trips(spark, [trip(trip_id=str(i % 50)) for i in range(100)]), str(tmp_path))
+    carried, take = [], Snapshot.take
+    monkeypatch.setattr(Snapshot, "take", lambda marks: carried.append(shuffles(marks, "taxi_id")) or take(marks))
+    monkeypatch.setattr(type(table), "replace", lambda _, kept: carried.append(shuffles(kept, "taxi_id")))
+    maintenance.remove_repeats(table)
+    assert carried == [[], []]
+
+
 def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(merging, "MAX_BROADCAST_ID_BYTES", 0)
     assert_matches_sql(loads.etl_upsert_corrections(spark, odd_dir), loads.MERGED_TRIPS_SQL, odd_dir)
