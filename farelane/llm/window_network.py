@@ -53,8 +53,10 @@ class WindowNetwork:
         for start in range(0, len(examples), _TRAINING_BATCH):
             gradients = self.gradients(examples[start : start + _TRAINING_BATCH], layers)
             for layer, square, (rows, gradient) in zip(layers, squares, gradients, strict=True):
-                square[rows] += gradient**2
-                layer[rows] += learning_rate * gradient / np.sqrt(square[rows])
+                summed = _add_to_rows(square, rows, np.square(gradient))
+                gradient *= learning_rate
+                gradient /= np.sqrt(summed, out=summed)
+                _add_to_rows(layer, rows, gradient)
         return parameters
 
     def gradients(self, examples: np.ndarray, layers: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -62,14 +64,16 @@ class WindowNetwork:
         nodes, turns, depths = self._path_steps(examples[:, -1])
         step = _ForwardPass(layers, examples, nodes, turns, depths)
         errors = (turns * (1 - np.tanh(step.margins / 2)) / 2)[:, None]
-        at_hidden = np.add.reduceat(errors * step.outputs, step.firsts) * (1 - np.abs(step.hidden)) ** 2
+        step.outputs *= errors
+        step.hidden_by_node *= errors
+        at_hidden = np.add.reduceat(step.outputs, step.firsts) * (1 - np.abs(step.hidden)) ** 2
         at_embeddings = (at_hidden @ layers[1].T).reshape(-1, layers[0].shape[1])
-        touched, at_outputs = _sum_by_row(nodes, np.hstack([errors * step.hidden_by_node, errors]))
+        by_token, by_node = _RowSums(examples[:, :-1].ravel()), _RowSums(nodes)
         return [
-            _sum_by_row(examples[:, :-1].ravel(), at_embeddings),
+            (by_token.rows, by_token.of(at_embeddings)),
             (np.arange(len(layers[1])), step.inputs.T @ at_hidden),
-            (touched, at_outputs[:, :-1]),
-            (touched, at_outputs[:, -1:]),
+            (by_node.rows, by_node.of(step.hidden_by_node)),
+            (by_node.rows, by_node.of(errors)),
         ]
 
     def layers(self, parameters: np.ndarray) -> list[np.ndarray]:
@@ -97,10 +101,35 @@ class _ForwardPass:
         self.margins = turns * (np.einsum("ij,ij->i", self.hidden_by_node, self.outputs) + node_biases.take(nodes))
 
 
-def _sum_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
-    firsts = np.flatnonzero(opens_run(rows[order]))
-    return rows[order[firsts]], np.add.reduceat(gradients.take(order, axis=0), firsts)
+class _RowSums:
+    """Adds up the gradients that belong to the same row of a layer; ``rows`` lists each such row once.
+
+    Most rows get one or two, and ``np.add.reduceat`` is slow on short runs, so it only sees the longer ones.
+    """
+
+    def __init__(self, rows: np.ndarray):
+        order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
+        starts = np.flatnonzero(opens_run(rows.take(order)))
+        lengths = np.diff(starts, append=len(rows))
+        self._firsts, self._pairs, self._long = order.take(starts), *map(np.flatnonzero, (lengths == 2, lengths > 2))
+        self._seconds = order.take(starts.take(self._pairs) + 1)
+        self._long_runs = order.take(ranges(starts.take(self._long), lengths.take(self._long)))
+        self._long_starts = bounds_of(lengths.take(self._long))[:-1]
+        self.rows = rows.take(self._firsts)
+
+    def of(self, gradients: np.ndarray) -> np.ndarray:
+        sums = gradients.take(self._firsts, axis=0)
+        _add_to_rows(sums, self._pairs, gradients.take(self._seconds, axis=0))
+        sums[self._long] = np.add.reduceat(gradients.take(self._long_runs, axis=0), self._long_starts)
+        return sums
+
+
+def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """``matrix[rows] += amounts`` for distinct rows, each moved in one piece. The sums replace ``amounts`` too."""
+    amounts += matrix.take(rows, axis=0)
+    whole_rows = matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
+    whole_rows.put(rows, amounts.view(whole_rows.dtype))
+    return amounts
 
 
 def _huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
