@@ -1,7 +1,7 @@
 """Scoring documents by masked pseudo-likelihood: how well each word follows from the words around it."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -36,6 +36,9 @@ ENDINGS = 1024
 # Logarithms are added as whole multiples of this, so that their sum doesn't depend on the order of the rows.
 _LOG_UNIT = 2.0**-28
 
+# Stored tokens are scored in slabs of this size, which hold about as many words as a slab of texts.
+_SCORED_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class Training:
@@ -75,13 +78,23 @@ class Vocabulary:
 
     def examples(self, texts: pa.Array, radius: int) -> tuple[np.ndarray, np.ndarray]:
         """An example for the network from every word of the texts, and the bounds of each text's examples."""
-        words = Words(pc.ascii_lower(texts))
-        return _examples(self.tokens(words), words.bounds, radius, len(self.counts)), words.bounds
+        tokens, bounds, _ = self.encode(texts)
+        return _examples(tokens, bounds, radius, len(self.counts)), bounds
 
     def tokens(self, words: Words) -> np.ndarray:
         """The token of each of the words, which are in lower case."""
-        places = self._places.get_indexer(words.hashes.view(np.int64))
-        return np.where(places < 0, _endings(words), ENDINGS + places).astype("<i4")
+        return self._encode_words(words)[0]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """The tokens of all words of the texts, each text's bounds in them, and the hashes of its rare words."""
+        return self._encode_words(Words(pc.ascii_lower(texts)))
+
+    def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        hashes, endings, codes = _distinct_words(words)
+        places = self._places.get_indexer(hashes)
+        tokens = np.where(places < 0, endings, ENDINGS + places).astype("<i4").take(codes)
+        rare = np.flatnonzero(tokens < ENDINGS)
+        return tokens, words.bounds, lists(hashes.take(codes.take(rare)), np.searchsorted(rare, words.bounds))
 
 
 @dataclass(frozen=True)
@@ -89,24 +102,29 @@ class MaskedModel:
     """A vocabulary, the network over its tokens, and how often each ``word`` outside the vocabulary was ``seen``.
 
     ``rare_words`` grows with the corpus and stays in a scratch table, so the model lasts as long as that does.
+    So does ``encoded``, the tokens of the ``corpus`` that it was fitted on.
     """
 
     vocabulary: Vocabulary
     network: WindowNetwork
     rare_words: DataFrame
+    corpus: DataFrame | None = None
+    encoded: DataFrame | None = None
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         """Each text's number of words, its log-likelihood if each rare word was seen once, and those words' hashes.
 
         This is the part that needs no table. ``score_documents`` completes it with the counts of the rare words.
         """
-        words = Words(pc.ascii_lower(texts))
-        tokens = self.vocabulary.tokens(words)
-        each = self.network.log_probabilities(_examples(tokens, words.bounds, self.network.radius, self.network.edge))
+        tokens, bounds, hashes = self.vocabulary.encode(texts)
+        return np.diff(bounds), self.score_tokens(tokens, bounds), hashes
+
+    def score_tokens(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The log-likelihoods of ``score``, for texts that are already encoded."""
+        each = self.network.log_probabilities(_examples(tokens, bounds, self.network.radius, self.network.edge))
         rare = np.flatnonzero(tokens < ENDINGS)
         each[rare] -= np.log(self.vocabulary.counts)[tokens[rare]]
-        hashes = lists(words.hashes.view(np.int64)[rare], np.searchsorted(rare, words.bounds))
-        return words.counts, run_sums(each, words.bounds), hashes
+        return run_sums(each, bounds)
 
 
 def fit_masked_model(docs: DataFrame, training: Training) -> MaskedModel:
@@ -118,13 +136,14 @@ def fit_masked_model(docs: DataFrame, training: Training) -> MaskedModel:
     words = _count_words(docs)
     vocabulary = _choose_vocabulary(words, training.vocabulary)
     network = WindowNetwork(vocabulary.counts, training.radius, training.embedding, training.hidden, training.seed)
-    encoded = scatter_crowds(store(_encode(docs, vocabulary), "tokens"), "key").drop("doc_id")
+    stored = _encode(docs, vocabulary)
+    encoded = scatter_crowds(stored.where("n_tokens > 0").select("doc_id", "key", "tokens"), "key").drop("doc_id")
     tasks = int(vocabulary.counts.sum() * training.mask_share / training.rounds / training.task_examples) + 1
     encoded = encoded.withColumn("task", F.pmod(F.hash("key"), F.lit(tasks)))
     for round_no in range(training.rounds):
         own = encoded.where(F.pmod("key", F.lit(training.rounds)) == round_no)
         network.parameters = _train_round(deal_in_turn(own, "task"), network, training)
-    return MaskedModel(vocabulary, network, _rare_words(words, vocabulary))
+    return MaskedModel(vocabulary, network, _rare_words(words, vocabulary), docs, stored)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -132,14 +151,22 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     Every word is predicted from both sides, and equal texts score alike. A null text or one without words has
     a log-likelihood of 0 and a null perplexity. A word that the model never saw counts as seen once.
-    The hashes of the rare words are shuffled to their counts; the texts aren't shuffled.
+    The hashes of the rare words are shuffled to their counts; the texts aren't shuffled. The very DataFrame that
+    the model was fitted on is scored from the tokens stored then, without splitting its texts again.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(replace(model, rare_words=None))
-    parts = map_texts(docs, lambda texts: shared.value.score(texts), "n_tokens bigint, base double, rare array<bigint>")
-    # Ids may be null or repeated, so the rows are numbered, and stored to keep their numbers.
-    parts = store(parts.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    shared = docs.sparkSession.sparkContext.broadcast(MaskedModel(model.vocabulary, model.network, None))
+
+    def score(batches):
+        for slab in slabs(batches, _SCORED_BYTES, "tokens"):
+            base = shared.value.score_tokens(*_decode(slab["tokens"], shared.value.network))
+            yield [*slab.drop_columns("tokens").columns, base]
+
+    encoded = model.encoded if docs is model.corpus else _encode(docs, model.vocabulary)
+    tokens = encoded.select("row", "doc_id", "n_tokens", "tokens")
+    parts = map_batches(tokens, score, "row bigint, doc_id bigint, n_tokens bigint, base double")
+    parts = store(parts, "partial-scores")
     whole = (F.col("base") + F.zeroifnull("log_counts")).alias("log_likelihood")
-    scored = parts.join(_log_counts(parts, model.rare_words), "row", "left").select("doc_id", "n_tokens", whole)
+    scored = parts.join(_log_counts(encoded, model.rare_words), "row", "left").select("doc_id", "n_tokens", whole)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -153,10 +180,8 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches):
         for slab in slabs(batches, BATCH_BYTES):
-            words = Words(pc.ascii_lower(slab["text"]))
-            seen = pa.table({"word": words.hashes.view(np.int64), "ending": _endings(words)})
-            counted = seen.group_by(seen.column_names, use_threads=False).aggregate([([], "count_all")])
-            yield from (batch.columns for batch in counted.to_batches())
+            hashes, endings, codes = _distinct_words(Words(pc.ascii_lower(slab["text"])))
+            yield [hashes, endings, np.bincount(codes)]
 
     seen = map_batches(docs.select(whole_text()), count, "word bigint, ending int, seen bigint")
     return store(seen.groupBy("word", "ending").agg(F.sum("seen").alias("seen")), "word-counts")
@@ -194,26 +219,32 @@ def _rare_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return words.select("word", "seen")
 
 
-def _log_counts(parts: DataFrame, rare_words: DataFrame) -> DataFrame:
+def _log_counts(encoded: DataFrame, rare_words: DataFrame) -> DataFrame:
     """Per ``row``, the sum of the logarithms of its ``rare`` words' counts. A count of 1 adds nothing to it."""
-    uses = parts.select("row", F.explode("rare").alias("word"))
-    counted = join_groups(uses, rare_words.where("seen > 1"), "word", "seen", "row").where("seen IS NOT NULL")
+    uses = encoded.select("row", F.explode("rare").alias("word"))
     units = F.rint(F.log("seen") / _LOG_UNIT).cast("long")
-    return counted.groupBy("row").agg((F.sum(units) * _LOG_UNIT).alias("log_counts"))
+    repeated = rare_words.where("seen > 1").withColumn("units", units)
+    counted = join_groups(uses, repeated, "word", "seen", "row", look_up=True).where("units IS NOT NULL")
+    return counted.groupBy("row").agg((F.sum("units") * _LOG_UNIT).alias("log_counts"))
 
 
-def _examples(tokens: np.ndarray, bounds: np.ndarray, radius: int, edge: int) -> np.ndarray:
-    """For every token a row of its neighbours, with ``edge`` beyond the ends of its text, and then itself."""
-    positions = np.arange(len(tokens)) + radius * (owners(bounds) + 1)
+def _examples(tokens: np.ndarray, bounds: np.ndarray, radius: int, edge: int, chosen=slice(None)) -> np.ndarray:
+    """For every ``chosen`` token a row of its neighbours, with ``edge`` beyond its text's ends, and then itself."""
+    firsts = np.arange(len(tokens)) + radius * owners(bounds)
     padded = np.full(len(tokens) + radius * len(bounds), edge, "<i4")
-    padded[positions] = tokens
-    offsets = [*range(-radius, 0), *range(1, radius + 1), 0]
-    return np.column_stack([padded[positions + offset] for offset in offsets])
+    padded[radius:][firsts] = tokens
+    firsts = firsts[chosen]
+    offsets = [*range(radius), *range(radius + 1, 2 * radius + 1), radius]
+    return np.column_stack([padded[offset:].take(firsts) for offset in offsets])
 
 
-def _endings(words: Words) -> np.ndarray:
-    ends = words.starts[1:]
-    return (scramble(words.spaced[ends - 3].astype(np.int64) << 8 | words.spaced[ends - 2]) % ENDINGS).astype(np.int32)
+def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the ending of each distinct word, and for every word its place among those."""
+    hashes, codes = words.distinct()
+    codes, ends = codes.astype(np.intp), np.empty(len(hashes), np.intp)
+    ends[codes] = words.starts[1:]
+    endings = scramble(words.spaced[ends - 3].astype(np.int64) << 8 | words.spaced[ends - 2]) % ENDINGS
+    return hashes.view(np.int64), endings.astype(np.int32), codes
 
 
 def _token_type(tokens: int) -> np.dtype:
@@ -221,16 +252,27 @@ def _token_type(tokens: int) -> np.dtype:
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per ``doc_id`` all its ``tokens``, as bytes, and a random ``key``. Examples would repeat each several times."""
+    """A stored table of each document's ``tokens``, as bytes, its ``rare`` words' hashes and a random ``key``.
+
+    Examples would repeat each token several times. Ids may be null or repeated, so ``row`` numbers the rows.
+    """
     shared, token_type = docs.sparkSession.sparkContext.broadcast(vocabulary), _token_type(len(vocabulary.counts))
 
     def encode(texts):
-        words = Words(pc.ascii_lower(texts))
-        data = shared.value.tokens(words).astype(token_type).view(np.uint8)
-        return [byte_strings(data, words.bounds * token_type.itemsize)]
+        tokens, bounds, rare = shared.value.encode(texts)
+        data = tokens.astype(token_type).view(np.uint8)
+        return [np.diff(bounds), byte_strings(data, bounds * token_type.itemsize), rare]
+
+    encoded = map_texts(docs, encode, "n_tokens bigint, tokens binary, rare array<bigint>")
+    numbers = {"key": F.xxhash64("doc_id", "tokens"), "row": F.monotonically_increasing_id()}
+    return store(encoded.withColumns(numbers), "tokens")
+
 
-    encoded = map_texts(docs, encode, "tokens binary").where("length(tokens) > 0")
-    return encoded.select("doc_id", F.xxhash64("doc_id", "tokens").alias("key"), "tokens")
+def _decode(stored: pa.Array, network: WindowNetwork) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of some rows of ``_encode``, and each row's bounds in them."""
+    data, bounds = flat_bytes(stored)
+    tokens = data.view(_token_type(network.edge))
+    return tokens, bounds // tokens.itemsize
 
 
 def _train_round(encoded: DataFrame, network: WindowNetwork, training: Training) -> np.ndarray:
@@ -238,11 +280,10 @@ def _train_round(encoded: DataFrame, network: WindowNetwork, training: Training)
     shared = encoded.sparkSession.sparkContext.broadcast(network)
 
     def train(task):
-        data, bounds = flat_bytes(task.sort_by("key")["tokens"])
-        tokens = data.view(_token_type(shared.value.edge))
-        examples = _examples(tokens, bounds // tokens.itemsize, training.radius, shared.value.edge)
-        order = np.random.default_rng(training.seed).permutation(len(examples))
-        masked = examples[order[: math.ceil(len(order) * training.mask_share)]]
+        tokens, bounds = _decode(task.sort_by("key")["tokens"], shared.value)
+        order = np.random.default_rng(training.seed).permutation(len(tokens))
+        chosen = order[: math.ceil(len(order) * training.mask_share)]
+        masked = _examples(tokens, bounds, training.radius, shared.value.edge, chosen)
         parameters = shared.value.trained_on(masked, training.learning_rate)
         return partial_sums(np.append(parameters, 1.0) * len(masked))
 

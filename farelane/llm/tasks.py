@@ -58,10 +58,10 @@ def corpus_size(docs: DataFrame) -> CorpusSize:
     return CorpusSize(*docs.agg(F.count("*"), text_bytes, F.count_distinct("doc_id") == F.count("*")).first())
 
 
-def slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows whose texts exceed ``size`` bytes by one text at most."""
+def slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES, texts: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows whose ``texts`` exceed ``size`` bytes by one text at most."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        lengths = pc.binary_length(batch[texts]).to_numpy().astype(np.int64)
         _, firsts, counts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True, return_counts=True)
         for first, count in zip(firsts, counts, strict=True):
             yield batch.slice(first, count)

@@ -5,14 +5,23 @@ through a Huffman tree, so it is exactly normalised and costs about ten dot prod
 """
 
 import heapq
+from functools import cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 
-from farelane.llm.arrays import bounds_of, opens_run, ranges
+from farelane.llm.arrays import bounds_of
 
 _SCORING_BATCH = 2048
+_SORTED_TOGETHER = 64 * _SCORING_BATCH
+_PATHS_AT_ONCE = 1024
 _TRAINING_BATCH = 512
 _LOWEST_LOG_ODDS = -30
+_CACHE_LINE_BYTES = 64
+
+# Pairwise summation: eight running sums, and the order in which they are merged into the first.
+_LANES = 8
+_LANE_MERGES = ((0, 1), (2, 3), (4, 5), (6, 7), (0, 2), (4, 6), (0, 4))
 
 
 class WindowNetwork:
@@ -24,7 +33,8 @@ class WindowNetwork:
 
     def __init__(self, counts: np.ndarray, radius: int, embedding: int, hidden: int, seed: int):
         self.radius, self.edge = radius, len(counts)
-        self._nodes, self._turns, self._paths, odds = _huffman_paths(counts)
+        self._nodes, self._turns, paths, odds = _huffman_paths(counts)
+        self._starts, self._depths = paths[:-1], np.diff(paths)
         random, inputs = np.random.default_rng(seed), 2 * radius * embedding
         layers = [
             random.normal(0, 0.1, (len(counts) + 1, embedding)),
@@ -38,18 +48,16 @@ class WindowNetwork:
     def log_probabilities(self, examples: np.ndarray) -> np.ndarray:
         """The natural logarithm of each example's probability of its last token."""
         layers, results = self.layers(self.parameters), np.empty(len(examples))
-        for start in range(0, len(examples), _SCORING_BATCH):
-            batch = slice(start, start + _SCORING_BATCH)
-            step = _ForwardPass(layers, examples[batch], *self._path_steps(examples[batch, -1]))
-            # Multiplying along a path takes one logarithm per token instead of one per node.
-            against = 1 + np.exp(-step.margins.clip(min=_LOWEST_LOG_ODDS))
-            results[batch] = -np.log(np.multiply.reduceat(against.astype(np.float64), step.firsts))
+        for part in _slices(0, len(examples), _SORTED_TOGETHER):
+            own = examples[part]
+            hidden = [_hidden_layer(layers, own[batch])[1] for batch in _slices(0, len(own), _SCORING_BATCH)]
+            results[part] = self._follow_paths(layers, np.concatenate(hidden), own[:, -1])
         return results
 
     def trained_on(self, examples: np.ndarray, learning_rate: float) -> np.ndarray:
         """The parameters after one pass of AdaGrad over the examples. The network itself stays as it is."""
-        parameters = self.parameters.copy()
-        layers, squares = self.layers(parameters), self.layers(np.ones_like(parameters))
+        parameters = _aligned_copy(self.parameters)
+        layers, squares = self.layers(parameters), self.layers(_aligned_copy(np.ones_like(parameters)))
         for start in range(0, len(examples), _TRAINING_BATCH):
             gradients = self.gradients(examples[start : start + _TRAINING_BATCH], layers)
             for layer, square, (rows, gradient) in zip(layers, squares, gradients, strict=True):
@@ -61,18 +69,24 @@ class WindowNetwork:
 
     def gradients(self, examples: np.ndarray, layers: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each layer, the rows that the examples touch and the gradient of their log-probability there."""
-        nodes, turns, depths = self._path_steps(examples[:, -1])
-        step = _ForwardPass(layers, examples, nodes, turns, depths)
-        errors = (turns * (1 - np.tanh(step.margins / 2)) / 2)[:, None]
-        step.outputs *= errors
-        step.hidden_by_node *= errors
-        at_hidden = np.add.reduceat(step.outputs, step.firsts) * (1 - np.abs(step.hidden)) ** 2
-        at_embeddings = (at_hidden @ layers[1].T).reshape(-1, layers[0].shape[1])
-        by_token, by_node = _RowSums(examples[:, :-1].ravel()), _RowSums(nodes)
+        embeddings, hidden_weights, node_weights, node_biases = layers
+        inputs, hidden = _hidden_layer(layers, examples)
+        paths = _Levels(self._starts.take(examples[:, -1]), self._depths.take(examples[:, -1]))
+        nodes, turns = self._nodes.take(paths.places).astype(np.intp), self._turns.take(paths.places).astype(np.float32)
+        by_token, by_node = _RowSums(examples[:, :-1].ravel()), _RowSums(nodes, paths.owners)
+        hidden_by_node, outputs = paths.spread(hidden), node_weights.take(nodes, axis=0)
+        margins = turns * (np.einsum("ij,ij->i", hidden_by_node, outputs) + node_biases.take(nodes))
+        errors = (turns * (1 - np.tanh(margins / 2)) / 2)[:, None]
+        # Broadcasting would multiply one short row at a time.
+        errors_by_unit = errors.repeat(hidden.shape[1], axis=1)
+        outputs *= errors_by_unit
+        hidden_by_node *= errors_by_unit
+        at_hidden = paths.sums(outputs) * (1 - np.abs(hidden)) ** 2
+        at_embeddings = (at_hidden @ hidden_weights.T).reshape(-1, embeddings.shape[1])
         return [
             (by_token.rows, by_token.of(at_embeddings)),
-            (np.arange(len(layers[1])), step.inputs.T @ at_hidden),
-            (by_node.rows, by_node.of(step.hidden_by_node)),
+            (np.arange(len(hidden_weights)), inputs.T @ at_hidden),
+            (by_node.rows, by_node.of(hidden_by_node)),
             (by_node.rows, by_node.of(errors)),
         ]
 
@@ -81,57 +95,158 @@ class WindowNetwork:
         parts = np.split(parameters, np.cumsum([rows * columns for rows, columns in self._shapes])[:-1])
         return list(map(np.reshape, parts, self._shapes))
 
-    def _path_steps(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        depths = self._paths[tokens + 1] - self._paths[tokens]
-        steps = ranges(self._paths[tokens], depths)
-        return self._nodes[steps], self._turns[steps], depths
+    def _follow_paths(self, layers: list[np.ndarray], hidden: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Each token's log-probability. Paths of one depth form a matrix, and equal ones are looked up once."""
+        *_, node_weights, node_biases = layers
+        depths, results = self._depths.take(tokens), np.empty(len(tokens))
+        order = _stable_order(depths * self.edge + tokens)
+        for depth, bounds in enumerate(pairwise(bounds_of(np.bincount(depths)))):
+            for part in _slices(*bounds, _PATHS_AT_ONCE):
+                own = order[part]
+                starts, uses = _runs(tokens[own])
+                steps = self._starts[tokens[own[starts]], None] + np.arange(depth)
+                nodes, turns = self._nodes.take(steps), self._turns.take(steps).repeat(uses, axis=0)
+                outputs = node_weights.take(nodes, axis=0).repeat(uses, axis=0)
+                odds = np.einsum("ij,idj->id", hidden.take(own, axis=0), outputs)
+                margins = turns * (odds + node_biases.take(nodes).repeat(uses, axis=0))
+                # Multiplying along a path takes one logarithm per token instead of one per node.
+                against = 1 + np.exp(-margins.clip(min=_LOWEST_LOG_ODDS))
+                results[own] = -np.log(against.T.astype(np.float64, order="C").prod(axis=0))
+        return results
+
 
+class _Levels:
+    """Runs laid out level by level: all their first elements, then all second ones, with the longest runs in front.
 
-class _ForwardPass:
-    """The activations for a batch. ``margins`` has the log-odds of the right turn at each node of each path."""
+    ``places`` lists the elements in that order and ``owners`` their runs. One addition then serves a whole level,
+    where ``np.add.reduceat`` starts anew for each column of each run.
+    """
 
-    def __init__(self, layers, examples, nodes, turns, depths):
-        embeddings, hidden_weights, node_weights, node_biases = layers
-        self.firsts = bounds_of(depths)[:-1]
-        self.inputs = embeddings.take(examples[:, :-1], axis=0).reshape(len(examples), -1)
-        summed = self.inputs @ hidden_weights
-        self.hidden = summed / (1 + np.abs(summed))
-        self.hidden_by_node = np.repeat(self.hidden, depths, axis=0)
-        self.outputs = node_weights.take(nodes, axis=0)
-        self.margins = turns * (np.einsum("ij,ij->i", self.hidden_by_node, self.outputs) + node_biases.take(nodes))
+    def __init__(self, starts: np.ndarray, lengths: np.ndarray):
+        self._longest_first = lengths.argsort()[::-1].copy()
+        self._sizes = (len(lengths) - np.bincount(lengths, minlength=3).cumsum()[:-1]).tolist()
+        levels = np.arange(len(self._sizes))[:, None]
+        self._present = levels < lengths.take(self._longest_first)
+        self.places = (starts.take(self._longest_first) + levels)[self._present]
+
+    @property
+    def owners(self) -> np.ndarray:
+        return self._longest_first[None].repeat(len(self._sizes), axis=0)[self._present]
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """``values[owners]``, copied a level at a time."""
+        ordered = values.take(self._longest_first, axis=0)
+        return np.concatenate([ordered[:size] for size in self._sizes])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Each run's sum, from a matrix with a row for each of ``places``, which is overwritten.
+
+        After a run's first element, its whole blocks of ``_LANES`` are summed pairwise and the others one by one.
+        That is the order of ``reduceat``, and it matters because training magnifies rounding errors.
+        """
+        first, *rest = [values[start:end] for start, end in pairwise(accumulate(self._sizes, initial=0))]
+        total, filled = rest[0], [*self._sizes[_LANES::_LANES], 0]
+        if filled[0]:
+            lanes = [level[: filled[0]] for level in rest[:_LANES]]
+            for place in range(_LANES, len(rest) - len(rest) % _LANES):
+                lane = lanes[place % _LANES][: filled[place // _LANES]]
+                lane += rest[place][: len(lane)]
+            for into, other in _LANE_MERGES:
+                lanes[into] += lanes[other]
+        for place, level in enumerate(rest[1:], 1):
+            start = filled[place // _LANES]
+            if start < len(level):
+                part = total[start : len(level)]
+                part += level[start:] if start else level
+        first[: len(total)] += total
+        ranks = np.empty_like(self._longest_first)
+        ranks[self._longest_first] = np.arange(len(ranks))
+        return first.take(ranks, axis=0)
 
 
 class _RowSums:
     """Adds up the gradients that belong to the same row of a layer; ``rows`` lists each such row once.
 
-    Most rows get one or two, and ``np.add.reduceat`` is slow on short runs, so it only sees the longer ones.
+    A row's gradients are added in the order of their ``examples``, or else as they come. Most rows get only a few,
+    and ``np.add.reduceat`` is slow on short runs, so it only sees the longer ones.
     """
 
-    def __init__(self, rows: np.ndarray):
-        order = np.argsort(rows.astype(np.min_scalar_type(rows.max())), kind="stable")
-        starts = np.flatnonzero(opens_run(rows.take(order)))
-        lengths = np.diff(starts, append=len(rows))
-        self._firsts, self._pairs, self._long = order.take(starts), *map(np.flatnonzero, (lengths == 2, lengths > 2))
-        self._seconds = order.take(starts.take(self._pairs) + 1)
-        self._long_runs = order.take(ranges(starts.take(self._long), lengths.take(self._long)))
-        self._long_starts = bounds_of(lengths.take(self._long))[:-1]
-        self.rows = rows.take(self._firsts)
+    def __init__(self, rows: np.ndarray, examples: np.ndarray | None = None):
+        order = _stable_order(rows if examples is None else rows * (examples.max() + 1) + examples)
+        starts, lengths = _runs(rows.take(order))
+        self._order, self._starts, self._firsts = order, starts, order.take(starts)
+        long = lengths > _LANES
+        (self._short,), (self._long,) = ((lengths > 1) & ~long).nonzero(), long.nonzero()
+        self._levels, long_lengths = _Levels(starts[self._short], lengths[self._short]), lengths[self._long]
+        self._short_runs, self._long_runs = order.take(self._levels.places), order[long.repeat(lengths)]
+        self._long_starts = long_lengths.cumsum() - long_lengths
+        self.rows = rows.take(self._firsts).astype(np.intp, copy=False)
 
     def of(self, gradients: np.ndarray) -> np.ndarray:
+        if gradients.shape[1] == 1:
+            return np.add.reduceat(gradients.take(self._order), self._starts)[:, None]
         sums = gradients.take(self._firsts, axis=0)
-        _add_to_rows(sums, self._pairs, gradients.take(self._seconds, axis=0))
-        sums[self._long] = np.add.reduceat(gradients.take(self._long_runs, axis=0), self._long_starts)
+        _set_rows(sums, self._short, self._levels.sums(gradients.take(self._short_runs, axis=0)))
+        _set_rows(sums, self._long, np.add.reduceat(gradients.take(self._long_runs, axis=0), self._long_starts))
         return sums
 
 
+def _hidden_layer(layers: list[np.ndarray], examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The embeddings of each example's neighbours, side by side, and the activations that follow from them."""
+    inputs = layers[0].take(examples[:, :-1], axis=0).reshape(len(examples), -1)
+    summed = inputs @ layers[1]
+    return inputs, summed / (1 + np.abs(summed))
+
+
+def _slices(start: int, end: int, size: int) -> list[slice]:
+    return [slice(first, min(first + size, end)) for first in range(start, end, size)]
+
+
+def _stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of small numbers. Sorting them with their places attached is several times faster."""
+    bits = len(keys).bit_length()
+    packed = np.left_shift(keys, bits, dtype=np.int64)
+    packed |= np.arange(len(keys))
+    packed.sort()
+    packed &= 2**bits - 1
+    return packed
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal values."""
+    (bounds,) = np.concatenate(([True], ordered[1:] != ordered[:-1], [True])).nonzero()
+    return bounds[:-1], bounds[1:] - bounds[:-1]
+
+
+def _aligned_copy(vector: np.ndarray) -> np.ndarray:
+    """A copy that starts at a line of the processor's cache, so that a row of weights doesn't straddle two."""
+    room = np.empty(vector.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    copy = room[-room.ctypes.data % _CACHE_LINE_BYTES :][: vector.nbytes].view(vector.dtype)
+    copy[:] = vector
+    return copy
+
+
 def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """``matrix[rows] += amounts`` for distinct rows, each moved in one piece. The sums replace ``amounts`` too."""
+    """``matrix[rows] += amounts`` for distinct rows. The sums replace ``amounts`` too."""
     amounts += matrix.take(rows, axis=0)
-    whole_rows = matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")
-    whole_rows.put(rows, amounts.view(whole_rows.dtype))
+    _set_rows(matrix, rows, amounts)
     return amounts
 
 
+def _set_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``matrix[rows] = values``, with each row moved in one piece."""
+    if matrix.shape[1] == 1:
+        matrix[:, 0][rows] = values[:, 0]
+    else:
+        whole_row = _opaque_type(matrix.shape[1] * matrix.itemsize)
+        matrix.view(whole_row).put(rows, values.view(whole_row))
+
+
+@cache
+def _opaque_type(size: int) -> np.dtype:
+    return np.dtype((np.void, size))
+
+
 def _huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The nodes and turns (1 or -1) of all tokens' paths, the paths' bounds, and each node's log-odds of turn 1."""
     heap = [(count, token, [token]) for token, count in enumerate(counts.tolist())]
@@ -145,4 +260,5 @@ def _huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
         odds.append(np.log(light / heavy))
         heapq.heappush(heap, (light + heavy, name, light_tokens + heavy_tokens))
     nodes, turns = np.array([step for path in paths for step in path]).T
-    return nodes.copy(), turns.astype(np.float32), bounds_of(np.array(list(map(len, paths)))), np.array(odds)
+    bounds = bounds_of(np.array(list(map(len, paths))))
+    return nodes.astype(np.min_scalar_type(len(odds))), turns.astype(np.int8), bounds, np.array(odds)

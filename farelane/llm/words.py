@@ -33,9 +33,14 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word. Each distinct word is hashed once."""
+        hashes, codes = self.distinct()
+        return hashes[codes]
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each distinct word, and for every word its place among those."""
         coded = byte_strings(self.spaced, self.starts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct)), coded.indices.to_numpy()
 
     def byte_offsets(self, text: int) -> np.ndarray:
         """Where the words of one text begin in that text."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 HEAVY_KEYS = 4096
 ROWS_PER_SALT = 64
+LOOKUP_TASK_ROWS = 250_000
 
 
 def heavy_groups(groups: DataFrame, key: str, size: str) -> DataFrame:
@@ -17,11 +18,16 @@ def heavy_groups(groups: DataFrame, key: str, size: str) -> DataFrame:
     return groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), key).limit(HEAVY_KEYS)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, *spread: str) -> DataFrame:
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: str, size: str, *spread: str, look_up: bool = False
+) -> DataFrame:
     """Left-join rows to the one row that ``groups`` has for their key, however many rows share a key.
 
     The keys of the ``heavy_groups`` are broadcast. Their rows are salted by the columns ``spread`` and by the task
     that reads them, so identical rows part ways too. ``groups`` is read twice, so it should be stored.
+
+    ``look_up`` spares the rows a sort, and suits narrow ``groups``: they are counted, and dealt to so many tasks
+    that each can hold its share, about ``LOOKUP_TASK_ROWS`` at most, in a hash table.
     """
     salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(HEAVY_KEYS)).alias("_salts")
     heavy = heavy_groups(groups, key, size).select(key, salts)
@@ -31,6 +37,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, *spread
 
     salted = with_salt(rows, F.pmod(F.xxhash64(*spread, F.spark_partition_id()), "_salts"))
     copied = with_salt(groups, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    if look_up:
+        tasks = max(_shuffle_partitions(rows), math.ceil(copied.count() / LOOKUP_TASK_ROWS))
+        salted = salted.repartition(tasks, key, "_salt")
+        copied = copied.repartition(tasks, key, "_salt").hint("shuffle_hash")
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
