@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import magnitude
-from farelane.llm.arrays import byte_strings, flat_bytes, lists, owners, run_sums, scramble
+from farelane.llm.arrays import byte_strings, flat_bytes, lists, opens_run, owners, run_sums, scramble
 from farelane.llm.frames import freeing_shuffles, scatter_crowds, store
 from farelane.llm.tasks import (
     BATCH_BYTES,
@@ -27,7 +27,7 @@ from farelane.llm.tasks import (
 )
 from farelane.llm.window_network import WindowNetwork
 from farelane.llm.words import Words
-from farelane.operators.skew import deal_in_turn, join_groups
+from farelane.operators.skew import ROWS_PER_SALT, deal_in_turn, join_groups
 
 # Words outside the vocabulary fall into this many classes, by their last two bytes. The network predicts the
 # class, and a word has the share of it that its own count has of the class's.
@@ -90,11 +90,11 @@ class Vocabulary:
         return self._encode_words(Words(pc.ascii_lower(texts)))
 
     def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-        hashes, endings, codes = _distinct_words(words)
-        places = self._places.get_indexer(hashes)
-        tokens = np.where(places < 0, endings, ENDINGS + places).astype("<i4").take(codes)
+        hashes = words.hashes.view(np.int64)
+        tokens = (self._places.get_indexer(hashes) + ENDINGS).astype("<i4")
         rare = np.flatnonzero(tokens < ENDINGS)
-        return tokens, words.bounds, lists(hashes.take(codes.take(rare)), np.searchsorted(rare, words.bounds))
+        tokens[rare] = _endings(words, words.starts[1:][rare])
+        return tokens, words.bounds, lists(hashes[rare], np.searchsorted(rare, words.bounds))
 
 
 @dataclass(frozen=True)
@@ -221,13 +221,32 @@ def _rare_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _log_counts(encoded: DataFrame, rare_words: DataFrame) -> DataFrame:
     """Per ``row``, the sum of the logarithms of its ``rare`` words' counts. A count of 1 adds nothing to it."""
-    uses = encoded.select("row", F.explode("rare").alias("word"))
     units = F.rint(F.log("seen") / _LOG_UNIT).cast("long")
     repeated = rare_words.where("seen > 1").withColumn("units", units)
-    counted = join_groups(uses, repeated, "word", "seen", "row", look_up=True).where("units IS NOT NULL")
+    counted = join_groups(_rare_uses(encoded), repeated, "word", "seen", "rows", look_up=True)
+    counted = counted.where("units IS NOT NULL").select(F.explode("rows").alias("row"), "units")
     return counted.groupBy("row").agg((F.sum("units") * _LOG_UNIT).alias("log_counts"))
 
 
+def _rare_uses(encoded: DataFrame) -> DataFrame:
+    """For each rare ``word`` of a batch the ``rows`` of its uses, so that it is shuffled and looked up once for all.
+
+    A word of many uses gets several short lists, which salting can part.
+    """
+
+    def gather(batches):
+        for batch in batches:
+            data, bounds = flat_bytes(batch["rare"])
+            words, rows = data.view("<i8"), batch["row"].to_numpy().repeat(np.diff(bounds) // 8)
+            order = words.argsort()
+            opens = opens_run(words := words[order])
+            opens[::ROWS_PER_SALT] = True
+            starts = np.flatnonzero(opens)
+            yield [words[starts], lists(rows[order], np.append(starts, len(rows)))]
+
+    return map_batches(encoded.select("row", "rare"), gather, "word bigint, rows array<bigint>")
+
+
 def _examples(tokens: np.ndarray, bounds: np.ndarray, radius: int, edge: int, chosen=slice(None)) -> np.ndarray:
     """For every ``chosen`` token a row of its neighbours, with ``edge`` beyond its text's ends, and then itself."""
     firsts = np.arange(len(tokens)) + radius * owners(bounds)
@@ -241,10 +260,14 @@ def _examples(tokens: np.ndarray, bounds: np.ndarray, radius: int, edge: int, ch
 def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash and the ending of each distinct word, and for every word its place among those."""
     hashes, codes = words.distinct()
-    codes, ends = codes.astype(np.intp), np.empty(len(hashes), np.intp)
+    ends = np.empty(len(hashes), np.intp)
     ends[codes] = words.starts[1:]
-    endings = scramble(words.spaced[ends - 3].astype(np.int64) << 8 | words.spaced[ends - 2]) % ENDINGS
-    return hashes.view(np.int64), endings.astype(np.int32), codes
+    return hashes.view(np.int64), _endings(words, ends), codes
+
+
+def _endings(words: Words, ends: np.ndarray) -> np.ndarray:
+    """The class of each word that ends, with its space, at one of these places."""
+    return (scramble(words.spaced[ends - 3].astype(np.int64) << 8 | words.spaced[ends - 2]) % ENDINGS).astype(np.int32)
 
 
 def _token_type(tokens: int) -> np.dtype:
@@ -252,7 +275,7 @@ def _token_type(tokens: int) -> np.dtype:
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A stored table of each document's ``tokens``, as bytes, its ``rare`` words' hashes and a random ``key``.
+    """A stored table of each document's ``tokens`` and ``rare`` words' hashes, both as bytes, and a random ``key``.
 
     Examples would repeat each token several times. Ids may be null or repeated, so ``row`` numbers the rows.
     """
@@ -260,14 +283,19 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(texts):
         tokens, bounds, rare = shared.value.encode(texts)
-        data = tokens.astype(token_type).view(np.uint8)
-        return [np.diff(bounds), byte_strings(data, bounds * token_type.itemsize), rare]
+        rare = _as_bytes(rare.values.to_numpy().astype("<i8"), rare.offsets.to_numpy())
+        return [np.diff(bounds), _as_bytes(tokens.astype(token_type), bounds), rare]
 
-    encoded = map_texts(docs, encode, "n_tokens bigint, tokens binary, rare array<bigint>")
+    encoded = map_texts(docs, encode, "n_tokens bigint, tokens binary, rare binary")
     numbers = {"key": F.xxhash64("doc_id", "tokens"), "row": F.monotonically_increasing_id()}
     return store(encoded.withColumns(numbers), "tokens")
 
 
+def _as_bytes(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each run of the numbers as one value, which Spark stores and reads much faster than an array."""
+    return byte_strings(numbers.view(np.uint8), bounds.astype(np.int64) * numbers.itemsize)
+
+
 def _decode(stored: pa.Array, network: WindowNetwork) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of some rows of ``_encode``, and each row's bounds in them."""
     data, bounds = flat_bytes(stored)
@@ -285,7 +313,7 @@ def _train_round(encoded: DataFrame, network: WindowNetwork, training: Training)
         chosen = order[: math.ceil(len(order) * training.mask_share)]
         masked = _examples(tokens, bounds, training.radius, shared.value.edge, chosen)
         parameters = shared.value.trained_on(masked, training.learning_rate)
-        return partial_sums(np.append(parameters, 1.0) * len(masked))
+        return partial_sums(np.append(parameters, np.float32(1)), len(masked))
 
     # The copies of the network take more disk than the tokens that they learn from.
     with freeing_shuffles(encoded.sparkSession):

@@ -16,7 +16,7 @@ from farelane.session import ship_library
 # Tasks get their rows in batches and work on slabs of those. A slab's arrays take about twenty times its size.
 BATCH_BYTES = 6 * 2**20
 SLAB_BYTES = 2 * 2**20
-PARTIAL_SUMS = "part int, amounts binary"
+PARTIAL_SUMS = "part int, amounts binary, number_type string, weight double"
 
 _AMOUNTS_PER_PART = 4096
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -105,10 +105,14 @@ def one_batch(table: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([column.combine_chunks() for column in table.columns], schema=table.schema)
 
 
-def partial_sums(amounts: np.ndarray) -> Columns:
-    """A task's share of a long sum, as rows of ``PARTIAL_SUMS``."""
-    parts = np.split(amounts.astype(np.float64), range(_AMOUNTS_PER_PART, len(amounts), _AMOUNTS_PER_PART))
-    return [np.arange(len(parts)), [part.tobytes() for part in parts]]
+def partial_sums(amounts: np.ndarray, weight: float = 1.0) -> Columns:
+    """A task's share of a long sum, ``amounts`` times ``weight``, as rows of ``PARTIAL_SUMS``.
+
+    The amounts are shuffled as they are, and only then widened to doubles and weighted.
+    """
+    parts = np.split(amounts, range(_AMOUNTS_PER_PART, len(amounts), _AMOUNTS_PER_PART))
+    number_types, weights = [amounts.dtype.str] * len(parts), [float(weight)] * len(parts)
+    return [np.arange(len(parts)), [part.tobytes() for part in parts], number_types, weights]
 
 
 def add_up(shares: DataFrame) -> np.ndarray:
@@ -120,9 +124,9 @@ def add_up(shares: DataFrame) -> np.ndarray:
     def add(batches):
         totals = {}
         for batch in batches:
-            for part, amounts in zip(batch["part"].to_pylist(), batch["amounts"], strict=True):
-                totals[part] = totals.get(part, 0) + np.frombuffer(amounts.as_py())
+            for part, amounts, number_type, weight in zip(*batch.to_pydict().values(), strict=True):
+                totals[part] = totals.get(part, 0) + np.frombuffer(amounts, number_type).astype(np.float64) * weight
         yield [list(totals), [total.tobytes() for total in totals.values()]]
 
-    totals = sorted(map_batches(shares.repartition("part"), add, PARTIAL_SUMS).collect())
+    totals = sorted(map_batches(shares.repartition("part"), add, "part int, amounts binary").collect())
     return np.frombuffer(b"".join(amounts for _, amounts in totals))

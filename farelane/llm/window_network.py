@@ -5,17 +5,19 @@ through a Huffman tree, so it is exactly normalised and costs about ten dot prod
 """
 
 import heapq
+from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate, pairwise
 
 import numpy as np
 
-from farelane.llm.arrays import bounds_of
+from farelane.llm.arrays import bounds_of, opens_run, owners, ranges
 
 _SCORING_BATCH = 2048
 _SORTED_TOGETHER = 64 * _SCORING_BATCH
 _PATHS_AT_ONCE = 1024
 _TRAINING_BATCH = 512
+_BATCHES_LAID_OUT_TOGETHER = 32
 _LOWEST_LOG_ODDS = -30
 _CACHE_LINE_BYTES = 64
 
@@ -23,6 +25,8 @@ _CACHE_LINE_BYTES = 64
 _LANES = 8
 _LANE_MERGES = ((0, 1), (2, 3), (4, 5), (6, 7), (0, 2), (4, 6), (0, 4))
 
+Gradients = list[tuple[np.ndarray, np.ndarray]]
+
 
 class WindowNetwork:
     """Starts as the unigram model of the token ``counts``. Token ``len(counts)`` stands for a text's edge.
@@ -50,51 +54,65 @@ class WindowNetwork:
         layers, results = self.layers(self.parameters), np.empty(len(examples))
         for part in _slices(0, len(examples), _SORTED_TOGETHER):
             own = examples[part]
-            hidden = [_hidden_layer(layers, own[batch])[1] for batch in _slices(0, len(own), _SCORING_BATCH)]
+            hidden = [_hidden_layer(layers, own[batch, :-1])[1] for batch in _slices(0, len(own), _SCORING_BATCH)]
             results[part] = self._follow_paths(layers, np.concatenate(hidden), own[:, -1])
         return results
 
     def trained_on(self, examples: np.ndarray, learning_rate: float) -> np.ndarray:
         """The parameters after one pass of AdaGrad over the examples. The network itself stays as it is."""
-        parameters = _aligned_copy(self.parameters)
-        layers, squares = self.layers(parameters), self.layers(_aligned_copy(np.ones_like(parameters)))
-        for start in range(0, len(examples), _TRAINING_BATCH):
-            gradients = self.gradients(examples[start : start + _TRAINING_BATCH], layers)
-            for layer, square, (rows, gradient) in zip(layers, squares, gradients, strict=True):
-                summed = _add_to_rows(square, rows, np.square(gradient))
-                gradient *= learning_rate
-                gradient /= np.sqrt(summed, out=summed)
-                _add_to_rows(layer, rows, gradient)
+        parameters, sums_of_squares = _aligned_rows(2, len(self.parameters), self.parameters.dtype)
+        parameters[:], sums_of_squares[:] = self.parameters, 1
+        layers, squares = self.layers(parameters), self.layers(sums_of_squares)
+        for part in _slices(0, len(examples), _BATCHES_LAID_OUT_TOGETHER * _TRAINING_BATCH):
+            for gradients in self._gradients_by_batch(examples[part], layers, _TRAINING_BATCH):
+                for layer, square, (rows, gradient) in zip(layers, squares, gradients, strict=True):
+                    summed = _add_to_rows(square, rows, np.square(gradient))
+                    gradient *= learning_rate
+                    gradient /= np.sqrt(summed, out=summed)
+                    _add_to_rows(layer, rows, gradient)
         return parameters
 
-    def gradients(self, examples: np.ndarray, layers: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    def gradients(self, examples: np.ndarray, layers: list[np.ndarray]) -> Gradients:
         """For each layer, the rows that the examples touch and the gradient of their log-probability there."""
-        embeddings, hidden_weights, node_weights, node_biases = layers
-        inputs, hidden = _hidden_layer(layers, examples)
-        paths = _Levels(self._starts.take(examples[:, -1]), self._depths.take(examples[:, -1]))
-        nodes, turns = self._nodes.take(paths.places).astype(np.intp), self._turns.take(paths.places).astype(np.float32)
-        by_token, by_node = _RowSums(examples[:, :-1].ravel()), _RowSums(nodes, paths.owners)
-        hidden_by_node, outputs = paths.spread(hidden), node_weights.take(nodes, axis=0)
-        margins = turns * (np.einsum("ij,ij->i", hidden_by_node, outputs) + node_biases.take(nodes))
-        errors = (turns * (1 - np.tanh(margins / 2)) / 2)[:, None]
-        # Broadcasting would multiply one short row at a time.
-        errors_by_unit = errors.repeat(hidden.shape[1], axis=1)
-        outputs *= errors_by_unit
-        hidden_by_node *= errors_by_unit
-        at_hidden = paths.sums(outputs) * (1 - np.abs(hidden)) ** 2
-        at_embeddings = (at_hidden @ hidden_weights.T).reshape(-1, embeddings.shape[1])
-        return [
-            (by_token.rows, by_token.of(at_embeddings)),
-            (np.arange(len(hidden_weights)), inputs.T @ at_hidden),
-            (by_node.rows, by_node.of(hidden_by_node)),
-            (by_node.rows, by_node.of(errors)),
-        ]
+        return next(self._gradients_by_batch(examples, layers, len(examples)))
 
     def layers(self, parameters: np.ndarray) -> list[np.ndarray]:
         """Views of the embeddings, the hidden weights, and the weights and biases of the tree's nodes."""
         parts = np.split(parameters, np.cumsum([rows * columns for rows, columns in self._shapes])[:-1])
         return list(map(np.reshape, parts, self._shapes))
 
+    def _gradients_by_batch(self, examples: np.ndarray, layers: list[np.ndarray], size: int) -> Iterator[Gradients]:
+        """The ``gradients`` of every ``size`` examples in turn, at the weights that the layers hold by then.
+
+        Which numbers add up to which row doesn't depend on the weights, so that is worked out for all batches at once.
+        """
+        embeddings, hidden_weights, node_weights, node_biases = layers
+        bounds, targets = np.append(np.arange(0, len(examples), size), len(examples)), examples[:, -1]
+        paths = _Levels(self._starts.take(targets), self._depths.take(targets), bounds)
+        nodes, walkers = _take(self._nodes, paths.places).astype(np.intp), paths.owners
+        half_turns = _take(self._turns, paths.places) * np.float32(0.5)
+        neighbours = examples[:, :-1].astype(np.intp, order="C")
+        by_token = _RowSums(neighbours.ravel(), bounds * neighbours.shape[1])
+        by_node = _RowSums(nodes, paths.bounds, walkers)
+        room = _Room(2 * np.diff(paths.bounds).max(), node_weights)
+        for batch, (start, end) in enumerate(pairwise(paths.bounds.tolist())):
+            own = slice(start, end)
+            inputs, hidden = _hidden_layer(layers, neighbours[batch * size : (batch + 1) * size])
+            outputs = room.gather(node_weights, nodes[own])
+            odds = room.dot_rows(outputs, hidden, walkers[own])
+            odds += _take(node_biases[:, 0], nodes[own])
+            errors = half_turns[own] * (1 - np.tanh(half_turns[own] * odds))
+            at_hidden = paths.sums(room.scale_rows(outputs, errors), batch) * (1 - np.abs(hidden)) ** 2
+            errors, senders = by_node.arrange(errors, batch), by_node.arrange(walkers[own], batch)
+            at_nodes = by_node.sums(room.scale_rows(room.gather(hidden, senders), errors), batch)
+            at_embeddings = (at_hidden @ hidden_weights.T).reshape(-1, embeddings.shape[1])
+            yield [
+                (by_token.rows_by_batch[batch], by_token.of(at_embeddings, batch)),
+                (np.arange(len(hidden_weights)), inputs.T @ at_hidden),
+                (by_node.rows_by_batch[batch], at_nodes),
+                (by_node.rows_by_batch[batch], by_node.sums(errors[:, None], batch)),
+            ]
+
     def _follow_paths(self, layers: list[np.ndarray], hidden: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Each token's log-probability. Paths of one depth form a matrix, and equal ones are looked up once."""
         *_, node_weights, node_biases = layers
@@ -115,37 +133,67 @@ class WindowNetwork:
         return results
 
 
+class _Room:
+    """Space for one matrix of up to so many ``rows`` of a ``layer``, which is used again so that it stays cached."""
+
+    def __init__(self, rows: int, layer: np.ndarray):
+        width = layer.shape[1]
+        self._matrix, self._spare = (row.reshape(-1, width) for row in _aligned_rows(2, rows * width, layer.dtype))
+        self._factors, self._ones = np.zeros((2, rows), layer.dtype).T, np.ones((2, width), layer.dtype)
+
+    def gather(self, source: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """``source[rows]``, which lasts until the next call."""
+        return _take(source, rows, self._matrix[: len(rows)])
+
+    def dot_rows(self, matrix: np.ndarray, source: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The dot product of each row of the matrix with the same row of ``source[rows]``."""
+        return np.einsum("ij,ij->i", _take(source, rows, self._spare[: len(rows)]), matrix)
+
+    def scale_rows(self, matrix: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        """``matrix *= factors[:, None]``, which as such would multiply one short row at a time.
+
+        A matrix product widens the factors much faster, if they have a second column of zeros.
+        """
+        self._factors[: len(factors), 0] = factors
+        matrix *= np.matmul(self._factors[: len(factors)], self._ones, out=self._spare[: len(factors)])
+        return matrix
+
+
 class _Levels:
     """Runs laid out level by level: all their first elements, then all second ones, with the longest runs in front.
 
     ``places`` lists the elements in that order and ``owners`` their runs. One addition then serves a whole level,
-    where ``np.add.reduceat`` starts anew for each column of each run.
+    where ``np.add.reduceat`` starts anew for each column of each run. The runs between two bounds of ``batches`` are
+    numbered, laid out and summed on their own, and ``bounds`` tells which places are theirs.
     """
 
-    def __init__(self, starts: np.ndarray, lengths: np.ndarray):
-        self._longest_first = lengths.argsort()[::-1].copy()
-        self._sizes = (len(lengths) - np.bincount(lengths, minlength=3).cumsum()[:-1]).tolist()
-        levels = np.arange(len(self._sizes))[:, None]
-        self._present = levels < lengths.take(self._longest_first)
-        self.places = (starts.take(self._longest_first) + levels)[self._present]
+    def __init__(self, starts: np.ndarray, lengths: np.ndarray, batches: np.ndarray | None = None):
+        batches = np.array([0, len(starts)]) if batches is None else batches
+        runs, depth = np.diff(batches), int(lengths.max(initial=2))
+        levels = np.arange(len(runs) * depth)
+        keys = (levels[::depth] + depth).repeat(runs) - lengths
+        order, offsets = keys.astype(np.min_scalar_type(len(levels))).argsort(kind="stable"), batches[:-1].repeat(runs)
+        sizes = np.bincount(keys, minlength=len(levels)).reshape(-1, depth).cumsum(axis=1)[:, ::-1]
+        self._longest_first, self._present = order - offsets, ranges(batches[:-1].repeat(depth), sizes.ravel())
+        self.places, self.bounds = _take(_take(starts, order), self._present), bounds_of(sizes.sum(axis=1))
+        self.places += (levels % depth).repeat(sizes.ravel())
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order)) - offsets
+        self._sizes, self._ranks = sizes.tolist(), _cut(ranks, batches)
 
     @property
     def owners(self) -> np.ndarray:
-        return self._longest_first[None].repeat(len(self._sizes), axis=0)[self._present]
+        return _take(self._longest_first, self._present)
 
-    def spread(self, values: np.ndarray) -> np.ndarray:
-        """``values[owners]``, copied a level at a time."""
-        ordered = values.take(self._longest_first, axis=0)
-        return np.concatenate([ordered[:size] for size in self._sizes])
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """Each run's sum, from a matrix with a row for each of ``places``, which is overwritten.
+    def sums(self, values: np.ndarray, batch: int = 0) -> np.ndarray:
+        """Each run's sum, from a matrix with a row for each of the batch's ``places``, which is overwritten.
 
         After a run's first element, its whole blocks of ``_LANES`` are summed pairwise and the others one by one.
         That is the order of ``reduceat``, and it matters because training magnifies rounding errors.
         """
-        first, *rest = [values[start:end] for start, end in pairwise(accumulate(self._sizes, initial=0))]
-        total, filled = rest[0], [*self._sizes[_LANES::_LANES], 0]
+        sizes = self._sizes[batch]
+        first, *rest = [values[start:end] for start, end in pairwise(accumulate(sizes, initial=0))]
+        total, filled = rest[0], [*sizes[_LANES::_LANES], 0]
         if filled[0]:
             lanes = [level[: filled[0]] for level in rest[:_LANES]]
             for place in range(_LANES, len(rest) - len(rest) % _LANES):
@@ -159,41 +207,67 @@ class _Levels:
                 part = total[start : len(level)]
                 part += level[start:] if start else level
         first[: len(total)] += total
-        ranks = np.empty_like(self._longest_first)
-        ranks[self._longest_first] = np.arange(len(ranks))
-        return first.take(ranks, axis=0)
+        return _take(first, self._ranks[batch])
 
 
 class _RowSums:
-    """Adds up the gradients that belong to the same row of a layer; ``rows`` lists each such row once.
+    """Adds up the gradients that belong to the same row of a layer; ``rows`` lists each such row once per batch.
 
-    A row's gradients are added in the order of their ``examples``, or else as they come. Most rows get only a few,
-    and ``np.add.reduceat`` is slow on short runs, so it only sees the longer ones.
+    ``bounds`` cut the gradients into batches. A row's gradients are added in the order of their ``examples``, which
+    each batch numbers from 0, or else as they come. Most rows get only a few, and ``np.add.reduceat`` is slow on
+    short runs, so it only sees the longer ones.
     """
 
-    def __init__(self, rows: np.ndarray, examples: np.ndarray | None = None):
-        order = _stable_order(rows if examples is None else rows * (examples.max() + 1) + examples)
-        starts, lengths = _runs(rows.take(order))
-        self._order, self._starts, self._firsts = order, starts, order.take(starts)
-        long = lengths > _LANES
-        (self._short,), (self._long,) = ((lengths > 1) & ~long).nonzero(), long.nonzero()
-        self._levels, long_lengths = _Levels(starts[self._short], lengths[self._short]), lengths[self._long]
-        self._short_runs, self._long_runs = order.take(self._levels.places), order[long.repeat(lengths)]
-        self._long_starts = long_lengths.cumsum() - long_lengths
-        self.rows = rows.take(self._firsts).astype(np.intp, copy=False)
-
-    def of(self, gradients: np.ndarray) -> np.ndarray:
-        if gradients.shape[1] == 1:
-            return np.add.reduceat(gradients.take(self._order), self._starts)[:, None]
-        sums = gradients.take(self._firsts, axis=0)
-        _set_rows(sums, self._short, self._levels.sums(gradients.take(self._short_runs, axis=0)))
-        _set_rows(sums, self._long, np.add.reduceat(gradients.take(self._long_runs, axis=0), self._long_starts))
+    def __init__(self, rows: np.ndarray, bounds: np.ndarray | None = None, examples: np.ndarray | None = None):
+        bounds = np.array([0, len(rows)]) if bounds is None else bounds
+        order, ordered = _sort_batches(rows, bounds, examples)
+        opens = opens_run(ordered)
+        opens[bounds[:-1]] = True
+        starts = np.flatnonzero(opens)
+        lengths, batches = np.diff(starts, append=len(rows)), starts.searchsorted(bounds)
+        long = np.flatnonzero(lengths > _LANES)
+        long_lengths, long_batches, lengths[long] = lengths[long], long.searchsorted(batches), 1
+        self._levels, long_bounds = _Levels(starts, lengths, batches), bounds_of(long_lengths)
+        short_runs = _cut(_take(order, self._levels.places), self._levels.bounds)
+        long_runs = _cut(_take(order, ranges(starts[long], long_lengths)), long_bounds[long_batches])
+        self._order = list(map(np.concatenate, zip(short_runs, long_runs, strict=True)))
+        own = owners(long_batches)
+        self._long = _cut(long - batches[own], long_batches)
+        offsets = np.diff(self._levels.bounds) - long_bounds[long_batches[:-1]]
+        self._long_starts = _cut(long_bounds[:-1] + offsets[own], long_batches)
+        self.rows = _take(ordered, starts)
+        self.rows_by_batch = _cut(self.rows, batches)
+
+    def arrange(self, values: np.ndarray, batch: int) -> np.ndarray:
+        """Values, one for each gradient of a batch, as ``sums`` needs them. A few come twice."""
+        return _take(values, self._order[batch])
+
+    def sums(self, arranged: np.ndarray, batch: int) -> np.ndarray:
+        sums = self._levels.sums(arranged, batch)
+        _set_rows(sums, self._long[batch], np.add.reduceat(arranged, self._long_starts[batch]))
         return sums
 
+    def of(self, gradients: np.ndarray, batch: int = 0) -> np.ndarray:
+        return self.sums(self.arrange(gradients, batch), batch)
+
+
+def _sort_batches(rows: np.ndarray, bounds: np.ndarray, examples: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Each batch's stable order by row and example, counted from its own start, and the rows in that order."""
+    places = np.arange(np.diff(bounds).max())
+    bits = len(places).bit_length()
+    packed = np.left_shift(rows, bits, dtype=np.int64)
+    if examples is not None:
+        packed |= examples
+    for own in _cut(packed, bounds):
+        own <<= bits
+        own |= places[: len(own)]
+        own.sort()
+    return packed & (2**bits - 1), np.right_shift(packed, 2 * bits, out=packed)
 
-def _hidden_layer(layers: list[np.ndarray], examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _hidden_layer(layers: list[np.ndarray], neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The embeddings of each example's neighbours, side by side, and the activations that follow from them."""
-    inputs = layers[0].take(examples[:, :-1], axis=0).reshape(len(examples), -1)
+    inputs = layers[0].take(neighbours, axis=0).reshape(len(neighbours), -1)
     summed = inputs @ layers[1]
     return inputs, summed / (1 + np.abs(summed))
 
@@ -202,6 +276,15 @@ def _slices(start: int, end: int, size: int) -> list[slice]:
     return [slice(first, min(first + size, end)) for first in range(start, end, size)]
 
 
+def _cut(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    return [values[start:end] for start, end in pairwise(bounds.tolist())]
+
+
+def _take(values: np.ndarray, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``values[rows]`` for rows that exist. The default mode of ``take`` would fill ``out`` through a copy."""
+    return values.take(rows, 0, out, "wrap")
+
+
 def _stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` of small numbers. Sorting them with their places attached is several times faster."""
     bits = len(keys).bit_length()
@@ -218,17 +301,16 @@ def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
-def _aligned_copy(vector: np.ndarray) -> np.ndarray:
-    """A copy that starts at a line of the processor's cache, so that a row of weights doesn't straddle two."""
-    room = np.empty(vector.nbytes + _CACHE_LINE_BYTES, np.uint8)
-    copy = room[-room.ctypes.data % _CACHE_LINE_BYTES :][: vector.nbytes].view(vector.dtype)
-    copy[:] = vector
-    return copy
+def _aligned_rows(rows: int, length: int, dtype: np.dtype) -> np.ndarray:
+    """Empty vectors that start at a line of the processor's cache, so that a row of weights doesn't straddle two."""
+    size = (length * dtype.itemsize // _CACHE_LINE_BYTES + 1) * _CACHE_LINE_BYTES
+    room = np.empty(rows * size + _CACHE_LINE_BYTES, np.uint8)
+    return room[-room.ctypes.data % _CACHE_LINE_BYTES :][: rows * size].view(dtype).reshape(rows, -1)[:, :length]
 
 
 def _add_to_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     """``matrix[rows] += amounts`` for distinct rows. The sums replace ``amounts`` too."""
-    amounts += matrix.take(rows, axis=0)
+    amounts += _take(matrix, rows)
     _set_rows(matrix, rows, amounts)
     return amounts
 
@@ -239,7 +321,7 @@ def _set_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
         matrix[:, 0][rows] = values[:, 0]
     else:
         whole_row = _opaque_type(matrix.shape[1] * matrix.itemsize)
-        matrix.view(whole_row).put(rows, values.view(whole_row))
+        matrix.view(whole_row)[:, 0][rows] = values.view(whole_row)[:, 0]
 
 
 @cache

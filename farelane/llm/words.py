@@ -3,11 +3,12 @@
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from farelane.llm.arrays import byte_strings, flat_bytes, ranges, scramble
+from farelane.llm.arrays import flat_bytes, ranges, scramble
+from farelane.llm.hashing import string_hashes
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE = 0x20
@@ -24,7 +25,7 @@ class Words:
         data, edges = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
         blank = (data == SPACE) | ((data >= 0x09) & (data <= 0x0D))
         follows_blank = np.roll(blank, 1)
-        self.spaced = np.where(blank, np.uint8(SPACE), data)[~(blank & follows_blank)]
+        self.spaced = np.maximum(data, blank.view(np.uint8) * SPACE)[~(blank & follows_blank)]
         self.starts = np.concatenate([[0], np.flatnonzero(self.spaced == SPACE) + 1])
         self._origins, self._edges = np.flatnonzero(follows_blank & ~blank), edges
         self.bounds = np.searchsorted(self._origins, edges)
@@ -32,15 +33,13 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word. Each distinct word is hashed once."""
-        hashes, codes = self.distinct()
-        return hashes[codes]
+        """A 64-bit hash of every word."""
+        return string_hashes(self.spaced, self.starts)
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """The hash of each distinct word, and for every word its place among those."""
-        coded = byte_strings(self.spaced, self.starts).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct)), coded.indices.to_numpy()
+        codes, hashes = pd.factorize(self.hashes, size_hint=len(self.hashes) // 4)
+        return hashes, codes
 
     def byte_offsets(self, text: int) -> np.ndarray:
         """Where the words of one text begin in that text."""

@@ -45,6 +45,17 @@ def test_long_vectors_add_up_in_order(spark):
     assert np.array_equal(tasks.add_up(shares), np.arange(10_000) * 70)
 
 
+def test_weighted_shares_travel_in_single_precision_and_add_up_in_double(spark):
+    amounts = np.random.default_rng(0).normal(size=10_000).astype(np.float32)
+
+    def share(batches):
+        return (tasks.partial_sums(amounts, 100_003 * len(batch)) for batch in batches)
+
+    shares = tasks.map_batches(spark.range(70, numPartitions=4), share, tasks.PARTIAL_SUMS)
+    assert shares.agg(F.sum(F.octet_length("amounts"))).first()[0] == 4 * amounts.nbytes
+    assert np.array_equal(tasks.add_up(shares), amounts.astype(np.float64) * 100_003 * 70)
+
+
 def test_long_texts_reach_a_task_in_small_batches(spark):
     texts = spark.range(2000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
     sizes = tasks.map_batches(texts, lambda batches: ([[batch.nbytes]] for batch in batches), "size bigint")
