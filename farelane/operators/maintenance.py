@@ -1,9 +1,8 @@
 """Upkeep of the stored trip table: removing repeated rows and merging small files."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, chain, groupby
-from operator import itemgetter
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.snapshot import Snapshot
 from farelane.sources.literals import literal_table
-from farelane.sources.month_table import MonthTable
+from farelane.sources.month_table import MonthTable, rows_per_month
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -56,40 +55,40 @@ def remove_repeats(table: MonthTable, months: Iterable[str] | None = None) -> No
 
     Only each row's SHA-256 digest and place on disk are shuffled, and copies collapse within each task before that,
     so a huge set of them is no hot spot. The rows that stay go straight from the old files to new ones, one per task
-    and month; ``compact_months`` merges those. A large table is repaired a few months at a time.
+    and month; ``compact_months`` merges those. A large table is repaired a few months at a time, as their row counts
+    allow. If ``months`` is what ``rows_per_month`` gave, the rows aren't counted again.
     """
     rows = table.recover().read(months)
     if not rows.inputFiles():
         return
-    stored = sorted(rows.groupBy("month", "_metadata.file_path").count().collect())
-    for paths_by_month in _repair_passes(stored):
-        rows = table.read(paths_by_month)
-        marks = _mark_first_copies(rows, list(chain.from_iterable(paths_by_month.values())))
-        table.replace(_marked_rows(rows, Snapshot.take(marks)))
-
-
-def _repair_passes(stored: Iterable[tuple[str, str, int]]) -> Iterator[dict[str, list[str]]]:
-    """Cut the files, each a month, path and row count, into runs of whole months of ``ROWS_PER_PASS`` rows at most.
-
-    A month with more rows has a pass of its own.
-    """
-    paths_by_month, filled = {}, 0
-    for month, own in groupby(stored, itemgetter(0)):
-        _, paths, counts = zip(*own, strict=True)
-        if filled and filled + sum(counts) > ROWS_PER_PASS:
-            yield paths_by_month
-            paths_by_month, filled = {}, 0
-        paths_by_month[month] = list(paths)
-        filled += sum(counts)
-    if filled:
-        yield paths_by_month
-
-
-def _mark_first_copies(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    for some_months in _repair_passes(months if isinstance(months, Mapping) else rows_per_month(rows)):
+        rows = table.read(some_months)
+        if rows.inputFiles():
+            table.replace(_marked_rows(rows, Snapshot.take(_mark_first_copies(rows))))
+
+
+def _repair_passes(row_counts: Mapping[str, int]) -> Iterator[list[str]]:
+    """Cut the months into runs of ``ROWS_PER_PASS`` rows at most. A month with more rows has a pass of its own."""
+    months, filled = [], 0
+    for month, count in sorted(row_counts.items()):
+        if months and filled + count > ROWS_PER_PASS:
+            yield months
+            months, filled = [], 0
+        months.append(month)
+        filled += count
+    if months:
+        yield months
+
+
+def _mark_first_copies(rows: DataFrame) -> DataFrame:
     """For each ``_block`` of rows in a ``_file``, the ``_marks``: a bit for every row, set if it is its first copy."""
+    # The listing spells a path without a host as file:///a, and the rows' metadata as file:/a.
+    paths = sorted(path.replace(":///", ":/", 1) for path in rows.inputFiles())
     numbered = F.broadcast(literal_table(rows.sparkSession, enumerate(paths), "_file_no bigint, _file string"))
-    place = F.shiftleft("_file_no", _ROW_BITS) + F.col("_row")
-    firsts = _with_places(rows).join(numbered, "_file").groupBy(_row_digest(rows)).agg(F.min(place).alias("place"))
+    file_no = F.coalesce("_file_no", F.raise_error(F.concat("_file", F.lit(" is not among the listed files"))))
+    place = F.shiftleft(file_no, _ROW_BITS) + F.col("_row")
+    placed = _with_places(rows).join(numbered, "_file", "left")
+    firsts = placed.groupBy(_row_digest(rows)).agg(F.min(place).alias("place"))
     places = firsts.select(
         F.shiftright("place", _ROW_BITS).alias("_file_no"), (F.col("place") % 2**_ROW_BITS).alias("_row")
     )

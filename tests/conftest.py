@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from farelane.session import open_session
 from tests.odd_tables import odd_rows, write_tables
+from tests.support import scans
 
 # Queries on a few rows are over before Java's optimising compiler would pay off.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
@@ -54,6 +55,23 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Tells, for a part of a path, how many rows each scan of it has read during the test."""
+    seen, frame = [], type(spark.range(0))
+
+    def noting(action):
+        def note_and_run(target, *arguments, **options):
+            seen.extend(scans(target._df if isinstance(target, DataFrameWriter) else target))
+            return action(target, *arguments, **options)
+
+        return note_and_run
+
+    for owner, name in ((frame, "collect"), (frame, "toArrow"), (DataFrameWriter, "parquet")):
+        monkeypatch.setattr(owner, name, noting(getattr(owner, name)))
+    return lambda part: [rows for path, rows in seen if part in path]
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

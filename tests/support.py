@@ -98,6 +98,24 @@ def shuffles(result: DataFrame, carrying: str = "") -> list[list[int]]:
     return list(below(plan.executedPlan())) if plan.nodeName() == "AdaptiveSparkPlan" else []
 
 
+def scans(result: DataFrame) -> list[tuple[str, int]]:
+    """Run a query and give the first path of each of its Parquet scans, with the number of rows that the scan read."""
+
+    def below(node) -> Iterator[tuple[str, int]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName().startswith("Scan parquet"):
+            path = node.relation().location().rootPaths().head().toString()
+            yield path, node.metrics().apply("numOutputRows").value()
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
+            yield from below(child)
+
+    query = result.select("*")._jdf
+    query.collectAsList()
+    return list(below(query.queryExecution().executedPlan()))
+
+
 def values(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 

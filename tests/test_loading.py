@@ -169,6 +169,24 @@ def test_a_repair_in_several_passes_keeps_one_of_each_row(spark, tmp_path, monke
     assert Counter(values(table.read())) == Counter(values(clean_trips(raw_trips(spark, rows + rows[-1:]))))
 
 
+@pytest.mark.parametrize("counted", [False, True], ids=["uncounted", "counted"])
+def test_a_repair_keeps_null_rows_and_versions_of_an_id_under_any_path(spark, tmp_path, monkeypatch, counted):
+    monkeypatch.setattr(maintenance, "ROWS_PER_PASS", 4)
+    distinct = [dict.fromkeys(trip()), trip(trip_id=None), trip(trip_id=""), trip(), trip(fare=11.0)]
+    table = loading.load_trips(raw_trips(spark, distinct), str(tmp_path / "caf\u00e9 100%41+"))
+    loading.load_trips(raw_trips(spark, distinct[:4] * 2), table.path)
+    maintenance.remove_repeats(table, rows_per_month(table.read()) | {"2031-01": 9} if counted else None)
+    assert Counter(values(table.read())) == Counter(values(clean_trips(raw_trips(spark, distinct))))
+
+
+def test_a_repair_stops_rather_than_lose_the_rows_of_an_unlisted_file(table, monkeypatch):
+    before, listed = data_files(table.path), table.read().inputFiles()
+    monkeypatch.setattr(type(table.read()), "inputFiles", lambda _: listed[1:])
+    with pytest.raises(Exception, match="not among the listed files"):
+        maintenance.remove_repeats(table)
+    assert data_files(table.path) == before
+
+
 def test_compaction_spreads_a_large_month_of_copies_and_spares_tidy_months(spark, table):
     untouched = files_of(table, "2024-09")
     table.append(clean_trips(raw_trips(spark, [trip()] * 600)).repartition(12))

@@ -79,6 +79,13 @@ def test_removing_repeats_shuffles_no_column_of_the_trips(spark, tmp_path, monke
     assert carried == [[], []]
 
 
+def test_removing_repeats_does_not_count_counted_months_again(spark, tmp_path, rows_read):
+    table = load_trips(raw_trips(spark, [trip(), trip(), trip(start=None)]), str(tmp_path))
+    maintenance.remove_repeats(table, {"2024-01": 2, "1990-01": 1})
+    assert rows_read(table.path) == [3, 3]
+    assert table.read().count() == 2
+
+
 def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(merging, "MAX_BROADCAST_ID_BYTES", 0)
     assert_matches_sql(loads.etl_upsert_corrections(spark, odd_dir), loads.MERGED_TRIPS_SQL, odd_dir)
