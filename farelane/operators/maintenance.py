@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from farelane.operators.snapshot import Snapshot
 from farelane.sources.literals import literal_table
 from farelane.sources.month_table import MonthTable, rows_per_month
+from farelane.sources.versioned_table import VersionedTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -39,6 +41,19 @@ def id_totals(trips: DataFrame, *keys: str) -> DataFrame:
     return trips.groupBy(*keys, "month").agg(F.count("*").alias("trip_count"), ids, F.sum("fare").alias("total_fare"))
 
 
+def version_totals(table: VersionedTable) -> DataFrame:
+    """``id_totals`` of each readable ``version``. A month that several versions share is read and summed once."""
+    origins = table.origins()
+
+    def own_rows(version: int) -> DataFrame:
+        months = [month for _, month, origin in origins if origin == version]
+        return table.read(months, version).withColumn("origin", F.lit(version))
+
+    totals = id_totals(reduce(DataFrame.union, map(own_rows, table.versions())), "origin")
+    versions = literal_table(table.spark, origins, "version int not null, month string, origin int")
+    return totals.join(F.broadcast(versions), ["origin", "month"]).select("version", *totals.columns).drop("origin")
+
+
 def change_report(table: MonthTable, rows_before: dict[str, int]) -> DataFrame:
     """Each stored month's row count at an earlier time and now, with its fares now."""
     earlier = literal_table(table.spark, rows_before.items(), "month string, rows_before bigint")

@@ -42,16 +42,19 @@ def merge_corrections(table: MonthTable | VersionedTable, feed: DataFrame, rejec
         lambda: materialize(clean_trips(latest_versions(feed).select(*TRIP_COLUMNS)), "corrections"),
         lambda: set_aside(feed.where(F.col("trip_id").isNull()), rejects_path),
     )
-    ids = incoming.select("trip_id")
-    if _can_broadcast(ids):
-        displaced, decisions = stored_ids.join(F.broadcast(ids), "trip_id", "left_semi"), None
+    ids, id_bytes = incoming.select("trip_id"), _id_bytes_per_month(incoming)
+    touched = set(id_bytes)
+    if _can_broadcast(id_bytes):
+        # A month that gains rows is rewritten anyway, so only the others are searched for rows to remove.
+        other_ids, decisions = stored_ids.where(~F.col("month").isin(sorted(touched))), None
+        touched.update(rows_per_month(other_ids.join(F.broadcast(ids), "trip_id", "left_semi")))
     else:
         decisions = _decide_ids(stored_ids, ids)
         ids = decisions.where("displaced").select("trip_id")
-        displaced = decisions.where("displaced").select(F.explode("months").alias("month"))
+        id_bytes = _id_bytes_per_month(decisions.where("displaced").withColumn("month", F.explode("months")))
+        touched.update(id_bytes)
 
-    touched = rows_per_month(displaced.select("month").union(incoming.select("month")))
-    if decisions is None or _can_broadcast(ids):
+    if decisions is None or _can_broadcast(id_bytes):
         kept = table.read(touched).join(F.broadcast(ids), "trip_id", "left_anti")
     else:
         kept = _without_displaced(table.read(touched), decisions)
@@ -73,9 +76,13 @@ def _without_displaced(stored: DataFrame, decisions: DataFrame) -> DataFrame:
     return judged.where(F.col("displaced").isNull()).select(*stored.columns).union(stored.where(~has_id))
 
 
-def _can_broadcast(ids: DataFrame) -> bool:
-    size = F.zeroifnull(F.sum(F.octet_length("trip_id") + _BYTES_PER_ENTRY))
-    return ids.agg(size).first()[0] <= MAX_BROADCAST_ID_BYTES
+def _id_bytes_per_month(rows: DataFrame) -> dict[str, int]:
+    """The months of the rows, each with the room that its ids would take in a broadcast."""
+    return dict(rows.groupBy("month").agg(F.sum(F.octet_length("trip_id") + _BYTES_PER_ENTRY)).collect())
+
+
+def _can_broadcast(id_bytes: dict[str, int]) -> bool:
+    return sum(id_bytes.values()) <= MAX_BROADCAST_ID_BYTES
 
 
 def preview_merge(trips: DataFrame, feed: DataFrame) -> DataFrame:

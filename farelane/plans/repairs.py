@@ -1,7 +1,5 @@
 """Queries that mend the trips: estimates for missing values, one spelling per name, and undoing a bad merge."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +82,7 @@ def table_undo_and_expire(spark: SparkSession, data_dir: str, last_good_batch: i
         merging.merge_corrections(table, feed.where(part), f"{folder}/rejects")
     table.restore(table.versions()[-2])
     table.expire(keep)
-    kept = (table.read(version=version).withColumn("version", F.lit(version)) for version in table.versions())
-    return maintenance.id_totals(reduce(DataFrame.union, kept), "version")
+    return maintenance.version_totals(table)
 
 
 _AFTER_GOOD_MERGE_SQL = MERGED_TRIPS_SQL.replace("trip_feed", "(FROM trip_feed WHERE batch_no <= 6)")

@@ -40,6 +40,15 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def origins(self) -> list[tuple[int, str, int]]:
+        """Each readable version and month, with the oldest readable version that has the same folder for the month."""
+        oldest: dict[tuple[str, str], int] = {}
+        return [
+            (version, month, oldest.setdefault((month, part), version))
+            for version in self.versions()
+            for month, part in self._parts(version).items()
+        ]
+
     def recover(self) -> VersionedTable:
         """A change that was cut off has made no version, so there is nothing to finish."""
         return self

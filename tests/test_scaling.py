@@ -86,6 +86,15 @@ def test_removing_repeats_does_not_count_counted_months_again(spark, tmp_path, r
     assert table.read().count() == 2
 
 
+def test_a_merge_reads_a_month_that_gains_rows_once(spark, tmp_path, rows_read):
+    stored = [trip()] * 10 + [trip(trip_id="moves", start="2024-02-01"), trip(trip_id="stays", start="2024-03-01")]
+    table = load_trips(raw_trips(spark, stored), str(tmp_path / "trips"))
+    feed = feed_rows(spark, [trip(trip_id="moves")])
+    assert merging.merge_corrections(table, feed, str(tmp_path / "rejects")) == ["2024-01", "2024-02"]
+    assert rows_read(table.path) == [2, 11]
+    assert len(rows_read("/corrections-")) == 4
+
+
 def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(merging, "MAX_BROADCAST_ID_BYTES", 0)
     assert_matches_sql(loads.etl_upsert_corrections(spark, odd_dir), loads.MERGED_TRIPS_SQL, odd_dir)
