etl_reload_months: read the extract once per reload

Symptom: Every reload scanned its extract twice, once for the rows outside the range and once for the rows to store.
Evidence: On 1.5 million input rows, the two reloads read 1,500,000 rows four times, of 8,561,081 in all.
Fix: One pass writes the new months and a folder of stray rows, which is taken out and added to the rejects before the months go live. Stray rows are thus written twice; without any, existing rejects are not read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 747 -> 553 s, shuffle 7.19 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.00 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2840 -> 2483 s, shuffle 43.09 -> 43.09 GB, spill 0.00 -> 0.00 GB, read 20.54 -> 11.98 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 718 -> 611 s, shuffle 6.78 -> 6.78 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.99 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,9 @@ logger = logging.getLogger(__name__)
 
 _BACKFILL_SCHEMA = "month string, rows_before bigint, rows_removed bigint, rows_added bigint, rows_set_aside bigint"
 
+# Stands for the month of the trips that a reload sets aside, while they lie among its new files.
+_OUTSIDE = "outside"
+
 
 def load_trips(raw: DataFrame, table_path: str) -> MonthTable:
     """Clean trips and append them to the table, which is created if need be. A rerun adds them again.
@@ -54,11 +57,19 @@ def reload_months(table: MonthTable, extract: DataFrame, first: str, last: str,
 
     Trips of other months, and those without a start, are set aside in ``rejects_path``, so a stray row can't
     displace a month of history. A rerun changes nothing.
+
+    The extract is read once: stray rows get a folder of their own, which is taken out before the months go live.
     """
     first, last = (f"{datetime.strptime(month, '%Y-%m'):%Y-%m}" for month in (first, last))
     wanted = month_of(START).between(first, last).eqNullSafe(True)
-    set_aside(clean_trips(extract.where(~wanted).select(*TRIP_COLUMNS)), rejects_path)
-    return table.replace(_ready_to_store(extract.where(wanted)))
+    fresh = _ready_to_store(extract, wanted.alias("_wanted"))
+    folder = F.when(F.col("_wanted"), F.col("month")).otherwise(_OUTSIDE)
+
+    def set_strays_aside(staged: MonthTable) -> None:
+        if _OUTSIDE in staged.months() or not files.exists(table.spark, rejects_path):
+            set_aside(staged.detach(_OUTSIDE).withColumn("month", month_of(START)), rejects_path)
+
+    return table.replace(fresh.withColumn("month", folder).drop("_wanted"), check=set_strays_aside)
 
 
 def backfill_csv(table: MonthTable, csv_path: str, first: str, last: str, rejects_path: str) -> DataFrame:
@@ -91,9 +102,13 @@ def backfill_csv(table: MonthTable, csv_path: str, first: str, last: str, reject
     return report.withColumns({name: F.zeroifnull(name) for name in ("rows_after", "total_fare")})
 
 
-def _ready_to_store(raw: DataFrame) -> DataFrame:
-    """Cleaning comes after the shuffle, where all cores share it however few tasks the scan has."""
-    return clean_trips(gather_months(raw.select(*TRIP_COLUMNS, month_of(START).alias("month"))).drop("month"))
+def _ready_to_store(raw: DataFrame, *extra: Column) -> DataFrame:
+    """Cleaning comes after the shuffle, where all cores share it however few tasks the scan has.
+
+    ``extra`` columns are computed from the trips before they are cleaned.
+    """
+    gathered = gather_months(raw.select(*TRIP_COLUMNS, month_of(START).alias("month")))
+    return clean_trips(gathered.select(*TRIP_COLUMNS, *extra))
 
 
 class BatchLoader:

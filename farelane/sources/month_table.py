@@ -76,7 +76,7 @@ class MonthTable:
         """Make the rows the whole content of the partitions in which they fall, and return their months.
 
         ``months`` are replaced even if no row falls in them. ``check`` sees the new files before they
-        go live, and may raise to leave the table as it is.
+        go live, and may ``detach`` some of them, or raise to leave the table as it is.
 
         Spark's overwrite deletes a partition before it moves the new one in, so a stop in between
         would lose rows that exist nowhere else. Here the rows are written under ``_swaps`` first, and
@@ -95,6 +95,13 @@ class MonthTable:
         self._swap_in(swap)
         return replaced
 
+    def detach(self, month: str) -> DataFrame:
+        """Take a month out of the table and return its rows, if it has any. They are kept under ``_detached``."""
+        detached = MonthTable(self.spark, f"{self.path}/_detached", self.schema, self.partition_by).prepare()
+        if month in self.months():
+            files.move(self.spark, f"{self.path}/month={month}", f"{detached.path}/month={month}")
+        return detached.read([month])
+
     def expired_folders(self, keep: int = 1) -> list[str]:
         """The folders with what all but the newest ``keep`` replacements displaced, oldest first.
 

@@ -79,6 +79,27 @@ def test_a_reload_touches_only_its_months_and_can_be_repeated(spark, table, tmp_
         loading.reload_months(table, extract, "2024-01-15", "2024-03", rejects)
 
 
+@pytest.mark.parametrize("inside", [[], ["1990-01-01", "2024-01-09", "2024-01-09"]], ids=["only strays", "mixed"])
+def test_a_reload_sets_strays_aside_whole_and_tells_an_unknown_start_from_1990(spark, table, tmp_path, inside):
+    wanted, rejects = [trip(trip_id=None, start=start) for start in inside], str(tmp_path / "rejects")
+    strays = [dict.fromkeys(trip()), trip(start=None), trip(start="1989-12-31"), trip(start="2024-09-09")] * 2
+    months = sorted({start[:7] for start in inside})
+    expected = values(table.read(set(table.months()) - set(months))) + values(clean_trips(raw_trips(spark, wanted)))
+    for rows, replaced in (([], []), (wanted + strays, months), (wanted + strays, months), ([], [])):
+        assert loading.reload_months(table, raw_trips(spark, rows), "1990-01", "2024-03", rejects) == replaced
+        assert spark.read.parquet(rejects).schema == CLEAN_SCHEMA
+    assert Counter(values(spark.read.parquet(table.path))) == Counter(expected)
+    assert Counter(values(spark.read.parquet(rejects))) == Counter(values(clean_trips(raw_trips(spark, strays))))
+
+
+def test_a_reload_that_cannot_set_its_strays_aside_replaces_nothing(spark, table, tmp_path):
+    before, extract = values(table.read()), raw_trips(spark, [trip(), trip(start=None)])
+    (tmp_path / "file").touch()
+    with pytest.raises(Exception, match="not a directory|Mkdirs failed"):
+        loading.reload_months(table, extract, "2024-01", "2024-03", str(tmp_path / "file" / "rejects"))
+    assert_same_rows(values(table.recover().read()), before)
+
+
 def test_a_backfill_cuts_months_at_its_range_and_can_be_repeated(spark, table, tmp_path):
     untouched, csv, rejects = files_of(table, "2024-09"), str(tmp_path / "csv"), str(tmp_path / "rejects")
     starts = ["2024-01-06", "2024-03-10 12:00", "2024-03-10 12:00:01", None]

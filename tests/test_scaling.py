@@ -22,7 +22,7 @@ from farelane.operators import (
     sql_views,
 )
 from farelane.operators.cleaning import clean_trips
-from farelane.operators.loading import load_trips
+from farelane.operators.loading import load_trips, reload_months
 from farelane.operators.snapshot import Snapshot
 from farelane.plans import extracts, features, loads
 from farelane.plans import reports as report_plans
@@ -65,6 +65,15 @@ def test_repeated_trips_are_found_without_shuffling_whole_rows(spark, sample_dir
     assert shuffles(quality.repeated_trips(tables.trips_raw(spark, sample_dir)), "taxi_id") == []
 
 
+@pytest.mark.parametrize("strays", [[], [None, "2024-09-09"]], ids=["all in range", "with strays"])
+def test_a_reload_reads_its_extract_once(spark, tmp_path, rows_read, strays):
+    table, rejects = load_trips(raw_trips(spark, [trip()]), str(tmp_path / "trips")), str(tmp_path / "rejects")
+    extract = materialize(raw_trips(spark, [trip(), *(trip(start=start) for start in strays)]), "fresh")
+    assert reload_months(table, extract, "2024-01", "2024-06", rejects) == ["2024-01"]
+    assert rows_read("/fresh-") == [1 + len(strays)]
+    assert spark.read.parquet(rejects).count() == len(strays)
+
+
 def test_removing_repeats_shuffles_whole_rows_once(spark, sample_dir, written):
     maintenance.remove_repeats(loads.store_history(spark, sample_dir))
     assert written[-1]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
